@@ -7,16 +7,13 @@ from pyspark.sql import functions as F
 
 from rentlens.functions.numbers import as_column
 
-# Every character with the Unicode White_Space property.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
+# Skips Unicode white space, then captures everything up to the last character that is not white space.
+_STRIPPED = r"\p{IsWhite_Space}*+((?s:.*)\P{IsWhite_Space})?"
 
 
 def strip(text: Column | str) -> Column:
     """Remove Unicode white space from both ends. Spark's ``trim`` removes only plain spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_extract(text, _STRIPPED, 1)
 
 
 def null_if_empty(text: Column | str) -> Column:
@@ -31,7 +28,7 @@ def clean_label(label: Column | str, remove: str = ":") -> Column:
 
 def city_of(location: Column | str) -> Column:
     """The place name of a location text: what follows its four-digit postcode, if it starts with one."""
-    return strip(F.regexp_replace(location, "^[0-9]{4}", ""))
+    return F.regexp_extract(location, "(?:[0-9]{4})?" + _STRIPPED, 1)
 
 
 def absolute_link(href: Column | str, origin: Column | str) -> Column:

@@ -58,7 +58,7 @@ def box_stats(histogram: Histogram, reach: float = _WHISKER_REACH) -> DataFrame:
 
 def flag_outliers(rows: DataFrame, by: Sequence[str], column: str, reach: float = _WHISKER_REACH) -> DataFrame:
     """Add the box-plot fences of each row's group, and ``is_outlier`` for values strictly beyond them."""
-    histogram = Histogram.of(rows, by, column)
+    histogram = Histogram.of(rows, by, column, continuous=True)
     fences = histogram.join_side(_fences(histogram, reach).select(*by, "fence_low", "fence_high"))
     inside = F.col(column).between(F.col("fence_low"), F.col("fence_high"))
     return join_groups(rows, fences, by).withColumn("is_outlier", ~inside)
@@ -82,7 +82,7 @@ def kernel_density(histogram: Histogram, points: int = 100, margin: float = 2.0)
 
 
 def _n_values() -> Column:
-    return F.sum(F.when(F.col("value").isNotNull(), F.col("weight")).otherwise(0))
+    return F.expr("sum(if(value IS NULL, 0, weight))")
 
 
 def _fences(histogram: Histogram, reach: float) -> DataFrame:

@@ -1,8 +1,9 @@
 """Exact quantiles of groups of any size.
 
-Spark's ``percentile`` holds all distinct values of a group in one task. Here the rows are first counted per group and
-value, which spreads a hot group over all tasks. If too many distinct values remain, those that lie far from the wanted
-ranks are merged until few are left. The values at the wanted ranks are never touched, so the result stays exact.
+Spark's ``percentile`` holds all distinct values of a group in one task. Here it only ever gets a checked number of
+value counts. While there are more, the values are counted in ranges, and the ranges that hold no wanted rank are
+merged. The values at the wanted ranks are never touched, so the result stays exact. Every step aggregates before it
+shuffles and spreads a hot group over all tasks.
 """
 
 from __future__ import annotations
@@ -14,54 +15,64 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentlens.functions.numbers import as_column, finite
-from rentlens.runtime import Measured, lookup_side, measure
+from rentlens.runtime import checkpointed, input_bytes, lookup_side, measure
 
 # The most value counts that ``percentile`` is given.
 MAX_VALUES = 500_000
 
-# Ranges per unit of log(|value|) in each pass. The first pass has at most 750,000 ranges in all, each later one cuts a
-# range into 2^18, and a range of the last holds about 2,000 doubles. So no step's size depends on the data.
-_RESOLUTIONS = (2.0**8, 2.0**26, 2.0**44)
+# From this input size on, reading the rows again is cheaper than shuffling values that hardly repeat.
+RESCAN_BYTES = 32 * 1024 * 1024
+
+# Ranges per unit of log(|value|) in each pass. All doubles together span 3 million ranges in the first pass, each later
+# pass cuts a range into 2^17, and a range of the last holds about 2,000 doubles. That bounds every step for any data.
+_RESOLUTIONS = (2.0**10, 2.0**27, 2.0**44)
 _LOG_OFFSET = 750.0
 
 
 def join_groups(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join a grouped summary back to rows. As in grouping, null keys equal each other."""
     copies = {key: f"summary_{key}" for key in keys}
-    same_group = [F.col(key).eqNullSafe(F.col(copy)) for key, copy in copies.items()]
+    same_group = [F.equal_null(key, copy) for key, copy in copies.items()]
     return rows.join(summary.withColumnsRenamed(copies), same_group, how).drop(*copies.values())
 
 
 @dataclass(frozen=True)
 class Histogram:
-    """How often each ``value`` occurs in each group, as ``weight``. Missing values are counted under null."""
+    """The numbers of each group. ``counts`` has the keys, a ``value`` that may be null, and its ``weight`` in rows.
 
-    stored: Measured
-    keys: tuple[str, ...]
+    The flags record what is proven about its size: that ``percentile`` can take it, and that it can be broadcast.
+    """
 
-    @classmethod
-    def of(cls, rows: DataFrame, by: Sequence[str], value: Column | str) -> Histogram:
-        """Count one column's values in the groups of at least one key. This reads the rows, once."""
-        number = finite(as_column(value).cast("double")).alias("value")
-        return cls(measure(rows.groupBy(*by, number).agg(F.count("*").alias("weight"))), tuple(by))
+    counts: DataFrame
+    keys: Sequence[str]
+    has_few_values: bool = False
+    is_small: bool = False
 
     @classmethod
-    def of_measures(cls, rows: DataFrame, by: Sequence[str], measures: Sequence[str]) -> Histogram:
-        """Count several columns in one pass. Their names become the further key ``measure``."""
-        return cls.of(rows.unpivot(list(by), list(measures), "measure", "value"), [*by, "measure"], "value")
+    def of(cls, rows: DataFrame, by: Sequence[str], column: str, continuous: bool = False) -> Histogram:
+        """The values of a column in the groups of at least one key.
 
-    @property
-    def counts(self) -> DataFrame:
-        """The keys, ``value`` and ``weight``."""
-        return self.stored.frame
+        Equal values are counted in one pass, which is all that areas, rooms or whole francs need. Set ``continuous``
+        for values that hardly repeat, such as ratios: a large input is then read again for each step instead.
+        """
+        values = rows.select(*by, finite(column).cast("double").alias("value"), F.lit(1).alias("weight"))
+        return cls(values, by) if continuous and input_bytes(rows) > RESCAN_BYTES else cls._counted(values, by)
 
-    def regrouped(self, counts: DataFrame, keys: Sequence[str]) -> Histogram:
-        """The histogram of counts that were derived from this one's and are no more in number."""
-        return Histogram(self.stored._replace(frame=counts), tuple(keys))
+    @classmethod
+    def of_measures(
+        cls, rows: DataFrame, by: Sequence[str], measures: Sequence[str], continuous: bool = False
+    ) -> Histogram:
+        """Several columns at once. Their names become the further key ``measure``."""
+        return cls.of(rows.unpivot(list(by), list(measures), "measure", "value"), [*by, "measure"], "value", continuous)
+
+    @classmethod
+    def _counted(cls, values: DataFrame, keys: Sequence[str]) -> Histogram:
+        counts = measure(values.groupBy(*keys, "value").agg(F.sum("weight").alias("weight")))
+        return cls(counts.frame, keys, counts.n_rows <= MAX_VALUES, counts.is_small)
 
     def join_side(self, summary: DataFrame) -> DataFrame:
         """Prepare a frame with one row per group for a join. If the histogram is small, so is that frame."""
-        return F.broadcast(summary) if self.stored.is_small else lookup_side(summary)
+        return F.broadcast(summary) if self.is_small else lookup_side(summary)
 
     def beside(self, summary: DataFrame) -> DataFrame:
         """The counts, each with the columns of its group's row in ``summary``."""
@@ -71,52 +82,53 @@ class Histogram:
         """Per group: ``n`` values, ``n_missing`` nulls, and a linearly interpolated quantile under each given name."""
         histogram = self
         for resolution in _RESOLUTIONS:
-            if histogram.stored.n_rows > MAX_VALUES:
+            if not histogram.has_few_values:
                 histogram = histogram._merge_far_values(probabilities.values(), resolution)
 
-        missing, weight = F.col("value").isNull(), F.col("weight")
-        groups = histogram.counts.groupBy(*self.keys).agg(
-            F.sum(F.when(missing, 0).otherwise(weight)).alias("n"),
-            F.sum(F.when(missing, weight).otherwise(0)).alias("n_missing"),
-            F.percentile("value", list(probabilities.values()), weight).alias("found"),
+        found = F.percentile("value", list(probabilities.values()), F.col("weight"))
+        return histogram.counts.groupBy(*self.keys).agg(
+            F.expr("sum(if(value IS NULL, 0, weight)) AS n"),
+            F.expr("sum(if(value IS NULL, weight, 0)) AS n_missing"),
+            *(found[i].alias(name) for i, name in enumerate(probabilities)),
         )
-        return groups.withColumns({name: F.col("found")[i] for i, name in enumerate(probabilities)}).drop("found")
 
     def _merge_far_values(self, probabilities: Collection[float], resolution: float) -> Histogram:
         """Keep the value ranges that hold a wanted rank, and merge each stretch between them into one count."""
         value, weight = F.col("value"), F.col("weight")
         log_range = F.signum(value) * F.floor((F.log(F.abs(value)) + _LOG_OFFSET) * resolution)
-        present = self.counts.where(value.isNotNull()).withColumn("range", F.coalesce(log_range, F.lit(0.0)))
+        in_ranges = self.counts.withColumn("range", F.when(value == 0, 0).otherwise(log_range.cast("bigint")))
         merged = (F.min(value).alias("value"), F.sum(weight).alias("weight"))
 
-        group = Window.partitionBy(*self.keys)
-        running = {"reached": F.sum(weight).over(group.orderBy("range")), "last_rank": F.sum(weight).over(group) - 1}
-        ranks = [side(F.col("last_rank") * p) for p in probabilities for side in (F.floor, F.ceil)]
+        group, size = Window.partitionBy(*self.keys), F.when(value.isNotNull(), weight)
+        running = {"reached": F.sum(size).over(group.orderBy("range")), "last_rank": F.sum(size).over(group) - 1}
+        ranks = F.array(*(side(F.col("last_rank") * p) for p in probabilities for side in (F.floor, F.ceil)))
         passed = {
-            "ranks_before": sum((rank < F.col("reached") - weight).cast("int") for rank in ranks),
-            "ranks_reached": sum((rank < F.col("reached")).cast("int") for rank in ranks),
+            "ranks_before": F.size(F.filter(ranks, lambda rank: rank < F.col("reached") - weight)),
+            "ranks_reached": F.size(F.filter(ranks, lambda rank: rank < F.col("reached"))),
         }
-        ranges = present.groupBy(*self.keys, "range").agg(*merged).withColumns(running).withColumns(passed)
+        totals = in_ranges.groupBy(*self.keys, "range").agg(*merged)
+        ranges = checkpointed(totals.withColumns(running).withColumns(passed))
         is_wanted = F.col("ranks_reached") > F.col("ranks_before")
 
         wanted = lookup_side(ranges.where(is_wanted).select(*self.keys, "range"))
-        near = join_groups(present, wanted, [*self.keys, "range"], "left_semi").drop("range")
-        far = ranges.where(~is_wanted).groupBy(*self.keys, "ranks_before").agg(*merged).drop("ranks_before")
-        return Histogram(measure(near.unionByName(far).unionByName(self.counts.where(value.isNull()))), self.keys)
+        near = join_groups(in_ranges, wanted, [*self.keys, "range"], "left_semi")
+        far = ranges.where(~is_wanted).groupBy(*self.keys, "ranks_before", value.isNull()).agg(*merged)
+        columns = self.counts.columns
+        return self._counted(near.select(*columns).union(far.select(*columns)), self.keys)
 
 
 def measures_to_columns(summary: DataFrame, by: Sequence[str], **columns: tuple[str, Column | str]) -> DataFrame:
     """Make one row per group of a summary per group and measure. Each new column is a ``(measure, statistic)``."""
+    is_measure = {name: F.col("measure") == name for name in dict(columns.values())}
     picked = [
-        F.max(F.when(F.col("measure") == measure_name, as_column(statistic))).alias(name)
-        for name, (measure_name, statistic) in columns.items()
+        F.max(F.when(is_measure[of], as_column(statistic))).alias(name) for name, (of, statistic) in columns.items()
     ]
     return summary.groupBy(*by).agg(*picked)
 
 
-def group_medians(rows: DataFrame, by: Sequence[str], **columns: str) -> DataFrame:
+def group_medians(rows: DataFrame, by: Sequence[str], continuous: bool = False, **columns: str) -> DataFrame:
     """Per group: ``n_rows``, and under each given name the exact median of a column."""
     measures = list(columns.values())
-    medians = Histogram.of_measures(rows, by, measures).quantiles(median=0.5)
-    n_rows = (measures[0], F.col("n") + F.col("n_missing"))
+    medians = Histogram.of_measures(rows, by, measures, continuous).quantiles(median=0.5)
+    n_rows = (measures[0], F.expr("n + n_missing"))
     return measures_to_columns(medians, by, n_rows=n_rows, **{name: (of, "median") for name, of in columns.items()})

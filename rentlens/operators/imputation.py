@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,8 +40,8 @@ def _medians(rows: DataFrame, by: str, columns: Sequence[str]) -> DataFrame:
 
     given = observed.counts.dropna(subset="value").select("measure", "value", "weight")
     once_filled = given.union(groups.select("measure", "in_group", "n_missing"))
-    overall = observed.regrouped(once_filled, ["measure"]).quantiles(overall=0.5).select("measure", "overall")
+    overall = replace(observed, counts=once_filled, keys=["measure"]).quantiles(overall=0.5)
 
-    both = groups.select(by, "measure", "in_group").join(F.broadcast(overall), "measure")
+    both = groups.select(by, "measure", "in_group").join(F.broadcast(overall.select("measure", "overall")), "measure")
     wide = {f"{name}_{level}": (name, level) for name in columns for level in ("in_group", "overall")}
     return observed.join_side(measures_to_columns(both, [by], **wide))

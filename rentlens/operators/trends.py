@@ -7,15 +7,20 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
+from rentlens.operators import resampling
 from rentlens.operators.grids import along_grid
 from rentlens.runtime import checkpointed
 
-# A block's weights form one matrix of resamples by points: 16 MB at 1,000 resamples.
-POINTS_PER_BLOCK = 2_000
+# The sampler travels with the tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(resampling)
+
+# Points are hashed into blocks of about this many, and each block has its own stream of random numbers.
+POINTS_PER_BLOCK = 10_000
 
 _BLOCKS_PER_TASK = 200
 _SUMS = ("sum_w", "sum_x", "sum_y", "sum_xx", "sum_xy")
@@ -107,13 +112,13 @@ def _block_sums(blocks: DataFrame, by: Sequence[str], origin: tuple[float, float
     def resample(block: pa.Table) -> pa.Table:
         block = block.sort_by([("x", "ascending"), ("y", "ascending")])
         xs, ys, counts = (block[name].to_numpy() for name in ("x", "y", "count"))
-        weights = np.random.default_rng(block["block"][0].as_py() % 2**64).poisson(counts, (resamples + 1, len(xs)))
-        weights[_ORIGINAL] = counts
-
         dx, dy = xs - origin[0], ys - origin[1]
-        sums = np.einsum("rp,sp->sr", weights.astype(float), np.stack([np.ones_like(dx), dx, dy, dx * dx, dx * dy]))
+        terms = np.column_stack([np.ones_like(dx), dx, dy, dx * dx, dx * dy])
+        drawn = resampling.resampled_sums(terms, counts, resamples, seed=block["block"][0].as_py())
+        sums = np.insert(drawn, _ORIGINAL, counts @ terms, axis=0)
+
         constants = [*(block[key][0] for key in by), xs[0], xs[-1]]
-        *keys, x_low, x_high = (pa.repeat(constant, len(weights)) for constant in constants)
-        return pa.table([*keys, np.arange(len(weights)), x_low, x_high, *sums], names=names)
+        *keys, x_low, x_high = (pa.repeat(constant, len(sums)) for constant in constants)
+        return pa.table([*keys, np.arange(len(sums)), x_low, x_high, *sums.T], names=names)
 
     return blocks.groupBy(*by, "block").applyInArrow(resample, schema)

@@ -42,12 +42,12 @@ def canton_median_trend_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unit_price_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients and R² of log rent per square metre on canton GDP, area and rooms together."""
-    return reports.combined_regression(spark, reports.factor_moments(read_enriched(spark, data_dir)))
+    return reports.combined_regression(spark, reports.factor_moments(read_enriched(spark, data_dir), reports.FACTORS))
 
 
 def partial_r2_by_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the variance in log rent per square metre GDP, area and rooms each explain uniquely."""
-    return reports.partial_r2(spark, reports.factor_moments(read_enriched(spark, data_dir)))
+    return reports.partial_r2(spark, reports.factor_moments(read_enriched(spark, data_dir), reports.FACTORS))
 
 
 def compare_factor_models(spark: SparkSession, data_dir: str) -> DataFrame:

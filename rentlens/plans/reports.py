@@ -5,6 +5,7 @@ Outliers stay in all of them: they are mostly real, expensive homes, and the log
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,12 +60,12 @@ def summary_statistics(enriched: DataFrame) -> DataFrame:
 def measure_boxes(enriched: DataFrame) -> DataFrame:
     """Box statistics of each raw and derived measure."""
     measures = ("price_chf", *SIZE_COLUMNS, "log_price", UNIT_PRICE, LOG_UNIT_PRICE)
-    return _boxes_with_values(Histogram.of_measures(enriched, [], measures))
+    return _boxes_with_values(Histogram.of_measures(enriched, [], measures, continuous=True))
 
 
 def canton_boxes(enriched: DataFrame) -> DataFrame:
     """Box statistics of log rent per square metre by canton."""
-    return _boxes_with_values(Histogram.of(enriched, ["canton"], LOG_UNIT_PRICE))
+    return _boxes_with_values(Histogram.of(enriched, ["canton"], LOG_UNIT_PRICE, continuous=True))
 
 
 def tier_boxes(enriched: DataFrame) -> DataFrame:
@@ -79,12 +80,12 @@ def tier_boxes(enriched: DataFrame) -> DataFrame:
         for measure, factor in TIER_PANELS
     ]
     values = enriched.select(F.inline(F.array(*panels))).dropna(subset="tier")
-    return _boxes_with_values(Histogram.of(values, ["measure", "factor", "tier"], "value"))
+    return _boxes_with_values(Histogram.of(values, ["measure", "factor", "tier"], "value", continuous=True))
 
 
 def capital_boxes(enriched: DataFrame) -> DataFrame:
     """Listing counts and box statistics of log rent per square metre, in and outside the capitals."""
-    boxes = distributions.box_stats(Histogram.of(enriched, ["is_center"], LOG_UNIT_PRICE))
+    boxes = distributions.box_stats(Histogram.of(enriched, ["is_center"], LOG_UNIT_PRICE, continuous=True))
     return boxes.withColumn("n_missing", F.col("n_missing") + F.col("n")).withColumnRenamed("n_missing", "n_listings")
 
 
@@ -100,14 +101,14 @@ def area_densities(enriched: DataFrame) -> DataFrame:
 
 def canton_medians(enriched: DataFrame) -> DataFrame:
     """Each canton's median rent per square metre beside its GDP, which may be null."""
-    medians = group_medians(enriched, ["canton", "canton_gdp"], median_price_m2=UNIT_PRICE)
+    medians = group_medians(enriched, ["canton", "canton_gdp"], continuous=True, median_price_m2=UNIT_PRICE)
     return medians.select("canton", "median_price_m2", "canton_gdp")
 
 
 def canton_summary(enriched: DataFrame) -> DataFrame:
     """Per canton with a GDP tier: its listings and their median area, rooms and rent per square metre."""
     medians = {"median_area": AREA, "median_rooms": "rooms", "median_price_m2": UNIT_PRICE}
-    summary = group_medians(_in_tiers(enriched), ["canton", "gdp_tier", "canton_gdp"], **medians)
+    summary = group_medians(_in_tiers(enriched), ["canton", "gdp_tier", "canton_gdp"], continuous=True, **medians)
     return summary.withColumnRenamed("n_rows", "n_listings")
 
 
@@ -165,9 +166,9 @@ def correlation_matrix(enriched: DataFrame) -> DataFrame:
     return literal_table(enriched.sparkSession, cells, "col_x string, col_y string, n bigint, correlation double")
 
 
-def factor_moments(enriched: DataFrame) -> Moments:
+def factor_moments(enriched: DataFrame, features: Sequence[str] = (*FACTORS, "is_center")) -> Moments:
     """The one aggregate from which the three regression tables follow."""
-    return Moments(enriched, (LOG_UNIT_PRICE, *FACTORS, "is_center"))
+    return Moments(enriched, (LOG_UNIT_PRICE, *features))
 
 
 def combined_regression(spark: SparkSession, moments: Moments) -> DataFrame:

@@ -23,6 +23,9 @@ T = TypeVar("T")
 BROADCAST_BYTES = 32 * 1024 * 1024
 _BYTES_PER_FIELD = 16
 
+# A summary that proves this small is kept in one partition, where aggregating it further needs no shuffle.
+_ONE_TASK_BYTES = 8 * 1024 * 1024
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may do without the setting."""
@@ -86,7 +89,8 @@ def measure(summary: DataFrame) -> Measured:
     frame = checkpointed(summary)
     text_bytes = [F.sum(F.octet_length(name)) for name, kind in frame.dtypes if kind in ("string", "binary")]
     n_rows, *lengths = frame.agg(F.count("*"), *text_bytes).collect()[0]
-    return Measured(frame, n_rows, n_rows * len(frame.columns) * _BYTES_PER_FIELD + sum(filter(None, lengths)))
+    n_bytes = n_rows * len(frame.columns) * _BYTES_PER_FIELD + sum(filter(None, lengths))
+    return Measured(frame.coalesce(1) if n_bytes <= _ONE_TASK_BYTES else frame, n_rows, n_bytes)
 
 
 def lookup_side(summary: DataFrame) -> DataFrame:
@@ -94,6 +98,11 @@ def lookup_side(summary: DataFrame) -> DataFrame:
     return measure(summary).join_side()
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The stored size of the table that a frame starts from. Nothing is read."""
+    return int(str(rows._jdf.queryExecution().analyzed().collectLeaves().head().stats().sizeInBytes()))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits, before costly work on each row.
 

@@ -9,7 +9,11 @@ from __future__ import annotations
 import re
 from html import unescape
 
-from rentlens.functions.text import WHITE_SPACE
+# Every character with the Unicode White_Space property.
+_WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # The HTML elements that never have content.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -77,7 +81,7 @@ def _outline(html: str, tags: set[str]) -> tuple[list[_Element], list[str]]:
                 parent = element or parent
             elif element:
                 element.end = element.start
-        if text and (text := unescape(text).strip(WHITE_SPACE)):
+        if text and (text := unescape(text).strip(_WHITE_SPACE)):
             texts.append(text)
     return elements, texts
 
