@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.operators.categories import top_values
+from rentlens.operators.joins import join_groups
 from rentlens.operators.selection import number_in_order
 from rentlens.runtime import Measured, measure
 from rentlens.sources.outputs import Version
@@ -34,7 +35,7 @@ class Encoding:
 
     def apply(self, rows: DataFrame, into: str) -> DataFrame:
         """Add the encoded value as the column ``into``."""
-        joined = rows.join(self.table.join_side().withColumnRenamed("encoded", into), self.column, "left")
+        joined = join_groups(rows, self.table.join_side().withColumnRenamed("encoded", into), [self.column])
         encoded = joined.withColumn(into, F.coalesce(into, F.lit(self.unseen)))
         if not self.is_code:
             return encoded

@@ -26,10 +26,16 @@ from rentlens.sources.outputs import Version
 # code; their rows still take part.
 MAX_CATEGORIES = 16_383
 
-_NUMERIC_BINS = 128
+# The trees see area and rooms in steps of 2.5%. Real homes span about 200 of them.
+_SIZE_STEP = 0.025
+_NUMERIC_BINS = 256
+
 _MIN_ROWS_PER_LEAF = 20
 _CELLS_PER_TASK = (10_000, 1_000_000)
 
+_STEPS = tuple(f"{size}_step" for size in SIZE_COLUMNS)
+_CELL = (*CATEGORIES, *_STEPS)
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -49,7 +55,7 @@ class RentModel:
 
     def predict(self, rows: DataFrame, into: str = "predicted_price") -> DataFrame:
         """Add the unrounded prediction. Works on streams too, and on cantons and cities that training never saw."""
-        predicted = self.trees.transform(_with_vector(rows, self.encodings))
+        predicted = self.trees.transform(_with_vector(_with_size_steps(rows), self.encodings))
         return predicted.select(*rows.columns, F.col("prediction").alias(into))
 
     def feature_importance(self, train: DataFrame) -> dict[str, float]:
@@ -102,7 +108,7 @@ def _fit(train: DataFrame, encodings: Sequence[Encoding], boosting: Boosting, de
     # Every level of every tree is a Spark job, so tasks should not be tiny. A fixed layout makes the fit repeatable.
     most_tasks, fewest_tasks = (math.ceil(n_cells / size) for size in _CELLS_PER_TASK)
     n_tasks = max(fewest_tasks, min(most_tasks, train.sparkSession.sparkContext.defaultParallelism))
-    laid_out = _with_vector(cells, encodings).repartition(n_tasks, *FEATURES).sortWithinPartitions(*FEATURES)
+    laid_out = _with_vector(cells, encodings).repartition(n_tasks, *_CELL).sortWithinPartitions(*_CELL)
 
     learner = GBTRegressor(
         lossType="squared",
@@ -123,12 +129,18 @@ def _cells(train: DataFrame) -> DataFrame:
     Under squared error this gives the same splits and leaves as the rows themselves, and the thousands of passes that
     boosting makes run over a table that stops growing once the combinations are covered.
     """
-    return train.groupBy(*FEATURES).agg(F.avg(TARGET).alias("label"), F.count("*").alias("weight"))
+    groups = _with_size_steps(train).groupBy(*_CELL)
+    return groups.agg(F.avg(TARGET).alias("label"), F.count("*").alias("weight"))
+
+
+def _with_size_steps(rows: DataFrame) -> DataFrame:
+    """The inverse hyperbolic sine grows like the log, but is defined for misread sizes of zero or less too."""
+    return rows.withColumns({step: F.rint(F.asinh(size) / _SIZE_STEP) for size, step in zip(SIZE_COLUMNS, _STEPS)})
 
 
 def _with_vector(rows: DataFrame, encodings: Sequence[Encoding]) -> DataFrame:
     encoded = [f"{encoding.column}_encoded" for encoding in encodings]
     for encoding, name in zip(encodings, encoded):
         rows = encoding.apply(rows, name)
-    assembler = VectorAssembler(inputCols=[*encoded, *SIZE_COLUMNS], outputCol="features", handleInvalid="keep")
+    assembler = VectorAssembler(inputCols=[*encoded, *_STEPS], outputCol="features", handleInvalid="keep")
     return assembler.transform(rows)

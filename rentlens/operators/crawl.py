@@ -13,9 +13,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentlens.functions.text import absolute_link
-from rentlens.operators.selection import first_per_key
+from rentlens.operators.joins import join_groups
+from rentlens.operators.selection import first_per_key, head_per_group
+from rentlens.runtime import checkpointed, lookup_side
 
 MAX_PAGES = 20
+MAX_CANTONS = 10_000
+
+# A page has at most one condition per card, so real pages stay far below this and their runs need a single walk.
+CONDITIONS_PER_PAGE = 100
 
 SEARCH = ["run_id", "canton"]
 PAGE = ["run_id", "canton", "page"]
@@ -23,20 +29,23 @@ PAGE = ["run_id", "canton", "page"]
 _PAGE_ORDER = ["region_order", "canton", "page"]
 
 
-def with_links(records: DataFrame, runs: DataFrame) -> DataFrame:
-    """The records of known runs, with ``href`` replaced by the absolute ``link``."""
-    known = records.join(runs.select("run_id", "origin"), "run_id")
+def with_links(records: DataFrame, runs: DataFrame, *carried: str) -> DataFrame:
+    """The records of known runs, with ``href`` replaced by the absolute ``link``, and the named columns of the run."""
+    known = join_groups(records, runs.select("run_id", "origin", *carried), ["run_id"], "inner")
     return known.withColumn("link", absolute_link("href", "origin")).drop("href", "origin")
 
 
 def in_crawl_scope(cards: DataFrame, cantons: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     """The cards of known cantons within the page limit, with their canton's ``region_order``."""
-    return cards.where(F.col("page").between(1, max_pages)).join(cantons.select("canton", "region_order"), "canton")
+    within_limit = cards.where(F.col("page").between(1, max_pages))
+    return join_groups(within_limit, cantons.select("canton", "region_order"), ["canton"], "inner")
 
 
 def for_each_canton(runs: DataFrame, cantons: DataFrame) -> DataFrame:
-    """Repeat each run for every row of ``cantons``, a country's fixed and short list."""
-    all_cantons = cantons.agg(F.collect_list(F.struct("*"))).scalar()
+    """Repeat each run for every row of ``cantons``, a country's fixed and short list. A long one is an error."""
+    too_many = F.raise_error(f"the cantons table has more than {MAX_CANTONS} rows")
+    listed = F.when(F.count("*") > MAX_CANTONS, too_many).otherwise(F.collect_list(F.struct(*cantons.columns)))
+    all_cantons = cantons.limit(MAX_CANTONS + 1).agg(listed).scalar()
     return runs.withColumn("all_cantons", all_cantons).select(*runs.columns, F.inline("all_cantons"))
 
 
@@ -74,21 +83,20 @@ def unbroken_pages(cards: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
 def kept_pages(cards: DataFrame) -> DataFrame:
     """Per run and canton with any, ``pages_kept``: how many pages the crawl keeps. Takes cards in crawl scope.
 
-    Where a canton stops depends on where earlier ones did, so each run needs one ordered pass. That pass sees no cards
-    or links, only the few conditions that :func:`_page_conditions` boils them down to.
-    """
+    Where a canton stops depends on where earlier ones did, so each run needs an ordered walk. The walk sees no cards or
+    links, only a bounded number of the conditions that :func:`_page_conditions` boils them down to.
 
-    def visit(kept: Column, condition: Column) -> Column:
-        place, last = condition["place"], F.try_element_at(kept, F.lit(-1))
-        next_page = F.when(last["canton"] == place["canton"], last["page"] + 1).otherwise(1)
-        is_kept = (place["page"] == next_page) & ~F.arrays_overlap(condition["unless_kept"], kept)
-        return F.when(is_kept, F.concat(kept, F.array(place))).otherwise(kept)
-
-    runs = _page_conditions(cards).groupBy("run_id")
-    ordered = runs.agg(F.sort_array(F.collect_list(F.struct("place", "unless_kept"))).alias("conditions"))
-    nothing = F.array().cast("array<struct<region_order: int, canton: string, page: int>>")
-    pages = ordered.select("run_id", F.inline(F.aggregate("conditions", nothing, visit)))
-    return pages.groupBy(*SEARCH).agg(F.max("page").alias("pages_kept"))
+    Should a dropped page have more conditions than that, the run is walked again, with those first that the last
+    outcome does not rule out. Each walk settles at least one more canton, so an outcome that repeats is the exact one.
+    """
+    conditions = _page_conditions(cards)
+    walks = checkpointed(_walk(conditions, ruled_out=F.lit(False)))
+    while not walks.where("in_doubt").isEmpty():
+        assumed = walks.where("in_doubt").select("run_id", F.col("kept").alias("assumed"))
+        again = _walk(join_groups(conditions, assumed, ["run_id"], "inner"), F.arrays_overlap("unless_kept", "assumed"))
+        compared = again.join(assumed, "run_id").selectExpr("run_id", "kept", "in_doubt AND kept != assumed")
+        walks = checkpointed(walks.where("NOT in_doubt").union(compared))
+    return walks.select("run_id", F.inline("kept")).groupBy(*SEARCH).agg(F.max("page").alias("pages_kept"))
 
 
 def _page_conditions(cards: DataFrame) -> DataFrame:
@@ -96,24 +104,44 @@ def _page_conditions(cards: DataFrame) -> DataFrame:
 
     A link can only be new on its first page in a canton, and is new there unless an earlier canton kept it. So a link
     is reduced to at most one place per canton, however many cards show it, and links with equal places to one row.
-    Most pages have a link that no earlier canton shows; that settles them and their other conditions are dropped.
     """
     links = cards.dropna(subset="link").groupBy("run_id", "link")
     shown = links.agg(F.sort_array(F.collect_set(F.struct(*_PAGE_ORDER))).alias("places"))
-    entries = F.filter("places", lambda place, i: ~place["canton"].eqNullSafe(F.get("places", i - 1)["canton"]))
-    conditions = (
+    entries = F.expr("filter(places, (place, i) -> place.canton IS DISTINCT FROM get(places, i - 1).canton)")
+    return (
         shown.select("run_id", entries.alias("entries"))
-        .select("run_id", "entries", F.posexplode_outer("entries").alias("n_earlier", "place"))
-        .select("run_id", "place", F.slice("entries", 1, F.col("n_earlier")).alias("unless_kept"))
+        .selectExpr("run_id", "entries", "posexplode_outer(entries) AS (n_earlier, place)")
+        .selectExpr("run_id", "place", "slice(entries, 1, n_earlier) AS unless_kept")
         .distinct()
     )
-    settled_first = Window.partitionBy("run_id", "place").orderBy(F.size("unless_kept") > 0)
-    return conditions.withColumn("rank", F.rank().over(settled_first)).where(F.col("rank") == 1).drop("rank")
+
+
+def _walk(conditions: DataFrame, ruled_out: Column) -> DataFrame:
+    """Per run: the places ``kept``, and ``in_doubt`` if a page was dropped without seeing all of its conditions."""
+
+    def visit(kept: Column, condition: Column) -> Column:
+        place, last = condition["place"], F.try_element_at(kept, F.lit(-1))
+        next_page = F.when(last["canton"] == place["canton"], last["page"] + 1).otherwise(1)
+        is_kept = (place["page"] == next_page) & ~F.arrays_overlap(condition["unless_kept"], kept)
+        return F.when(is_kept, F.concat(kept, F.array(place))).otherwise(kept)
+
+    likeliest_first = ["ruled_out", F.size("unless_kept"), "unless_kept"]
+    chosen = head_per_group(
+        conditions.withColumn("ruled_out", ruled_out), ["run_id", "place"], likeliest_first, CONDITIONS_PER_PAGE
+    )
+    runs = chosen.groupBy("run_id").agg(
+        F.sort_array(F.collect_list(F.struct("place", "unless_kept"))).alias("conditions"),
+        F.collect_list(F.when(F.col("position") == CONDITIONS_PER_PAGE, F.col("place"))).alias("crowded"),
+    )
+    nothing = F.array().cast("array<struct<region_order: int, canton: string, page: int>>")
+    walked = runs.withColumn("kept", F.aggregate("conditions", nothing, visit))
+    return walked.selectExpr("run_id", "kept", "size(array_except(crowded, kept)) > 0 AS in_doubt")
 
 
 def on_kept_pages(cards: DataFrame, kept: DataFrame) -> DataFrame:
     """The cards on pages 1 to ``pages_kept`` of their run and canton."""
-    return cards.join(kept, SEARCH).where(F.col("page").between(1, F.col("pages_kept"))).drop("pages_kept")
+    limited = join_groups(cards, lookup_side(kept), SEARCH, "inner")
+    return limited.where("page BETWEEN 1 AND pages_kept").drop("pages_kept")
 
 
 def stop_reasons(cards: DataFrame, cantons: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.operators.grids import along_grid
-from rentlens.operators.histogram import Histogram, join_groups
+from rentlens.operators.histogram import Histogram
+from rentlens.operators.joins import join_groups
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 

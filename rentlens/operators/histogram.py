@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentlens.functions.numbers import as_column, finite
+from rentlens.operators.joins import join_groups
 from rentlens.runtime import checkpointed, input_bytes, lookup_side, measure
 
 # The most value counts that ``percentile`` is given.
@@ -29,13 +30,6 @@ _RESOLUTIONS = (2.0**10, 2.0**27, 2.0**44)
 _LOG_OFFSET = 750.0
 
 
-def join_groups(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join a grouped summary back to rows. As in grouping, null keys equal each other."""
-    copies = {key: f"summary_{key}" for key in keys}
-    same_group = [F.equal_null(key, copy) for key, copy in copies.items()]
-    return rows.join(summary.withColumnsRenamed(copies), same_group, how).drop(*copies.values())
-
-
 @dataclass(frozen=True)
 class Histogram:
     """The numbers of each group. ``counts`` has the keys, a ``value`` that may be null, and its ``weight`` in rows.

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.functions.numbers import finite
-from rentlens.operators.histogram import Histogram, join_groups, measures_to_columns
+from rentlens.operators.histogram import Histogram, measures_to_columns
+from rentlens.operators.joins import join_groups
 
 
 def fill_with_medians(rows: DataFrame, by: str, columns: Sequence[str]) -> DataFrame:

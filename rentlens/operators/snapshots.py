@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,9 +13,9 @@ from rentlens.operators.selection import last_per_key
 SNAPSHOT = ["source", "date_scraped"]
 
 
-def audit_snapshots(listings: DataFrame) -> DataFrame:
+def audit_snapshots(listings: DataFrame, by: Sequence[str] = SNAPSHOT) -> DataFrame:
     """Per snapshot: its rows, its distinct cantons and URLs, and the gaps in its optional columns."""
-    return listings.groupBy(*SNAPSHOT).agg(
+    return listings.groupBy(*by).agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("canton").alias("n_cantons"),
         F.count_distinct("listing_url").alias("n_urls"),

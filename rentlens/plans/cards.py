@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rentlens.operators import crawl
 from rentlens.operators.selection import first_per_key
 from rentlens.plans.collection import parse_cards, snapshots_of
-from rentlens.runtime import lookup_side, scratch_folder, spread
+from rentlens.runtime import scratch_folder, spread
 from rentlens.sources.stored_tables import GroupedTable
 from rentlens.sources.tables import SNAPSHOT_SCHEMA, check_tables, read_table
 
@@ -35,16 +35,15 @@ def page_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cards found and the new listings added on every kept page, which shows how deep a crawl pays."""
     cards, runs, cantons = _inputs(spark, data_dir)
     reachable = crawl.in_crawl_scope(crawl.with_links(cards, runs), cantons)
-    return crawl.page_yields(crawl.on_kept_pages(reachable, lookup_side(crawl.kept_pages(reachable))))
+    return crawl.page_yields(crawl.on_kept_pages(reachable, crawl.kept_pages(reachable)))
 
 
 def first_seen_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first card of every link over all runs, with the number of cards and runs that showed the link."""
     cards, runs, cantons = _inputs(spark, data_dir)
-    linked = crawl.with_links(cards.drop("card_text"), runs).dropna(subset="link")
-    dated = linked.join(runs.select("run_id", F.col("run_date").alias("first_seen")), "run_id")
+    linked = crawl.with_links(cards.where(F.col("href") != "").drop("card_text"), runs, "run_date")
     first = first_per_key(
-        dated.join(cantons.select("canton", "region_order"), "canton"),
+        linked.join(cantons.select("canton", "region_order"), "canton").withColumnRenamed("run_date", "first_seen"),
         ["link"],
         ["first_seen", "run_id", "region_order", "canton", "page", "card_pos"],
         n_cards=F.count("*"),

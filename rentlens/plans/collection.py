@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from rentlens.functions.card_fields import basic_fields, current_fields
 from rentlens.operators import crawl
+from rentlens.operators.joins import join_groups
 from rentlens.operators.profiling import missing_counts
 from rentlens.operators.selection import first_per_key
+from rentlens.operators.snapshots import audit_snapshots
 from rentlens.runtime import run_together, scratch_folder, stage
 from rentlens.sources.csv_files import read_csv
 from rentlens.sources.outputs import Version, publish
@@ -38,9 +40,18 @@ def snapshots_of(parsed_cards: DataFrame, runs: DataFrame, *carried: str) -> Dat
     return _as_listings(first.dropna(subset="price_chf"), runs, *carried)
 
 
+def listings_from_pages(
+    pages: DataFrame, runs: DataFrame, cantons: DataFrame, max_pages: int = crawl.MAX_PAGES
+) -> DataFrame:
+    """:func:`snapshots_of` the cards on stored pages. Each page is parsed once."""
+    cards = page_cards(pages.where(F.col("page").between(1, max_pages)))
+    return snapshots_of(stage(parse_cards(cards, runs, cantons, max_pages)), runs)
+
+
 def _as_listings(records: DataFrame, runs: DataFrame, *carried: str) -> DataFrame:
-    stamped = records.join(runs.select("run_id", F.col("run_date").alias("date_scraped"), "source"), "run_id")
-    return stamped.withColumnRenamed("link", "listing_url").select("run_id", *carried, *SNAPSHOT_COLUMNS)
+    stamped = join_groups(records, runs.select("run_id", "run_date", "source"), ["run_id"], "inner")
+    renamed = stamped.withColumnsRenamed({"link": "listing_url", "run_date": "date_scraped"})
+    return renamed.select("run_id", *carried, *SNAPSHOT_COLUMNS)
 
 
 def run_collection(
@@ -53,10 +64,8 @@ def run_collection(
     """
     check_tables(spark, data_dir, *INPUTS)
     pages, runs, cantons = (read_table(spark, data_dir, name) for name in INPUTS)
-    cards = stage(parse_cards(page_cards(pages.where(F.col("page").between(1, max_pages))), runs, cantons, max_pages))
-
     with publish(spark, output_dir, label) as output:
-        listings = output.save_csv("listings", snapshots_of(cards, runs))
+        listings = output.save_csv("listings", listings_from_pages(pages, runs, cantons, max_pages))
         checks = {
             "written": lambda: missing_counts(listings, distinct=["canton"]),
             "empty_runs": lambda: output.save("empty_runs", _runs_without(listings, runs)).count(),
@@ -104,6 +113,17 @@ def build_first_page_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv(spark, output.path_of("listings"), FIRST_PAGE_SCHEMA)
 
 
+def audit_crawl_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run with stored pages: the listings it yields, the cantons they cover and the fields that the rules missed.
+
+    A run without listings has zeros. That, or a jump in missing fields, is the first sign of a change in a site.
+    """
+    pages, runs, cantons = (read_table(spark, data_dir, name) for name in INPUTS)
+    started = runs.select("run_id", "run_date", "source").join(pages.select("run_id").distinct(), "run_id", "left_semi")
+    audits = audit_snapshots(listings_from_pages(pages, runs, cantons), ["run_id"]).drop("n_urls", "missing_url")
+    return started.join(audits, "run_id", "left").fillna(0)
+
+
 def extract_listing_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing card on the stored pages, with its visible text and absolute link. Adverts are not cards."""
     cards = page_cards(read_table(spark, data_dir, "search_pages")).distinct()

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from rentlens.functions.numbers import round_half_even
 from rentlens.functions.text import clean_label
 from rentlens.operators.selection import first_per_key
-from rentlens.runtime import checkpointed, scratch_folder
+from rentlens.runtime import scratch_folder, stage
 from rentlens.sources.csv_files import read_csv
 from rentlens.sources.files import Folder
 from rentlens.sources.outputs import Version, publish
 from rentlens.sources.tables import check_tables, read_table
 from rentlens.sources.workbooks import read_workbook_folder, workbook_columns
 
+NAME_HEADER = "Canton"
 YEAR = 2022
 
 
@@ -32,7 +33,7 @@ def run_gdp_cleaning(
     else:
         workbooks = read_workbook_folder(spark, data_dir)
 
-    cells = checkpointed(workbook_columns(workbooks, "Canton", str(year)))
+    cells = stage(workbook_columns(workbooks, NAME_HEADER, str(year)))
     figures = cells.where(F.isnull("problem")).select(
         "workbook_id",
         "published_on",
@@ -62,3 +63,20 @@ def newest_edition(figures: DataFrame) -> DataFrame:
 def clean_gdp_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned 2022 figures of every usable workbook, as :func:`run_gdp_cleaning` writes them."""
     return cleaned_gdp(run_gdp_cleaning(spark, data_dir, scratch_folder(spark, "gdp"))).drop("published_on")
+
+
+def audit_gdp_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per workbook: why it is unusable, or how many of its rows match a canton's name and bring a figure.
+
+    Names must match exactly, so this shows before an edition is used whether cantons would lose their GDP.
+    """
+    workbooks = read_table(spark, data_dir, "gdp_workbooks")
+    cells = workbook_columns(workbooks.select("workbook_id", "file_bytes"), NAME_HEADER, str(YEAR))
+    codes = read_table(spark, data_dir, "cantons").select("canton_name", "canton")
+    coded = cells.withColumn("canton_name", clean_label("label")).join(codes, "canton_name", "left")
+    audits = coded.groupBy("workbook_id", "problem").agg(
+        F.count_distinct("sheet_row").alias("n_rows"),
+        F.count(F.when(F.isnull("canton"), F.col("sheet_row"))).alias("n_unmatched"),
+        F.count_distinct(F.when(F.isnotnull("number"), F.col("canton"))).alias("n_cantons_with_gdp"),
+    )
+    return workbooks.drop("file_bytes").join(audits, "workbook_id", "left").fillna(0)

@@ -90,6 +90,11 @@ def area_density_by_gdp_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.area_densities(read_enriched(spark, data_dir, [AREA]))
 
 
+def area_price_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scatter plot of rent per square metre against area by GDP tier, as counts per cell instead of single dots."""
+    return reports.scatter_cells(read_enriched(spark, data_dir, [AREA]))
+
+
 def flag_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing with its canton's box-plot fences, marked if its log rent per square metre lies beyond them."""
     listings = _priced(spark, data_dir).select("row_id", "canton", LOG_UNIT_PRICE)

@@ -84,6 +84,12 @@ densities AS (
 SELECT * REPLACE (CASE WHEN density < 1e-12 THEN 0 ELSE density END AS density) FROM densities
 """
 
+AREA_PRICE_SCATTER = f"""{WITH_ENRICHED}
+SELECT gdp_tier, floor(living_area_m2 / 5) * 5 + 0.0 AS living_area_m2_from,
+    floor(price_per_m2) + 0.0 AS price_per_m2_from, count(*) AS n_listings
+FROM enriched WHERE gdp_tier IS NOT NULL AND price_per_m2 IS NOT NULL GROUP BY ALL
+"""
+
 FLAG_PRICE_OUTLIERS = f"""{WITH_ENRICHED},
 boxes AS (
     SELECT canton, quantile_cont(log_price_per_m2, 0.25) AS q1, quantile_cont(log_price_per_m2, 0.75) AS q3

@@ -36,6 +36,9 @@ CORRELATED = ("price_chf", UNIT_PRICE, "log_price", LOG_UNIT_PRICE, "canton_gdp"
 FACTORS = ("canton_gdp", *SIZE_COLUMNS)
 FACTOR_MODELS = {"gdp": ("canton_gdp",), "housing": SIZE_COLUMNS, "location": ("is_center",), "combined": FACTORS}
 
+# The widths of a scatter plot's cells, in square metres and in francs per square metre.
+SCATTER_CELL = {AREA: 5.0, UNIT_PRICE: 1.0}
+
 MIN_CANTONS_PER_LINE = 3
 CANTON_LINE_POINTS = 50
 
@@ -99,6 +102,12 @@ def area_densities(enriched: DataFrame) -> DataFrame:
     return densities.withColumnRenamed("x", "area")
 
 
+def scatter_cells(enriched: DataFrame) -> DataFrame:
+    """Per GDP tier, the listings in each cell of a grid over area and rent per square metre, named by its low edges."""
+    edges = [(F.floor(F.col(name) / width) * width).alias(f"{name}_from") for name, width in SCATTER_CELL.items()]
+    return _in_tiers(enriched).dropna(subset=UNIT_PRICE).groupBy("gdp_tier", *edges).agg(F.count("*").alias("n_listings"))
+
+
 def canton_medians(enriched: DataFrame) -> DataFrame:
     """Each canton's median rent per square metre beside its GDP, which may be null."""
     medians = group_medians(enriched, ["canton", "canton_gdp"], continuous=True, median_price_m2=UNIT_PRICE)

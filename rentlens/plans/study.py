@@ -27,6 +27,7 @@ _FROM_LISTINGS = (
     reports.tier_boxes,
     reports.capital_boxes,
     reports.area_densities,
+    reports.scatter_cells,
     reports.canton_medians,
     reports.canton_summary,
     reports.tier_profile,

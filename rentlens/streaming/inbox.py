@@ -6,6 +6,7 @@ import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -47,6 +48,20 @@ def replay(spark: SparkSession, data_dir: str, table: str, batches: int = BATCHE
     return read_inbox(spark, inbox, table, max(1, math.ceil(n_files / batches)))
 
 
+def first_occurrences(stream: DataFrame, key: str) -> DataFrame:
+    """Each key's row once, where rows with equal keys are copies. The set of seen keys never expires.
+
+    Spark's streaming deduplication sends every copy to the task that owns the key. So copies are first thinned out
+    within each Arrow batch, and a key on a third of all rows reaches its task only a few times.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+
+
 def catch_up(writer: DataStreamWriter, output_dir: str) -> None:
     """Process everything that has arrived since the last run into ``output_dir``, batch by batch, then stop."""
     query = writer.option("checkpointLocation", f"{output_dir}/progress").trigger(availableNow=True).start()

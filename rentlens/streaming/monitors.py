@@ -17,7 +17,7 @@ from rentlens.operators.listings import AREA, is_normal_price
 from rentlens.operators.profiling import count_missing
 from rentlens.runtime import scratch_folder
 from rentlens.sources.stored_tables import KeyedTable
-from rentlens.streaming.inbox import catch_up, replay, state_on_disk
+from rentlens.streaming.inbox import catch_up, first_occurrences, replay, state_on_disk
 
 
 def _keep_totals(stream: DataFrame, keys: Sequence[str], totals: Sequence[Column], output_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def keep_daily_errors(scores: DataFrame, output_dir: str) -> DataFrame:
 def keep_new_urls(listings: DataFrame, output_dir: str) -> DataFrame:
     """Append each URL that a stream of listings shows for the first time, and return all URLs so far."""
     spark, path = listings.sparkSession, f"{output_dir}/urls"
-    new_urls = listings.select("listing_url").dropna().dropDuplicates()
+    new_urls = first_occurrences(listings.select("listing_url").dropna(), "listing_url")
     with state_on_disk(spark):
         catch_up(new_urls.writeStream.format("parquet").option("path", path), output_dir)
     return spark.read.schema(new_urls.schema).parquet(path)

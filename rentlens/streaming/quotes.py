@@ -10,7 +10,7 @@ from rentlens.models.rent_model import Boosting
 from rentlens.plans.training import saved_model_folder
 from rentlens.runtime import scratch_folder
 from rentlens.sources.tables import read_table
-from rentlens.streaming.inbox import catch_up, replay, state_on_disk
+from rentlens.streaming.inbox import catch_up, first_occurrences, replay, state_on_disk
 
 
 def keep_answering(requests: DataFrame, output_dir: str, data_dir: str, model_dir: str) -> DataFrame:
@@ -21,7 +21,7 @@ def keep_answering(requests: DataFrame, output_dir: str, data_dir: str, model_di
     """
     spark, path = requests.sparkSession, f"{output_dir}/answers"
     estimator = RentEstimator.load(spark, model_dir)
-    answers = estimator.answer(requests.dropDuplicates(["request_id"]), read_table(spark, data_dir, "cantons"))
+    answers = estimator.answer(first_occurrences(requests, "request_id"), read_table(spark, data_dir, "cantons"))
     sorted_out = answers.withColumn("outcome", F.when(F.isnull("reject_reason"), "quoted").otherwise("quarantined"))
     with state_on_disk(spark):
         catch_up(sorted_out.writeStream.format("parquet").partitionBy("outcome").option("path", path), output_dir)

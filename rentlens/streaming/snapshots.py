@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens.operators.crawl import MAX_PAGES
+from rentlens.operators.joins import join_groups
 from rentlens.plans.collection import RUN_SNAPSHOT_SCHEMA, parse_cards, snapshots_of
 from rentlens.runtime import measure, scratch_folder
 from rentlens.sources.pages import page_cards
@@ -33,13 +34,12 @@ def keep_snapshots(pages: DataFrame, output_dir: str, data_dir: str, max_pages:
     def revise(batch: DataFrame, _batch_id: int) -> None:
         runs, cantons = read_table(spark, data_dir, "crawl_runs"), read_table(spark, data_dir, "cantons")
         new_cards = cards.append(parse_cards(page_cards(batch), runs, cantons, max_pages))
-        first, last = new_cards.agg(F.min("run_id"), F.max("run_id")).collect()[0]
-        if first is None:
-            return
-        # The range lets the scan skip the files of long-finished runs.
         touched = measure(new_cards.select("run_id").distinct())
-        known = cards.read().where(F.col("run_id").between(first, last)).join(touched.join_side(), "run_id", "left_semi")
-        snapshots.replace(touched.frame, snapshots_of(known, runs))
+        if touched.n_rows:
+            # The range of ids lets the scan skip the files of long-finished runs.
+            in_range = F.col("run_id").between(*touched.frame.agg(F.min("run_id"), F.max("run_id")).collect()[0])
+            known = join_groups(cards.read().where(in_range), touched.join_side(), ["run_id"], "left_semi")
+            snapshots.replace(touched.frame, snapshots_of(known, runs))
 
     catch_up(pages.where(F.col("page").between(1, max_pages)).writeStream.foreachBatch(revise), output_dir)
     return snapshots.read()

@@ -1,12 +1,15 @@
 """From pages and cards to listings, compared with a page-by-page walk."""
 
+import random
+import string
+
 import pytest
 
 from rentlens.plans import cards, collection
 from rentlens.sources.outputs import published
 from tests import awkward, brute_force
 from tests.brute_force import Crawl
-from tests.support import assert_rows, write_tables
+from tests.support import assert_rows, stored_rows, write_tables
 
 
 def _stored_cards(tmp_path, searches, text="CHF 900.-"):
@@ -35,6 +38,16 @@ def test_listing_snapshot(spark, data_dir):
     assert_rows(collection.build_listing_snapshot(spark, data_dir), Crawl(data_dir).snapshots())
 
 
+def test_run_audit(spark, data_dir):
+    crawl, expected = Crawl(data_dir), []
+    listings = crawl.snapshots()
+    for run_id in crawl.runs.keys() & {page.run_id for page in stored_rows(data_dir, "search_pages")}:
+        run, rows = crawl.runs[run_id], [row for row in listings if row[0] == run_id]
+        missing = [sum(row[field] is None for row in rows) for field in (4, 5, 6)]
+        expected.append((run_id, run.run_date, run.source, len(rows), len({row[1] for row in rows}), *missing))
+    assert_rows(collection.audit_crawl_runs(spark, data_dir), expected)
+
+
 def test_first_page_snapshot(spark, data_dir):
     crawl, expected = Crawl(data_dir), {}
     for record in crawl.records_on_pages(brute_force.markers_in):
@@ -64,6 +77,18 @@ def test_links_past_a_stop_are_not_seen_however_long_the_chain(spark, tmp_path):
     assert stops == {"BB": 1, "AA": 2, "CC": 0, "DD": 2, "EE": 0, "FF": 0, "GG": 0}
 
 
+def test_stops_are_exact_when_pages_have_more_conditions_than_one_walk_takes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("rentlens.operators.crawl.CONDITIONS_PER_PAGE", 1)
+    rng = random.Random(2)
+    searches = {
+        (run[0], canton[0]): [rng.sample(string.ascii_letters, rng.choice([0, 4, 4, 4])) for _ in range(20)]
+        for run in awkward.CRAWL_RUNS
+        for canton in awkward.CANTONS
+    }
+    crawl = Crawl(_stored_cards(tmp_path, searches))
+    assert_rows(cards.crawl_stop_pages(spark, crawl.data_dir), crawl.walk(crawl.stored_cards()).stops)
+
+
 def test_rebuilding_a_run_replaces_its_rows_only(spark, tmp_path):
     def listings(data_dir, **options):
         return cards.run_rebuild(spark, data_dir, str(tmp_path / "table"), **options).select("run_id", "listing_url")

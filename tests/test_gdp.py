@@ -15,14 +15,14 @@ CLEANED_EDITION = [
     (12, "Deland", 120000.0),
     (13, 'a,"b"\nc', 0.0),
 ]
+PROBLEMS = {4: "no column 2022", 5: "no column Canton", 6: "no column Canton", 8: "unreadable", 9: "unreadable"}
 
 
 def test_rows_are_cleaned_and_bad_workbooks_listed(spark, awkward_dir, tmp_path):
     output = gdp.run_gdp_cleaning(spark, awkward_dir, str(tmp_path))
     expected = [(1, 2, "Aland", 200000.0), *((edition, *row) for edition in (2, 3) for row in CLEANED_EDITION)]
     assert_rows(gdp.cleaned_gdp(output).drop("published_on"), expected)
-    problems = {4: "no column 2022", 5: "no column Canton", 6: "no column Canton", 8: "unreadable", 9: "unreadable"}
-    assert_rows(output.load("problems").drop("file_name"), problems.items())
+    assert_rows(output.load("problems").drop("file_name"), PROBLEMS.items())
 
 
 def test_a_folder_of_files_and_another_year(spark, tmp_path):
@@ -45,3 +45,9 @@ def test_most_sample_workbooks_name_most_cantons(spark, sample_dir):
 
 def test_no_workbooks_give_no_rows(spark, empty_dir):
     assert gdp.clean_gdp_workbooks(spark, empty_dir).isEmpty()
+
+
+def test_the_audit_has_a_row_for_every_workbook(spark, awkward_dir):
+    usable = [(1, None, 1, 0, 1), (2, None, 10, 4, 4), (3, None, 10, 4, 4), (7, None, 0, 0, 0)]
+    unusable = [(*problem, 0, 0, 0) for problem in PROBLEMS.items()]
+    assert_rows(gdp.audit_gdp_workbooks(spark, awkward_dir).drop("file_name", "published_on"), usable + unusable)

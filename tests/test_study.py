@@ -17,6 +17,7 @@ REPORT_SQL = {
     "tier_boxes": market_sql.TIER_BOX_STATS,
     "capital_boxes": market_sql.CAPITAL_BOX_STATS,
     "area_densities": market_sql.AREA_DENSITY_BY_GDP_TIER,
+    "scatter_cells": market_sql.AREA_PRICE_SCATTER,
     "canton_medians": market_sql.CANTON_MEDIAN_PRICES,
     "canton_summary": market_sql.CANTON_TIER_SUMMARY,
     "tier_profile": market_sql.GDP_TIER_HOUSING_PROFILE,
