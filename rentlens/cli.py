@@ -15,7 +15,18 @@ from rentlens import catalog
 from rentlens.models.rent_model import Boosting
 from rentlens.operators.arrivals import BATCHES
 from rentlens.operators.crawl import MAX_PAGES
-from rentlens.plans import cards, collection, deliveries, gdp, model_data, preparation, scoring, study, training
+from rentlens.plans import (
+    cards,
+    collection,
+    deliveries,
+    gdp,
+    importing,
+    model_data,
+    preparation,
+    scoring,
+    study,
+    training,
+)
 from rentlens.sources.outputs import publish
 from rentlens.streaming import monitors, quotes, snapshots
 from rentlens.streaming.inbox import read_inbox
@@ -27,6 +38,7 @@ _OPTIONS = {
     "--batches": {"type": int, "default": BATCHES, "help": "arrival periods to apply one after the other"},
     "--model-dir": {"required": True, "help": "the folder that the train command published to"},
     "--data-dir": {"required": True, "help": "the folder with the tables that are not streamed"},
+    "--cantons-csv": {"help": "a cantons table to use in place of Switzerland's"},
     "--files-per-batch": {"type": int, "default": 1000, "help": "the most files to take in one batch"},
 }
 
@@ -95,6 +107,9 @@ def _parser() -> argparse.ArgumentParser:
     for name, (job, *options) in _JOBS.items():
         add(name, job, job, "data_dir", "output_dir", *options)
 
+    files = ("listings_csv", "gdp_csv", "output_dir", "--cantons-csv")
+    add("import", importing.run_import, importing.run_import, *files)
+
     train = add("train", training.run_training, _train, "data_dir", "model_dir")
     for setting, default in asdict(Boosting()).items():
         train.add_argument(f"--{setting.replace('_', '-')}", type=type(default), default=default)

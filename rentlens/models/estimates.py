@@ -37,10 +37,10 @@ def quote_text(rent: Column | str) -> Column:
 
 
 def validate_requests(requests: DataFrame, cities: DataFrame, cantons: DataFrame) -> DataFrame:
-    """Add ``reject_reason`` and resolve ``canton``. What the request said moves to ``supplied_canton``.
+    """Add ``reject_reason`` and ``outcome``, and resolve ``canton``. The original moves to ``supplied_canton``.
 
     A known city decides the canton; only 'Other' relies on the supplied one. The reason is the first failed check of
-    'city', 'canton', 'area' and 'rooms', and null for an accepted request.
+    'city', 'canton', 'area' and 'rooms'. The outcome is 'quarantined' if there is one, else 'accepted'.
     """
     known_cities = cities.select(F.col("city").alias("city_grouped"), F.col("canton").alias("canton_of_city"))
     known_cantons = cantons.select("canton", F.lit(True).alias("is_known_canton"))
@@ -58,17 +58,8 @@ def validate_requests(requests: DataFrame, cities: DataFrame, cantons: DataFrame
         "supplied_canton": F.col("canton"),
         "reject_reason": F.coalesce(*(F.when(~check.eqNullSafe(True), reason) for reason, check in checks.items())),
     }
-    return looked_up.withColumns(verdict).select(*requests.columns, "supplied_canton", "reject_reason")
-
-
-def accepted(validated: DataFrame) -> DataFrame:
-    """The requests that passed every check."""
-    return validated.where(F.isnull("reject_reason"))
-
-
-def rejected(validated: DataFrame) -> DataFrame:
-    """The requests that failed a check."""
-    return validated.where(F.isnotnull("reject_reason"))
+    outcome = F.when(F.isnull("reject_reason"), "accepted").otherwise("quarantined").alias("outcome")
+    return looked_up.withColumns(verdict).select(*requests.columns, "supplied_canton", "reject_reason", outcome)
 
 
 @dataclass(frozen=True)

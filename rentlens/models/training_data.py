@@ -24,7 +24,7 @@ TEST_SHARE = 0.2
 
 
 def frequent_cities(listings: DataFrame, cap: float = PRICE_CAP, min_listings: int = MIN_CITY_LISTINGS) -> DataFrame:
-    """Each ``city`` with enough listings up to the cap, its ``n_listings`` and the ``canton`` that most of them name."""
+    """Each ``city`` with enough listings up to the cap, its ``n_listings`` and its commonest ``canton``."""
     cities = frequent_values(with_city(listings.where(is_normal_price(cap))), "city", min_listings, mode_of="canton")
     return cities.where(F.col("city") != OTHER_CITY).withColumnRenamed("count", "n_listings")
 

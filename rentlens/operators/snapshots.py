@@ -40,7 +40,8 @@ def changes_between_snapshots(listings: DataFrame) -> DataFrame:
         {"seen_before": F.lag("date_scraped").over(history), "repriced": F.lag("price").over(history) != F.col("price")}
     )
     steps = looked_back.groupBy(*SNAPSHOT, "seen_before").agg(
-        F.count("listing_url").alias("n_urls"), F.count(F.when(F.col("repriced"), F.col("listing_url"))).alias("n_moved")
+        F.count("listing_url").alias("n_urls"),
+        F.count_if(F.col("repriced") & F.isnotnull("listing_url")).alias("n_moved"),
     )
 
     calendar = Window.partitionBy("source").orderBy(F.unix_date("date_scraped"))
@@ -52,9 +53,9 @@ def changes_between_snapshots(listings: DataFrame) -> DataFrame:
         F.sum(F.when(is_kept, F.col("n_urls")).otherwise(0)).alias("n_kept"),
         F.sum(F.when(is_kept, F.col("n_moved")).otherwise(0)).alias("n_repriced"),
     )
-    n_new = F.col("n_urls") - F.col("n_kept")
-    n_gone = F.lag("n_urls", default=0).over(calendar) - F.col("n_kept")
-    return totals.select(*SNAPSHOT, "previous_date", n_new.alias("n_new"), n_gone.alias("n_gone"), "n_kept", "n_repriced")
+    n_new = (F.col("n_urls") - F.col("n_kept")).alias("n_new")
+    n_gone = (F.lag("n_urls", default=0).over(calendar) - F.col("n_kept")).alias("n_gone")
+    return totals.select(*SNAPSHOT, "previous_date", n_new, n_gone, "n_kept", "n_repriced")
 
 
 def as_current_rows(listings: DataFrame) -> DataFrame:

@@ -41,7 +41,7 @@ class SnapshotIntake:
             self.records.append(archive.withColumns(no_file))
 
     def load(self, lines: DataFrame) -> None:
-        """Add the lines that are not stored yet. A file sent again adds nothing, and one that broke off is completed."""
+        """Add the lines that are not stored yet. A file sent again adds nothing; one that broke off is completed."""
         parsed = stage(parse_snapshot_lines(record_lines(lines)))
         is_accepted = F.isnull("reject_reason")
         steps = {

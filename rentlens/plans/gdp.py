@@ -47,10 +47,14 @@ def run_gdp_cleaning(
     return output
 
 
+def cleaned_schema(year: int = YEAR) -> str:
+    """The columns of the cleaned CSV."""
+    return f"workbook_id bigint, published_on date, sheet_row int, canton_name string, gdp_{year} double"
+
+
 def cleaned_gdp(output: Version, year: int = YEAR) -> DataFrame:
     """The figures that :func:`run_gdp_cleaning` published."""
-    schema = f"workbook_id bigint, published_on date, sheet_row int, canton_name string, gdp_{year} double"
-    return read_csv(output.spark, output.require("gdp"), schema)
+    return read_csv(output.spark, output.require("gdp"), cleaned_schema(year))
 
 
 def newest_edition(figures: DataFrame) -> DataFrame:

@@ -105,7 +105,8 @@ def area_densities(enriched: DataFrame) -> DataFrame:
 def scatter_cells(enriched: DataFrame) -> DataFrame:
     """Per GDP tier, the listings in each cell of a grid over area and rent per square metre, named by its low edges."""
     edges = [(F.floor(F.col(name) / width) * width).alias(f"{name}_from") for name, width in SCATTER_CELL.items()]
-    return _in_tiers(enriched).dropna(subset=UNIT_PRICE).groupBy("gdp_tier", *edges).agg(F.count("*").alias("n_listings"))
+    cells = _in_tiers(enriched).dropna(subset=UNIT_PRICE).groupBy("gdp_tier", *edges)
+    return cells.agg(F.count("*").alias("n_listings"))
 
 
 def canton_medians(enriched: DataFrame) -> DataFrame:

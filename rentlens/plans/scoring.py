@@ -4,47 +4,40 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentlens.models.estimates import ANSWER_COLUMNS, RentEstimator, accepted, rejected, validate_requests
+from rentlens.models.estimates import ANSWER_COLUMNS, RentEstimator, validate_requests
 from rentlens.models.rent_model import Boosting
 from rentlens.models.training_data import frequent_cities
 from rentlens.plans.training import saved_model_folder
-from rentlens.runtime import lookup_side, run_together, scratch_folder
+from rentlens.runtime import lookup_side, scratch_folder
 from rentlens.sources.outputs import publish
 from rentlens.sources.tables import check_tables, read_table
 
 
-def _publish_verdicts(validated: DataFrame, output_dir: str, accepted_table: str) -> DataFrame:
-    spark = validated.sparkSession
-    with publish(spark, output_dir) as output:
-        steps = {
-            "accepted": lambda: output.save(accepted_table, accepted(validated)),
-            "rejected": lambda: output.save("quarantine", rejected(validated)),
-        }
-        written = run_together(spark, steps)
-    return written["accepted"].union(written["rejected"])
-
-
 def run_validation(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Check each distinct request against the archive's cities, the cantons and the size limits.
 
-    Publishes ``accepted``, with resolved cantons, and ``quarantine``, with the values as supplied and the reason.
+    Publishes ``requests`` in two partitions: ``outcome=accepted``, and ``outcome=quarantined`` for the rejected ones,
+    which keep their values as supplied beside the reason.
     """
     check_tables(spark, data_dir, "rent_requests", "listings", "cantons")
     cities = lookup_side(frequent_cities(read_table(spark, data_dir, "listings")))
     requests = read_table(spark, data_dir, "rent_requests").distinct()
     validated = validate_requests(requests, cities, read_table(spark, data_dir, "cantons"))
-    return _publish_verdicts(validated, output_dir, "accepted")
+    with publish(spark, output_dir) as output:
+        return output.save("requests", validated, partition_by="outcome")
 
 
 def run_scoring(spark: SparkSession, data_dir: str, output_dir: str, model_dir: str) -> DataFrame:
     """Answer each distinct request with the model saved in ``model_dir``.
 
-    Publishes ``quotes``, and ``quarantine`` for the rejected requests with their reason.
+    Publishes ``answers``, with the quotes under ``outcome=accepted`` and the rejected requests, with their reason,
+    under ``outcome=quarantined``.
     """
     check_tables(spark, data_dir, "rent_requests", "cantons")
     requests = read_table(spark, data_dir, "rent_requests").distinct()
     answers = RentEstimator.load(spark, model_dir).answer(requests, read_table(spark, data_dir, "cantons"))
-    return _publish_verdicts(answers, output_dir, "quotes").select(*ANSWER_COLUMNS)
+    with publish(spark, output_dir) as output:
+        return output.save("answers", answers, partition_by="outcome").select(*ANSWER_COLUMNS)
 
 
 def validate_rent_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,5 +47,5 @@ def validate_rent_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_rent_requests(spark: SparkSession, data_dir: str, boosting: Boosting = Boosting()) -> DataFrame:
-    """Each request's quote or rejection, by the model trained on the same folder's listings; see :func:`run_scoring`."""
+    """Each request's quote or rejection, by the model trained on the folder's listings; see :func:`run_scoring`."""
     return run_scoring(spark, data_dir, scratch_folder(spark, "quotes"), saved_model_folder(spark, data_dir, boosting))

@@ -13,6 +13,7 @@ from rentlens.models.estimates import save_city_lookups
 from rentlens.models.rent_model import MODEL_KINDS, Boosting, RentModel, fit_category_splits, fit_target_statistics
 from rentlens.models.training_data import TARGET, frequent_cities, model_input, side, split_sizes, with_split
 from rentlens.operators.accuracy import accuracy, rounded_for_report, with_residuals
+from rentlens.operators.grids import complete_groups
 from rentlens.operators.listings import PRICE_CAP
 from rentlens.runtime import application_folder, checkpointed, run_together, scratch_folder, spread, stage
 from rentlens.sources.outputs import OutputFolder, Version, publish, published
@@ -62,7 +63,7 @@ def _held_out(model: RentModel, test: DataFrame) -> DataFrame:
 
 
 def _comparison(predictions: DataFrame, sizes: dict[str, int]) -> DataFrame:
-    metrics = rounded_for_report(accuracy(predictions, ["model_name"]))
+    metrics = complete_groups(rounded_for_report(accuracy(predictions, ["model_name"])), "model_name", [*MODEL_KINDS])
     counts = [F.lit(size).cast("bigint").alias(name) for name, size in sizes.items()]
     is_saved = (F.col("model_name") == SAVED_KIND).alias("is_saved")
     return metrics.select("model_name", *counts, "mae", "rmse", "r2", is_saved)

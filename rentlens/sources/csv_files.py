@@ -7,32 +7,46 @@ trimmed. A null is an empty field and the empty string is ``""``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
-    "lineSep": "\n",
     "dateFormat": "yyyy-MM-dd",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_LINE_END = "\n"
 
 # Fields may hold line breaks, so a file cannot be split between tasks and must stay small.
 _ROWS_PER_FILE = 1_000_000
 
 # Spark reads "" as null too unless null has a spelling of its own. These are Unicode noncharacters.
 _NULL_STAND_IN = "\ufdd0\ufdd1"
+_STRICT = {"mode": "FAILFAST", "enforceSchema": False, "multiLine": True, "nullValue": _NULL_STAND_IN}
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of CSV files."""
-    rows.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(path)
+    rows.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(path, lineSep=_LINE_END)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read CSV files with a declared schema. A wrong header or a malformed record is an error."""
-    strict = {"mode": "FAILFAST", "enforceSchema": False}
-    return spark.read.schema(schema).options(**_DIALECT, **strict, multiLine=True, nullValue=_NULL_STAND_IN).csv(path)
+    """Read what :func:`write_csv` wrote, with a declared schema. A wrong header or a malformed record is an error."""
+    return spark.read.options(**_DIALECT, **_STRICT).csv(path, schema, lineSep=_LINE_END)
+
+
+def csv_header(spark: SparkSession, path: str) -> list[str]:
+    """The column names in the first line of CSV files."""
+    return spark.read.options(**_DIALECT).csv(path).columns
+
+
+def read_csv_columns(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read some columns by name from CSV files of any origin, which may have further columns and other line ends."""
+    wanted, header = StructType.fromDDL(schema), csv_header(spark, path)
+    if missing := [name for name in wanted.names if name not in header]:
+        raise ValueError(f"{path} lacks the columns: {', '.join(missing)}")
+    fields = [wanted[name] if name in wanted.names else StructField(name, StringType()) for name in header]
+    return spark.read.options(**_DIALECT, **_STRICT).csv(path, StructType(fields)).select(*wanted.names)

@@ -31,6 +31,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._locate(subfolder)))
 
+    def size(self, name: str) -> int:
+        """The bytes in a file or under a folder."""
+        return self._file_system.getContentSummary(self._locate(name)).getLength()
+
     def stamp(self, name: str) -> str:
         """File count, size and modification time of an entry: a cheap way to notice that an input has changed."""
         summary = self._file_system.getContentSummary(self._locate(name))

@@ -106,7 +106,7 @@ def find_cards(html: str, card_class: str, card_id: str, link_id: str) -> list[t
 
 
 def find_markers(html: str, tag: str, marker_class: str) -> list[tuple[int, str, str | None]]:
-    """Position of every ``tag`` with the class token, the text of the ``div`` and the target of the anchor around it."""
+    """Per ``tag`` with the class token: its position, the enclosing ``div``'s text and anchor's target."""
     elements, texts = _outline(html, {"div", "a", tag})
     records = []
     for marker in elements:

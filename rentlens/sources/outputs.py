@@ -49,9 +49,9 @@ class Version(Folder):
         """The name of the version's folder."""
         return self.path.rpartition("/")[2]
 
-    def save(self, table: str, rows: DataFrame) -> DataFrame:
+    def save(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write a Parquet table and return it as read back."""
-        rows.write.parquet(self.path_of(table))
+        rows.write.parquet(self.path_of(table), partitionBy=partition_by)
         return self.spark.read.schema(rows.schema).parquet(self.path_of(table))
 
     def save_csv(self, table: str, rows: DataFrame) -> DataFrame:

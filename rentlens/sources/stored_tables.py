@@ -1,8 +1,8 @@
 """Parquet tables that are changed batch by batch.
 
 Every change is one committed version of an output folder and holds only the rows that changed, so its cost follows
-the batch, and a stop leaves the previous table readable. Reading combines the versions. Once they are many, they are
-written out as a single new base.
+the batch, and a stop leaves the previous table readable. Reading combines the versions. Once the changes are many and
+outweigh the version they build on, the table is written out as a new base, so rewriting stays in proportion to them.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from rentlens.operators.selection import last_per_key
 from rentlens.sources.outputs import OutputFolder, version_label, version_number
 from rentlens.sources.tables import column_names, literal_table
 
-MAX_CHANGES = 64
+CHANGES_BETWEEN_CHECKS = 64
 
 _BASE = "base"
 _VERSION = "table_version"
@@ -46,8 +46,10 @@ class _StoredTable:
 
     def _change(self, **parts: DataFrame) -> str:
         name = self._write(None, **parts)
-        if len(self._live_versions()) > MAX_CHANGES:
-            self.compact()
+        base, *changes = self._live_versions()
+        if changes and len(changes) % CHANGES_BETWEEN_CHECKS == 0:
+            if sum(map(self._folder.size, changes)) >= self._folder.size(base):
+                self.compact()
         return name
 
     def _write(self, label: str | None, **parts: DataFrame) -> str:

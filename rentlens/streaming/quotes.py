@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rentlens.models.estimates import ANSWER_COLUMNS, RentEstimator
 from rentlens.models.rent_model import Boosting
@@ -16,16 +15,15 @@ from rentlens.streaming.inbox import catch_up, first_occurrences, replay, state_
 def keep_answering(requests: DataFrame, output_dir: str, data_dir: str, model_dir: str) -> DataFrame:
     """Answer each request of a stream exactly once, and return all answers so far. ``data_dir`` has the cantons.
 
-    Quotes go to ``answers/outcome=quoted`` and rejected requests to ``answers/outcome=quarantined``. One sink commits
-    both, so a stop cannot separate them.
+    Quotes go to ``answers/outcome=accepted`` and rejected requests to ``answers/outcome=quarantined``. One sink
+    commits both, so a stop cannot separate them.
     """
     spark, path = requests.sparkSession, f"{output_dir}/answers"
     estimator = RentEstimator.load(spark, model_dir)
     answers = estimator.answer(first_occurrences(requests, "request_id"), read_table(spark, data_dir, "cantons"))
-    sorted_out = answers.withColumn("outcome", F.when(F.isnull("reject_reason"), "quoted").otherwise("quarantined"))
     with state_on_disk(spark):
-        catch_up(sorted_out.writeStream.format("parquet").partitionBy("outcome").option("path", path), output_dir)
-    return spark.read.schema(sorted_out.schema).parquet(path).select(*ANSWER_COLUMNS)
+        catch_up(answers.writeStream.format("parquet").partitionBy("outcome").option("path", path), output_dir)
+    return spark.read.schema(answers.schema).parquet(path).select(*ANSWER_COLUMNS)
 
 
 def stream_score_rent_requests(spark: SparkSession, data_dir: str, boosting: Boosting = Boosting()) -> DataFrame:

@@ -64,7 +64,7 @@ def _listings(rng):
         sizes = (None, nan) if canton == "XX" else (0.0, rooms) if canton == "aa" else (area, rooms)
         rows.append((row_id, canton, day, price, *sizes, rng.choice(places), url, rng.choice("aAb"), _moment(rng)))
     rows.append((9000, "AA", date(2026, 1, 5), 900.0, 30.0, 1.0, None, None, "a", _moment(rng)))
-    rows.append((9001, "AA", date(2025, 12, 1), 900.0, 30.0, 1.0, None, None, "", _moment(rng)))
+    rows.append((9001, "NO", date(2025, 12, 1), 900.0, 30.0, 1.0, None, None, "", _moment(rng)))
     return rows
 
 
@@ -120,7 +120,8 @@ def _requests(rng):
     rows = []
     for request_id in range(300):
         place = rng.choice(["AA", "BB", "XX", "aa", None]), rng.choice(["Ätzwil", "Other", "Other", "", "other", None])
-        area, rooms = rng.choice([10.0, 55.5, 80.0, 500.0, 9.9, nan, None]), rng.choice([1.0, 3.5, 6.0, 2.25, inf, None])
+        area = rng.choice([10.0, 55.5, 80.0, 500.0, 9.9, nan, None])
+        rooms = rng.choice([1.0, 3.5, 6.0, 2.25, inf, None])
         rows += [(request_id, _moment(rng), *place, area, rooms)] * rng.choice([1, 1, 2])
     return rows
 
@@ -132,8 +133,8 @@ def _scores(rng):
         actual = rng.choice([rng.randint(1000, 6000) / 2] * 9 + [nan, inf])
         predicted = rng.choice([rng.uniform(0, 20000)] * 4 + [None, nan, -inf, -0.4, -3.2, 1500.5, 1501.5])
         rows.append((score_id, _moment(rng), rng.choice("mM"), *features, actual, predicted))
-    for score_id, model, predicted in [(200, "flat", 0.1), (201, "flat", 3.0), (202, "down", None), (203, "wild", 1e19)]:
-        rows.append((score_id, datetime(2026, 1, 1, 23, 59, 59), model, "AA", "Other", 50.0, 2.0, 0.1, predicted))
+    for model, predicted in [("flat", 0.1), ("flat", 3.0), ("down", None), ("wild", 1e19)]:
+        rows.append((len(rows), datetime(2026, 1, 1, 23, 59, 59), model, "AA", "Other", 50.0, 2.0, 0.1, predicted))
     return rows
 
 

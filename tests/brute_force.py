@@ -152,8 +152,9 @@ def _text(node):
 def cards_in(html):
     for block in _elements(html, "div", "filter-item"):
         if block.getAttribute("id").startswith("filter-item-"):
-            anchors = [a for a in block.getElementsByTagName("a") if a.getAttribute("id").startswith("link-result-item-")]
-            yield _text(block), anchors[0].getAttribute("href") if anchors else None
+            anchors = block.getElementsByTagName("a")
+            hrefs = (a.getAttribute("href") for a in anchors if a.getAttribute("id").startswith("link-result-item-"))
+            yield _text(block), next(hrefs, None)
 
 
 def markers_in(html):
@@ -168,7 +169,8 @@ class Crawl:
     def __init__(self, data_dir):
         self.data_dir = data_dir
         self.runs = {run.run_id: run for run in stored_rows(data_dir, "crawl_runs")}
-        self.cantons = [code for _, code in sorted((c.region_order, c.canton) for c in stored_rows(data_dir, "cantons"))]
+        in_order = sorted((row.region_order, row.canton) for row in stored_rows(data_dir, "cantons"))
+        self.cantons = [code for _, code in in_order]
 
     def _link(self, run_id, href):
         return (self.runs[run_id].origin if href[0] == "/" else "") + href if href else None
@@ -185,7 +187,8 @@ class Crawl:
     def stored_cards(self):
         cards = [c for c in stored_rows(self.data_dir, "listing_cards") if c.run_id in self.runs]
         return {
-            (c.run_id, c.canton, c.page, c.card_pos, c.card_text, self._link(c.run_id, c.href)): c.card_id for c in cards
+            (c.run_id, c.canton, c.page, c.card_pos, c.card_text, self._link(c.run_id, c.href)): c.card_id
+            for c in cards
         }
 
     def walk(self, records, max_pages=20):

@@ -21,7 +21,7 @@ def test_train_then_score(spark, awkward_dir, tmp_path):
     main(["score", awkward_dir, str(tmp_path / "quotes"), "--model-dir", str(tmp_path / "model")])
     settings = published(spark, str(tmp_path / "model")).read_json("training.json")
     assert (settings["rounds"], settings["seed"], settings["learning_rate"]) == (2, 7, 0.05)
-    assert published(spark, str(tmp_path / "quotes")).load("quotes").count() > 0
+    assert published(spark, str(tmp_path / "quotes")).load("answers/outcome=accepted").count() > 0
 
 
 def test_a_stream_follows_an_inbox(spark, tmp_path):

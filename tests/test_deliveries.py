@@ -87,7 +87,8 @@ def test_latest_snapshots_do_not_depend_on_batch_order(spark, awkward_dir, tmp_p
 
 
 def test_a_delivery_writes_only_the_sources_that_it_changes(spark, awkward_dir, tmp_path):
-    listings, latest = read_clean_table(spark, awkward_dir, "listings"), deliveries.LatestSnapshots(spark, str(tmp_path))
+    listings = read_clean_table(spark, awkward_dir, "listings")
+    latest = deliveries.LatestSnapshots(spark, str(tmp_path))
     latest.deliver(listings.where("date_scraped = '2026-01-08'"))
     latest.deliver(listings.where("source = 'a' OR date_scraped = '2026-01-01'"))
     assert_rows(published(spark, str(tmp_path)).load("rows").select("source").distinct(), [("a",)])

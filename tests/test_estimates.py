@@ -56,7 +56,8 @@ def test_over_seeds_every_row_is_equally_likely_to_be_drawn(spark):
 
 
 def test_the_split_keeps_listings_whole_and_tests_a_fifth(spark, data_dir):
-    dated = run_sql(data_dir, f"SELECT row_id, date_scraped FROM ({BUILD_MODEL_INPUT}) JOIN listings USING (row_id)").df()
+    dates = f"SELECT row_id, date_scraped FROM ({BUILD_MODEL_INPUT}) JOIN listings USING (row_id)"
+    dated = run_sql(data_dir, dates).df()
     rows = model_data.split_train_test(spark, data_dir).toPandas()
     assert sorted(rows.row_id) == sorted(dated.row_id)
     assert set(rows.split) <= {"train", "test"}
@@ -70,7 +71,8 @@ def test_the_split_keeps_listings_whole_and_tests_a_fifth(spark, data_dir):
 
 def test_the_split_ignores_row_order(spark, awkward_dir, tmp_path):
     reversed_dir = write_tables(tmp_path, listings=awkward.tables()["listings"][::-1])
-    assert_rows(model_data.split_train_test(spark, reversed_dir), model_data.split_train_test(spark, awkward_dir).collect())
+    expected = model_data.split_train_test(spark, awkward_dir).collect()
+    assert_rows(model_data.split_train_test(spark, reversed_dir), expected)
 
 
 def test_numbering_runs_across_partitions(spark):

@@ -44,7 +44,8 @@ def test_quantiles_equal_those_of_the_sorted_values(spark, request, large, conti
     rows = [(name, value) for name, values in groups.items() for value in [*values.tolist(), None, np.nan]]
     values = literal_table(spark, [*rows, ("no values", None)], "name string, x double")
 
-    found = {row.name: row for row in Histogram.of(values, ["name"], "x", continuous).quantiles(**PROBABILITIES).collect()}
+    quantiles = Histogram.of(values, ["name"], "x", continuous).quantiles(**PROBABILITIES)
+    found = {row.name: row for row in quantiles.collect()}
     assert found.pop("no values")[1:] == (0, 1, *[None] * len(PROBABILITIES))
     assert found.keys() == groups.keys()
     for name, row in found.items():

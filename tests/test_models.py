@@ -94,7 +94,7 @@ def test_requests_are_quoted_or_quarantined(spark, sample_dir, model_dir, tmp_pa
     assert_rows(answers.select("request_id", "reject_reason", "canton"), verdicts.fetchall())
 
     output = published(spark, str(tmp_path))
-    quoted, rejected = output.load("quotes").toPandas(), output.load("quarantine").toPandas()
+    quoted, rejected = (output.load(f"answers/outcome={outcome}").toPandas() for outcome in ("accepted", "quarantined"))
     assert list(quoted.quote) == [f"CHF {rent:,}" for rent in quoted.predicted_rent]
     assert quoted.predicted_rent.rank().corr(quoted.living_area_m2.rank()) > 0.6
     low, high = run_sql(sample_dir, BUILD_MODEL_INPUT).df().price_chf.quantile([0.25, 0.75])

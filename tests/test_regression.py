@@ -87,7 +87,8 @@ def test_area_bands_agree_with_resampling_each_tier(spark, data_dir):
 
 def test_bands_depend_on_the_seed_but_not_on_the_layout(spark, monkeypatch):
     monkeypatch.setattr(trends, "POINTS_PER_BLOCK", 50)
-    rows = [("line", float(i % 37), float(i % 11 + i % 37)) for i in range(900)] + [("flat", 0.1, 1.0), ("flat", 0.1, 2.0)]
+    rows = [("line", float(i % 37), float(i % 11 + i % 37)) for i in range(900)]
+    rows += [("flat", 0.1, 1.0), ("flat", 0.1, 2.0)]
 
     def band(rows, partitions, seed):
         points = literal_table(spark, rows, "name string, a double, b double").repartition(partitions)

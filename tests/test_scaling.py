@@ -41,7 +41,8 @@ def _last_shuffles(frame):
     ],
 )
 def test_no_cross_joins_and_no_python(spark, awkward_dir, query):
-    assert not re.search("CartesianProduct|NestedLoop|Python|InArrow|InPandas", physical_plan(query(spark, awkward_dir)))
+    plan = physical_plan(query(spark, awkward_dir))
+    assert not re.search("CartesianProduct|NestedLoop|Python|InArrow|InPandas", plan)
 
 
 @pytest.mark.parametrize(

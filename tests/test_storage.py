@@ -37,21 +37,23 @@ def test_publishing_leaves_other_files_alone(spark, tmp_path):
 
 
 def test_tables_keep_their_content_through_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored_tables, "MAX_CHANGES", 2)
+    monkeypatch.setattr(stored_tables, "CHANGES_BETWEEN_CHECKS", 2)
     appended = AppendTable(spark, str(tmp_path / "appended"), SCHEMA)
     keyed = KeyedTable(spark, str(tmp_path / "keyed"), SCHEMA, ["name"])
     grouped = GroupedTable(spark, str(tmp_path / "grouped"), SCHEMA, "name")
-    batches = [[("a", 9), ("b", 9), ("c", 9)], [("a", 2)], [("d", 3)], [("b", 1)]]
+    batches = [[("a", 9), ("b", 9), ("c", 9)], [("a", 2)], [("d", 3)], [("b", 1)], [("e", 7)], [("e", 5)]]
+    reads_first_version = []
     for batch in batches:
         rows = literal_table(spark, batch, SCHEMA)
         appended.append(rows)
         keyed.upsert(rows)
         grouped.replace(literal_table(spark, {*batch, ("c", 9)}, SCHEMA), rows.union(rows))
+        reads_first_version.append(any("v000001" in path for path in keyed.read().inputFiles()))
 
     assert_rows(appended.read(), sum(batches, []))
-    assert_rows(keyed.read(), [("a", 2), ("b", 1), ("c", 9), ("d", 3)])
-    assert_rows(grouped.read(), [("a", 2), ("b", 1), ("d", 3)] * 2)
-    assert not any("v000001" in path for path in keyed.read().inputFiles())
+    assert_rows(keyed.read(), [("a", 2), ("b", 1), ("c", 9), ("d", 3), ("e", 5)])
+    assert_rows(grouped.read(), [("a", 2), ("b", 1), ("d", 3), ("e", 5)] * 2)
+    assert reads_first_version == [True] * 4 + [False] * 2
 
 
 def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):

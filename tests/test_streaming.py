@@ -74,7 +74,8 @@ def test_daily_figures_resume_after_a_stop(spark, awkward_dir, tmp_path, table,
 
 
 def test_the_seen_urls_survive_restarts(spark, awkward_dir, tmp_path):
-    feed, provider = Feed(spark, tmp_path, "listings", monitors.keep_new_urls), "spark.sql.streaming.stateStore.providerClass"
+    feed = Feed(spark, tmp_path, "listings", monitors.keep_new_urls)
+    provider = "spark.sql.streaming.stateStore.providerClass"
     before = spark.conf.get(provider)
     for rows in _thirds("listings"):
         urls = feed.deliver(rows).run()

@@ -52,7 +52,7 @@ def test_the_study_writes_every_table_and_returns_their_headlines(spark, data_di
 def _summary_by_hand(spark, data_dir, folder):
     published_on = {row.workbook_id: row.published_on for row in stored_rows(data_dir, "gdp_workbooks")}
     figures = sorted(gdp.clean_gdp_workbooks(spark, data_dir).collect(), key=lambda row: -row.sheet_row)
-    newest = max((row.workbook_id for row in figures), key=lambda edition: (published_on[edition], edition), default=None)
+    _, newest = max(((published_on[row.workbook_id], row.workbook_id) for row in figures), default=(None, None))
     gdp_figures = {row.canton_name: row.gdp_2022 for row in figures if row.workbook_id == newest and row.canton_name}
     listings = [(n, *row[1:], datetime(2026, 1, 1)) for n, row in enumerate(Crawl(data_dir).snapshots())]
     cantons = [vars(row).values() for row in stored_rows(data_dir, "cantons")]
@@ -69,7 +69,8 @@ def test_a_restart_reuses_the_stages_whose_input_is_unchanged(spark, tmp_path):
     data_dir = write_tables(tmp_path / "in", **tables)
 
     def versions():
-        return [len(OutputFolder(spark, f"{output_dir}/{name}").committed()) for name in ("gdp", "collection", "summary")]
+        stages = ("gdp", "collection", "summary")
+        return [len(OutputFolder(spark, f"{output_dir}/{name}").committed()) for name in stages]
 
     with stop_before_commit("collection"):
         study.run_pages_to_summary(spark, data_dir, output_dir)
