@@ -31,15 +31,22 @@ from rentlens.sources.outputs import publish
 from rentlens.streaming import monitors, quotes, snapshots
 from rentlens.streaming.inbox import read_inbox
 
+
+def _count(text: str) -> int:
+    if not text.isdecimal() or int(text) < 1:
+        raise argparse.ArgumentTypeError("must be a whole number of 1 or more")
+    return int(text)
+
+
 _OPTIONS = {
-    "--max-pages": {"type": int, "default": MAX_PAGES, "help": "result pages to use per canton"},
+    "--max-pages": {"type": _count, "default": MAX_PAGES, "help": "result pages to use per canton"},
     "--run-ids": {"type": int, "nargs": "+", "help": "rebuild only these crawl runs"},
     "--year": {"type": int, "default": gdp.YEAR, "help": "the workbook column to take"},
-    "--batches": {"type": int, "default": BATCHES, "help": "arrival periods to apply one after the other"},
+    "--batches": {"type": _count, "default": BATCHES, "help": "arrival periods to apply one after the other"},
     "--model-dir": {"required": True, "help": "the folder that the train command published to"},
     "--data-dir": {"required": True, "help": "the folder with the tables that are not streamed"},
     "--cantons-csv": {"help": "a cantons table to use in place of Switzerland's"},
-    "--files-per-batch": {"type": int, "default": 1000, "help": "the most files to take in one batch"},
+    "--files-per-batch": {"type": _count, "default": 1000, "help": "the most files to take in one batch"},
 }
 
 # Command: the job, then its options.
@@ -89,16 +96,13 @@ def _query(spark: SparkSession, name: str, data_dir: str, output_dir: str | None
         output.save(name, result)
 
 
-def _summary(function: Callable) -> str:
-    return inspect.getdoc(function).splitlines()[0].replace("%", "%%")
-
-
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rentlens", description="Rental-market analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(name: str, job: Callable, run: Callable, *arguments: str) -> argparse.ArgumentParser:
-        command = commands.add_parser(name, help=_summary(job), description=inspect.getdoc(job))
+        description = inspect.getdoc(job).replace("``", "")
+        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for argument in arguments:
             command.add_argument(argument, **_OPTIONS.get(argument, {}))
         command.set_defaults(run=run)

@@ -22,6 +22,8 @@ def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
     The id is a hash of the file's path, and the day of its last change stands in for the day of publication.
     """
     files = spark.read.format("binaryFile").options(pathGlobFilter="*.xlsx", recursiveFileLookup=True).load(folder)
+    if files.select("path").isEmpty():
+        raise FileNotFoundError(f"no xlsx files in {folder}")
     return files.select(
         F.xxhash64("path").alias("workbook_id"),
         F.substring_index("path", "/", -1).alias("file_name"),

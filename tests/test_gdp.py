@@ -1,5 +1,7 @@
 """Cleaning the GDP workbooks."""
 
+import pytest
+
 from rentlens.plans import gdp
 from tests.support import assert_rows, stored_rows, workbook
 
@@ -51,3 +53,8 @@ def test_the_audit_has_a_row_for_every_workbook(spark, awkward_dir):
     usable = [(1, None, 1, 0, 1), (2, None, 10, 4, 4), (3, None, 10, 4, 4), (7, None, 0, 0, 0)]
     unusable = [(*problem, 0, 0, 0) for problem in PROBLEMS.items()]
     assert_rows(gdp.audit_gdp_workbooks(spark, awkward_dir).drop("file_name", "published_on"), usable + unusable)
+
+
+def test_a_folder_without_workbooks_does_not_replace_good_output(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no xlsx files"):
+        gdp.run_gdp_cleaning(spark, str(tmp_path), str(tmp_path / "out"))
