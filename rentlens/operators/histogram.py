@@ -1,9 +1,9 @@
 """Exact quantiles of groups of any size.
 
-Spark's ``percentile`` holds all distinct values of a group in one task. Here it only ever gets a checked number of
-value counts. While there are more, the values are counted in ranges, and the ranges that hold no wanted rank are
-merged. The values at the wanted ranks are never touched, so the result stays exact. Every step aggregates before it
-shuffles and spreads a hot group over all tasks.
+Spark's ``percentile`` holds all distinct values of a group in one task. Here the rows are first counted per group and
+value, which spreads a hot group over all tasks and, as rents and areas repeat, leaves far less to shuffle. While the
+counts are still too many, they are summed in ranges, and the ranges that hold no wanted rank are merged. The values at
+the wanted ranks are never touched, so the result stays exact.
 """
 
 from __future__ import annotations
@@ -16,14 +16,11 @@ from pyspark.sql import functions as F
 
 from rentlens.functions.numbers import as_column, finite
 from rentlens.operators.joins import join_groups
-from rentlens.runtime import checkpointed, input_bytes, lookup_side, measure
+from rentlens.runtime import checkpointed, lookup_side, measure
 
 # The most value counts that ``percentile`` is given.
 MAX_VALUES = 500_000
 
-# From this input size on, reading the rows again is cheaper than shuffling values that hardly repeat.
-RESCAN_BYTES = 32 * 1024 * 1024
-
 # Ranges per unit of log(|value|) in each pass. All doubles together span 3 million ranges in the first pass, each later
 # pass cuts a range into 2^17, and a range of the last holds about 2,000 doubles. That bounds every step for any data.
 _RESOLUTIONS = (2.0**10, 2.0**27, 2.0**44)
@@ -32,32 +29,25 @@ _LOG_OFFSET = 750.0
 
 @dataclass(frozen=True)
 class Histogram:
-    """The numbers of each group. ``counts`` has the keys, a ``value`` that may be null, and its ``weight`` in rows.
+    """Value counts per group. ``counts`` has the keys, a ``value`` that may be null, and its ``weight`` in rows.
 
     The flags record what is proven about its size: that ``percentile`` can take it, and that it can be broadcast.
     """
 
     counts: DataFrame
     keys: Sequence[str]
-    has_few_values: bool = False
-    is_small: bool = False
+    has_few_values: bool
+    is_small: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, by: Sequence[str], column: str, continuous: bool = False) -> Histogram:
-        """The values of a column in the groups of at least one key.
-
-        Equal values are counted in one pass, which is all that areas, rooms or whole francs need. Set ``continuous``
-        for values that hardly repeat, such as ratios: a large input is then read again for each step instead.
-        """
-        values = rows.select(*by, finite(column).cast("double").alias("value"), F.lit(1).alias("weight"))
-        return cls(values, by) if continuous and input_bytes(rows) > RESCAN_BYTES else cls._counted(values, by)
+    def of(cls, rows: DataFrame, by: Sequence[str], column: str) -> Histogram:
+        """Count a column's values in the groups of at least one key. This reads the rows, once."""
+        return cls._counted(rows.select(*by, finite(column).cast("double").alias("value"), F.expr("1 AS weight")), by)
 
     @classmethod
-    def of_measures(
-        cls, rows: DataFrame, by: Sequence[str], measures: Sequence[str], continuous: bool = False
-    ) -> Histogram:
-        """Several columns at once. Their names become the further key ``measure``."""
-        return cls.of(rows.unpivot(list(by), list(measures), "measure", "value"), [*by, "measure"], "value", continuous)
+    def of_measures(cls, rows: DataFrame, by: Sequence[str], measures: Sequence[str]) -> Histogram:
+        """Count several columns in the same pass. Their names become the further key ``measure``."""
+        return cls.of(rows.unpivot(list(by), list(measures), "measure", "value"), [*by, "measure"], "value")
 
     @classmethod
     def _counted(cls, values: DataFrame, keys: Sequence[str]) -> Histogram:
@@ -120,9 +110,9 @@ def measures_to_columns(summary: DataFrame, by: Sequence[str], **columns: tuple[
     return summary.groupBy(*by).agg(*picked)
 
 
-def group_medians(rows: DataFrame, by: Sequence[str], continuous: bool = False, **columns: str) -> DataFrame:
+def group_medians(rows: DataFrame, by: Sequence[str], **columns: str) -> DataFrame:
     """Per group: ``n_rows``, and under each given name the exact median of a column."""
     measures = list(columns.values())
-    medians = Histogram.of_measures(rows, by, measures, continuous).quantiles(median=0.5)
+    medians = Histogram.of_measures(rows, by, measures).quantiles(median=0.5)
     n_rows = (measures[0], F.expr("n + n_missing"))
     return measures_to_columns(medians, by, n_rows=n_rows, **{name: (of, "median") for name, of in columns.items()})

@@ -98,11 +98,6 @@ def lookup_side(summary: DataFrame) -> DataFrame:
     return measure(summary).join_side()
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The stored size of the table that a frame starts from. Nothing is read."""
-    return int(str(rows._jdf.queryExecution().analyzed().collectLeaves().head().stats().sizeInBytes()))
-
-
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits, before costly work on each row.
 

@@ -22,9 +22,10 @@ _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?+)*+"""
 _MARKUP = re.compile(
     rf"""<(?:
         (script|style)(?=[\s/>]){_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)    # a script or style with its content
-      | (/?[a-z][^\s/>]*+)({_ATTRIBUTES})>                          # a start or end tag
+      | /([a-z][^\s/>]*+)[^>]*+>                                    # an end tag
+      | ([a-z][^\s/>]*+)({_ATTRIBUTES})>                            # a start tag
       | !--.*?(?:-->|\Z)                                            # a comment
-      | [!?][^>]*+>                                                 # a doctype or instruction
+      | [!?][^>]*+>?                                                # a doctype or instruction
       | /?[a-z].*                                                   # a tag that the end of the page cut off
     )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
@@ -37,18 +38,30 @@ _ENTITY = re.compile(r"&#?\w+;")
 class _Element:
     """An element, with the range of the page's text nodes that lie inside it."""
 
-    def __init__(self, tag: str, source: str, parent: _Element | None, start: int) -> None:
-        self.tag, self.source, self.parent, self.start, self.end = tag, source, parent, start, None
+    __slots__ = ("tag", "source", "parent", "start", "end", "_attributes")
 
-    def get(self, attribute: str) -> str:
-        """The decoded value of an attribute. Only entities with a semicolon count, which spares ``?a=1&region=2``."""
-        for name, *value in _ATTRIBUTE.findall(self.source):
-            if name.lower() == attribute:
-                return _ENTITY.sub(lambda entity: unescape(entity[0]), "".join(value))
-        return ""
+    def __init__(self, tag: str, source: str, parent: _Element | None, start: int) -> None:
+        self.tag, self.source, self.parent = tag, source, parent
+        self.start, self.end, self._attributes = start, None, None
+
+    def get(self, attribute: str, if_holding: str = "") -> str:
+        """The decoded value of an attribute; '' without one, or if the tag plainly does not hold the given text.
+
+        Only entities with a semicolon are decoded, which spares links like ``?a=1&region=2``.
+        """
+        if if_holding not in self.source and "&" not in self.source:
+            return ""
+        if self._attributes is None:
+            found = reversed(_ATTRIBUTE.findall(self.source))
+            self._attributes = {name.lower(): double or single or bare for name, double, single, bare in found}
+        value = self._attributes.get(attribute, "")
+        return _ENTITY.sub(lambda entity: unescape(entity[0]), value) if "&" in value else value
 
     def has_class(self, token: str) -> bool:
-        return (token in self.source or "&" in self.source) and token in self.get("class").split()
+        return token in self.get("class", token).split()
+
+    def has_id_from(self, prefix: str) -> bool:
+        return self.get("id", prefix).startswith(prefix)
 
     def nearest(self, tag: str) -> _Element | None:
         ancestor = self.parent
@@ -61,27 +74,25 @@ def _outline(html: str, tags: set[str]) -> tuple[list[_Element], list[str]]:
     """The page's elements with one of the tags, and its non-empty text nodes, both in document order."""
     elements, texts = [], []
     open_tags, open_elements, parent = [], [], None
-    pieces = [None, None, None, *_MARKUP.split(html)]
-    for tag, source, text in zip(pieces[1::4], pieces[2::4], pieces[3::4]):
-        tag = tag and tag.lower()
-        if tag and tag[0] == "/":
-            if tag[1:] in open_tags:
-                while True:
-                    if closed := open_elements.pop():
-                        closed.end, parent = len(texts), closed.parent
-                    if open_tags.pop() == tag[1:]:
-                        break
-        elif tag and tag not in _VOID_TAGS:
+    pieces = iter(_MARKUP.split(html))
+    next(pieces)  # text before the first tag lies in no element
+    for _, end_tag, tag, source, text in zip(*[pieces] * 5):
+        if end_tag and (end_tag := end_tag.lower()) in reversed(open_tags):
+            while tag != end_tag:
+                tag, element = open_tags.pop(), open_elements.pop()
+                if element:
+                    element.end, parent = len(texts), element.parent
+        elif tag and (tag := tag.lower()) not in _VOID_TAGS:
             element = _Element(tag, source, parent, len(texts)) if tag in tags else None
             if element:
                 elements.append(element)
-            if not source.endswith("/") or _ENDS_IN_BARE_VALUE.search(source):
+            if source[-1:] != "/" or _ENDS_IN_BARE_VALUE.search(source):
                 open_tags.append(tag)
                 open_elements.append(element)
                 parent = element or parent
             elif element:
                 element.end = element.start
-        if text and (text := unescape(text).strip(_WHITE_SPACE)):
+        if text and (text := (unescape(text) if "&" in text else text).strip(_WHITE_SPACE)):
             texts.append(text)
     return elements, texts
 
@@ -95,9 +106,9 @@ def find_cards(html: str, card_class: str, card_id: str, link_id: str) -> list[t
     hrefs: dict[_Element, str | None] = {}
     for element in elements:
         if element.tag == "div":
-            if element.has_class(card_class) and element.get("id").startswith(card_id):
+            if element.has_id_from(card_id) and element.has_class(card_class):
                 hrefs[element] = None
-        elif element.parent and element.get("id").startswith(link_id):
+        elif element.has_id_from(link_id):
             card = element
             while card := card.parent:
                 if card in hrefs and hrefs[card] is None:

@@ -19,7 +19,6 @@ PROBABILITIES = {"least": 0.0, "q1": 0.25, "median": 0.5, "p99": 0.99, "most": 1
 @pytest.fixture
 def as_if_large(monkeypatch):
     monkeypatch.setattr(histogram, "MAX_VALUES", 150)
-    monkeypatch.setattr(histogram, "RESCAN_BYTES", -1)
     monkeypatch.setattr(runtime, "BROADCAST_BYTES", -1)
 
 
@@ -36,15 +35,15 @@ def _hard_groups():
     }
 
 
-@pytest.mark.parametrize(("large", "continuous"), [(False, False), (True, False), (True, True)])
-def test_quantiles_equal_those_of_the_sorted_values(spark, request, large, continuous):
+@pytest.mark.parametrize("large", [False, True])
+def test_quantiles_equal_those_of_the_sorted_values(spark, request, large):
     if large:
         request.getfixturevalue("as_if_large")
     groups = _hard_groups()
     rows = [(name, value) for name, values in groups.items() for value in [*values.tolist(), None, np.nan]]
     values = literal_table(spark, [*rows, ("no values", None)], "name string, x double")
 
-    quantiles = Histogram.of(values, ["name"], "x", continuous).quantiles(**PROBABILITIES)
+    quantiles = Histogram.of(values, ["name"], "x").quantiles(**PROBABILITIES)
     found = {row.name: row for row in quantiles.collect()}
     assert found.pop("no values")[1:] == (0, 1, *[None] * len(PROBABILITIES))
     assert found.keys() == groups.keys()
