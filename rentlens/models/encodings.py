@@ -11,7 +11,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentlens.operators.categories import top_values
 from rentlens.operators.joins import join_groups
 from rentlens.operators.selection import number_in_order
 from rentlens.runtime import Measured, measure
@@ -36,10 +35,12 @@ class Encoding:
     def apply(self, rows: DataFrame, into: str) -> DataFrame:
         """Add the encoded value as the column ``into``."""
         joined = join_groups(rows, self.table.join_side().withColumnRenamed("encoded", into), [self.column])
-        encoded = joined.withColumn(into, F.coalesce(into, F.lit(self.unseen)))
-        if not self.is_code:
-            return encoded
-        return encoded.withMetadata(into, {"ml_attr": {"type": "nominal", "num_vals": self.unseen + 1}})
+        return joined.withColumn(into, F.coalesce(into, F.lit(self.unseen)))
+
+    def as_feature(self, rows: DataFrame, into: str) -> DataFrame:
+        """Like :meth:`apply`, with codes marked as unordered for MLlib, which heeds that mark only on doubles."""
+        kind = {"type": "nominal", "num_vals": self.unseen + 1} if self.is_code else {"type": "numeric"}
+        return self.apply(rows, into).withColumn(into, F.col(into).cast("double")).withMetadata(into, {"ml_attr": kind})
 
     def save(self, folder: Version) -> None:
         """Write the encoding into a model's folder."""
@@ -53,13 +54,9 @@ class Encoding:
         return cls(column, table, **folder.read_json(f"encodings/{column}.json"))
 
 
-def category_codes(rows: DataFrame, column: str, commonest: int | None = None) -> Encoding:
-    """Codes from 0 in the order of the values' code points. Unseen values share the next free code.
-
-    With ``commonest``, values beyond that many share it too.
-    """
-    values = rows.select(column).dropna().distinct() if commonest is None else top_values(rows, column, commonest)
-    codes = measure(number_in_order(values.select(column), [column], "encoded"))
+def category_codes(rows: DataFrame, column: str) -> Encoding:
+    """Codes from 0 in the order of the values' code points. Unseen values share the next free code."""
+    codes = measure(number_in_order(rows.select(column).dropna().distinct(), [column], "encoded"))
     return Encoding(column, codes, codes.n_rows, is_code=True)
 
 

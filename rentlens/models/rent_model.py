@@ -18,13 +18,15 @@ from pyspark.sql import functions as F
 
 from rentlens.models.encodings import Encoding, category_codes, target_statistics
 from rentlens.models.training_data import CATEGORIES, FEATURES, SEED, TARGET
+from rentlens.operators.categories import top_values
 from rentlens.operators.listings import SIZE_COLUMNS
 from rentlens.runtime import checkpointed
 from rentlens.sources.outputs import Version
 
-# Trees that split on categories carry sets of them to every task, so their number needs a bound. Rarer ones share a
-# code; their rows still take part.
-MAX_CATEGORIES = 16_383
+# A free choice among many thin categories fits noise, and MLlib sends a category that a node has not seen to the dearer
+# side, which adds up to a bias. So only well-covered values get a code of their own; the rows of the rest share one.
+MAX_CATEGORIES = 255
+MIN_CATEGORY_ROWS = {"canton": 1, "city_grouped": 100}
 
 # The trees see area and rooms in steps of 2.5%. Real homes span about 200 of them.
 _SIZE_STEP = 0.025
@@ -87,8 +89,11 @@ class RentModel:
 
 def fit_category_splits(train: DataFrame, boosting: Boosting = Boosting()) -> RentModel:
     """Trees of up to 32 leaves that split canton and city into any two sets."""
-    encodings = [category_codes(train, column, MAX_CATEGORIES) for column in CATEGORIES]
-    return _fit(train, encodings, boosting, depth=5)
+    encodings = []
+    for column in CATEGORIES:
+        covered = top_values(train, column, MAX_CATEGORIES).where(F.col("count") >= MIN_CATEGORY_ROWS[column])
+        encodings.append(category_codes(covered, column))
+    return _fit(train, encodings, boosting, depth=5, min_leaf_share=0.005)
 
 
 def fit_target_statistics(train: DataFrame, boosting: Boosting = Boosting()) -> RentModel:
@@ -99,11 +104,16 @@ def fit_target_statistics(train: DataFrame, boosting: Boosting = Boosting()) ->
 MODEL_KINDS = {"category_splits": fit_category_splits, "target_statistics": fit_target_statistics}
 
 
-def _fit(train: DataFrame, encodings: Sequence[Encoding], boosting: Boosting, depth: int) -> RentModel:
+def _fit(
+    train: DataFrame, encodings: Sequence[Encoding], boosting: Boosting, depth: int, min_leaf_share: float = 0.0
+) -> RentModel:
     cells = checkpointed(_cells(train))
     n_cells, n_rows = cells.agg(F.count("*"), F.sum("weight")).collect()[0]
     if not n_cells:
         raise ValueError("there are no training rows")
+    if n_cells <= MAX_CATEGORIES:
+        # MLlib wants at least as many rows as there are codes, the one for unseen values included.
+        cells = cells.union(cells).withColumn("weight", F.col("weight") / 2)
 
     # Every level of every tree is a Spark job, so tasks should not be tiny. A fixed layout makes the fit repeatable.
     most_tasks, fewest_tasks = (math.ceil(n_cells / size) for size in _CELLS_PER_TASK)
@@ -116,9 +126,9 @@ def _fit(train: DataFrame, encodings: Sequence[Encoding], boosting: Boosting, de
         stepSize=boosting.learning_rate,
         seed=boosting.seed,
         maxDepth=depth,
-        maxBins=max([_NUMERIC_BINS, *(encoding.unseen + 1 for encoding in encodings if encoding.is_code)]),
+        maxBins=max(_NUMERIC_BINS, MAX_CATEGORIES + 1),
         weightCol="weight",
-        minWeightFractionPerNode=min(_MIN_ROWS_PER_LEAF / n_rows, 0.25),
+        minWeightFractionPerNode=min(max(min_leaf_share, _MIN_ROWS_PER_LEAF / n_rows), 0.25),
     )
     return RentModel(encodings, learner.fit(checkpointed(laid_out.select("features", "label", "weight"))))
 
@@ -141,6 +151,6 @@ def _with_size_steps(rows: DataFrame) -> DataFrame:
 def _with_vector(rows: DataFrame, encodings: Sequence[Encoding]) -> DataFrame:
     encoded = [f"{encoding.column}_encoded" for encoding in encodings]
     for encoding, name in zip(encodings, encoded):
-        rows = encoding.apply(rows, name)
+        rows = encoding.as_feature(rows, name)
     assembler = VectorAssembler(inputCols=[*encoded, *_STEPS], outputCol="features", handleInvalid="keep")
     return assembler.transform(rows)

@@ -19,7 +19,7 @@ from rentlens.runtime import application_folder, checkpointed, run_together, scr
 from rentlens.sources.outputs import OutputFolder, Version, publish, published
 from rentlens.sources.tables import check_tables, fingerprint, literal_table, read_table
 
-# The kind that answers requests. Its size does not grow with the cities, and it has a sound answer for unseen ones.
+# The kind that answers requests. It tells all frequent cities apart, and has a sound answer for unseen ones.
 SAVED_KIND = "target_statistics"
 
 

@@ -59,9 +59,12 @@ def stage(rows: DataFrame) -> DataFrame:
 
 
 def checkpointed(summary: DataFrame) -> DataFrame:
-    """Compute a narrow frame once and cut its lineage."""
+    """Compute a narrow frame once and cut its lineage.
+
+    The columns get new identities, or Spark may fail to tell them from those of the frame they came from in a join.
+    """
     shared_folder(summary.sparkSession)
-    return summary.checkpoint()
+    return summary.toDF(*summary.columns).checkpoint()
 
 
 class Measured(NamedTuple):

@@ -89,6 +89,17 @@ def stop_before_commit(folder="", skip=0):
         yield
 
 
+@contextmanager
+def spark_settings(spark, settings):
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+
+
 def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 

@@ -11,7 +11,7 @@ from rentlens.sources.outputs import published
 from rentlens.sources.tables import SNAPSHOT_COLUMNS, literal_table, read_clean_table, read_table
 from tests import brute_force
 from tests.awkward import HEADER
-from tests.support import assert_rows, run_sql, stop_before_commit, stored_rows
+from tests.support import assert_rows, run_sql, spark_settings, stop_before_commit, stored_rows
 
 
 def test_every_line_is_typed_or_rejected(spark, data_dir):
@@ -86,6 +86,12 @@ def test_latest_snapshots_do_not_depend_on_batch_order(spark, awkward_dir, tmp_p
     assert_rows(latest.table.read(), run_sql(awkward_dir, deliveries_sql.REPLACE_LATEST_SNAPSHOTS).fetchall())
 
 
+def test_latest_snapshots_without_adaptive_execution(spark, awkward_dir):
+    expected = run_sql(awkward_dir, deliveries_sql.REPLACE_LATEST_SNAPSHOTS).fetchall()
+    with spark_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert_rows(deliveries.replace_latest_snapshots(spark, awkward_dir), expected)
+
+
 def test_a_delivery_writes_only_the_sources_that_it_changes(spark, awkward_dir, tmp_path):
     listings = read_clean_table(spark, awkward_dir, "listings")
     latest = deliveries.LatestSnapshots(spark, str(tmp_path))

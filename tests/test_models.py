@@ -8,7 +8,7 @@ import pytest
 
 from rentlens.models.encodings import category_codes, target_statistics
 from rentlens.models.estimates import RentEstimator
-from rentlens.models.rent_model import Boosting
+from rentlens.models.rent_model import MODEL_KINDS, Boosting
 from rentlens.plans import scoring, training
 from rentlens.plans.model_data_sql import BUILD_MODEL_INPUT, FREQUENT_CITY_LOOKUP
 from rentlens.plans.scoring_sql import VALIDATE_RENT_REQUESTS
@@ -76,7 +76,32 @@ def test_test_prices_never_enter_the_fit(spark, awkward_dir, tmp_path):
     assert_rows(after.drop("price_chf"), before)
 
 
-def test_encodings_handle_unseen_and_rare_values(spark):
+def test_one_tree_separates_more_alternating_cities_than_thresholds_could(spark):
+    train = spark.range(200 * 100).selectExpr(
+        "'AA' AS canton",
+        "format_string('city %03d', id % 200) AS city_grouped",
+        "50d AS living_area_m2",
+        "2d AS rooms",
+        "1000d + id % 2 * 900 AS price_chf",
+    )
+    for fit in MODEL_KINDS.values():
+        predicted = fit(train, Boosting(rounds=1)).predict(train)
+        assert_rows(predicted.select("price_chf", "predicted_price").distinct(), [(1000.0, 1000.0), (1900.0, 1900.0)])
+
+
+def test_thinly_covered_cities_share_a_code_but_stay_in_the_fit(spark):
+    rows = [("AA", "Big", 50.0, 2.0, 2000.0)] * 100 + [("AA", "Small", 50.0, 2.0, 900.0)] * 99
+    train = literal_table(
+        spark,
+        rows + [("AA", "Tiny", 50.0, 2.0, 1900.0)],
+        "canton string, city_grouped string, living_area_m2 double, rooms double, price_chf double",
+    )
+    predicted = MODEL_KINDS["category_splits"](train, Boosting(rounds=1)).predict(train)
+    expected = {"Big": 2000.0, "Small": 910.0, "Tiny": 910.0}
+    assert_rows(predicted.select("city_grouped", "predicted_price").distinct(), expected.items())
+
+
+def test_encodings_handle_unseen_values(spark):
     seen = literal_table(spark, [("b", 10.0), ("b", 20.0), ("Z", 60.0)], "city string, rent double")
     new = literal_table(spark, [("Z",), ("b",), ("unseen",), (None,)], "city string")
 
@@ -84,7 +109,6 @@ def test_encodings_handle_unseen_and_rare_values(spark):
         return dict(encoding.apply(new, "encoded_city").collect())
 
     assert encoded(category_codes(seen, "city")) == {"Z": 0, "b": 1, "unseen": 2, None: 2}
-    assert encoded(category_codes(seen, "city", commonest=1)) == {"Z": 1, "b": 0, "unseen": 1, None: 1}
     assert encoded(target_statistics(seen, "city", "rent", 1)) == {"Z": 45.0, "b": 20.0, "unseen": 30.0, None: 30.0}
 
 

@@ -1,7 +1,6 @@
 """Properties of the plans that decide whether they hold up on a large cluster."""
 
 import re
-from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,18 +8,7 @@ from pyspark.sql import functions as F
 from rentlens.operators import crawl
 from rentlens.plans import cards, collection, evaluation, factors, fields, market, model_data, preparation, profiles
 from rentlens.streaming.inbox import first_occurrences
-from tests.support import physical_plan
-
-
-@contextmanager
-def _settings(spark, settings):
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in settings:
-            spark.conf.unset(key)
+from tests.support import physical_plan, spark_settings
 
 
 def _last_shuffles(frame):
@@ -80,7 +68,7 @@ def test_a_hot_run_is_split_when_the_runs_are_too_many_to_broadcast(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     }
-    with _settings(spark, as_if_large):
+    with spark_settings(spark, as_if_large):
         repeated = crawl.with_links(records, runs).groupBy("run_id", "link").count().where("count > 1")
         assert repeated.collect() == []
         assert "SortMergeJoin(skew=true)" in physical_plan(repeated)
