@@ -27,6 +27,7 @@ _DIGIT_STARTING_WORD = f"[0-9](?<!{_WORD}[0-9])"
 _NUMBER = f"([0-9](?<![0-9][0-9])[0-9]*{_FRACTION})"
 
 # Patterns of the current rules.
+_AMOUNT = f"{_SPACE}*([0-9'., ]+)"
 _AREA = f"(?i){_NUMBER}{_SPACE}*(?:m²|m{_SPACE}*2|sq{_SPACE}*m){_WORD_END}"
 _ROOMS = f"(?i)({_DIGIT_STARTING_WORD}[0-9]*{_FRACTION}){_SPACE}*rooms?{_WORD_END}"
 _ROOMS_AFTER_AREA = f"(?i)m(?:²|{_SPACE}*2){_SPACE}*([0-9]+{_FRACTION}){_WORD_END}"
@@ -57,7 +58,7 @@ def price(text: Column | str, currency: str = "CHF") -> Column:
 
     Apostrophes, dots, commas and spaces all pass for thousands separators, so "CHF 1'250.50" reads as 125050.
     """
-    amount = F.regexp_extract(text, f"{re.escape(currency)}{_SPACE}*([0-9'., ]+)", 1)
+    amount = F.regexp_extract(text, re.escape(currency) + _AMOUNT, 1)
     return null_if_empty(F.translate(amount, "'., ", "")).try_cast("bigint")
 
 

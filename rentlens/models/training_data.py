@@ -9,7 +9,7 @@ from rentlens.operators.categories import collapse_rare, frequent_values
 from rentlens.operators.imputation import fill_with_medians
 from rentlens.operators.listings import PRICE_CAP, SIZE_COLUMNS, is_normal_price, with_city
 from rentlens.operators.selection import random_fraction
-from rentlens.runtime import lookup_side
+from rentlens.runtime import lookup_side, run_together
 
 CATEGORIES = ("canton", "city_grouped")
 FEATURES = (*CATEGORIES, *SIZE_COLUMNS)
@@ -34,8 +34,12 @@ def model_input(listings: DataFrame, cities: DataFrame, cap: float = PRICE_CAP)
 
     Gaps are filled before the cap applies, so the medians are those of the whole market.
     """
-    normal = fill_with_medians(listings, "canton", SIZE_COLUMNS).where(is_normal_price(cap))
-    grouped = collapse_rare(with_city(normal), "city", lookup_side(cities.select("city")), "city_grouped", OTHER_CITY)
+    steps = {
+        "filled": lambda: fill_with_medians(listings, "canton", SIZE_COLUMNS),
+        "known": lambda: lookup_side(cities.select("city")),
+    }
+    filled, known = run_together(listings.sparkSession, steps).values()
+    grouped = collapse_rare(with_city(filled.where(is_normal_price(cap))), "city", known, "city_grouped", OTHER_CITY)
     return grouped.dropna(subset=SIZE_COLUMNS).select("row_id", "listing_url", *FEATURES, TARGET)
 
 
