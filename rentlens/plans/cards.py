@@ -10,7 +10,7 @@ from rentlens.operators.selection import first_per_key
 from rentlens.plans.collection import parse_cards, snapshots_of
 from rentlens.runtime import scratch_folder, spread
 from rentlens.sources.stored_tables import GroupedTable
-from rentlens.sources.tables import SNAPSHOT_SCHEMA, check_tables, read_table
+from rentlens.sources.tables import SNAPSHOT_SCHEMA, check_tables, literal_table, read_table
 
 INPUTS = ("listing_cards", "crawl_runs", "cantons")
 
@@ -59,12 +59,13 @@ def run_rebuild(spark: SparkSession, data_dir: str, output_dir: str, run_ids: li
     """
     check_tables(spark, data_dir, *INPUTS)
     cards, runs, cantons = _inputs(spark, data_dir)
+    rebuilt = cards.select("run_id").distinct()
     if run_ids is not None:
-        cards = cards.where(F.col("run_id").isin(run_ids))
+        cards, rebuilt = cards.where(F.col("run_id").isin(run_ids)), literal_table(spark, zip(run_ids), "run_id bigint")
     listings = snapshots_of(parse_cards(spread(cards), runs, cantons), runs, "card_id")
 
     table = GroupedTable(spark, output_dir, f"run_id bigint, card_id bigint, {SNAPSHOT_SCHEMA}", "run_id")
-    table.replace(cards.select("run_id").distinct(), listings)
+    table.replace(rebuilt, listings)
     return table.read()
 
 

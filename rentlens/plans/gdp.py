@@ -25,7 +25,7 @@ def run_gdp_cleaning(
     """Take the canton names and one year's figures from every workbook, clean the names and round the figures.
 
     ``data_dir`` holds either the ``gdp_workbooks`` table or xlsx files. Publishes ``gdp`` as CSV, and ``problems``, the
-    workbooks that are unreadable or lack a column; those do not stop the job.
+    workbooks that are unreadable or lack a column; those do not stop the job, and ``audit.json`` has their number.
     """
     if Folder(spark, data_dir).has("gdp_workbooks.parquet"):
         check_tables(spark, data_dir, "gdp_workbooks")
@@ -43,7 +43,8 @@ def run_gdp_cleaning(
     )
     with publish(spark, output_dir, label) as output:
         output.save_csv("gdp", figures)
-        output.save("problems", cells.dropna(subset="problem").select("workbook_id", "file_name", "problem"))
+        problems = output.save("problems", cells.dropna(subset="problem").select("workbook_id", "file_name", "problem"))
+        output.report("audit", {"unusable_workbooks": problems.count()})
     return output
 
 

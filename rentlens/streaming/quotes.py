@@ -16,7 +16,7 @@ def keep_answering(requests: DataFrame, output_dir: str, data_dir: str, model_di
     """Answer each request of a stream exactly once, and return all answers so far. ``data_dir`` has the cantons.
 
     Quotes go to ``answers/outcome=accepted`` and rejected requests to ``answers/outcome=quarantined``. One sink
-    commits both, so a stop cannot separate them.
+    commits both, so a stop cannot separate them. The model is loaded once and stays the same until the call returns.
     """
     spark, path = requests.sparkSession, f"{output_dir}/answers"
     estimator = RentEstimator.load(spark, model_dir)

@@ -98,6 +98,7 @@ def test_rebuilding_a_run_replaces_its_rows_only(spark, tmp_path):
     assert_rows(listings(changed, run_ids=[1]), [(1, "x"), (2, "c"), (3, "d")])
     unpriced = _stored_cards(tmp_path / "unpriced", {(2, "AA"): ["c"]}, text="Price on request")
     assert_rows(listings(unpriced), [(1, "x"), (3, "d")])
+    assert_rows(listings(unpriced, run_ids=[3]), [(1, "x")])
 
 
 def test_a_second_collection_replaces_the_first_and_is_audited(spark, awkward_dir, tmp_path):

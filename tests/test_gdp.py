@@ -25,6 +25,7 @@ def test_rows_are_cleaned_and_bad_workbooks_listed(spark, awkward_dir, tmp_path)
     expected = [(1, 2, "Aland", 200000.0), *((edition, *row) for edition in (2, 3) for row in CLEANED_EDITION)]
     assert_rows(gdp.cleaned_gdp(output).drop("published_on"), expected)
     assert_rows(output.load("problems").drop("file_name"), PROBLEMS.items())
+    assert output.read_json("audit.json") == {"unusable_workbooks": len(PROBLEMS)}
 
 
 def test_a_folder_of_files_and_another_year(spark, tmp_path):
