@@ -6,7 +6,7 @@ executors that computed them.
 
 from __future__ import annotations
 
-import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -26,20 +26,29 @@ _BYTES_PER_FIELD = 16
 # A summary that proves this small is kept in one partition, where aggregating it further needs no shuffle.
 _ONE_TASK_BYTES = 8 * 1024 * 1024
 
+_CHOOSING_FOLDER = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may do without the setting."""
+    """The folder that every executor can reach.
+
+    A session that names none works in a new folder of its warehouse, which is removed when the application ends.
+    """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="rentlens-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+    with _CHOOSING_FOLDER:
+        folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir() or _warehouse_folder(spark)
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(folder)
     return folder
 
 
+def _warehouse_folder(spark: SparkSession) -> str:
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return Folder(spark, warehouse).create_temporary(f"rentlens-work-{uuid.uuid4().hex}")
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new shared folder that lasts as long as the Spark application."""
     return Folder(spark, shared_folder(spark)).create_temporary(f"rentlens-{purpose}-{uuid.uuid4().hex}")
@@ -88,10 +97,14 @@ class Measured(NamedTuple):
 
 
 def measure(summary: DataFrame) -> Measured:
-    """Checkpoint a frame of flat columns and find its size, so that the next step can be chosen by it."""
+    """Checkpoint a frame and find its size, so that the next step can be chosen by it.
+
+    Its columns must be flat, or arrays of numbers.
+    """
     frame = checkpointed(summary)
     text_bytes = [F.sum(F.octet_length(name)) for name, kind in frame.dtypes if kind in ("string", "binary")]
-    n_rows, *lengths = frame.agg(F.count("*"), *text_bytes).collect()[0]
+    array_bytes = [8 * F.sum(F.array_size(name)) for name, kind in frame.dtypes if kind.startswith("array")]
+    n_rows, *lengths = frame.agg(F.count("*"), *text_bytes, *array_bytes).collect()[0]
     n_bytes = n_rows * len(frame.columns) * _BYTES_PER_FIELD + sum(filter(None, lengths))
     return Measured(frame.coalesce(1) if n_bytes <= _ONE_TASK_BYTES else frame, n_rows, n_bytes)
 
