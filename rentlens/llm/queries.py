@@ -5,13 +5,35 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentlens.llm.corpus import read_documents
+from rentlens.llm.corpus import read_corpus_table, read_documents
+from rentlens.llm.decontamination import find_leaks, questions_and_answers
+from rentlens.llm.jaccard_join import jaccard_groups
 from rentlens.llm.license_templates import BASE_PHRASES
 from rentlens.llm.licenses import scan_licenses
 from rentlens.llm.line_templates import drop_template_lines
 from rentlens.llm.mixing import SourceMix
 from rentlens.llm.personal_data import BASE_RECOGNIZERS, find_personal_data
 from rentlens.llm.quality import score_quality
+from rentlens.llm.substring_dedup import remove_repeated_passages
+from rentlens.llm.suffix_dedup import remove_repeated_bytes
+from rentlens.llm.toxicity import ToxicityModel, fit_toxicity
+
+TOXIC_SCORE = 0.7
+
+
+def is_held_out() -> Column:
+    """Whether a ``doc_id`` belongs to the third whose labels are kept back for evaluation. Null does not."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+
+
+def standard_toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """The model learned from ``docs`` and those of the folder's labels that are not held out."""
+    return fit_toxicity(docs, read_corpus_table(docs.sparkSession, data_dir, "labels").where(~is_held_out()))
+
+
+def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's test items, as questions and answers."""
+    return questions_and_answers(read_corpus_table(spark, data_dir, "benchmark"))
 
 
 def standard_mix(docs: DataFrame) -> SourceMix:
@@ -30,6 +52,37 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_quality(read_documents(spark, data_dir)).select("doc_id", *statistics, "base_failed", "kept", "p_good")
 
 
+def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its 4-word shingles, the smallest id that links of 85% similarity reach, and its own links."""
+    groups = jaccard_groups(read_documents(spark, data_dir), shingle_words=4, percent=85)
+    return groups.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: whether it holds benchmark items, which, and the best score and overlaps among them."""
+    return find_leaks(read_documents(spark, data_dir), benchmark_items(spark, data_dir)).select(
+        "doc_id",
+        "contaminated",
+        F.size("leaks").cast("bigint").alias("n_items"),
+        F.array_join(F.col("leaks.item_id").cast("array<string>"), ",").alias("items"),
+        *(
+            F.coalesce(F.array_max(f"leaks.{measure}"), F.lit(0.0)).alias(measure)
+            for measure in ("score", "question_overlap", "answer_overlap")
+        ),
+    )
+
+
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its bytes, those inside 100-byte strings seen earlier, their runs, and a digest of the rest."""
+    return remove_repeated_bytes(read_documents(spark, data_dir), min_bytes=100).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: where the three base phrases stand, their labels, all labels found, and the best coverage."""
     base = F.filter("spans", lambda span: span["template"] < len(BASE_PHRASES))
@@ -45,6 +98,20 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its words, those inside 35-word runs that occur elsewhere too, and a digest of the rest."""
+    result = remove_repeated_passages(read_documents(spark, data_dir), min_words=35)
+    return result.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: whether its label was held out, the probability that it is toxic, and the verdict."""
+    docs = read_documents(spark, data_dir)
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int")
+    scored = standard_toxicity_model(docs, data_dir).score(docs)
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its e-mail addresses, IP addresses, cards and phones, counted and digested, and all its spans."""
 
