@@ -91,14 +91,14 @@ def repeated_windows(
     """
     windows, places, segments = candidates
     crowded = measure(segments.groupBy("anchor").count().where(F.col("count") > max_per_anchor).select("anchor"))
-    marks = places.select(*KEY, "start", "n_windows", F.lit(False).alias("is_cleared"), "anchor")
     if crowded.n_rows:
         single = replace(windows, anchor_size=windows.size, encode=lambda stored: Ragged.of(stored, windows.dtype))
-        stretches = segments.join(crowded.join_side(), "anchor", "semi").withColumnRenamed("symbols", "text")
-        recut = _candidates(settled(stretches.drop("anchor").repartition(*KEY, "start")), single)
+        stretches = settled(segments.join(crowded.join_side(), "anchor", "semi").repartition(*KEY, "start"))
+        recut = _candidates(stretches.drop("anchor").withColumnRenamed("symbols", "text"), single)
         segments = segments.join(crowded.join_side(), "anchor", "anti").unionByName(recut.segments)
-        recut_marks = recut.places.withColumn("is_cleared", F.lit(False)).select(*marks.columns)
-        marks = marks.join(crowded.join_side(), "anchor", "anti").unionByName(recut_marks)
+        # A stretch is only the first place of its segment. The later places stay as they are.
+        first_places = lookup_side(stretches.select(*KEY, "start"))
+        places = places.join(first_places, first_places.columns, "anti").unionByName(recut.places)
 
     def cleared_ranges(rows: pa.RecordBatch, shard: Shard) -> Columns:
         starts, ends = true_runs(clear(shard) & shard.segments.window_starts(windows.size))
@@ -106,7 +106,8 @@ def repeated_windows(
         return *(rows[part].take(owners) for part in KEY), positions, ends - starts, np.ones(len(starts), bool)
 
     schema = f"{_PLACE}, n_windows int, is_cleared boolean"
-    marks = marks.drop("anchor").unionByName(map_shards(segments, windows, shard_symbols, cleared_ranges, schema))
+    suspects = places.select(*KEY, "start", "n_windows", F.lit(False).alias("is_cleared"))
+    marks = suspects.unionByName(map_shards(segments, windows, shard_symbols, cleared_ranges, schema))
     packed, is_cleared = F.shiftleft(F.col("start").cast("bigint"), 32) + F.col("n_windows"), F.col("is_cleared")
     suspect, cleared = F.collect_set(F.when(~is_cleared, packed)), F.collect_set(F.when(is_cleared, packed))
     return settled(marks.groupBy(*KEY).agg(suspect.alias("suspect"), cleared.alias("cleared")))
