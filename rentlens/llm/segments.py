@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from rentlens.llm.arrays import Ragged, hash_spans, offsets_of, ranges, run_bounds, true_runs
 from rentlens.llm.batches import Columns, map_batches, map_chunks, whole_groups
 from rentlens.llm.corpus import KEY, settled
-from rentlens.runtime import measure
+from rentlens.runtime import lookup_side, measure
 
 MAX_SEGMENTS_PER_ANCHOR = 4096
 
