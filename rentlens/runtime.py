@@ -6,10 +6,13 @@ executors that computed them.
 
 from __future__ import annotations
 
+import io
 import threading
 import uuid
+import zipfile
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import NamedTuple, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -26,7 +29,14 @@ _BYTES_PER_FIELD = 16
 # A summary that proves this small is kept in one partition, where aggregating it further needs no shuffle.
 _ONE_TASK_BYTES = 8 * 1024 * 1024
 
-_CHOOSING_FOLDER = threading.Lock()
+_SETTING_UP = threading.RLock()
+_APPLICATIONS_WITH_PACKAGE: set[str] = set()
+
+
+def command_session() -> SparkSession:
+    """The session for a command, in which Spark removes each checkpoint once it is no longer needed."""
+    builder = SparkSession.builder.appName("rentlens")
+    return builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true").getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,7 +45,7 @@ def shared_folder(spark: SparkSession) -> str:
     A session that names none works in a new folder of its warehouse, which is removed when the application ends.
     """
     context = spark.sparkContext
-    with _CHOOSING_FOLDER:
+    with _SETTING_UP:
         folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir() or _warehouse_folder(spark)
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(folder)
@@ -60,6 +70,22 @@ def application_folder(spark: SparkSession, name: str) -> str:
     return shared.path_of(own_name) if shared.has(own_name) else shared.create_temporary(own_name)
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Let the executors import this package, once per application. One that runs from an archive came with the job."""
+    package, application = Path(__file__).parent, spark.sparkContext.applicationId
+    with _SETTING_UP:
+        if application in _APPLICATIONS_WITH_PACKAGE or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        folder = Folder(spark, scratch_folder(spark, "code"))
+        folder.write_bytes("rentlens-modules.zip", content.getvalue())
+        spark.sparkContext.addPyFile(folder.path_of("rentlens-modules.zip"))
+        _APPLICATIONS_WITH_PACKAGE.add(application)
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Compute a large frame once, as Parquet, so that each later use reads only the columns it needs."""
     path = f"{scratch_folder(rows.sparkSession, 'stage')}/rows"

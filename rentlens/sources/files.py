@@ -25,6 +25,10 @@ class Folder:
         """Whether a file or folder of that name exists."""
         return self._file_system.exists(self._locate(name))
 
+    def is_folder(self) -> bool:
+        """Whether the path exists and is not a file."""
+        return self._file_system.isDirectory(self._hadoop_path(self.path))
+
     def names(self, subfolder: str = "") -> list[str]:
         """The sorted names of the entries; none if the folder does not exist."""
         if not self.has(subfolder):
@@ -35,17 +39,15 @@ class Folder:
         """The bytes in a file or under a folder."""
         return self._file_system.getContentSummary(self._locate(name)).getLength()
 
-    def stamp(self, name: str) -> str:
-        """File count, size and modification time of an entry: a cheap way to notice that an input has changed."""
-        summary = self._file_system.getContentSummary(self._locate(name))
-        modified = self._file_system.getFileStatus(self._locate(name)).getModificationTime()
-        return f"{summary.getFileCount()}:{summary.getLength()}:{modified}"
-
     def write_json(self, name: str, content: Any) -> None:
         """Create a small JSON file. It is an error if the file exists."""
+        self.write_bytes(name, json.dumps(content, indent=2, default=str).encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Create a small file. It is an error if the file exists."""
         stream = self._file_system.create(self._locate(name), False)
         try:
-            stream.write(json.dumps(content, indent=2, default=str).encode())
+            stream.write(content)
         finally:
             stream.close()
 

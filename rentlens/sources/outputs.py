@@ -27,6 +27,9 @@ from rentlens.sources.files import Folder
 
 log = logging.getLogger(__name__)
 
+# The label of a version that holds a whole table, so that no earlier version is needed.
+BASE = "base"
+
 _COMMITS = "_committed"
 _VERSION_NAME = re.compile(r"v(?P<number>[0-9]+)(?:-(?P<label>.+))?")
 
@@ -82,6 +85,11 @@ class OutputFolder(Folder):
         """The names of the finished versions, oldest first."""
         return sorted(filter(_VERSION_NAME.fullmatch, self.names(_COMMITS)), key=version_number)
 
+    def since_base(self) -> list[str]:
+        """The finished versions that make up a changing table: the newest base and all later ones."""
+        names = self.committed()
+        return names[max((i for i, name in enumerate(names) if version_label(name) == BASE), default=0) :]
+
     def current(self) -> Version:
         """The newest finished version."""
         names = self.committed()

@@ -1,4 +1,4 @@
-"""The input tables. A data folder holds each as ``<name>.parquet``, a file or a folder of files."""
+"""The input tables. A data folder holds each as ``<name>.parquet``: a file, a folder of files or a stored table."""
 
 from __future__ import annotations
 
@@ -7,11 +7,12 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rentlens.operators.cleaning import null_non_finite
-from rentlens.sources.files import Folder
+from rentlens.sources.outputs import OutputFolder
 
 # One listing as a crawl records it.
 SNAPSHOT_SCHEMA = (
@@ -19,9 +20,12 @@ SNAPSHOT_SCHEMA = (
     "location_text string, listing_url string, source string"
 )
 
+# The year whose GDP the study uses unless it is told another.
+GDP_YEAR = 2022
+
 SCHEMAS = {
     "cantons": "canton string, canton_name string, slug string, capital string, region_order int",
-    "gdp_figures": "canton_name string, gdp_2022 double",
+    "gdp_figures": f"canton_name string, gdp_{GDP_YEAR} double",
     "gdp_workbooks": "workbook_id bigint, file_name string, published_on date, file_bytes binary",
     "crawl_runs": "run_id bigint, run_date date, source string, origin string, url_template string",
     "search_pages": "run_id bigint, canton string, page int, url string, fetched_at timestamp_ntz, html string",
@@ -49,9 +53,16 @@ def column_names(schema: str) -> list[str]:
 SNAPSHOT_COLUMNS = column_names(SNAPSHOT_SCHEMA)
 
 
+def table_location(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where an input table's files are. For a table that a job keeps in versions, a pattern for the finished ones."""
+    folder = OutputFolder(spark, f"{data_dir}/{name}.parquet")
+    versions = folder.since_base() if folder.is_folder() else []
+    return folder.path_of(f"{{{','.join(versions)}}}/rows") if versions else folder.path
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as stored, read with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(table_location(spark, data_dir, name))
 
 
 def read_clean_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -59,19 +70,28 @@ def read_clean_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     return null_non_finite(read_table(spark, data_dir, name))
 
 
+def read_gdp_figures(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
+    """``canton_name`` and ``gdp_<year>`` from a ``gdp_figures`` table, which may have columns for many years."""
+    figures = spark.read.parquet(table_location(spark, data_dir, "gdp_figures"))
+    if missing := [column for column in ("canton_name", f"gdp_{year}") if column not in figures.columns]:
+        raise ValueError(f"table gdp_figures in {data_dir} lacks the columns: {', '.join(missing)}")
+    return figures.select("canton_name", f"gdp_{year}")
+
+
 def check_tables(spark: SparkSession, data_dir: str, *names: str) -> None:
     """Stop a job whose input lacks a column. Under a declared schema Spark would read it as all nulls."""
     for name in names:
-        stored = spark.read.parquet(f"{data_dir}/{name}.parquet").columns
+        stored = spark.read.parquet(table_location(spark, data_dir, name)).columns
         missing = [column for column in column_names(SCHEMAS[name]) if column not in stored]
         if missing:
             raise ValueError(f"table {name} in {data_dir} lacks the columns: {', '.join(missing)}")
 
 
 def fingerprint(spark: SparkSession, data_dir: str, names: Iterable[str], settings: object = None) -> str:
-    """A short name for one state of some input tables and the settings applied to them."""
-    folder = Folder(spark, data_dir)
-    state = (folder.path, [(name, folder.stamp(f"{name}.parquet")) for name in names], settings)
+    """A short name for some settings and the path, length and modification time of each file of some input tables."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    listed = files.load([table_location(spark, data_dir, name) for name in names])
+    state = (*listed.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first(), settings)
     return hashlib.sha256(repr(state).encode()).hexdigest()[:16]
 
 

@@ -3,6 +3,8 @@
 import io
 import itertools
 import math
+import os
+import time
 import zipfile
 from contextlib import contextmanager
 from pathlib import Path
@@ -29,11 +31,12 @@ _ARROW_TYPES = {
 }
 
 
-def write_rows(path, table, rows):
+def write_rows(path, table, rows, **options):
     """Write tuples as one Parquet file with the schema of an input table."""
     schema = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in map(str.split, SCHEMAS[table].split(",")))
     Path(path).parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema), path)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(records, schema), path, **options)
 
 
 def write_tables(folder, **tables):
@@ -42,6 +45,23 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def backdate(path, days):
+    then = time.time() - days * 24 * 3600
+    os.utime(path, (then, then))
+
+
+@contextmanager
+def unreadable(folder, pattern):
+    """Overwrite the matching files with made-up junk for the time of the block, so that reading them fails."""
+    contents = {path: path.read_bytes() for path in Path(folder).glob(pattern)}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(b"?" * len(content))
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
 def stored_rows(data_dir, table):
     """A table's rows, read without Spark."""
     return [SimpleNamespace(**row) for row in pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()]

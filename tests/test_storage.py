@@ -1,5 +1,7 @@
 """Versioned output folders and the tables built on them."""
 
+from unittest import mock
+
 import pytest
 
 from rentlens.runtime import scratch_folder, shared_folder
@@ -60,3 +62,15 @@ def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     first, second = scratch_folder(spark, "test"), scratch_folder(spark, "test")
     assert first != second
     assert first.startswith(spark.conf.get("spark.checkpoint.dir", shared_folder(spark)))
+
+
+def test_without_the_setting_only_a_reachable_warehouse_will_do(spark, tmp_path):
+    def session(master):
+        context = mock.Mock(master=master, getCheckpointDir=lambda: None)
+        settings = {"spark.sql.warehouse.dir": f"file:{tmp_path}"}
+        return mock.Mock(conf=settings, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
+
+    assert shared_folder(session("local[2]")).startswith(f"file:{tmp_path}/")
+    for master in ("yarn", "local-cluster[2,1,1024]"):
+        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+            shared_folder(session(master))
