@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -13,7 +13,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from rentlens.operators.arrivals import BATCHES, arrival_periods
 from rentlens.runtime import scratch_folder
-from rentlens.sources.tables import SCHEMAS, check_tables, read_table
+from rentlens.sources.tables import SCHEMAS, check_tables, read_table, table_location
+
+FILES_PER_BATCH = 1000
 
 # When a row of each streamed table arrived.
 _ARRIVAL_COLUMNS = {
@@ -23,6 +25,9 @@ _ARRIVAL_COLUMNS = {
     "holdout_scores": "scored_at",
 }
 
+# By default, Spark skips a file that is dated a week before the newest one it has seen, as a backfill may well be.
+_ANY_FILE_AGE = "36500d"
+
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -32,20 +37,28 @@ _STATE_ON_DISK = {
 
 
 def read_inbox(spark: SparkSession, inbox: str, table: str, files_per_batch: int) -> DataFrame:
-    """A stream of the Parquet files that arrive under a folder, read with the declared schema of ``table``."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(inbox)
+    """A stream of the Parquet files that arrive under a folder, whatever their date, in the schema of ``table``."""
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": _ANY_FILE_AGE, "recursiveFileLookup": True}
+    return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(inbox)
 
 
-def replay(spark: SparkSession, data_dir: str, table: str, batches: int = BATCHES) -> DataFrame:
-    """A stream of all rows of a stored table in several batches, to backfill a streaming job from history."""
+def replay(
+    spark: SparkSession, data_dir: str, table: str, columns: Sequence[str] = ("*",), batches: int = BATCHES
+) -> DataFrame:
+    """A stream of some columns of a stored table in several batches, to backfill a streaming job from history.
+
+    The table's own files are streamed in place. Only a single file is cut up first, into periods of arrival.
+    """
     check_tables(spark, data_dir, table)
-    rows, inbox = read_table(spark, data_dir, table), f"{scratch_folder(spark, 'replay')}/{table}"
-    periods = arrival_periods(rows, _ARRIVAL_COLUMNS[table], batches)
-    period = F.coalesce(*(F.when(condition, number) for number, condition in enumerate(periods)))
-    rows.withColumn("period", period).write.partitionBy("period").parquet(inbox)
-    n_files = len(spark.read.schema(SCHEMAS[table]).parquet(inbox).inputFiles())
-    return read_inbox(spark, inbox, table, max(1, math.ceil(n_files / batches)))
+    rows, inbox = read_table(spark, data_dir, table), table_location(spark, data_dir, table)
+    n_files = len(rows.inputFiles())
+    if n_files < 2:
+        inbox = f"{scratch_folder(spark, 'replay')}/{table}"
+        periods = arrival_periods(rows, _ARRIVAL_COLUMNS[table], batches)
+        period = F.coalesce(*(F.when(condition, number) for number, condition in enumerate(periods)))
+        rows.select(*columns, period.alias("period")).write.partitionBy("period").parquet(inbox)
+        n_files = len(spark.read.schema(SCHEMAS[table]).parquet(inbox).inputFiles())
+    return read_inbox(spark, inbox, table, max(1, math.ceil(n_files / batches))).select(*columns)
 
 
 def first_occurrences(stream: DataFrame, key: str) -> DataFrame:

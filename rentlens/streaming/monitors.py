@@ -59,14 +59,16 @@ def keep_new_urls(listings: DataFrame, output_dir: str) -> DataFrame:
 
 def stream_daily_canton_rents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings, luxury listings, missing areas and mean normal rent per day and canton, streamed from the archive."""
-    return keep_daily_rents(replay(spark, data_dir, "listings"), scratch_folder(spark, "daily-rents"))
+    listings = replay(spark, data_dir, "listings", ["date_scraped", "canton", "price_chf", AREA])
+    return keep_daily_rents(listings, scratch_folder(spark, "daily-rents"))
 
 
 def stream_daily_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's daily error and failed predictions, streamed from the score log, to notice drift."""
-    return keep_daily_errors(replay(spark, data_dir, "holdout_scores"), scratch_folder(spark, "daily-errors"))
+    scores = replay(spark, data_dir, "holdout_scores", ["model_name", "scored_at", "actual_price", "predicted_price"])
+    return keep_daily_errors(scores, scratch_folder(spark, "daily-errors"))
 
 
 def stream_new_listing_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing URL once, emitted when the streamed archive first shows it."""
-    return keep_new_urls(replay(spark, data_dir, "listings"), scratch_folder(spark, "new-urls"))
+    return keep_new_urls(replay(spark, data_dir, "listings", ["listing_url"]), scratch_folder(spark, "new-urls"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentlens.operators.crawl import MAX_PAGES
+from rentlens.operators.crawl import MAX_PAGES, PAGE
 from rentlens.operators.joins import join_groups
 from rentlens.plans.collection import RUN_SNAPSHOT_SCHEMA, parse_cards, snapshots_of
 from rentlens.runtime import measure, scratch_folder
@@ -47,4 +47,5 @@ def keep_snapshots(pages: DataFrame, output_dir: str, data_dir: str, max_pages:
 
 def stream_listing_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every crawl run's listings, built from its pages as a stream. Arrival order does not affect the result."""
-    return keep_snapshots(replay(spark, data_dir, "search_pages"), scratch_folder(spark, "snapshots"), data_dir)
+    pages = replay(spark, data_dir, "search_pages", [*PAGE, "html"])
+    return keep_snapshots(pages, scratch_folder(spark, "snapshots"), data_dir)

@@ -7,10 +7,10 @@ import pytest
 
 from rentlens.sources.outputs import OutputFolder
 from rentlens.streaming import monitors, monitors_sql, snapshots
-from rentlens.streaming.inbox import read_inbox, replay
+from rentlens.streaming.inbox import catch_up, read_inbox, replay
 from tests import awkward
 from tests.brute_force import Crawl
-from tests.support import assert_rows, card, run_sql, stop_before_commit, write_rows
+from tests.support import assert_rows, backdate, card, run_sql, stop_before_commit, write_rows
 
 
 class Feed:
@@ -20,9 +20,10 @@ class Feed:
         self.inbox, self.table, self.n_files = folder / "inbox", table, 0
         self.run = lambda: job(read_inbox(spark, str(self.inbox), table, 1), str(folder / "out"))
 
-    def deliver(self, rows):
+    def deliver(self, rows, days_old=0):
         self.n_files += 1
         write_rows(self.inbox / f"{self.n_files}.parquet", self.table, rows)
+        backdate(self.inbox / f"{self.n_files}.parquet", days_old)
         return self
 
 
@@ -33,18 +34,19 @@ def _thirds(table):
 
 
 def _run_with_a_stop(feed, output):
+    """Stop in the second batch. The last file comes after that, and is dated a month back."""
     first, second, third = _thirds(feed.table)
     feed.deliver(first).deliver(second)
     with stop_before_commit(output, skip=1):
         feed.run()
-    return feed.deliver(third).run()
+    return feed.deliver(third, days_old=30).run()
 
 
 def test_streamed_snapshots_equal_the_collected_ones(spark, data_dir):
     assert_rows(snapshots.stream_listing_snapshot(spark, data_dir), Crawl(data_dir).snapshots())
 
 
-def test_snapshots_resume_after_a_stop(spark, awkward_dir, tmp_path):
+def test_snapshots_resume_after_a_stop_and_take_old_files(spark, awkward_dir, tmp_path):
     feed = Feed(spark, tmp_path, "search_pages", partial(snapshots.keep_snapshots, data_dir=awkward_dir))
     assert_rows(_run_with_a_stop(feed, "snapshots"), Crawl(awkward_dir).snapshots())
 
@@ -69,16 +71,16 @@ def test_late_pages_fill_gaps_take_over_links_and_withdraw_rows(spark, awkward_d
     ],
     ids=["rents", "errors"],
 )
-def test_daily_figures_resume_after_a_stop(spark, awkward_dir, tmp_path, table, job, sql):
+def test_daily_figures_resume_after_a_stop_and_take_old_files(spark, awkward_dir, tmp_path, table, job, sql):
     assert_rows(_run_with_a_stop(Feed(spark, tmp_path, table, job), "totals"), run_sql(awkward_dir, sql).fetchall())
 
 
-def test_the_seen_urls_survive_restarts(spark, awkward_dir, tmp_path):
+def test_the_seen_urls_survive_restarts_and_take_old_files(spark, awkward_dir, tmp_path):
     feed = Feed(spark, tmp_path, "listings", monitors.keep_new_urls)
     provider = "spark.sql.streaming.stateStore.providerClass"
     before = spark.conf.get(provider)
-    for rows in _thirds("listings"):
-        urls = feed.deliver(rows).run()
+    for rows, days_old in zip(_thirds("listings"), (0, 30, 0)):
+        urls = feed.deliver(rows, days_old).run()
     assert_rows(urls, run_sql(awkward_dir, monitors_sql.STREAM_NEW_LISTING_URLS).fetchall())
     assert spark.conf.get(provider) == before
 
@@ -86,3 +88,14 @@ def test_the_seen_urls_survive_restarts(spark, awkward_dir, tmp_path):
 def test_a_replay_comes_in_several_batches(spark, awkward_dir, tmp_path):
     monitors.keep_daily_rents(replay(spark, awkward_dir, "listings", batches=4), str(tmp_path))
     assert len(OutputFolder(spark, str(tmp_path / "totals")).committed()) == 4
+
+
+def test_a_table_of_several_files_is_replayed_in_place(spark, tmp_path):
+    paths = [tmp_path / "listings.parquet" / f"{n}.parquet" for n in range(3)]
+    for path, rows in zip(paths, _thirds("listings")):
+        write_rows(path, "listings", rows)
+    batches = []
+    files = replay(spark, str(tmp_path), "listings", ["canton"]).selectExpr("input_file_name()")
+    writer = files.writeStream.foreachBatch(lambda rows, _: batches.append({row[0] for row in rows.collect()}))
+    catch_up(writer, str(tmp_path))
+    assert sorted(map(list, batches)) == [[path.as_uri()] for path in paths]
