@@ -34,8 +34,9 @@ def attach_cantons(rows: DataFrame, cantons: DataFrame) -> DataFrame:
     return rows.join(cantons.select("canton", "canton_name", "capital"), "canton", "left")
 
 
-def attach_gdp(rows: DataFrame, gdp: DataFrame, figure: str = "gdp_2022") -> DataFrame:
-    """Add ``canton_gdp`` by exact canton name. Rows without a match stay."""
+def attach_gdp(rows: DataFrame, gdp: DataFrame) -> DataFrame:
+    """Add the one ``gdp_<year>`` column of ``gdp`` as ``canton_gdp``, by exact canton name. Unmatched rows stay."""
+    (figure,) = (name for name in gdp.columns if name.startswith("gdp_"))
     return rows.join(gdp.select("canton_name", finite(figure).alias("canton_gdp")), "canton_name", "left")
 
 

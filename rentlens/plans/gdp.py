@@ -2,38 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections.abc import Sequence
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentlens.functions.numbers import round_half_even
-from rentlens.functions.text import clean_label
-from rentlens.operators.selection import first_per_key
-from rentlens.runtime import scratch_folder, stage
-from rentlens.sources.csv_files import read_csv
+from rentlens.functions.text import clean_label, null_if_empty
+from rentlens.operators.selection import first_per_key, last_per_key
+from rentlens.runtime import lookup_side, run_together, scratch_folder, stage
+from rentlens.sources.csv_files import csv_header, read_csv, read_csv_columns, write_csv
 from rentlens.sources.files import Folder
-from rentlens.sources.outputs import Version, publish
-from rentlens.sources.tables import check_tables, read_table
+from rentlens.sources.outputs import Version, publish, published
+from rentlens.sources.stored_tables import AppendTable
+from rentlens.sources.tables import GDP_YEAR, check_tables, literal_table, read_table
 from rentlens.sources.workbooks import read_workbook_folder, workbook_columns
 
 NAME_HEADER = "Canton"
-YEAR = 2022
+ANY_YEAR = "[0-9]{4}"
+
+_YEAR_RECORDS = "year int, serial bigint, canton_name string, canton_gdp double"
 
 
 def run_gdp_cleaning(
-    spark: SparkSession, data_dir: str, output_dir: str, year: int = YEAR, *, label: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str, year: int = GDP_YEAR, *, label: str | None = None
 ) -> Version:
     """Take the canton names and one year's figures from every workbook, clean the names and round the figures.
 
     ``data_dir`` holds either the ``gdp_workbooks`` table or xlsx files. Publishes ``gdp`` as CSV, and ``problems``, the
     workbooks that are unreadable or lack a column; those do not stop the job, and ``audit.json`` has their number.
     """
-    if Folder(spark, data_dir).has("gdp_workbooks.parquet"):
-        check_tables(spark, data_dir, "gdp_workbooks")
-        workbooks = read_table(spark, data_dir, "gdp_workbooks")
-    else:
-        workbooks = read_workbook_folder(spark, data_dir)
-
-    cells = stage(workbook_columns(workbooks, NAME_HEADER, str(year)))
+    cells = stage(workbook_columns(_workbooks(spark, data_dir), NAME_HEADER, str(year)))
     figures = cells.where(F.isnull("problem")).select(
         "workbook_id",
         "published_on",
@@ -43,17 +44,93 @@ def run_gdp_cleaning(
     )
     with publish(spark, output_dir, label) as output:
         output.save_csv("gdp", figures)
-        problems = output.save("problems", cells.dropna(subset="problem").select("workbook_id", "file_name", "problem"))
-        output.report("audit", {"unusable_workbooks": problems.count()})
+        _list_problems(cells, output)
+    return output
+
+
+def run_gdp_publishing(spark: SparkSession, data_dir: str, output_dir: str, only_year: int | None = None) -> Version:
+    """Publish each year's newest usable edition as a CSV file with the two columns ``Canton`` and the year.
+
+    ``data_dir`` holds either the ``gdp_workbooks`` table or xlsx files. The files lie under ``years/<year>`` and keep
+    the sheet's order; older editions never fill their gaps. ``editions`` names the workbook behind each year, and
+    ``problems`` lists the unusable workbooks.
+    """
+    headers = ANY_YEAR if only_year is None else str(only_year)
+    cells = stage(workbook_columns(_workbooks(spark, data_dir), NAME_HEADER, headers))
+    usable = cells.where(F.isnull("problem"))
+    age = ["published_on", "workbook_id"]
+    with publish(spark, output_dir) as output:
+        newest = last_per_key(usable.select("header", *age), ["header"], age)
+        editions = output.save("editions", newest.withColumn("year", F.col("header").cast("int")))
+        rows = stage(usable.join(lookup_side(editions), ["header", "workbook_id"], "left_semi"))
+
+        def write_year(year: str) -> None:
+            sheet = rows.where(F.col("header") == year).coalesce(1).sortWithinPartitions("sheet_row")
+            cleaned = null_if_empty(clean_label("label")).alias(NAME_HEADER), round_half_even("number", 2).alias(year)
+            write_csv(sheet.select(*cleaned), output.path_of(f"years/{year}"))
+
+        run_together(spark, {year: partial(write_year, year) for (year,) in editions.select("header").collect()})
+        _list_problems(cells, output)
     return output
 
 
-def cleaned_schema(year: int = YEAR) -> str:
+def year_files(output: Version) -> list[str]:
+    """The paths of the files that :func:`run_gdp_publishing` published."""
+    return [output.path_of(f"years/{year}") for year in output.names("years")]
+
+
+def read_gdp_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """``year``, ``position`` from 1, ``canton_name`` and ``canton_gdp`` of each record. Years come from the headers."""
+
+    def records(path: str) -> dict[str, DataFrame]:
+        years = [name for name in csv_header(spark, path) if re.fullmatch(ANY_YEAR, name)]
+        if not years:
+            raise ValueError(f"{path} has no column that is headed by a year")
+        rows = read_csv_columns(spark, path, ", ".join([f"{NAME_HEADER} string", *(f"`{y}` double" for y in years)]))
+        serial = F.monotonically_increasing_id()
+        return {year: rows.select(F.lit(int(year)), serial, NAME_HEADER, year) for year in years}
+
+    files = run_together(spark, {path: partial(records, path) for path in paths}).values()
+    by_year = {year: rows for years in files for year, rows in years.items()}
+    if len(by_year) < sum(map(len, files)):
+        raise ValueError("two of the files have figures for the same year")
+    every_record = reduce(DataFrame.union, by_year.values(), literal_table(spark, [], _YEAR_RECORDS))
+    position = F.row_number().over(Window.partitionBy("year").orderBy("serial"))
+    return every_record.select("year", position.alias("position"), "canton_name", "canton_gdp")
+
+
+def figures_by_year(records: DataFrame) -> DataFrame:
+    """A ``gdp_figures`` table with a column per year of :func:`read_gdp_files`. Of equal names the upper counts."""
+    upper = first_per_key(records.dropna(subset="canton_name"), ["year", "canton_name"], ["position"])
+    named = upper.withColumn("figure", F.concat(F.lit("gdp_"), "year"))
+    return named.groupBy("canton_name").pivot("figure").agg(F.min("canton_gdp"))
+
+
+def run_gdp_import(spark: SparkSession, gdp_dir: str, data_dir: str) -> None:
+    """Make the yearly files published in ``gdp_dir`` the GDP figures of a data folder, such as an archive."""
+    figures = figures_by_year(read_gdp_files(spark, year_files(published(spark, gdp_dir))))
+    schema = ", ".join(f"{name} {kind}" for name, kind in figures.dtypes)
+    AppendTable(spark, f"{data_dir}/gdp_figures.parquet", schema).overwrite(figures)
+
+
+def _workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    if not Folder(spark, data_dir).has("gdp_workbooks.parquet"):
+        return read_workbook_folder(spark, data_dir)
+    check_tables(spark, data_dir, "gdp_workbooks")
+    return read_table(spark, data_dir, "gdp_workbooks")
+
+
+def _list_problems(cells: DataFrame, output: Version) -> None:
+    problems = output.save("problems", cells.dropna(subset="problem").select("workbook_id", "file_name", "problem"))
+    output.report("audit", {"unusable_workbooks": problems.count()})
+
+
+def cleaned_schema(year: int = GDP_YEAR) -> str:
     """The columns of the cleaned CSV."""
     return f"workbook_id bigint, published_on date, sheet_row int, canton_name string, gdp_{year} double"
 
 
-def cleaned_gdp(output: Version, year: int = YEAR) -> DataFrame:
+def cleaned_gdp(output: Version, year: int = GDP_YEAR) -> DataFrame:
     """The figures that :func:`run_gdp_cleaning` published."""
     return read_csv(output.spark, output.require("gdp"), cleaned_schema(year))
 
@@ -70,13 +147,22 @@ def clean_gdp_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned_gdp(run_gdp_cleaning(spark, data_dir, scratch_folder(spark, "gdp"))).drop("published_on")
 
 
+def publish_gdp_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's GDP file as read back, with its edition and canton codes; see :func:`run_gdp_publishing`."""
+    output = run_gdp_publishing(spark, data_dir, scratch_folder(spark, "gdp-files"))
+    codes = read_table(spark, data_dir, "cantons").groupBy("canton_name").agg(F.min("canton").alias("canton"))
+    records = read_gdp_files(spark, year_files(output)).join(output.load("editions"), "year")
+    coded = records.join(codes, "canton_name", "left")
+    return coded.select("year", "position", "workbook_id", "canton_name", "canton", "canton_gdp")
+
+
 def audit_gdp_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per workbook: why it is unusable, or how many of its rows match a canton's name and bring a figure.
 
     Names must match exactly, so this shows before an edition is used whether cantons would lose their GDP.
     """
     workbooks = read_table(spark, data_dir, "gdp_workbooks")
-    cells = workbook_columns(workbooks.select("workbook_id", "file_bytes"), NAME_HEADER, str(YEAR))
+    cells = workbook_columns(workbooks.select("workbook_id", "file_bytes"), NAME_HEADER, str(GDP_YEAR))
     codes = read_table(spark, data_dir, "cantons").select("canton_name", "canton")
     coded = cells.withColumn("canton_name", clean_label("label")).join(codes, "canton_name", "left")
     audits = coded.groupBy("workbook_id", "problem").agg(

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentlens.operators.selection import first_per_key
 from rentlens.plans import gdp
 from rentlens.sources.csv_files import csv_header, read_csv_columns
 from rentlens.sources.outputs import Version, publish
 from rentlens.sources.swiss_cantons import swiss_cantons
-from rentlens.sources.tables import SCHEMAS, SNAPSHOT_SCHEMA, column_names
+from rentlens.sources.tables import SCHEMAS, SNAPSHOT_SCHEMA
 
 
 def run_import(
@@ -19,7 +18,7 @@ def run_import(
     """Turn CSV files of listings and GDP into the tables that the study and the models read.
 
     The published version is itself a data folder. The files may be those of the collection and GDP jobs, or any with
-    the eight snapshot columns and with the columns ``Canton`` and ``2022``. The cantons are Switzerland's unless given.
+    the eight snapshot columns and with ``Canton`` and a column per year. The cantons are Switzerland's unless given.
     """
     listings = read_csv_columns(spark, listings_csv, SNAPSHOT_SCHEMA).select(
         F.monotonically_increasing_id().alias("row_id"), "*", F.localtimestamp().alias("loaded_at")
@@ -27,14 +26,14 @@ def run_import(
     cantons = read_csv_columns(spark, cantons_csv, SCHEMAS["cantons"]) if cantons_csv else swiss_cantons(spark)
     with publish(spark, output_dir) as output:
         output.save("cantons.parquet", cantons)
-        output.save("gdp_figures.parquet", _figures(spark, gdp_csv).select(*column_names(SCHEMAS["gdp_figures"])))
+        output.save("gdp_figures.parquet", _figures(spark, gdp_csv))
         output.save("listings.parquet", listings)
     return output
 
 
 def _figures(spark: SparkSession, path: str) -> DataFrame:
-    if "workbook_id" in csv_header(spark, path):
-        return gdp.newest_edition(read_csv_columns(spark, path, gdp.cleaned_schema()))
-    rows = read_csv_columns(spark, path, f"{gdp.NAME_HEADER} string, `{gdp.YEAR}` double")
-    named = rows.toDF("canton_name", f"gdp_{gdp.YEAR}").dropna(subset="canton_name")
-    return first_per_key(named.withColumn("line", F.monotonically_increasing_id()), ["canton_name"], ["line"])
+    *others, figure = csv_header(spark, path)
+    if "workbook_id" not in others:
+        return gdp.figures_by_year(gdp.read_gdp_files(spark, [path]))
+    editions = read_csv_columns(spark, path, gdp.cleaned_schema(int(figure.removeprefix("gdp_"))))
+    return gdp.newest_edition(editions).select("canton_name", figure)

@@ -12,9 +12,7 @@ from rentlens.operators.listings import SIZE_COLUMNS, attach_cantons, attach_gdp
 from rentlens.plans import reports
 from rentlens.runtime import run_together, scratch_folder
 from rentlens.sources.outputs import Version, publish
-from rentlens.sources.tables import check_tables, read_clean_table, read_table
-
-INPUTS = ("listings", "cantons", "gdp_figures")
+from rentlens.sources.tables import GDP_YEAR, check_tables, read_clean_table, read_gdp_figures, read_table
 
 ENRICHED_COLUMNS = (
     "row_id canton date_scraped listing_url canton_name canton_gdp price_chf living_area_m2 rooms price_per_m2 "
@@ -28,10 +26,11 @@ def read_enriched(spark: SparkSession, data_dir: str, fill: Sequence[str] = SIZE
     return enrich(read_clean_table(spark, data_dir, "listings"), cantons, gdp, fill)
 
 
-def save_enriched(spark: SparkSession, data_dir: str, output: Version) -> DataFrame:
+def save_enriched(spark: SparkSession, data_dir: str, output: Version, year: int = GDP_YEAR) -> DataFrame:
     """Write ``enriched`` and ``missing_values`` into a job's output, and return the former as read back."""
-    check_tables(spark, data_dir, *INPUTS)
-    enriched = read_enriched(spark, data_dir)
+    check_tables(spark, data_dir, "listings", "cantons")
+    listings, cantons = read_clean_table(spark, data_dir, "listings"), read_table(spark, data_dir, "cantons")
+    enriched = enrich(listings, cantons, read_gdp_figures(spark, data_dir, year))
     steps = {
         "enriched": lambda: output.save("enriched", enriched.select(*ENRICHED_COLUMNS)),
         "missing_values": lambda: output.save("missing_values", reports.missing_values(enriched)),
@@ -39,13 +38,13 @@ def save_enriched(spark: SparkSession, data_dir: str, output: Version) -> DataFr
     return run_together(spark, steps)["enriched"]
 
 
-def run_preparation(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+def run_preparation(spark: SparkSession, data_dir: str, output_dir: str, year: int = GDP_YEAR) -> DataFrame:
     """Join the listings to GDP, fill missing area and rooms, and derive unit prices, tiers, city and capital flag.
 
     Publishes and returns ``enriched``. Beside it, ``missing_values`` counts each column's gaps before and after.
     """
     with publish(spark, output_dir) as output:
-        return save_enriched(spark, data_dir, output)
+        return save_enriched(spark, data_dir, output, year)
 
 
 def enrich_listings(spark: SparkSession, data_dir: str) -> DataFrame:

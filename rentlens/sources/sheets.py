@@ -1,40 +1,46 @@
-"""Reading two columns from the first sheet of one xlsx file."""
+"""Reading a few columns from the first sheet of one xlsx file."""
 
 from __future__ import annotations
 
 import io
 import posixpath
+import re
 import zipfile
-import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
 Cell = str | float | bool | None
 
-# What the zip and XML readers raise on files that are cut off, encrypted or not workbooks at all.
-_DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, LookupError, ValueError, EOFError, RuntimeError)
+_ROW_NUMBERS = range(1, 2**31)
 
 
-def read_columns(content: bytes, label_header: str, number_header: str) -> list[tuple]:
-    """``(problem, sheet_row, label, number)`` for each row below the header that has a value in either column.
+def read_columns(content: bytes, label_header: str, number_headers: str) -> list[tuple]:
+    """``(problem, header, sheet_row, label, number)`` for the columns whose header matches ``number_headers``.
 
-    A workbook that cannot be used gives a single record that names the problem.
+    Each such column gives the rows below the header that have a value in it or in the label column. Of equal headers
+    the leftmost counts. A workbook that cannot be used gives a single record that names the problem.
     """
     try:
-        rows = _first_sheet(zipfile.ZipFile(io.BytesIO(content)))
-        first_row, header = next(rows, (0, {}))
-        headings = {_text(header[column]): column for column in sorted(header, reverse=True) if first_row == 1}
-        for wanted in (label_header, number_header):
-            if wanted not in headings:
-                return [(f"no column {wanted}", None, None, None)]
-        pairs = ((row, cells.get(headings[label_header]), cells.get(headings[number_header])) for row, cells in rows)
-        return [
-            (None, row, _text(label), number if isinstance(number, float) else None)
-            for row, label, number in pairs
-            if label is not None or number is not None
-        ]
-    except _DAMAGE:
-        return [("unreadable", None, None, None)]
+        return _records(_first_sheet(zipfile.ZipFile(io.BytesIO(content))), label_header, number_headers)
+    except Exception:
+        # The zip, compression and XML readers report damage with many unrelated kinds of exception.
+        return [("unreadable", None, None, None, None)]
+
+
+def _records(rows: Iterator[tuple[int, dict[int, Cell]]], label_header: str, number_headers: str) -> list[tuple]:
+    first_row, header = next(rows, (0, {}))
+    headings = {_text(header[column]): column for column in sorted(header, reverse=True) if first_row == 1}
+    wanted = {name: column for name, column in headings.items() if name and re.fullmatch(number_headers, name)}
+    if label_header not in headings or not wanted:
+        return [(f"no column {number_headers if label_header in headings else label_header}", None, None, None, None)]
+    records = []
+    for row, cells in rows:
+        label = _text(cells.get(headings[label_header]))
+        for name, column in wanted.items():
+            number = cells.get(column)
+            if label is not None or number is not None:
+                records.append((None, name, row, label, number if isinstance(number, float) else None))
+    return records
 
 
 def _first_sheet(package: zipfile.ZipFile) -> Iterator[tuple[int, dict[int, Cell]]]:
@@ -43,12 +49,14 @@ def _first_sheet(package: zipfile.ZipFile) -> Iterator[tuple[int, dict[int, Cell
     parts = _related_parts(package, workbook)
     first_tab = ElementTree.fromstring(package.read(workbook)).findall("{*}sheets/{*}sheet")[0]
     sheet = parts[{name.rpartition("}")[2]: value for name, value in first_tab.items()}["id"]]
-    shared = ElementTree.fromstring(package.read(parts["sharedStrings"])) if "sharedStrings" in parts else []
+    shared = _elements(package, parts["sharedStrings"], "si") if "sharedStrings" in parts else []
     strings = [_rich_text(item) for item in shared]
 
     row_number = 0
-    for row in ElementTree.fromstring(package.read(sheet)).iterfind("{*}sheetData/{*}row"):
+    for row in _elements(package, sheet, "row"):
         row_number = int(row.get("r", row_number + 1))
+        if row_number not in _ROW_NUMBERS:
+            raise ValueError(f"there is no row {row_number}")
         cells, column = {}, 0
         for cell in row.iterfind("{*}c"):
             column = _column_number(cell.get("r", "")) or column + 1
@@ -56,6 +64,15 @@ def _first_sheet(package: zipfile.ZipFile) -> Iterator[tuple[int, dict[int, Cell
         yield row_number, cells
 
 
+def _elements(package: zipfile.ZipFile, part: str, name: str) -> Iterator[ElementTree.Element]:
+    """A part's elements of one name. The part is inflated bit by bit, and each element is emptied after its turn."""
+    with package.open(part) as stream:
+        for _, element in ElementTree.iterparse(stream):
+            if element.tag.rpartition("}")[2] == name:
+                yield element
+                element.clear()
+
+
 def _related_parts(package: zipfile.ZipFile, part: str) -> dict[str, str]:
     """The paths of the parts that a part points to, under both their id and their kind."""
     folder, name = posixpath.split(part)

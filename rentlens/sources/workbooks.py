@@ -32,11 +32,12 @@ def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def workbook_columns(workbooks: DataFrame, label_header: str, number_header: str) -> DataFrame:
-    """Replace ``file_bytes`` by the ``sheet_row``, ``label`` and ``number`` of each row under the two headers.
+def workbook_columns(workbooks: DataFrame, label_header: str, number_headers: str) -> DataFrame:
+    """Replace ``file_bytes`` by the ``sheet_row``, ``label`` and ``number`` of each row under each matching ``header``.
 
-    A workbook that is unreadable or lacks a header gives one row, in which only ``problem`` is set.
+    ``number_headers`` is a regular expression. A workbook that is unreadable or lacks a header gives one row, in which
+    only ``problem`` is set.
     """
-    read = partial(sheets.read_columns, label_header=label_header, number_header=number_header)
-    record = "problem string, sheet_row int, label string, number double"
+    read = partial(sheets.read_columns, label_header=label_header, number_headers=number_headers)
+    record = "problem string, header string, sheet_row int, label string, number double"
     return expand_documents(spread(workbooks), "file_bytes", read, record)

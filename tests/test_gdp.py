@@ -1,9 +1,16 @@
 """Cleaning the GDP workbooks."""
 
+import io
+import zipfile
+from datetime import date
+from pathlib import Path
+
 import pytest
 
-from rentlens.plans import gdp
-from tests.support import assert_rows, stored_rows, workbook
+from rentlens.plans import gdp, preparation
+from rentlens.sources import sheets
+from tests import awkward
+from tests.support import assert_rows, stored_rows, workbook, write_tables
 
 CLEANED_EDITION = [
     (2, "Aland", 80000.0),
@@ -59,3 +66,66 @@ def test_the_audit_has_a_row_for_every_workbook(spark, awkward_dir):
 def test_a_folder_without_workbooks_does_not_replace_good_output(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no xlsx files"):
         gdp.run_gdp_cleaning(spark, str(tmp_path), str(tmp_path / "out"))
+
+
+def _with_flipped_bits(content):
+    """Deliberately corrupted copies, one for each bit of the zip directory."""
+    for at in range(content.index(b"PK\x01\x02"), len(content)):
+        yield from (content[:at] + bytes([content[at] ^ 1 << bit]) + content[at + 1 :] for bit in range(8))
+
+
+def _with_row_number(content, number):
+    changed = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(content)) as source, zipfile.ZipFile(changed, "w") as target:
+        for name in source.namelist():
+            target.writestr(name, source.read(name).replace(b'<row r="2"', f'<row r="{number}"'.encode()))
+    return changed.getvalue()
+
+
+def test_no_damage_to_a_workbook_fails_the_job(spark, tmp_path):
+    good = workbook([("Canton", 2022), ("Aland", 2.0)])
+    damaged = [*_with_flipped_bits(good), _with_row_number(good, 2**31)]
+    broken = [content for content in damaged if sheets.read_columns(content, "Canton", "2022")[0][0] == "unreadable"]
+    assert damaged[-1] in broken and len(broken) > 100
+
+    editions = [(n, "a.xlsx", date(2026, 1, 1), content) for n, content in enumerate([good, *broken])]
+    output = gdp.run_gdp_cleaning(spark, write_tables(tmp_path, gdp_workbooks=editions), str(tmp_path / "out"))
+    assert_rows(gdp.cleaned_gdp(output).drop("published_on"), [(0, 2, "Aland", 2.0)])
+    assert_rows(output.load("problems").groupBy("problem").count(), [("unreadable", len(broken))])
+
+
+@pytest.fixture
+def editions_dir(tmp_path):
+    sheets_by_day = [
+        (1, [("Canton", 2021, 2022), ("Aland", 1.0, 2.0), ("Beland", 3.0, 4.0)]),
+        (2, [("Canton", 2022), ("Aland", 5.0)]),
+        (2, [("2022", "Canton", 2022, 20222), (6.125, "Aland :", 0.5), None, ("-", " "), (7.0, "Aland"), (8.0, "All")]),
+        (3, [("Canton", 2021, 2023)]),
+    ]
+    editions = [(n, "a.xlsx", date(2026, 1, day), workbook(rows)) for n, (day, rows) in enumerate(sheets_by_day)]
+    editions.append((9, "b.xlsx", date(2026, 2, 1), b"not a workbook"))
+    tables = awkward.tables()
+    return write_tables(tmp_path / "in", gdp_workbooks=editions, cantons=tables["cantons"], listings=tables["listings"])
+
+
+def test_each_year_is_published_from_its_newest_edition(spark, editions_dir, empty_dir):
+    of_2021 = [(2021, 1, 0, "Aland", "AA", 1.0), (2021, 2, 0, "Beland", "BB", 3.0)]
+    of_2022 = [("Aland", "AA", 6.12), (None, None, None), ("Aland", "AA", 7.0), ("All", None, 8.0)]
+    expected = of_2021 + [(2022, position, 2, *row) for position, row in enumerate(of_2022, 1)]
+    assert_rows(gdp.publish_gdp_files(spark, editions_dir), expected)
+    assert gdp.publish_gdp_files(spark, empty_dir).isEmpty()
+
+
+def test_the_analysis_takes_any_imported_year(spark, editions_dir, tmp_path):
+    (only_file,) = gdp.year_files(gdp.run_gdp_publishing(spark, editions_dir, str(tmp_path / "gdp"), only_year=2021))
+    assert [path.read_text() for path in Path(only_file).glob("*.csv")] == ["Canton,2021\nAland,1.0\nBeland,3.0\n"]
+    gdp.run_gdp_publishing(spark, editions_dir, str(tmp_path / "gdp"))
+    gdp.run_gdp_import(spark, str(tmp_path / "gdp"), editions_dir)
+
+    def figure(**year):
+        enriched = preparation.run_preparation(spark, editions_dir, str(tmp_path / "out"), **year)
+        return enriched.where("canton = 'AA'").first().canton_gdp
+
+    assert (figure(), figure(year=2021)) == (6.12, 1.0)
+    with pytest.raises(ValueError, match="lacks the columns: gdp_2023"):
+        figure(year=2023)

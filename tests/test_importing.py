@@ -4,9 +4,9 @@ import pytest
 
 from rentlens.plans import collection, gdp, importing, market, study
 from rentlens.sources.csv_files import write_csv
-from rentlens.sources.tables import read_table
+from rentlens.sources.tables import read_gdp_figures, read_table
 from tests.awkward import HEADER
-from tests.support import assert_rows
+from tests.support import assert_rows, workbook
 
 
 def _import(spark, folder, listings):
@@ -38,3 +38,12 @@ def test_the_output_of_the_collection_and_gdp_jobs_can_be_imported(spark, awkwar
     expected = study.pages_to_canton_summary(spark, awkward_dir).collect()
     assert expected
     assert_rows(market.canton_tier_summary(spark, data.path), expected)
+
+
+def test_the_year_of_the_figures_is_carried_through(spark, tmp_path):
+    (tmp_path / "edition.xlsx").write_bytes(workbook([("Canton", 2019), ("Zug", 5.0)]))
+    (tmp_path / "listings.csv").write_text(HEADER)
+    cleaned = gdp.run_gdp_cleaning(spark, str(tmp_path), str(tmp_path / "cleaned"), year=2019).path_of("gdp")
+    for figures in (cleaned, *gdp.year_files(gdp.run_gdp_publishing(spark, str(tmp_path), str(tmp_path / "years")))):
+        data = importing.run_import(spark, str(tmp_path / "listings.csv"), figures, str(tmp_path / "data"))
+        assert_rows(read_gdp_figures(spark, data.path, 2019), [("Zug", 5.0)])
