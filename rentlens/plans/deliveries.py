@@ -2,17 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens.operators.arrivals import BATCHES, arrival_periods
 from rentlens.operators.cleaning import null_empty_text, null_non_finite
+from rentlens.operators.joins import join_groups
 from rentlens.operators.snapshots import SNAPSHOT, as_current_rows, merge_current_rows
 from rentlens.runtime import measure, run_together, scratch_folder, stage
 from rentlens.sources.files import Folder
 from rentlens.sources.outputs import publish
-from rentlens.sources.snapshot_lines import LINE_KEY, parse_snapshot_lines, read_snapshot_folder, record_lines
-from rentlens.sources.stored_tables import AppendTable, GroupedTable, KeyedTable
+from rentlens.sources.snapshot_lines import (
+    ANY_NUMBER,
+    LINE_KEY,
+    Layout,
+    parse_snapshot_lines,
+    read_snapshot_folder,
+    record_lines,
+)
+from rentlens.sources.stored_tables import DeliveredTable, GroupedTable, KeyedTable
 from rentlens.sources.tables import (
     SCHEMAS,
     SNAPSHOT_COLUMNS,
@@ -25,28 +35,41 @@ from rentlens.sources.tables import (
 _LINE_SCHEMA = "file_name string, line_no int"
 
 
+def line_quarantine(spark: SparkSession, folder: str) -> DeliveredTable:
+    """The table of rejected lines in a job's folder, each with its file, number, text and reason."""
+    schema = f"{_LINE_SCHEMA}, line string, reject_reason string"
+    return DeliveredTable(spark, f"{folder}/quarantine", schema, [*LINE_KEY, "line"])
+
+
 class SnapshotIntake:
-    """The typed records of delivered CSV files, and a quarantine for the lines that could not be read."""
+    """The records of delivered CSV files, in ``schema``, and a quarantine for the lines that could not be taken."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.records = AppendTable(spark, f"{folder}/records", f"{_LINE_SCHEMA}, {SNAPSHOT_SCHEMA}")
-        self.quarantine = AppendTable(
-            spark, f"{folder}/quarantine", f"{_LINE_SCHEMA}, line string, reject_reason string"
-        )
+    def __init__(self, spark: SparkSession, folder: str, schema: str = SNAPSHOT_SCHEMA) -> None:
+        stored_schema = f"{_LINE_SCHEMA}, {schema}, line_hash bigint"
+        self.records = DeliveredTable(spark, f"{folder}/records", stored_schema, LINE_KEY)
+        self.quarantine = line_quarantine(spark, folder)
 
     def start_from(self, archive: DataFrame) -> None:
         """Begin a new table with an existing archive, whose rows come from no file."""
         if not self.records.exists():
-            no_file = {"file_name": F.lit(None).cast("string"), "line_no": F.lit(None).cast("int")}
-            self.records.append(archive.withColumns(no_file))
-
-    def load(self, lines: DataFrame) -> None:
-        """Add the lines that are not stored yet. A file sent again adds nothing; one that broke off is completed."""
-        parsed = stage(parse_snapshot_lines(record_lines(lines)))
-        is_accepted = F.isnull("reject_reason")
+            self.records.append(self.records.read().unionByName(archive, allowMissingColumns=True))
+
+    def load(self, parsed_lines: DataFrame, prepare: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Add the accepted lines that are not stored yet, after ``prepare`` if it is given.
+
+        A file sent again adds nothing, and one that broke off is completed. A line that comes back with other text
+        than is stored under its file and number is quarantined as a 'conflict'.
+        """
+        lines = stage(parsed_lines.withColumn("line_hash", F.xxhash64("line")))
+        if self.records.exists():
+            held = self.records.delivered_before(lines).select(*LINE_KEY, F.col("line_hash").alias("held_hash"))
+            unknown = lines.join(held, LINE_KEY, "left").where(~F.equal_null("line_hash", "held_hash"))
+            reason = F.coalesce("reject_reason", F.when(F.isnotnull("held_hash"), "conflict"))
+            lines = unknown.withColumn("reject_reason", reason)
+        accepted = lines.where(F.isnull("reject_reason"))
         steps = {
-            "records": lambda: self.records.append_new(parsed.where(is_accepted), LINE_KEY),
-            "quarantine": lambda: self.quarantine.append_new(parsed.where(~is_accepted), LINE_KEY),
+            "records": lambda: self.records.append(prepare(accepted) if prepare else accepted),
+            "quarantine": lambda: self.quarantine.append_new(lines.where(F.isnotnull("reject_reason"))),
         }
         run_together(lines.sparkSession, steps)
 
@@ -55,20 +78,20 @@ class LatestSnapshots:
     """The published table, which holds each source's newest snapshot."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = GroupedTable(spark, folder, f"row_id bigint, {SNAPSHOT_SCHEMA}", "source")
+        self._table = GroupedTable(spark, folder, f"row_id bigint, {SNAPSHOT_SCHEMA}", *SNAPSHOT)
 
     def deliver(self, listings: DataFrame) -> None:
         """Replace a source's snapshot by a newer one, or add late rows to it. Rows of older dates are ignored."""
-        held, delivered = self.table.read(), listings.select(*self.table.columns)
-        candidates = held.withColumn("is_new", F.lit(False)).union(delivered.withColumn("is_new", F.lit(True)))
-        date = F.col("date_scraped")
-        newest = candidates.groupBy("source").agg(
-            F.max(date).alias("date_scraped"), F.max(F.when(F.col("is_new"), date)).alias("delivered")
-        )
-        changed = measure(newest.where(date == F.col("delivered")).select(*SNAPSHOT))
+        held = self._table.editions().withColumnRenamed("date_scraped", "held_date")
+        delivered = listings.groupBy("source").agg(F.max("date_scraped").alias("date_scraped"))
+        is_current = F.isnull("held_date") | (F.col("date_scraped") >= F.col("held_date"))
+        changed = measure(join_groups(delivered, held, ["source"]).where(is_current).select(*SNAPSHOT))
         if changed.n_rows:
-            rows = candidates.drop("is_new").join(changed.join_side(), SNAPSHOT, "left_semi")
-            self.table.replace(changed.frame, rows.distinct())
+            self._table.replace(changed.frame, listings.join(changed.join_side(), SNAPSHOT, "left_semi"))
+
+    def read(self) -> DataFrame:
+        """The table as it is now. A row that was delivered twice counts once."""
+        return self._table.read().distinct()
 
 
 class CurrentListings:
@@ -80,13 +103,12 @@ class CurrentListings:
     )
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = KeyedTable(spark, f"{folder}/current", self.SCHEMA, ["listing_url"])
+        self.table = KeyedTable(spark, f"{folder}/current", self.SCHEMA, ["listing_url"], merge_current_rows)
         self.quarantine = KeyedTable(spark, f"{folder}/quarantine", SCHEMAS["listings"], ["row_id"])
 
     def merge(self, listings: DataFrame) -> None:
-        """Merge a batch into the table. Only the URLs in the batch are written; applying it twice does no harm."""
-        arriving = as_current_rows(listings.dropna(subset="listing_url"))
-        merged = merge_current_rows(self.table.read(only=arriving).unionByName(arriving))
+        """Merge a batch into the table, without reading any stored row. Applying it twice does no harm."""
+        merged = merge_current_rows(as_current_rows(listings.where(F.isnotnull("listing_url"))))
         steps = {
             "current": lambda: self.table.upsert(merged),
             "quarantine": lambda: self.quarantine.upsert(listings.where(F.isnull("listing_url"))),
@@ -94,11 +116,12 @@ class CurrentListings:
         run_together(listings.sparkSession, steps)
 
 
-def _delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parsed lines of the folder's ``snapshot_lines`` table or, if it has none, of its CSV files."""
     if not Folder(spark, data_dir).has("snapshot_lines.parquet"):
-        return read_snapshot_folder(spark, data_dir)
+        return parse_snapshot_lines(read_snapshot_folder(spark, data_dir), Layout(number=ANY_NUMBER))
     check_tables(spark, data_dir, "snapshot_lines")
-    return read_table(spark, data_dir, "snapshot_lines")
+    return parse_snapshot_lines(record_lines(read_table(spark, data_dir, "snapshot_lines")))
 
 
 def _checked_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +135,7 @@ def run_load(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     ``data_dir`` holds either the ``snapshot_lines`` table or CSV files.
     """
     intake = SnapshotIntake(spark, output_dir)
-    intake.load(_delivered_lines(spark, data_dir))
+    intake.load(delivered_lines(spark, data_dir))
     verdicts = intake.records.read().unionByName(intake.quarantine.read(), allowMissingColumns=True)
     return verdicts.select(*LINE_KEY, "reject_reason", *SNAPSHOT_COLUMNS)
 
@@ -121,7 +144,7 @@ def run_append(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame
     """Append the delivered snapshot files to the archive, and return all records with the ``batch`` they came in."""
     intake = SnapshotIntake(spark, output_dir)
     intake.start_from(_checked_listings(spark, data_dir))
-    intake.load(_delivered_lines(spark, data_dir))
+    intake.load(delivered_lines(spark, data_dir))
     batch = F.ifnull("file_name", F.lit("archive")).alias("batch")
     return null_non_finite(intake.records.read().select(batch, *SNAPSHOT_COLUMNS))
 
@@ -138,7 +161,7 @@ def run_latest(spark: SparkSession, data_dir: str, output_dir: str, batches: int
     listings, latest = _checked_listings(spark, data_dir), LatestSnapshots(spark, output_dir)
     for period in arrival_periods(listings, "loaded_at", batches):
         latest.deliver(listings.where(period))
-    return latest.table.read()
+    return latest.read()
 
 
 def run_upsert(spark: SparkSession, data_dir: str, output_dir: str, batches: int = BATCHES) -> DataFrame:

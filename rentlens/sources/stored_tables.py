@@ -7,18 +7,19 @@ outweigh the version they build on, the table is written out as a new base, so r
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentlens.operators.joins import join_groups
 from rentlens.operators.selection import last_per_key
-from rentlens.sources.outputs import OutputFolder, version_label, version_number
+from rentlens.runtime import lookup_side
+from rentlens.sources.outputs import BASE, OutputFolder, version_number
 from rentlens.sources.tables import column_names, literal_table
 
 CHANGES_BETWEEN_CHECKS = 64
 
-_BASE = "base"
 _VERSION = "table_version"
 
 
@@ -39,14 +40,14 @@ class _StoredTable:
 
     def compact(self) -> None:
         """Write the whole table as one version, after which no earlier one is read."""
-        self._write(_BASE, **self._as_parts(self.read()))
+        self._write(BASE, **self._as_parts(self.read()))
 
     def _as_parts(self, rows: DataFrame) -> dict[str, DataFrame]:
         return {"rows": rows.select(*self.columns)}
 
     def _change(self, **parts: DataFrame) -> str:
         name = self._write(None, **parts)
-        base, *changes = self._live_versions()
+        base, *changes = self._folder.since_base()
         if changes and len(changes) % CHANGES_BETWEEN_CHECKS == 0:
             if sum(map(self._folder.size, changes)) >= self._folder.size(base):
                 self.compact()
@@ -58,15 +59,16 @@ class _StoredTable:
                 rows.withColumn(_VERSION, F.lit(version_number(version.name))).write.parquet(version.path_of(part))
         return version.name
 
-    def _live_versions(self) -> list[str]:
-        names = self._folder.committed()
-        return names[max((i for i, name in enumerate(names) if version_label(name) == _BASE), default=0) :]
-
     def _scan(self, part: str, versions: Sequence[str]) -> DataFrame:
         if not versions:
             return literal_table(self._spark, [], self._schema)
         return self._spark.read.schema(self._schema).parquet(*(self._folder.path_of(f"{v}/{part}") for v in versions))
 
+    def _rows_of(self, groups: DataFrame, versions: Sequence[str]) -> DataFrame:
+        """The rows of just those versions that the entries in ``groups`` come from."""
+        (numbers,) = groups.agg(F.collect_set(_VERSION)).first()
+        return self._scan("rows", [name for name in versions if version_number(name) in numbers])
+
 
 class AppendTable(_StoredTable):
     """A table that only gains rows."""
@@ -75,51 +77,106 @@ class AppendTable(_StoredTable):
         """Add all the rows, or none if the job stops, and return them as stored."""
         return self._scan("rows", [self._change(**self._as_parts(rows))]).drop(_VERSION)
 
-    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add those of the rows whose key is not in the table, which makes a repeated load harmless."""
-        self.append(rows.join(self.read(), list(keys), "left_anti") if self.exists() else rows)
+    def overwrite(self, rows: DataFrame) -> None:
+        """Start anew from these rows."""
+        self._write(BASE, **self._as_parts(rows))
 
     def read(self) -> DataFrame:
-        return self._scan("rows", self._live_versions()).drop(_VERSION)
+        return self._scan("rows", self._folder.since_base()).drop(_VERSION)
 
 
-class KeyedTable(_StoredTable):
-    """A table with one row per key."""
+class DeliveredTable(AppendTable):
+    """A table that gains each delivered row once, however often it is sent.
+
+    The first of the ``keys`` names the delivery, such as a file. A ledger lists the deliveries in each version, so a
+    new delivery reads no stored row, and a repeated one only the versions that hold it. The ledger also has each
+    delivery's highest value of the ``tracked`` columns.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], tracked: Sequence[str] = ()
+    ) -> None:
+        super().__init__(spark, path, schema)
+        self.keys, self._tracked = list(keys), tracked
+
+    def ledger(self) -> DataFrame:
+        """A row per delivery and version."""
+        return self._scan("groups", self._folder.since_base()).select(self.keys[0], *self._tracked, _VERSION)
+
+    def delivered_before(self, rows: DataFrame) -> DataFrame:
+        """What is stored of the deliveries that ``rows`` belong to."""
+        if not self.exists():
+            return self.read()
+        delivery = self.keys[0]
+        known = self.ledger().join(rows.select(delivery).distinct(), delivery, "left_semi")
+        stored = self._rows_of(known, self._folder.since_base())
+        return stored.join(known.select(delivery), delivery, "left_semi").select(*self.columns)
+
+    def append_new(self, rows: DataFrame) -> None:
+        """Add those of the rows whose key is not in the table, which makes a repeated load harmless."""
+        self.append(rows.join(self.delivered_before(rows), self.keys, "left_anti"))
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> None:
+    def _as_parts(self, rows: DataFrame) -> dict[str, DataFrame]:
+        highest = [F.max(name).alias(name) for name in self._tracked]
+        return {**super()._as_parts(rows), "groups": rows.groupBy(self.keys[0]).agg(F.count("*").alias("n"), *highest)}
+
+
+class KeyedTable(_StoredTable):
+    """A table with one row per key.
+
+    A change reads nothing. Reading folds the versions of a key with ``merge``; without one, the newest counts.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        merge: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
         super().__init__(spark, path, schema)
-        self.keys = list(keys)
+        self._merge = merge or (lambda rows: last_per_key(rows, keys, [_VERSION]))
 
     def upsert(self, rows: DataFrame) -> None:
-        """Store rows with distinct keys, in place of any that have the same key."""
+        """Store rows with distinct keys."""
         self._change(**self._as_parts(rows))
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The table, or just its rows whose key occurs in ``only``."""
-        versions = self._live_versions()
+    def read(self) -> DataFrame:
+        versions = self._folder.since_base()
         rows = self._scan("rows", versions)
-        if only is not None:
-            rows = rows.join(only.select(*self.keys).distinct(), self.keys, "left_semi")
-        if len(versions) > 1:
-            rows = last_per_key(rows, self.keys, [_VERSION])
-        return rows.select(*self.columns)
+        return (self._merge(rows) if len(versions) > 1 else rows).select(*self.columns)
 
 
 class GroupedTable(_StoredTable):
-    """A table whose rows are replaced a whole group at a time, such as all listings of one crawl run."""
+    """A table whose rows are replaced a whole group at a time, such as all listings of one crawl run.
+
+    Of each group, the rows of the highest ``edition`` count; by default, that is the last change. Changes with equal
+    editions add up. Versions in which no row counts any more are not read.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, group: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str, group: str, edition: str = _VERSION) -> None:
         super().__init__(spark, path, schema)
-        self.group = group
+        self._group, self._edition = group, edition
+        self._listed = [name for name in (group, edition) if name in self.columns]
 
     def replace(self, groups: DataFrame, rows: DataFrame) -> None:
         """Make ``rows`` the content of the groups listed in ``groups``. A listed group without rows becomes empty."""
-        self._change(rows=rows.select(*self.columns), groups=groups.select(self.group))
+        self._change(rows=rows.select(*self.columns), groups=groups.select(*self._listed))
+
+    def editions(self) -> DataFrame:
+        """Each group with its current edition. No stored row is read for this."""
+        return self._newest(self._scan("groups", self._folder.since_base()))
 
     def read(self) -> DataFrame:
-        versions = self._live_versions()
-        newest = self._scan("groups", versions).groupBy(self.group).agg(F.max(_VERSION).alias(_VERSION))
-        return self._scan("rows", versions).join(newest, [self.group, _VERSION], "left_semi").select(*self.columns)
+        versions, keys = self._folder.since_base(), [self._group, self._edition]
+        groups = self._scan("groups", versions)
+        newest = lookup_side(self._newest(groups))
+        rows = self._rows_of(join_groups(groups, newest, keys, "left_semi"), versions)
+        return join_groups(rows, newest, keys, "left_semi").select(*self.columns)
+
+    def _newest(self, groups: DataFrame) -> DataFrame:
+        return groups.groupBy(self._group).agg(F.max(self._edition).alias(self._edition))
 
     def _as_parts(self, rows: DataFrame) -> dict[str, DataFrame]:
-        return {"rows": rows, "groups": rows.select(self.group).distinct()}
+        return {"rows": rows, "groups": rows.select(*self._listed).distinct()}

@@ -5,13 +5,14 @@ import random
 
 import pytest
 
-from rentlens.plans import deliveries, deliveries_sql
+from rentlens.operators.cleaning import null_empty_text
+from rentlens.plans import collection, deliveries, deliveries_sql
 from rentlens.sources.csv_files import read_csv, write_csv
 from rentlens.sources.outputs import published
-from rentlens.sources.tables import SNAPSHOT_COLUMNS, literal_table, read_clean_table, read_table
+from rentlens.sources.tables import SNAPSHOT_COLUMNS, literal_table, read_clean_table
 from tests import brute_force
 from tests.awkward import HEADER
-from tests.support import assert_rows, run_sql, spark_settings, stop_before_commit, stored_rows
+from tests.support import assert_rows, run_sql, spark_settings, stop_before_commit, stored_rows, unreadable
 
 
 def test_every_line_is_typed_or_rejected(spark, data_dir):
@@ -20,7 +21,7 @@ def test_every_line_is_typed_or_rejected(spark, data_dir):
 
 def test_a_broken_upload_is_completed_and_a_repeated_one_adds_nothing(spark, awkward_dir, tmp_path):
     intake, expected = deliveries.SnapshotIntake(spark, str(tmp_path)), brute_force.loaded_lines(awkward_dir)
-    intake.load(read_table(spark, awkward_dir, "snapshot_lines").where("line_no < 100"))
+    intake.load(deliveries.delivered_lines(spark, awkward_dir).where("line_no < 100"))
     for _ in range(2):
         assert_rows(deliveries.run_load(spark, awkward_dir, str(tmp_path)), expected)
 
@@ -32,7 +33,52 @@ def test_loading_from_a_folder_of_csv_files(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(f"{HEADER}\r\nAA,2026-02-03,900,,,Ätzwil,,site\r\n\r\nbroken\r\n".encode())
     loaded = deliveries.run_load(spark, str(tmp_path), str(tmp_path / "out"))
     verdicts = loaded.select("file_name", "line_no", "reject_reason", "location_text")
-    assert_rows(verdicts, [("a.csv", 2, None, "Ätzwil"), ("a.csv", 4, "shape", None)])
+    path = f"file:{tmp_path}/a.csv"
+    assert_rows(verdicts, [(path, 2, None, "Ätzwil"), (path, 4, "shape", None)])
+
+
+def _load_file(spark, folder, output, *lines):
+    folder.mkdir(exist_ok=True)
+    (folder / "s.csv").write_bytes("\n".join(lines).encode())
+    return deliveries.run_load(spark, str(folder), str(output))
+
+
+def test_a_file_name_that_comes_again_loses_no_record(spark, tmp_path):
+    first, second, third = (f"AA,2026-02-03,{price},,,,,site" for price in (1, 2, 3))
+    _load_file(spark, tmp_path / "monday", tmp_path / "out", HEADER, first)
+    with unreadable(tmp_path / "out", "*/v*/rows/*.parquet"):
+        _load_file(spark, tmp_path / "tuesday", tmp_path / "out", HEADER, second)
+    for _ in range(2):
+        loaded = _load_file(spark, tmp_path / "monday", tmp_path / "out", HEADER, third)
+    assert_rows(loaded.select("reject_reason", "price_chf"), [(None, 1.0), (None, 2.0), ("conflict", None)])
+    assert_rows(deliveries.line_quarantine(spark, str(tmp_path / "out")).read().select("line"), [(third,)])
+
+
+def test_columns_are_found_by_their_header(spark, tmp_path):
+    swapped = "note," + HEADER.replace("living_area_m2,rooms", '"rooms",living_area_m2')
+    _load_file(spark, tmp_path / "swapped", tmp_path / "out", swapped, "x,AA,2026-02-03,900,3.5,80,,,site")
+    loaded = _load_file(spark, tmp_path / "lacking", tmp_path / "out", HEADER.replace("rooms", "zimmer"), "1,2,3")
+    assert_rows(loaded.select("reject_reason", "living_area_m2", "rooms"), [(None, 80.0, 3.5), ("header", None, None)])
+
+
+def test_lines_are_numbered_and_joined_across_the_splits_of_a_file(spark, tmp_path):
+    lines, expected = [HEADER], []
+    for n in range(300):
+        place = [f"Town {n}", 'two\r\n\nlines, "quoted"', "\n"][n % 3]
+        quoted = place.replace('"', '""')
+        is_cut_off = n % 7 == 0
+        expected.append((len(lines) + 1, "shape", None) if is_cut_off else (len(lines) + 1, None, place))
+        lines += ['AA,2026-02-03,1,,,"cut'] if is_cut_off else f'AA,2026-02-03,1,,,"{quoted}",,site'.split("\n")
+    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "997"}):
+        loaded = _load_file(spark, tmp_path / "in", tmp_path / "out", *lines)
+    assert_rows(loaded.select("line_no", "reject_reason", "location_text"), expected)
+
+
+def test_collected_files_load_as_they_are(spark, awkward_dir, tmp_path):
+    collected = collection.run_collection(spark, awkward_dir, str(tmp_path / "collected"))
+    loaded = deliveries.run_load(spark, collected.path_of("listings"), str(tmp_path / "out"))
+    expected = null_empty_text(collection.collected_listings(collected).drop("run_id"))
+    assert_rows(loaded.select(*SNAPSHOT_COLUMNS), expected.collect())
 
 
 def _appended(data_dir):
@@ -83,7 +129,7 @@ def test_latest_snapshots_do_not_depend_on_batch_order(spark, awkward_dir, tmp_p
     latest = deliveries.LatestSnapshots(spark, str(tmp_path))
     for batch in _shuffled_batches(spark, awkward_dir, seed):
         latest.deliver(batch)
-    assert_rows(latest.table.read(), run_sql(awkward_dir, deliveries_sql.REPLACE_LATEST_SNAPSHOTS).fetchall())
+    assert_rows(latest.read(), run_sql(awkward_dir, deliveries_sql.REPLACE_LATEST_SNAPSHOTS).fetchall())
 
 
 def test_latest_snapshots_without_adaptive_execution(spark, awkward_dir):
@@ -114,3 +160,23 @@ def test_merging_survives_any_batch_order_and_a_stop(spark, awkward_dir, tmp_pat
     assert_rows(current.table.read(), run_sql(awkward_dir, deliveries_sql.UPSERT_CURRENT_LISTINGS).fetchall())
     without_url = [(row.row_id,) for row in stored_rows(awkward_dir, "listings") if row.listing_url is None]
     assert_rows(current.quarantine.read().select("row_id"), without_url)
+
+
+def test_a_batch_reads_no_stored_listing(spark, awkward_dir, tmp_path):
+    current = deliveries.CurrentListings(spark, str(tmp_path / "current"))
+    latest = deliveries.LatestSnapshots(spark, str(tmp_path / "latest"))
+    listings = read_clean_table(spark, awkward_dir, "listings")
+    for apply in (current.merge, latest.deliver):
+        apply(listings.where("row_id % 10 != 0"))
+        with unreadable(tmp_path, "**/rows/*.parquet"):
+            apply(listings.where("row_id % 10 = 0"))
+    assert_rows(current.table.read(), run_sql(awkward_dir, deliveries_sql.UPSERT_CURRENT_LISTINGS).fetchall())
+    assert_rows(latest.read(), run_sql(awkward_dir, deliveries_sql.REPLACE_LATEST_SNAPSHOTS).fetchall())
+
+
+def test_replaced_snapshots_are_no_longer_read(spark, awkward_dir, tmp_path):
+    listings = read_clean_table(spark, awkward_dir, "listings").where("source = 'a'")
+    latest = deliveries.LatestSnapshots(spark, str(tmp_path))
+    latest.deliver(listings.where("date_scraped = '2026-01-08'"))
+    latest.deliver(listings)
+    assert {path.split("/")[-3] for path in latest.read().inputFiles()} == {"v000002"}
