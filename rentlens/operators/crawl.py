@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 from rentlens.functions.text import absolute_link
 from rentlens.operators.joins import join_groups
 from rentlens.operators.selection import first_per_key, head_per_group
-from rentlens.runtime import checkpointed, lookup_side
+from rentlens.runtime import checkpointed, lookup_side, stage
 
 MAX_PAGES = 20
-MAX_CANTONS = 10_000
 
 # A page has at most one condition per card, so real pages stay far below this and their runs need a single walk.
 CONDITIONS_PER_PAGE = 100
@@ -42,10 +41,8 @@ def in_crawl_scope(cards: DataFrame, cantons: DataFrame, max_pages: int = MAX_PA
 
 
 def for_each_canton(runs: DataFrame, cantons: DataFrame) -> DataFrame:
-    """Repeat each run for every row of ``cantons``, a country's fixed and short list. A long one is an error."""
-    too_many = F.raise_error(f"the cantons table has more than {MAX_CANTONS} rows")
-    listed = F.when(F.count("*") > MAX_CANTONS, too_many).otherwise(F.collect_list(F.struct(*cantons.columns)))
-    all_cantons = cantons.limit(MAX_CANTONS + 1).agg(listed).scalar()
+    """Repeat each run for every row of ``cantons``. This is a product, with a country's fixed and short list."""
+    all_cantons = cantons.agg(F.collect_list(F.struct(*cantons.columns))).scalar()
     return runs.withColumn("all_cantons", all_cantons).select(*runs.columns, F.inline("all_cantons"))
 
 
@@ -91,9 +88,12 @@ def kept_pages(cards: DataFrame) -> DataFrame:
     """
     conditions = _page_conditions(cards)
     walks = checkpointed(_walk(conditions, ruled_out=F.lit(False)))
+    doubted = None
     while not walks.where("in_doubt").isEmpty():
+        if doubted is None:
+            doubted = stage(join_groups(conditions, walks.where("in_doubt").select("run_id"), ["run_id"], "left_semi"))
         assumed = walks.where("in_doubt").select("run_id", F.col("kept").alias("assumed"))
-        again = _walk(join_groups(conditions, assumed, ["run_id"], "inner"), F.arrays_overlap("unless_kept", "assumed"))
+        again = _walk(join_groups(doubted, assumed, ["run_id"], "inner"), F.arrays_overlap("unless_kept", "assumed"))
         compared = again.join(assumed, "run_id").selectExpr("run_id", "kept", "in_doubt AND kept != assumed")
         walks = checkpointed(walks.where("NOT in_doubt").union(compared))
     return walks.select("run_id", F.inline("kept")).groupBy(*SEARCH).agg(F.max("page").alias("pages_kept"))

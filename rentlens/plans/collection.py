@@ -11,7 +11,7 @@ from rentlens.operators.joins import join_groups
 from rentlens.operators.profiling import missing_counts
 from rentlens.operators.selection import first_per_key
 from rentlens.operators.snapshots import audit_snapshots
-from rentlens.runtime import run_together, scratch_folder, stage
+from rentlens.runtime import lookup_side, run_together, scratch_folder, stage
 from rentlens.sources.csv_files import read_csv
 from rentlens.sources.outputs import Version, publish
 from rentlens.sources.pages import page_cards, page_price_markers
@@ -124,15 +124,24 @@ def audit_crawl_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return started.join(audits, "run_id", "left").fillna(0)
 
 
+def _distinct_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored page once. The copies are found by their keys, so that neither markup nor cards need shuffling."""
+    place = {"file": F.col("_metadata.file_path"), "row": F.col("_metadata.row_index")}
+    pages = read_table(spark, data_dir, "search_pages").withColumns(place)
+    firsts = first_per_key(pages.select(*crawl.PAGE, *place), crawl.PAGE, list(place), copies=F.count("*"))
+    repeated = lookup_side(firsts.where(F.col("copies") > 1).toDF(*crawl.PAGE, "first_file", "first_row", "copies"))
+    return join_groups(pages, repeated, crawl.PAGE).where("copies IS NULL OR (file = first_file AND row = first_row)")
+
+
 def extract_listing_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing card on the stored pages, with its visible text and absolute link. Adverts are not cards."""
-    cards = page_cards(read_table(spark, data_dir, "search_pages")).distinct()
+    cards = page_cards(_distinct_pages(spark, data_dir))
     return crawl.with_links(cards, read_table(spark, data_dir, "crawl_runs"))
 
 
 def extract_price_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every price element on the stored pages, with the text of the block and the link of the anchor around it."""
-    markers = page_price_markers(read_table(spark, data_dir, "search_pages")).distinct()
+    markers = page_price_markers(_distinct_pages(spark, data_dir))
     return crawl.with_links(markers, read_table(spark, data_dir, "crawl_runs"))
 
 

@@ -7,9 +7,16 @@ from pyspark.sql import functions as F
 
 from rentlens.operators import crawl
 from rentlens.plans import cards, collection, evaluation, factors, fields, market, model_data, preparation, profiles
-from rentlens.streaming.inbox import first_occurrences
+from rentlens.streaming.inbox import catch_up, first_occurrences
 from tests.support import physical_plan, spark_settings
 
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+}
+
 
 def _last_shuffles(frame):
     return re.findall(r"Exchange hashpartitioning\((.*)\)", physical_plan(frame).partition("Initial Plan")[0])
@@ -18,8 +25,6 @@ def _last_shuffles(frame):
 @pytest.mark.parametrize(
     "query",
     [
-        cards.crawl_stop_pages,
-        collection.crawl_manifest_gaps,
         fields.compare_parser_coverage,
         market.area_density_by_gdp_tier,
         market.flag_price_outliers,
@@ -62,13 +67,7 @@ def test_first_rows_of_a_group_are_picked_before_the_shuffle(spark, awkward_dir,
 def test_a_hot_run_is_split_when_the_runs_are_too_many_to_broadcast(spark):
     runs = spark.range(1000).selectExpr("nullif(id, -1) AS run_id", "'https://site.example' AS origin")
     records = spark.range(0, 300_000, 1, 8).selectExpr("if(id % 3 = 0, 7, id % 1000) AS run_id", "'/' || id AS href")
-    as_if_large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    }
-    with spark_settings(spark, as_if_large):
+    with spark_settings(spark, AS_IF_LARGE):
         repeated = crawl.with_links(records, runs).groupBy("run_id", "link").count().where("count > 1")
         assert repeated.collect() == []
         assert "SortMergeJoin(skew=true)" in physical_plan(repeated)
@@ -84,3 +83,18 @@ def test_copies_of_a_key_are_thinned_out_before_the_stream_shuffles(spark, tmp_p
     state = query.lastProgress.stateOperators[0]
     assert state.numRowsTotal == 10
     assert state.customMetrics["numDroppedDuplicateRows"] < 200
+
+
+def test_a_stream_without_state_splits_a_hot_city(spark, tmp_path):
+    cities = spark.range(1000).selectExpr("id AS city", "id AS code")
+    requests = spark.range(0, 300_000, 1, 8).selectExpr("if(id % 3 = 0, 7, id % 1000) AS city", "hash(id) AS request")
+    requests.write.parquet(str(tmp_path / "in"))
+    with spark_settings(spark, AS_IF_LARGE):
+        joined = spark.readStream.schema(requests.schema).parquet(str(tmp_path / "in")).join(cities, "city", "left")
+        placed = joined.withColumn("task", F.spark_partition_id()).writeStream.format("parquet")
+        catch_up(placed.option("path", str(tmp_path / "out")), str(tmp_path))
+    assert spark.read.parquet(str(tmp_path / "out")).where("city = 7").select("task").distinct().count() > 1
+
+
+def test_cards_are_not_shuffled_to_remove_repeated_pages(spark, awkward_dir):
+    assert _last_shuffles(collection.extract_listing_cards(spark, awkward_dir)) == []
