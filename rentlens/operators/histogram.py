@@ -54,6 +54,10 @@ class Histogram:
         counts = measure(values.groupBy(*keys, "value").agg(F.sum("weight").alias("weight")))
         return cls(counts.frame, keys, counts.n_rows <= MAX_VALUES, counts.is_small)
 
+    def rolled_up(self, keys: Sequence[str], where: Column) -> Histogram:
+        """The counts that meet a condition, in the coarser groups of some of the keys. The rows are not read again."""
+        return self._counted(self.counts.where(where), keys)
+
     def join_side(self, summary: DataFrame) -> DataFrame:
         """Prepare a frame with one row per group for a join. If the histogram is small, so is that frame."""
         return F.broadcast(summary) if self.is_small else lookup_side(summary)
@@ -112,7 +116,11 @@ def measures_to_columns(summary: DataFrame, by: Sequence[str], **columns: tuple[
 
 def group_medians(rows: DataFrame, by: Sequence[str], **columns: str) -> DataFrame:
     """Per group: ``n_rows``, and under each given name the exact median of a column."""
-    measures = list(columns.values())
-    medians = Histogram.of_measures(rows, by, measures).quantiles(median=0.5)
-    n_rows = (measures[0], F.expr("n + n_missing"))
+    return median_columns(Histogram.of_measures(rows, by, list(columns.values())), **columns)
+
+
+def median_columns(histogram: Histogram, **columns: str) -> DataFrame:
+    """:func:`group_medians` from the value counts per group and ``measure``."""
+    by, medians = [key for key in histogram.keys if key != "measure"], histogram.quantiles(median=0.5)
+    n_rows = (next(iter(columns.values())), F.expr("n + n_missing"))
     return measures_to_columns(medians, by, n_rows=n_rows, **{name: (of, "median") for name, of in columns.items()})

@@ -62,13 +62,16 @@ def trend_bands(
     resamples: int = 1000,
     level: float = 0.95,
     seed: int = 42,
+    weight: str | None = None,
 ) -> DataFrame:
     """Per group with a line and ``point``: ``x``, ``fitted``, and the percentile band ``band_low`` to ``band_high``.
 
     This is the Poisson bootstrap: each resample takes every row a Poisson(1) number of times, independently, so no task
     needs to see more than its own rows. The draws depend on the values and the seed, not on order or partitioning.
+    ``weight`` names a column that says for how many equal rows a row stands.
     """
-    fitted = line_points(_resampled_lines(rows, by, x, y, resamples, seed), points)
+    counted = rows.withColumn("count", F.col(weight) if weight else F.lit(1))
+    fitted = line_points(_resampled_lines(counted, by, x, y, resamples, seed), points)
     is_original, tail = F.col("resample") == _ORIGINAL, (1 - level) / 2
     bands = fitted.groupBy(*by, "point").agg(
         F.min("x").alias("x"),
@@ -84,7 +87,7 @@ def _resampled_lines(rows: DataFrame, by: Sequence[str], x: str, y: str, resampl
     Equal points are counted first and drawn once, since k draws of Poisson(1) add up to one of Poisson(k).
     """
     coordinates = F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")
-    distinct = checkpointed(rows.dropna(subset=[x, y]).groupBy(*by, *coordinates).count())
+    distinct = checkpointed(rows.dropna(subset=[x, y]).groupBy(*by, *coordinates).agg(F.sum("count").alias("count")))
     n_points, x_origin, y_origin = distinct.agg(F.count("*"), F.min("x"), F.min("y")).collect()[0]
     origin = (x_origin or 0.0, y_origin or 0.0)
 

@@ -12,12 +12,13 @@ from rentlens.plans.preparation import read_enriched
 
 def price_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlations among rent, rent per square metre, their logs and canton GDP."""
-    return reports.correlation_matrix(read_enriched(spark, data_dir, [AREA]))
+    moments = reports.factor_moments(read_enriched(spark, data_dir, [AREA]), reports.CORRELATED)
+    return reports.correlation_matrix(spark, moments)
 
 
 def gdp_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether richer cantons are dearer: the line of log rent per square metre on GDP, and their correlation."""
-    return reports.gdp_trend(read_enriched(spark, data_dir, [AREA]))
+    return reports.gdp_trend(spark, reports.factor_moments(read_enriched(spark, data_dir, [AREA]), ["canton_gdp"]))
 
 
 def gdp_trend_band(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,4 +53,5 @@ def partial_r2_by_factor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_factor_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The variance in log rent per square metre explained by GDP, housing, location, and GDP with housing."""
-    return reports.factor_models(spark, reports.factor_moments(read_enriched(spark, data_dir)))
+    moments = reports.factor_moments(read_enriched(spark, data_dir), (*reports.FACTORS, "is_center"))
+    return reports.factor_models(spark, moments)

@@ -95,6 +95,11 @@ def area_price_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.scatter_cells(read_enriched(spark, data_dir, [AREA]))
 
 
+def gdp_price_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scatter plot of log rent per square metre against canton GDP, as cells that count every plotted listing."""
+    return reports.gdp_scatter_cells(read_enriched(spark, data_dir, [AREA]))
+
+
 def flag_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing with its canton's box-plot fences, marked if its log rent per square metre lies beyond them."""
     listings = _priced(spark, data_dir).select("row_id", "canton", LOG_UNIT_PRICE)

@@ -90,6 +90,12 @@ SELECT gdp_tier, floor(living_area_m2 / 5) * 5 + 0.0 AS living_area_m2_from,
 FROM enriched WHERE gdp_tier IS NOT NULL AND price_per_m2 IS NOT NULL GROUP BY ALL
 """
 
+GDP_PRICE_SCATTER = f"""{WITH_ENRICHED}
+SELECT canton, floor(100 * log_price_per_m2)::INT AS cell, canton_gdp / 1000 AS gdp_thousands,
+    count(*) AS n_listings, avg(log_price_per_m2) AS mean_log_price_per_m2
+FROM enriched WHERE canton_gdp IS NOT NULL AND log_price_per_m2 IS NOT NULL GROUP BY ALL
+"""
+
 FLAG_PRICE_OUTLIERS = f"""{WITH_ENRICHED},
 boxes AS (
     SELECT canton, quantile_cont(log_price_per_m2, 0.25) AS q1, quantile_cont(log_price_per_m2, 0.75) AS q3

@@ -1,6 +1,9 @@
 """The tables of the market study, each as a function of the enriched listings or of an earlier table.
 
 Outliers stay in all of them: they are mostly real, expensive homes, and the logs keep them from dominating.
+
+Tables whose argument is a ``source`` take either the listings, of which they count just what they need, or the
+:func:`shared_counts` that serve all of them after one pass.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rentlens.operators import distributions, trends
 from rentlens.operators.grids import complete_groups
-from rentlens.operators.histogram import Histogram, group_medians, measures_to_columns
+from rentlens.operators.histogram import Histogram, measures_to_columns, median_columns
 from rentlens.operators.listings import AREA, GDP_TIERS, SIZE_COLUMNS
 from rentlens.operators.profiling import count_missing, totals_by_name
 from rentlens.operators.regression import Moments
@@ -21,6 +24,9 @@ from rentlens.sources.tables import SNAPSHOT_COLUMNS, literal_table
 
 UNIT_PRICE = "price_per_m2"
 LOG_UNIT_PRICE = "log_price_per_m2"
+MEASURES = ("price_chf", *SIZE_COLUMNS, "log_price", UNIT_PRICE, LOG_UNIT_PRICE)
+
+Source = DataFrame | Histogram
 
 # The pairs of measure and grouping that get a box plot.
 TIER_PANELS = (
@@ -39,6 +45,9 @@ FACTOR_MODELS = {"gdp": ("canton_gdp",), "housing": SIZE_COLUMNS, "location": ("
 # The widths of a scatter plot's cells, in square metres and in francs per square metre.
 SCATTER_CELL = {AREA: 5.0, UNIT_PRICE: 1.0}
 
+# The cells of the GDP scatter plot per unit of log rent.
+GDP_SCATTER_CELLS = 100
+
 MIN_CANTONS_PER_LINE = 3
 CANTON_LINE_POINTS = 50
 
@@ -53,22 +62,26 @@ def missing_values(enriched: DataFrame) -> DataFrame:
     return totals_by_name(enriched, "column_name", totals)
 
 
-def summary_statistics(enriched: DataFrame) -> DataFrame:
+def shared_counts(enriched: DataFrame) -> Histogram:
+    """The value counts of every measure per canton and capital flag. A canton has one GDP and one tier."""
+    return Histogram.of_measures(enriched, ["canton", "canton_gdp", "gdp_tier", "is_center"], MEASURES)
+
+
+def summary_statistics(source: Source) -> DataFrame:
     """Count, mean, deviation, extremes and quartiles of rent, area and rooms."""
     measures = ("price_chf", *SIZE_COLUMNS)
-    described = distributions.describe(Histogram.of_measures(enriched, [], measures))
+    described = distributions.describe(_histogram(source, [], measures))
     return complete_groups(described, "measure", measures).drop("ordinal").fillna(0, "n")
 
 
-def measure_boxes(enriched: DataFrame) -> DataFrame:
+def measure_boxes(source: Source) -> DataFrame:
     """Box statistics of each raw and derived measure."""
-    measures = ("price_chf", *SIZE_COLUMNS, "log_price", UNIT_PRICE, LOG_UNIT_PRICE)
-    return _boxes_with_values(Histogram.of_measures(enriched, [], measures))
+    return _boxes_with_values(_histogram(source, [], MEASURES))
 
 
-def canton_boxes(enriched: DataFrame) -> DataFrame:
+def canton_boxes(source: Source) -> DataFrame:
     """Box statistics of log rent per square metre by canton."""
-    return _boxes_with_values(Histogram.of(enriched, ["canton"], LOG_UNIT_PRICE))
+    return _boxes_with_values(_histogram(source, ["canton"], [LOG_UNIT_PRICE])).drop("measure")
 
 
 def tier_boxes(enriched: DataFrame) -> DataFrame:
@@ -86,9 +99,9 @@ def tier_boxes(enriched: DataFrame) -> DataFrame:
     return _boxes_with_values(Histogram.of(values, ["measure", "factor", "tier"], "value"))
 
 
-def capital_boxes(enriched: DataFrame) -> DataFrame:
+def capital_boxes(source: Source) -> DataFrame:
     """Listing counts and box statistics of log rent per square metre, in and outside the capitals."""
-    boxes = distributions.box_stats(Histogram.of(enriched, ["is_center"], LOG_UNIT_PRICE))
+    boxes = distributions.box_stats(_histogram(source, ["is_center"], [LOG_UNIT_PRICE])).drop("measure")
     return boxes.withColumn("n_missing", F.col("n_missing") + F.col("n")).withColumnRenamed("n_missing", "n_listings")
 
 
@@ -96,9 +109,9 @@ def _boxes_with_values(histogram: Histogram) -> DataFrame:
     return distributions.box_stats(histogram).where(F.col("n") > 0).drop("n_missing")
 
 
-def area_densities(enriched: DataFrame) -> DataFrame:
+def area_densities(source: Source) -> DataFrame:
     """The smoothed distribution of living area in each GDP tier."""
-    densities = distributions.kernel_density(Histogram.of(_in_tiers(enriched), ["gdp_tier"], AREA))
+    densities = distributions.kernel_density(_histogram(source, ["gdp_tier"], [AREA])).drop("measure")
     return densities.withColumnRenamed("x", "area")
 
 
@@ -109,22 +122,31 @@ def scatter_cells(enriched: DataFrame) -> DataFrame:
     return cells.agg(F.count("*").alias("n_listings"))
 
 
-def canton_medians(enriched: DataFrame) -> DataFrame:
+def gdp_scatter_cells(source: Source) -> DataFrame:
+    """Per canton with a GDP, the listings and their mean in each narrow band of log rent per square metre."""
+    value, weight = F.col("value"), F.col("weight")
+    cell = F.floor(GDP_SCATTER_CELLS * value).cast("int").alias("cell")
+    cells = _gdp_points(source).groupBy("canton", cell, "gdp_thousands")
+    mean = F.sum(value * weight) / F.sum(weight)
+    return cells.agg(F.sum(weight).alias("n_listings"), mean.alias(f"mean_{LOG_UNIT_PRICE}"))
+
+
+def canton_medians(source: Source) -> DataFrame:
     """Each canton's median rent per square metre beside its GDP, which may be null."""
-    medians = group_medians(enriched, ["canton", "canton_gdp"], median_price_m2=UNIT_PRICE)
+    medians = _histogram(source, ["canton", "canton_gdp"], [UNIT_PRICE]).quantiles(median_price_m2=0.5)
     return medians.select("canton", "median_price_m2", "canton_gdp")
 
 
-def canton_summary(enriched: DataFrame) -> DataFrame:
+def canton_summary(source: Source) -> DataFrame:
     """Per canton with a GDP tier: its listings and their median area, rooms and rent per square metre."""
     medians = {"median_area": AREA, "median_rooms": "rooms", "median_price_m2": UNIT_PRICE}
-    summary = group_medians(_in_tiers(enriched), ["canton", "gdp_tier", "canton_gdp"], **medians)
-    return summary.withColumnRenamed("n_rows", "n_listings")
+    counts = _histogram(source, ["canton", "gdp_tier", "canton_gdp"], list(medians.values()))
+    return median_columns(counts, **medians).withColumnRenamed("n_rows", "n_listings")
 
 
-def tier_profile(enriched: DataFrame) -> DataFrame:
+def tier_profile(source: Source) -> DataFrame:
     """Mean and median area and rooms in each of the GDP tiers, also the empty ones."""
-    sizes = Histogram.of_measures(_in_tiers(enriched), ["gdp_tier"], SIZE_COLUMNS)
+    sizes = _histogram(source, ["gdp_tier"], SIZE_COLUMNS)
     profile = measures_to_columns(
         sizes.quantiles(median=0.5).join(distributions.means(sizes), list(sizes.keys)),
         ["gdp_tier"],
@@ -138,15 +160,18 @@ def tier_profile(enriched: DataFrame) -> DataFrame:
     return all_tiers.withColumnRenamed("ordinal", "tier_order").fillna(0, "n_listings")
 
 
-def gdp_trend(enriched: DataFrame) -> DataFrame:
+def gdp_trend(spark: SparkSession, moments: Moments) -> DataFrame:
     """The line of log rent per square metre on GDP in thousands, and their correlation."""
-    line = trends.trend_lines(_with_gdp_thousands(enriched), [], "gdp_thousands", LOG_UNIT_PRICE)
-    return line.select("n", "slope", "intercept", "correlation")
+    fit = moments.fit(LOG_UNIT_PRICE, ["canton_gdp"])
+    _, correlation = moments.correlation("canton_gdp", LOG_UNIT_PRICE)
+    slope = None if fit.intercept is None else 1000 * fit.coefficients[0]
+    schema = "n bigint, slope double, intercept double, correlation double"
+    return literal_table(spark, [(fit.n, slope, fit.intercept, correlation)], schema)
 
 
-def gdp_band(enriched: DataFrame) -> DataFrame:
+def gdp_band(source: Source) -> DataFrame:
     """The 95% bootstrap band around :func:`gdp_trend`."""
-    band = trends.trend_bands(_with_gdp_thousands(enriched), [], "gdp_thousands", LOG_UNIT_PRICE)
+    band = trends.trend_bands(_gdp_points(source), [], "gdp_thousands", "value", weight="weight")
     return band.withColumnRenamed("x", "gdp_thousands")
 
 
@@ -169,16 +194,15 @@ def canton_trends(summary: DataFrame) -> DataFrame:
     return named.select("gdp_tier", "point", "n_cantons", "slope", "intercept", "area", "fitted")
 
 
-def correlation_matrix(enriched: DataFrame) -> DataFrame:
+def correlation_matrix(spark: SparkSession, moments: Moments) -> DataFrame:
     """Pearson's r for every ordered pair of the price measures and GDP, each over its own complete rows."""
-    moments = Moments(enriched, CORRELATED)
     cells = [(x, y, *moments.correlation(x, y)) for x, y in product(CORRELATED, repeat=2)]
-    return literal_table(enriched.sparkSession, cells, "col_x string, col_y string, n bigint, correlation double")
+    return literal_table(spark, cells, "col_x string, col_y string, n bigint, correlation double")
 
 
-def factor_moments(enriched: DataFrame, features: Sequence[str] = (*FACTORS, "is_center")) -> Moments:
-    """The one aggregate from which the three regression tables follow."""
-    return Moments(enriched, (LOG_UNIT_PRICE, *features))
+def factor_moments(enriched: DataFrame, features: Sequence[str] = (*CORRELATED, *FACTORS, "is_center")) -> Moments:
+    """The one aggregate from which the correlations, the GDP line and the three regression tables follow."""
+    return Moments(enriched, list(dict.fromkeys((LOG_UNIT_PRICE, *features))))
 
 
 def combined_regression(spark: SparkSession, moments: Moments) -> DataFrame:
@@ -205,5 +229,18 @@ def _in_tiers(enriched: DataFrame) -> DataFrame:
     return enriched.where(F.isnotnull("gdp_tier"))
 
 
-def _with_gdp_thousands(enriched: DataFrame) -> DataFrame:
-    return enriched.withColumn("gdp_thousands", F.col("canton_gdp") / 1000)
+def _histogram(source: Source, by: Sequence[str], measures: Sequence[str]) -> Histogram:
+    """The value counts per group and ``measure``. Grouping by GDP tier leaves out the listings without one."""
+    counted = F.isnotnull("gdp_tier") if "gdp_tier" in by else F.lit(True)
+    if isinstance(source, Histogram):
+        return source.rolled_up([*by, "measure"], counted & F.col("measure").isin(*measures))
+    return Histogram.of_measures(source.where(counted), by, measures)
+
+
+def _gdp_points(source: Source) -> DataFrame:
+    """Canton, ``gdp_thousands`` and log rent per square metre as ``value``, with the listings behind them as weight."""
+    if isinstance(source, Histogram):
+        points = source.counts.where(F.col("measure") == LOG_UNIT_PRICE)
+    else:
+        points = source.withColumns({"value": F.col(LOG_UNIT_PRICE), "weight": F.lit(1)})
+    return points.dropna(subset=["canton_gdp", "value"]).withColumn("gdp_thousands", F.col("canton_gdp") / 1000)

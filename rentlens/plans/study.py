@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections import ChainMap
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,52 +16,58 @@ from rentlens.plans import collection, gdp, reports
 from rentlens.plans.preparation import save_enriched
 from rentlens.runtime import lookup_side, run_together, scratch_folder
 from rentlens.sources.outputs import OutputFolder, Version, publish
-from rentlens.sources.tables import fingerprint, read_table
+from rentlens.sources.tables import GDP_YEAR, fingerprint, read_table
 
 # The report tables, which are named after their functions.
-_FROM_LISTINGS = (
+_FROM_LISTINGS = (reports.area_bands, reports.tier_boxes, reports.scatter_cells, reports.area_trends)
+_FROM_COUNTS = (
     reports.gdp_band,
-    reports.area_bands,
     reports.summary_statistics,
     reports.measure_boxes,
     reports.canton_boxes,
-    reports.tier_boxes,
     reports.capital_boxes,
     reports.area_densities,
-    reports.scatter_cells,
-    reports.canton_medians,
     reports.canton_summary,
     reports.tier_profile,
+    reports.canton_medians,
+    reports.gdp_scatter_cells,
+)
+_FROM_MOMENTS = (
     reports.correlation_matrix,
     reports.gdp_trend,
-    reports.area_trends,
+    reports.combined_regression,
+    reports.partial_r2,
+    reports.factor_models,
 )
-_FROM_MOMENTS = (reports.combined_regression, reports.partial_r2, reports.factor_models)
 
 
-def run_study(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+def run_study(spark: SparkSession, data_dir: str, output_dir: str, year: int = GDP_YEAR) -> DataFrame:
     """Publish the enriched listings and every table of the market study as one report, and return its headlines."""
     with publish(spark, output_dir) as report:
-        enriched = save_enriched(spark, data_dir, report)
+        enriched = save_enriched(spark, data_dir, report, year)
 
         def save(table: Callable[..., DataFrame], *inputs) -> DataFrame:
             return report.save(table.__name__, table(*inputs))
 
-        steps = {table.__name__: partial(save, table, enriched) for table in _FROM_LISTINGS}
-        tables = run_together(spark, {**steps, "moments": partial(reports.factor_moments, enriched)})
+        def save_all(group: Sequence[Callable[..., DataFrame]], *inputs) -> dict[str, DataFrame]:
+            return run_together(spark, {table.__name__: partial(save, table, *inputs) for table in group})
 
-        steps = {table.__name__: partial(save, table, spark, tables["moments"]) for table in _FROM_MOMENTS}
-        steps["canton_trends"] = partial(save, reports.canton_trends, tables["canton_summary"])
-        tables |= run_together(spark, steps)
-        return report.save("headlines", _headlines(enriched, tables))
+        steps = {
+            "counts": lambda: save_all(_FROM_COUNTS, reports.shared_counts(enriched)),
+            "moments": lambda: save_all(_FROM_MOMENTS, spark, reports.factor_moments(enriched)),
+            "listings": lambda: save_all(_FROM_LISTINGS, enriched),
+        }
+        tables = ChainMap(*run_together(spark, steps).values())
+        save(reports.canton_trends, tables["canton_summary"])
+        return report.save("headlines", _headlines(tables))
 
 
-def _headlines(enriched: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+def _headlines(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The study's answers, taken from the tables as written so that the two cannot disagree."""
     is_gdp_panel = (F.col("measure") == reports.LOG_UNIT_PRICE) & (F.col("factor") == "gdp_tier")
     tier_medians = complete_groups(tables["tier_boxes"].where(is_gdp_panel), "tier", GDP_TIERS.labels)
     sections = {
-        "size": enriched.agg(F.lit("listings"), F.count("*").cast("double")),
+        "size": tables["capital_boxes"].agg(F.lit("listings"), F.zeroifnull(F.sum("n_listings")).cast("double")),
         "gdp_trend": tables["gdp_trend"].unpivot([], ["slope", "intercept", "correlation"], "item", "value"),
         "median_log_price_per_m2": tier_medians.select("tier", "median"),
         "partial_r2": tables["partial_r2"].select("feature", "partial_r2"),

@@ -6,7 +6,7 @@ from rentlens.plans import factors, factors_sql, gdp, market_sql, preparation_sq
 from rentlens.sources.outputs import OutputFolder, published
 from tests import awkward
 from tests.brute_force import Crawl
-from tests.support import assert_rows, run_sql, stop_before_commit, stored_rows, write_tables
+from tests.support import assert_rows, run_sql, stop_before_commit, stored_rows, workbook, write_rows, write_tables
 
 REPORT_SQL = {
     "enriched": preparation_sql.ENRICH_LISTINGS,
@@ -18,6 +18,7 @@ REPORT_SQL = {
     "capital_boxes": market_sql.CAPITAL_BOX_STATS,
     "area_densities": market_sql.AREA_DENSITY_BY_GDP_TIER,
     "scatter_cells": market_sql.AREA_PRICE_SCATTER,
+    "gdp_scatter_cells": market_sql.GDP_PRICE_SCATTER,
     "canton_medians": market_sql.CANTON_MEDIAN_PRICES,
     "canton_summary": market_sql.CANTON_TIER_SUMMARY,
     "tier_profile": market_sql.GDP_TIER_HOUSING_PROFILE,
@@ -83,3 +84,16 @@ def test_a_restart_reuses_the_stages_whose_input_is_unchanged(spark, tmp_path):
     summary = study.run_pages_to_summary(spark, data_dir, output_dir)
     assert versions() == [2, 1, 2]
     assert_rows(summary.select("canton", "gdp_tier"), [("AA", "high")])
+
+
+def test_a_nested_file_rewritten_at_the_same_size_forces_a_new_stage(spark, tmp_path):
+    tables = {name: rows for name, rows in awkward.tables().items() if name != "gdp_workbooks"}
+    data_dir, nested = write_tables(tmp_path / "in", **tables), tmp_path / "in/gdp_workbooks.parquet/part=1/a.parquet"
+    sizes = set()
+    for figure in (70000.0, 90000.0):
+        edition = workbook([("Canton", 2022), ("Aland", figure)])
+        write_rows(nested, "gdp_workbooks", [(1, "a.xlsx", datetime(2026, 1, 1).date(), edition)], compression="none")
+        sizes.add(nested.stat().st_size)
+        summary = study.run_pages_to_summary(spark, data_dir, str(tmp_path / "out"))
+        assert_rows(summary.select("canton_gdp"), [(figure,)])
+    assert len(sizes) == 1
