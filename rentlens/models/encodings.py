@@ -39,7 +39,7 @@ class Encoding:
 
     def as_feature(self, rows: DataFrame, into: str) -> DataFrame:
         """Like :meth:`apply`, with codes marked as unordered for MLlib, which heeds that mark only on doubles."""
-        kind = {"type": "nominal", "num_vals": self.unseen + 1} if self.is_code else {"type": "numeric"}
+        kind = {"type": "nominal", "num_vals": self.unseen} if self.is_code else {"type": "numeric"}
         return self.apply(rows, into).withColumn(into, F.col(into).cast("double")).withMetadata(into, {"ml_attr": kind})
 
     def save(self, folder: Version) -> None:

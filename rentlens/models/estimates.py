@@ -1,4 +1,4 @@
-"""Answering requests for a rent estimate with a saved model and its city lookups."""
+"""Answering requests for a rent estimate and appraising new listings, with a saved model and its lookups."""
 
 from __future__ import annotations
 
@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from rentlens.functions.numbers import format_amount, whole_amount
 from rentlens.models.rent_model import RentModel
 from rentlens.models.training_data import OTHER_CITY
-from rentlens.runtime import lookup_side
+from rentlens.operators.categories import collapse_rare
+from rentlens.operators.imputation import fill_from
+from rentlens.operators.listings import SIZE_COLUMNS, is_normal_price, with_city
+from rentlens.runtime import lookup_side, run_together
 from rentlens.sources.outputs import Version, published
 
 # The sizes that a request may name: an area within these limits, and 1 to 6 rooms in halves.
@@ -64,20 +67,35 @@ def validate_requests(requests: DataFrame, cities: DataFrame, cantons: DataFrame
 
 @dataclass(frozen=True)
 class RentEstimator:
-    """A model with the city lookups of the same training run."""
+    """A model with the city lookups and the fill medians of the same training run."""
 
     model: RentModel
     cities: DataFrame
+    medians: DataFrame
 
     @classmethod
     def load(cls, spark: SparkSession, model_dir: str) -> RentEstimator:
         """Read the newest finished training run. A missing model or lookup is a ``FileNotFoundError``."""
         folder = published(spark, model_dir)
-        cities = lookup_side(load_city_lookups(folder))
-        return cls(RentModel.load(folder), cities)
+        parts = {
+            "model": lambda: RentModel.load(folder),
+            "cities": lambda: lookup_side(load_city_lookups(folder)),
+            "medians": lambda: lookup_side(folder.load("fill_medians")),
+        }
+        return cls(**run_together(spark, parts))
 
     def answer(self, requests: DataFrame, cantons: DataFrame) -> DataFrame:
         """Validate a batch or stream of requests, and add ``predicted_rent`` and ``quote`` to the accepted ones."""
         predicted = self.model.predict(validate_requests(requests, self.cities, cantons), "predicted_rent")
         rent = F.when(F.isnull("reject_reason"), whole_amount("predicted_rent"))
         return predicted.withColumn("predicted_rent", rent).withColumn("quote", quote_text("predicted_rent"))
+
+    def appraise(self, listings: DataFrame) -> DataFrame:
+        """Prepare raw listings as the training rows were, and add ``predicted_rent`` and its ``error_chf``.
+
+        Both are null for rents above the price cap, of which the model knows nothing.
+        """
+        filled = with_city(fill_from(listings, "canton", SIZE_COLUMNS, self.medians))
+        predicted = self.model.predict(collapse_rare(filled, "city", self.cities, "city_grouped", OTHER_CITY))
+        rented = predicted.withColumn("predicted_rent", F.when(is_normal_price(), whole_amount("predicted_price")))
+        return rented.withColumn("error_chf", F.col("predicted_rent") - F.col("price_chf"))

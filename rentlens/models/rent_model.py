@@ -7,10 +7,9 @@ MLlib grows the trees, level by level across the cluster.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
@@ -18,25 +17,16 @@ from pyspark.sql import functions as F
 
 from rentlens.models.encodings import Encoding, category_codes, target_statistics
 from rentlens.models.training_data import CATEGORIES, FEATURES, SEED, TARGET
-from rentlens.operators.categories import top_values
+from rentlens.models.tree_nodes import TreeNodes
 from rentlens.operators.listings import SIZE_COLUMNS
 from rentlens.runtime import checkpointed
 from rentlens.sources.outputs import Version
 
-# A free choice among many thin categories fits noise, and MLlib sends a category that a node has not seen to the dearer
-# side, which adds up to a bias. So only well-covered values get a code of their own; the rows of the rest share one.
-MAX_CATEGORIES = 255
-MIN_CATEGORY_ROWS = {"canton": 1, "city_grouped": 100}
-
-# The trees see area and rooms in steps of 2.5%. Real homes span about 200 of them.
-_SIZE_STEP = 0.025
 _NUMERIC_BINS = 256
-
-_MIN_ROWS_PER_LEAF = 20
 _CELLS_PER_TASK = (10_000, 1_000_000)
 
-_STEPS = tuple(f"{size}_step" for size in SIZE_COLUMNS)
-_CELL = (*CATEGORIES, *_STEPS)
+# MLlib wants the smallest leaf as a share below one half.
+_MAX_LEAF_SHARE = math.nextafter(0.5, 0)
 
 
 @dataclass(frozen=True)
@@ -46,37 +36,30 @@ class Boosting:
     rounds: int = 500
     learning_rate: float = 0.05
     seed: int = SEED
+    min_leaf_rows: int = 20
 
 
 @dataclass(frozen=True)
 class RentModel:
-    """Fitted trees with the encodings of their categories."""
+    """Fitted trees with the encodings of their categories.
+
+    ``importance`` is each feature's share of the squared training error that the trees remove. MLlib's own figure
+    ignores the learning rate, and so overrates the late trees that only fit noise.
+    """
 
     encodings: Sequence[Encoding]
     trees: GBTRegressionModel
+    importance: Mapping[str, float]
 
     def predict(self, rows: DataFrame, into: str = "predicted_price") -> DataFrame:
         """Add the unrounded prediction. Works on streams too, and on cantons and cities that training never saw."""
-        predicted = self.trees.transform(_with_vector(_with_size_steps(rows), self.encodings))
+        predicted = self.trees.transform(_with_vector(rows, self.encodings))
         return predicted.select(*rows.columns, F.col("prediction").alias(into))
 
-    def feature_importance(self, train: DataFrame) -> dict[str, float]:
-        """Each feature's share of the squared error that the trees remove from the training rows.
-
-        A tree counts by the error it actually removes. MLlib's own sum ignores the learning rate, and so overrates the
-        late trees that only fit noise.
-        """
-        cells = _with_vector(_cells(train), self.encodings)
-        label, weight = F.col("label"), F.col("weight")
-        variance = F.sum(weight * label * label) / F.sum(weight) - (F.sum(weight * label) / F.sum(weight)) ** 2
-        errors = [cells.agg(variance).collect()[0][0], *self.trees.evaluateEachIteration(cells, "squared")]
-        shares_per_tree = np.array([tree.featureImportances.toArray() for tree in self.trees.trees])
-        removed = np.maximum(-np.diff(errors), 0) @ shares_per_tree
-        return dict(zip(FEATURES, (removed / (removed.sum() or 1)).tolist()))
-
     def save(self, folder: Version) -> None:
         """Write the trees and the encodings."""
         self.trees.save(folder.path_of("trees"))
+        folder.write_json("importance.json", self.importance)
         for encoding in self.encodings:
             encoding.save(folder)
 
@@ -84,16 +67,12 @@ class RentModel:
     def load(cls, folder: Version) -> RentModel:
         """Read what :meth:`save` wrote."""
         trees = GBTRegressionModel.load(folder.require("trees"))
-        return cls([Encoding.load(folder, column) for column in CATEGORIES], trees)
+        return cls([Encoding.load(folder, column) for column in CATEGORIES], trees, folder.read_json("importance.json"))
 
 
 def fit_category_splits(train: DataFrame, boosting: Boosting = Boosting()) -> RentModel:
     """Trees of up to 32 leaves that split canton and city into any two sets."""
-    encodings = []
-    for column in CATEGORIES:
-        covered = top_values(train, column, MAX_CATEGORIES).where(F.col("count") >= MIN_CATEGORY_ROWS[column])
-        encodings.append(category_codes(covered, column))
-    return _fit(train, encodings, boosting, depth=5, min_leaf_share=0.005)
+    return _fit(train, [category_codes(train, column) for column in CATEGORIES], boosting, depth=5)
 
 
 def fit_target_statistics(train: DataFrame, boosting: Boosting = Boosting()) -> RentModel:
@@ -104,21 +83,18 @@ def fit_target_statistics(train: DataFrame, boosting: Boosting = Boosting()) ->
 MODEL_KINDS = {"category_splits": fit_category_splits, "target_statistics": fit_target_statistics}
 
 
-def _fit(
-    train: DataFrame, encodings: Sequence[Encoding], boosting: Boosting, depth: int, min_leaf_share: float = 0.0
-) -> RentModel:
+def _fit(train: DataFrame, encodings: Sequence[Encoding], boosting: Boosting, depth: int) -> RentModel:
     cells = checkpointed(_cells(train))
     n_cells, n_rows = cells.agg(F.count("*"), F.sum("weight")).collect()[0]
     if not n_cells:
         raise ValueError("there are no training rows")
-    if n_cells <= MAX_CATEGORIES:
-        # MLlib wants at least as many rows as there are codes, the one for unseen values included.
-        cells = cells.union(cells).withColumn("weight", F.col("weight") / 2)
 
     # Every level of every tree is a Spark job, so tasks should not be tiny. A fixed layout makes the fit repeatable.
     most_tasks, fewest_tasks = (math.ceil(n_cells / size) for size in _CELLS_PER_TASK)
     n_tasks = max(fewest_tasks, min(most_tasks, train.sparkSession.sparkContext.defaultParallelism))
-    laid_out = _with_vector(cells, encodings).repartition(n_tasks, *_CELL).sortWithinPartitions(*_CELL)
+    laid_out = _with_vector(cells, encodings).repartition(n_tasks, *FEATURES).sortWithinPartitions(*FEATURES)
+    examples = checkpointed(laid_out.select("features", "label", "weight"))
+    code_counts = {feature: encoding.unseen for feature, encoding in enumerate(encodings) if encoding.is_code}
 
     learner = GBTRegressor(
         lossType="squared",
@@ -126,11 +102,17 @@ def _fit(
         stepSize=boosting.learning_rate,
         seed=boosting.seed,
         maxDepth=depth,
-        maxBins=max(_NUMERIC_BINS, MAX_CATEGORIES + 1),
+        maxBins=max([_NUMERIC_BINS, *code_counts.values()]),
         weightCol="weight",
-        minWeightFractionPerNode=min(max(min_leaf_share, _MIN_ROWS_PER_LEAF / n_rows), 0.25),
+        minWeightFractionPerNode=min(max(boosting.min_leaf_rows - 0.5, 0) / n_rows, _MAX_LEAF_SHARE),
     )
-    return RentModel(encodings, learner.fit(checkpointed(laid_out.select("features", "label", "weight"))))
+    trees = learner.fit(examples)
+    nodes = TreeNodes(train.sparkSession, trees)
+    removed = nodes.error_removed(len(FEATURES))
+    importance = {feature: error / (sum(removed) or 1) for feature, error in zip(FEATURES, removed)}
+    if code_counts:
+        trees = nodes.with_majority_routing(examples, list(code_counts))
+    return RentModel(encodings, trees, importance)
 
 
 def _cells(train: DataFrame) -> DataFrame:
@@ -139,18 +121,12 @@ def _cells(train: DataFrame) -> DataFrame:
     Under squared error this gives the same splits and leaves as the rows themselves, and the thousands of passes that
     boosting makes run over a table that stops growing once the combinations are covered.
     """
-    groups = _with_size_steps(train).groupBy(*_CELL)
-    return groups.agg(F.avg(TARGET).alias("label"), F.count("*").alias("weight"))
-
-
-def _with_size_steps(rows: DataFrame) -> DataFrame:
-    """The inverse hyperbolic sine grows like the log, but is defined for misread sizes of zero or less too."""
-    return rows.withColumns({step: F.rint(F.asinh(size) / _SIZE_STEP) for size, step in zip(SIZE_COLUMNS, _STEPS)})
+    return train.groupBy(*FEATURES).agg(F.avg(TARGET).alias("label"), F.count("*").alias("weight"))
 
 
 def _with_vector(rows: DataFrame, encodings: Sequence[Encoding]) -> DataFrame:
     encoded = [f"{encoding.column}_encoded" for encoding in encodings]
     for encoding, name in zip(encodings, encoded):
         rows = encoding.as_feature(rows, name)
-    assembler = VectorAssembler(inputCols=[*encoded, *_STEPS], outputCol="features", handleInvalid="keep")
+    assembler = VectorAssembler(inputCols=[*encoded, *SIZE_COLUMNS], outputCol="features", handleInvalid="keep")
     return assembler.transform(rows)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.operators.categories import collapse_rare, frequent_values
-from rentlens.operators.imputation import fill_with_medians
+from rentlens.operators.imputation import fill_medians, fill_with_medians
 from rentlens.operators.listings import PRICE_CAP, SIZE_COLUMNS, is_normal_price, with_city
 from rentlens.operators.selection import random_fraction
 from rentlens.runtime import lookup_side, run_together
@@ -29,13 +29,20 @@ def frequent_cities(listings: DataFrame, cap: float = PRICE_CAP, min_listings: i
     return cities.where(F.col("city") != OTHER_CITY).withColumnRenamed("count", "n_listings")
 
 
-def model_input(listings: DataFrame, cities: DataFrame, cap: float = PRICE_CAP) -> DataFrame:
+def size_medians(listings: DataFrame) -> DataFrame:
+    """Per canton, the medians that fill a missing area or room count."""
+    return fill_medians(listings, "canton", SIZE_COLUMNS)
+
+
+def model_input(
+    listings: DataFrame, cities: DataFrame, cap: float = PRICE_CAP, medians: DataFrame | None = None
+) -> DataFrame:
     """Identity, features and rent of the listings up to the cap. Cities not in ``cities`` become 'Other'.
 
     Gaps are filled before the cap applies, so the medians are those of the whole market.
     """
     steps = {
-        "filled": lambda: fill_with_medians(listings, "canton", SIZE_COLUMNS),
+        "filled": lambda: fill_with_medians(listings, "canton", SIZE_COLUMNS, medians),
         "known": lambda: lookup_side(cities.select("city")),
     }
     filled, known = run_together(listings.sparkSession, steps).values()

@@ -13,12 +13,12 @@ from rentlens.operators.histogram import Histogram, measures_to_columns
 from rentlens.operators.joins import join_groups
 
 
-def fill_with_medians(rows: DataFrame, by: str, columns: Sequence[str]) -> DataFrame:
+def fill_with_medians(rows: DataFrame, by: str, columns: Sequence[str], medians: DataFrame | None = None) -> DataFrame:
     """Fill each column's gaps with the median of the row's group.
 
     Where the group has no values, or the row has no group, the gap takes the median of the whole column after that
     first fill. The new column ``<column>_origin`` tells which it was: 'given', the name of ``by``, 'overall', or null
-    if the column has no values at all.
+    if the column has no values at all. A caller that already has the rows' :func:`fill_medians` can pass them.
     """
     filled = {}
     for name in columns:
@@ -27,11 +27,18 @@ def fill_with_medians(rows: DataFrame, by: str, columns: Sequence[str]) -> DataF
         origin = F.when(given.isNotNull(), "given").when(in_group.isNotNull(), by)
         filled[f"{name}_origin"] = origin.when(overall.isNotNull(), "overall")
 
-    medians = _medians(rows, by, columns)
+    medians = fill_medians(rows, by, columns) if medians is None else medians
     return join_groups(rows, medians, [by]).withColumns(filled).drop(*(name for name in medians.columns if name != by))
 
 
-def _medians(rows: DataFrame, by: str, columns: Sequence[str]) -> DataFrame:
+def fill_from(rows: DataFrame, by: str, columns: Sequence[str], medians: DataFrame) -> DataFrame:
+    """Fill the gaps of new rows from the :func:`fill_medians` of other rows. Unseen groups take the overall median."""
+    overall = medians.agg(*(F.max(f"{name}_overall") for name in columns)).first()
+    filled = {name: F.coalesce(finite(name), f"{name}_in_group", F.lit(last)) for name, last in zip(columns, overall)}
+    return join_groups(rows, medians, [by]).withColumns(filled).select(*rows.columns)
+
+
+def fill_medians(rows: DataFrame, by: str, columns: Sequence[str]) -> DataFrame:
     """One row per group with both medians of every column, from a single pass over the rows.
 
     The counts of the once-filled column follow from the counts before: a group's gaps all move to its median.

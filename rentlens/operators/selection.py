@@ -53,7 +53,7 @@ def random_fraction(key: Column | str, seed: int) -> Column:
     return F.pmod(F.xxhash64(F.xxhash64(F.lit(seed), key)), F.lit(_DRAW_STEPS)) / _DRAW_STEPS
 
 
-def number_in_order(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+def number_in_order(rows: DataFrame, order: Sequence[Column | str], name: str, kind: str = "int") -> DataFrame:
     """Number all rows from 0 in a total order, without gathering them in one task.
 
     The rows are sorted across partitions and counted within each. Only the partitions' sizes meet in one place, to be
@@ -65,4 +65,4 @@ def number_in_order(rows: DataFrame, order: Sequence[Column | str], name: str) -
     start = F.sum("size").over(Window.orderBy("partition")) - F.col("size")
     shifts = sizes.select("partition", (start - F.col("first_serial")).alias("shift"))
     numbered = placed.join(F.broadcast(shifts), "partition")
-    return numbered.select(*rows.columns, (F.col("serial") + F.col("shift")).cast("int").alias(name))
+    return numbered.select(*rows.columns, (F.col("serial") + F.col("shift")).cast(kind).alias(name))

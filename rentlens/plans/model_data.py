@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,12 +9,10 @@ from rentlens.models.encodings import category_codes
 from rentlens.models.estimates import load_city_lookups, save_city_lookups
 from rentlens.models.training_data import OTHER_CITY, frequent_cities, model_input, split_sizes, with_split
 from rentlens.operators.selection import number_in_order
-from rentlens.runtime import checkpointed, run_together, scratch_folder, stage
+from rentlens.runtime import checkpointed, run_together, scratch_folder
 from rentlens.sources.outputs import publish, published
 from rentlens.sources.tables import check_tables, literal_table, read_table
 
-log = logging.getLogger(__name__)
-
 
 def build_model_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table: gaps filled, luxury rents left out, and rare cities grouped as 'Other'."""
@@ -24,14 +20,23 @@ def build_model_input(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_input(listings, frequent_cities(listings))
 
 
-def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The side of each training row in a repeatable 80/20 split that keeps a listing's rows together.
+def run_split(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Publish and return the side of each training row in a repeatable 80/20 split that keeps a listing together.
 
-    The sizes of both sides go to the log.
+    The sizes of both sides go to ``sizes.json`` and to the log, and are the metadata of the ``split`` column.
     """
-    rows = stage(with_split(build_model_input(spark, data_dir)).select("row_id", "canton", "listing_url", "split"))
-    log.info("split: %s", split_sizes(rows))
-    return rows
+    check_tables(spark, data_dir, "listings")
+    sides = with_split(build_model_input(spark, data_dir)).select("row_id", "canton", "listing_url", "split")
+    with publish(spark, output_dir) as output:
+        rows = output.save("split", sides)
+        sizes = split_sizes(rows)
+        output.report("sizes", sizes)
+    return rows.withMetadata("split", sizes)
+
+
+def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each training row is used to train or to test; see :func:`run_split`."""
+    return run_split(spark, data_dir, scratch_folder(spark, "split"))
 
 
 def encode_model_categories(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Checking and answering a table of requests for rent estimates."""
+"""Checking and answering a table of requests for rent estimates, and appraising delivered listings."""
 
 from __future__ import annotations
 
@@ -7,11 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from rentlens.models.estimates import ANSWER_COLUMNS, RentEstimator, validate_requests
 from rentlens.models.rent_model import Boosting
 from rentlens.models.training_data import frequent_cities
+from rentlens.plans.deliveries import SnapshotIntake, delivered_lines
 from rentlens.plans.training import saved_model_folder
 from rentlens.runtime import lookup_side, scratch_folder
 from rentlens.sources.outputs import publish
 from rentlens.sources.tables import check_tables, read_table
 
+APPRAISAL_SCHEMA = (
+    "listing_url string, canton string, city_grouped string, living_area_m2 double, rooms double, price_chf double, "
+    "predicted_rent bigint, error_chf double"
+)
+
 
 def run_validation(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Check each distinct request against the archive's cities, the cantons and the size limits.
@@ -40,6 +46,18 @@ def run_scoring(spark: SparkSession, data_dir: str, output_dir: str, model_dir:
         return output.save("answers", answers, partition_by="outcome").select(*ANSWER_COLUMNS)
 
 
+def run_appraisal(spark: SparkSession, data_dir: str, output_dir: str, model_dir: str) -> DataFrame:
+    """Set the asking rent of each delivered listing against the estimate of the model saved in ``model_dir``.
+
+    ``data_dir`` holds either the ``snapshot_lines`` table or CSV files. Gaps and cities are treated with what training
+    learned, so an appraisal does not depend on what else is delivered. Appraisals are added to ``records`` and
+    rejected lines to ``quarantine``; a file delivered again adds nothing. Returns all appraisals so far.
+    """
+    estimator, intake = RentEstimator.load(spark, model_dir), SnapshotIntake(spark, output_dir, APPRAISAL_SCHEMA)
+    intake.load(delivered_lines(spark, data_dir), estimator.appraise)
+    return intake.records.read().drop("line_hash")
+
+
 def validate_rent_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's resolved canton and, if it cannot be answered, the reason; see :func:`run_validation`."""
     verdicts = run_validation(spark, data_dir, scratch_folder(spark, "requests"))
@@ -49,3 +67,9 @@ def validate_rent_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_rent_requests(spark: SparkSession, data_dir: str, boosting: Boosting = Boosting()) -> DataFrame:
     """Each request's quote or rejection, by the model trained on the folder's listings; see :func:`run_scoring`."""
     return run_scoring(spark, data_dir, scratch_folder(spark, "quotes"), saved_model_folder(spark, data_dir, boosting))
+
+
+def appraise_delivered_listings(spark: SparkSession, data_dir: str, boosting: Boosting = Boosting()) -> DataFrame:
+    """Each accepted delivered line with its estimated rent, by the folder's model; see :func:`run_appraisal`."""
+    model_dir = saved_model_folder(spark, data_dir, boosting)
+    return run_appraisal(spark, data_dir, scratch_folder(spark, "appraisals"), model_dir)

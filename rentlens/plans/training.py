@@ -11,42 +11,58 @@ from pyspark.sql import functions as F
 
 from rentlens.models.estimates import save_city_lookups
 from rentlens.models.rent_model import MODEL_KINDS, Boosting, RentModel, fit_category_splits, fit_target_statistics
-from rentlens.models.training_data import TARGET, frequent_cities, model_input, side, split_sizes, with_split
-from rentlens.operators.accuracy import accuracy, rounded_for_report, with_residuals
+from rentlens.models.training_data import (
+    FEATURES,
+    TARGET,
+    frequent_cities,
+    model_input,
+    side,
+    size_medians,
+    split_sizes,
+    with_split,
+)
+from rentlens.operators.accuracy import accuracy, rounded_for_report, with_axis_limit, with_residuals
 from rentlens.operators.grids import complete_groups
 from rentlens.operators.listings import PRICE_CAP
+from rentlens.operators.selection import number_in_order
+from rentlens.plans import evaluation
 from rentlens.runtime import application_folder, checkpointed, run_together, scratch_folder, spread, stage
 from rentlens.sources.outputs import OutputFolder, Version, publish, published
 from rentlens.sources.tables import check_tables, fingerprint, literal_table, read_table
 
-# The kind that answers requests. It tells all frequent cities apart, and has a sound answer for unseen ones.
+# The kind that answers requests. It has a sound answer for unseen cantons and cities.
 SAVED_KIND = "target_statistics"
 
+_EVALUATION_TABLES = {
+    "metrics": evaluation.compare_model_metrics,
+    "actual_vs_predicted": evaluation.actual_vs_predicted,
+    "residuals": evaluation.prediction_residuals,
+    "samples": evaluation.sample_predictions,
+}
+
 
 def run_training(spark: SparkSession, data_dir: str, model_dir: str, boosting: Boosting = Boosting()) -> Version:
     """Fit both kinds of rent model, compare them on held-out listings, and save one with its city lookups.
 
     Model, lookups, ``metrics``, ``feature_importance`` and ``held_out_predictions`` are published together, so a model
     is never paired with another run's lookups. Nothing is published unless the reloaded model predicts the same.
+    The lookups include the medians that filled the gaps.
     """
     check_tables(spark, data_dir, "listings")
-    listings = read_table(spark, data_dir, "listings")
-    cities = checkpointed(frequent_cities(listings))
-    rows = stage(with_split(model_input(listings, cities), boosting.seed))
+    listings, label = read_table(spark, data_dir, "listings"), _fit_label(spark, data_dir, boosting)
+    lookups = {"cities": lambda: checkpointed(frequent_cities(listings)), "medians": lambda: size_medians(listings)}
+    cities, medians = run_together(spark, lookups).values()
+    rows = stage(with_split(model_input(listings, cities, medians=medians), boosting.seed))
     train, test = side(rows, "train"), side(rows, "test")
 
-    def fit(kind: str) -> tuple[RentModel, list[tuple]]:
-        model = MODEL_KINDS[kind](train, boosting)
-        ranked = sorted(model.feature_importance(train).items(), key=lambda item: (-item[1], item[0]))
-        return model, [(kind, feature, share, position) for position, (feature, share) in enumerate(ranked, 1)]
+    models = run_together(spark, {kind: partial(fit, train, boosting) for kind, fit in MODEL_KINDS.items()})
+    held_out = [_held_out(model, test).withColumn("model_name", F.lit(kind)) for kind, model in models.items()]
+    importance = [(kind, *row) for kind, model in models.items() for row in _ranked_features(model)]
 
-    fitted = run_together(spark, {kind: partial(fit, kind) for kind in MODEL_KINDS})
-    held_out = [_held_out(model, test).withColumn("model_name", F.lit(kind)) for kind, (model, _) in fitted.items()]
-    importance = [row for _, ranking in fitted.values() for row in ranking]
-
-    with publish(spark, model_dir) as output:
-        fitted[SAVED_KIND][0].save(output)
+    with publish(spark, model_dir, label) as output:
+        models[SAVED_KIND].save(output)
         save_city_lookups(output, cities)
+        output.save("fill_medians", medians)
         predictions = output.save("held_out_predictions", with_residuals(reduce(DataFrame.union, held_out)))
         _check_reloaded(output, predictions.where(F.col("model_name") == SAVED_KIND))
 
@@ -58,6 +74,34 @@ def run_training(spark: SparkSession, data_dir: str, model_dir: str, boosting: B
     return output
 
 
+def run_evaluation(
+    spark: SparkSession, data_dir: str, output_dir: str, model_dir: str, boosting: Boosting = Boosting()
+) -> Version:
+    """Log both models' held-out predictions, and derive metrics, plotted pairs, residuals and samples from the log.
+
+    The models are trained into ``model_dir`` unless its newest run had the same listings and settings. The log is
+    ``holdout_scores.parquet``, so the published report is a data folder for every job that reads such a log.
+    """
+    if not OutputFolder(spark, model_dir).is_current(_fit_label(spark, data_dir, boosting)):
+        run_training(spark, data_dir, model_dir, boosting)
+    held_out = published(spark, model_dir).load("held_out_predictions")
+    logged = held_out.select("model_name", "row_id", *FEATURES, "actual_price", "predicted_price")
+    log = number_in_order(logged, ["model_name", "row_id"], "score_id", "bigint")
+    with publish(spark, output_dir) as report:
+        report.save("holdout_scores.parquet", log.withColumn("scored_at", F.localtimestamp()))
+
+        def save(table: str) -> DataFrame:
+            return report.save(table, _EVALUATION_TABLES[table](spark, report.path))
+
+        run_together(spark, {table: partial(save, table) for table in _EVALUATION_TABLES})
+    return report
+
+
+def _ranked_features(model: RentModel) -> list[tuple[str, float, int]]:
+    ranked = sorted(model.importance.items(), key=lambda item: (-item[1], item[0]))
+    return [(feature, share, position) for position, (feature, share) in enumerate(ranked, 1)]
+
+
 def _held_out(model: RentModel, test: DataFrame) -> DataFrame:
     return model.predict(spread(test)).withColumnRenamed(TARGET, "actual_price").drop("split")
 
@@ -86,8 +130,12 @@ def _all_predictions(model: RentModel, rows: DataFrame) -> DataFrame:
     return model.predict(spread(rows)).select("row_id", "split", TARGET, "predicted_price")
 
 
+def _fit_label(spark: SparkSession, data_dir: str, boosting: Boosting) -> str:
+    return fingerprint(spark, data_dir, ["listings"], boosting)
+
+
 def _model_folder(spark: SparkSession, data_dir: str, boosting: Boosting) -> str:
-    return application_folder(spark, f"model-{fingerprint(spark, data_dir, ['listings'], boosting)}")
+    return application_folder(spark, f"model-{_fit_label(spark, data_dir, boosting)}")
 
 
 def saved_model_folder(spark: SparkSession, data_dir: str, boosting: Boosting = Boosting()) -> str:
@@ -108,6 +156,17 @@ def rent_feature_importance(spark: SparkSession, data_dir: str, boosting: Boosti
     return published(spark, saved_model_folder(spark, data_dir, boosting)).load("feature_importance")
 
 
+def evaluate_trained_models(spark: SparkSession, data_dir: str, boosting: Boosting = Boosting()) -> DataFrame:
+    """Each model's held-out predictions with their errors, plot limit and sample mark; see :func:`run_evaluation`."""
+    model_dir = _model_folder(spark, data_dir, boosting)
+    report = run_evaluation(spark, data_dir, scratch_folder(spark, "evaluation"), model_dir, boosting)
+    sampled = F.broadcast(report.load("samples").select("score_id", F.lit(True).alias("is_sampled")))
+    scores = with_axis_limit(with_residuals(report.load("holdout_scores.parquet")), ["model_name"])
+    prices = ["actual_price", "predicted_price", "error_chf", "axis_limit"]
+    marked = scores.join(sampled, "score_id", "left").fillna(False, "is_sampled")
+    return marked.select("model_name", "row_id", "score_id", *FEATURES, *prices, "is_sampled")
+
+
 def predict_with_category_splits(spark: SparkSession, data_dir: str, boosting: Boosting = Boosting()) -> DataFrame:
     """Every listing's rent as predicted by trees that split directly on cantons and cities."""
     rows = _split_rows(spark, data_dir, boosting.seed)

@@ -1,4 +1,4 @@
-"""Training, saving and using the rent models. A few boosting rounds are enough to exercise every step."""
+"""Training, saving and using the rent models. A few boosting rounds exercise every step; one test takes all 500."""
 
 import shutil
 from pathlib import Path
@@ -9,18 +9,20 @@ import pytest
 from rentlens.models.encodings import category_codes, target_statistics
 from rentlens.models.estimates import RentEstimator
 from rentlens.models.rent_model import MODEL_KINDS, Boosting
-from rentlens.plans import scoring, training
+from rentlens.plans import evaluation, scoring, training
 from rentlens.plans.model_data_sql import BUILD_MODEL_INPUT, FREQUENT_CITY_LOOKUP
+from rentlens.plans.preparation_sql import IMPUTE_AREA_AND_ROOMS
 from rentlens.plans.scoring_sql import VALIDATE_RENT_REQUESTS
 from rentlens.sources.outputs import published
 from rentlens.sources.tables import literal_table
 from rentlens.streaming import quotes
 from rentlens.streaming.inbox import read_inbox
-from tests import awkward
-from tests.support import assert_rows, run_sql, stop_before_commit, stored_rows, write_rows, write_tables
+from tests import awkward, brute_force
+from tests.support import assert_rows, backdate, run_sql, stop_before_commit, stored_rows, write_rows, write_tables
 
 SHORT = Boosting(rounds=8)
 SHORTEST = Boosting(rounds=2)
+TRAINING_SCHEMA = "canton string, city_grouped string, living_area_m2 double, rooms double, price_chf double"
 
 
 @pytest.fixture(scope="module")
@@ -76,29 +78,85 @@ def test_test_prices_never_enter_the_fit(spark, awkward_dir, tmp_path):
     assert_rows(after.drop("price_chf"), before)
 
 
-def test_one_tree_separates_more_alternating_cities_than_thresholds_could(spark):
-    train = spark.range(200 * 100).selectExpr(
-        "'AA' AS canton",
-        "format_string('city %03d', id % 200) AS city_grouped",
-        "50d AS living_area_m2",
-        "2d AS rooms",
-        "1000d + id % 2 * 900 AS price_chf",
-    )
-    for fit in MODEL_KINDS.values():
-        predicted = fit(train, Boosting(rounds=1)).predict(train)
-        assert_rows(predicted.select("price_chf", "predicted_price").distinct(), [(1000.0, 1000.0), (1900.0, 1900.0)])
+def test_the_default_settings_are_accurate(spark, sample_dir, tmp_path):
+    output = training.run_training(spark, sample_dir, str(tmp_path))
+    assert output.read_json("training.json")["rounds"] == 500
+    assert all(0.55 < row.r2 < 0.95 and row.mae <= row.rmse for row in output.load("metrics").collect())
+    for _, rows in output.load("held_out_predictions").toPandas().groupby("model_name"):
+        assert rows.predicted_price.mean() == pytest.approx(rows.actual_price.mean(), rel=0.03)
+    for _, rows in output.load("feature_importance").toPandas().groupby("model_name"):
+        assert 0.15 <= rows.importance[rows.feature.isin(["living_area_m2", "rooms"])].sum() <= 0.95
 
 
-def test_thinly_covered_cities_share_a_code_but_stay_in_the_fit(spark):
-    rows = [("AA", "Big", 50.0, 2.0, 2000.0)] * 100 + [("AA", "Small", 50.0, 2.0, 900.0)] * 99
-    train = literal_table(
-        spark,
-        rows + [("AA", "Tiny", 50.0, 2.0, 1900.0)],
-        "canton string, city_grouped string, living_area_m2 double, rooms double, price_chf double",
-    )
-    predicted = MODEL_KINDS["category_splits"](train, Boosting(rounds=1)).predict(train)
-    expected = {"Big": 2000.0, "Small": 910.0, "Tiny": 910.0}
-    assert_rows(predicted.select("city_grouped", "predicted_price").distinct(), expected.items())
+@pytest.mark.parametrize("kind", MODEL_KINDS)
+def test_one_tree_tells_hundreds_of_small_alternating_cities_apart(spark, kind):
+    rows = [("AA", f"city {n:03d}", 50.0, 2.0, 1000.0 + n % 2 * 900) for n in range(400) for _ in range(20 + n % 80)]
+    train = literal_table(spark, rows, TRAINING_SCHEMA)
+    predicted = MODEL_KINDS[kind](train, Boosting(rounds=1)).predict(train)
+    assert_rows(predicted.select("price_chf", "predicted_price").distinct(), [(1000.0, 1000.0), (1900.0, 1900.0)])
+
+
+@pytest.mark.parametrize("kind", MODEL_KINDS)
+def test_close_sizes_differ_once_they_fill_a_leaf(spark, kind):
+    rows = [("AA", "Town", area, 2.0, rent) for area, rent in [(99.0, 900.0), (101.0, 1100.0)] * 20]
+    train = literal_table(spark, rows + [("AA", "Town", 100.0, 2.0, 1000.0)] * 9000, TRAINING_SCHEMA)
+
+    def rents(min_leaf_rows):
+        model = MODEL_KINDS[kind](train, Boosting(rounds=1, min_leaf_rows=min_leaf_rows))
+        return model.predict(train).select("predicted_price").distinct()
+
+    assert_rows(rents(20), [(900.0,), (1000.0,), (1100.0,)])
+    assert_rows(rents(21), [(1000.0,)])
+
+
+def test_a_city_that_a_node_never_saw_follows_the_majority(spark):
+    groups = [("Plain", 200.0, 4000.0, 300), ("Posh", 200.0, 4500.0, 30)]
+    groups += [(city, 20.0, 500.0, n) for city, n in [("Plain", 300), ("Posh", 300), ("Studios", 20)]]
+    rows = [("AA", city, area, 2.0, rent) for city, area, rent, n in groups for _ in range(n)]
+    model = MODEL_KINDS["category_splits"](literal_table(spark, rows, TRAINING_SCHEMA), Boosting(rounds=1))
+    asked = literal_table(spark, [*set(rows), ("AA", "Studios", 200.0, 2.0, 4000.0)], TRAINING_SCHEMA)
+    assert model.predict(asked).where("predicted_price != price_chf").collect() == []
+
+
+def test_importance_is_the_share_of_the_error_removed(spark):
+    homes = [(area, rooms) for area in (0.0, 1.0) for rooms in (0.0, 1.0)] * 20
+    train = literal_table(spark, [("AA", "Town", a, r, 300 * a + 100 * r) for a, r in homes], TRAINING_SCHEMA)
+    importance = MODEL_KINDS["category_splits"](train, SHORTEST).importance
+    assert importance == pytest.approx({"canton": 0, "city_grouped": 0, "living_area_m2": 0.9, "rooms": 0.1})
+
+
+def test_the_evaluation_log_gives_the_metrics_of_its_training_run(spark, sample_dir, model_dir, metrics, tmp_path):
+    with stop_before_commit():
+        training.run_evaluation(spark, sample_dir, str(tmp_path), model_dir, SHORT)
+    report = training.run_evaluation(spark, sample_dir, str(tmp_path), model_dir, SHORT)
+    assert len(list(Path(model_dir).glob("v*"))) == 1
+    assert_rows(report.load("metrics"), [(name, m.n_test, m.mae, m.rmse, m.r2) for name, m in metrics.items()])
+
+    rows = training.evaluate_trained_models(spark, sample_dir, SHORT).toPandas()
+    assert rows.score_id.is_unique and (rows.groupby("row_id").size() == 2).all()
+    assert list(rows.error_chf) == list((rows.predicted_price.round() - rows.actual_price).round())
+    sampled = {row.score_id for row in evaluation.sample_predictions(spark, report.path).collect()}
+    assert set(rows.score_id[rows.is_sampled]) == sampled and len(sampled) == 10
+
+
+def test_delivered_listings_are_appraised_once(spark, sample_dir, model_dir, tmp_path):
+    for _ in range(2):
+        rows = scoring.run_appraisal(spark, sample_dir, str(tmp_path), model_dir).toPandas()
+    accepted = [row[:2] for row in brute_force.loaded_lines(sample_dir) if not row[2]]
+    assert sorted(zip(rows.file_name, rows.line_no)) == sorted(accepted)
+    assert list(rows.predicted_rent.isna()) == list(rows.price_chf > 5000)
+    scored = rows.dropna(subset="predicted_rent")
+    assert 0.4 < 1 - (scored.error_chf**2).mean() / scored.price_chf.var(ddof=0) < 0.95
+
+
+def test_appraisals_fill_gaps_from_the_training_listings_only(spark, sample_dir, model_dir, tmp_path):
+    filled = run_sql(sample_dir, IMPUTE_AREA_AND_ROOMS).df()
+    by_canton, overall = (filled[filled.area_origin == origin].iloc[0] for origin in ("canton", "overall"))
+    lines = [f"{canton},2026-02-03,900,{area},,Nowhere,,site" for canton, area in [(by_canton.canton, ""), ("??", "")]]
+    (tmp_path / "new.csv").write_text("\n".join([awkward.HEADER, *lines, "??,2026-02-03,900,7,,,,site"]))
+    appraised = scoring.run_appraisal(spark, str(tmp_path), f"{tmp_path}/out", model_dir).where("predicted_rent > 0")
+    expected = [(2, "Other", float(by_canton.living_area_m2)), (3, "Other", float(overall.living_area_m2))]
+    assert_rows(appraised.select("line_no", "city_grouped", "living_area_m2"), [*expected, (4, "Other", 7.0)])
 
 
 def test_encodings_handle_unseen_values(spark):
@@ -134,17 +192,18 @@ def test_the_stream_answers_as_the_batch_job_does(spark, sample_dir, metrics):
     assert_rows(quotes.stream_score_rent_requests(spark, sample_dir, SHORT), in_one_batch)
 
 
-def test_a_restarted_stream_answers_no_request_twice(spark, awkward_dir, model_dir, tmp_path):
+def test_a_restarted_stream_answers_old_files_and_no_request_twice(spark, awkward_dir, model_dir, tmp_path):
     requests = awkward.tables()["rent_requests"]
-    for name, rows in [("first", requests[:250]), ("overlapping", requests[150:])]:
-        write_rows(tmp_path / "inbox" / f"{name}.parquet", "rent_requests", rows)
+    for days_old, rows in [(0, requests[:250]), (30, requests[150:])]:
+        write_rows(tmp_path / "inbox" / f"{days_old}.parquet", "rent_requests", rows)
+        backdate(tmp_path / "inbox" / f"{days_old}.parquet", days_old)
         stream = read_inbox(spark, str(tmp_path / "inbox"), "rent_requests", 1)
         answers = quotes.keep_answering(stream, str(tmp_path / "out"), awkward_dir, model_dir)
     assert_rows(answers, scoring.run_scoring(spark, awkward_dir, str(tmp_path / "batch"), model_dir).collect())
     assert answers.where("predicted_rent > 0").count() == answers.where("reject_reason IS NULL").count() > 0
 
 
-@pytest.mark.parametrize("part", ["trees", "frequent_cities", "city_cantons"])
+@pytest.mark.parametrize("part", ["trees", "frequent_cities", "city_cantons", "fill_medians"])
 def test_scoring_names_the_missing_part_of_a_model(spark, model_dir, tmp_path, part):
     incomplete = shutil.copytree(model_dir, tmp_path / "model", ignore=shutil.ignore_patterns(part))
     with pytest.raises(FileNotFoundError, match=part):
