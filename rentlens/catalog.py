@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from rentlens.plans import (
+    archiving,
     cards,
     collection,
     deliveries,
@@ -28,7 +29,7 @@ from rentlens.streaming import monitors, quotes, snapshots
 Query = Callable[[SparkSession, str], DataFrame]
 
 _MODULES = (
-    *(collection, cards, fields, gdp, deliveries, profiles),
+    *(collection, cards, fields, gdp, deliveries, archiving, profiles),
     *(preparation, market, factors, study),
     *(model_data, training, evaluation, scoring),
     *(snapshots, monitors, quotes),

@@ -16,6 +16,7 @@ from rentlens.models.rent_model import Boosting
 from rentlens.operators.arrivals import BATCHES
 from rentlens.operators.crawl import MAX_PAGES
 from rentlens.plans import (
+    archiving,
     cards,
     collection,
     deliveries,
@@ -27,9 +28,11 @@ from rentlens.plans import (
     study,
     training,
 )
+from rentlens.runtime import command_session
 from rentlens.sources.outputs import publish
+from rentlens.sources.tables import GDP_YEAR
 from rentlens.streaming import monitors, quotes, snapshots
-from rentlens.streaming.inbox import read_inbox
+from rentlens.streaming.inbox import FILES_PER_BATCH, read_inbox
 
 
 def _count(text: str) -> int:
@@ -41,12 +44,13 @@ def _count(text: str) -> int:
 _OPTIONS = {
     "--max-pages": {"type": _count, "default": MAX_PAGES, "help": "result pages to use per canton"},
     "--run-ids": {"type": int, "nargs": "+", "help": "rebuild only these crawl runs"},
-    "--year": {"type": int, "default": gdp.YEAR, "help": "the workbook column to take"},
+    "--year": {"type": int, "default": GDP_YEAR, "help": "the year of the GDP figures"},
+    "--only-year": {"type": int, "help": "publish only this year's file"},
     "--batches": {"type": _count, "default": BATCHES, "help": "arrival periods to apply one after the other"},
     "--model-dir": {"required": True, "help": "the folder that the train command published to"},
     "--data-dir": {"required": True, "help": "the folder with the tables that are not streamed"},
     "--cantons-csv": {"help": "a cantons table to use in place of Switzerland's"},
-    "--files-per-batch": {"type": _count, "default": 1000, "help": "the most files to take in one batch"},
+    "--files-per-batch": {"type": _count, "default": FILES_PER_BATCH, "help": "the most files to take in one batch"},
 }
 
 # Command: the job, then its options.
@@ -55,17 +59,20 @@ _JOBS = {
     "collect-first-page": (collection.run_first_page_collection,),
     "rebuild": (cards.run_rebuild, "--run-ids"),
     "clean-gdp": (gdp.run_gdp_cleaning, "--year"),
+    "publish-gdp": (gdp.run_gdp_publishing, "--only-year"),
     "load": (deliveries.run_load,),
     "append": (deliveries.run_append,),
     "export": (deliveries.run_export,),
     "publish-latest": (deliveries.run_latest, "--batches"),
     "upsert": (deliveries.run_upsert, "--batches"),
-    "prepare": (preparation.run_preparation,),
-    "study": (study.run_study,),
+    "prepare": (preparation.run_preparation, "--year"),
+    "study": (study.run_study, "--year"),
     "pages-to-summary": (study.run_pages_to_summary,),
     "cities": (model_data.run_city_lookup,),
+    "split": (model_data.run_split,),
     "validate": (scoring.run_validation,),
     "score": (scoring.run_scoring, "--model-dir"),
+    "appraise": (scoring.run_appraisal, "--model-dir"),
 }
 
 # Command: the streaming job, the table that it follows, then its options.
@@ -82,6 +89,10 @@ def _train(spark: SparkSession, data_dir: str, model_dir: str, **settings) -> No
     training.run_training(spark, data_dir, model_dir, Boosting(**settings)).load("metrics").show()
 
 
+def _evaluate(spark: SparkSession, data_dir: str, model_dir: str, output_dir: str, **settings) -> None:
+    training.run_evaluation(spark, data_dir, output_dir, model_dir, Boosting(**settings)).load("metrics").show()
+
+
 def _follow(job: Callable, table: str, spark: SparkSession, inbox: str, files_per_batch: int, **arguments) -> None:
     job(read_inbox(spark, inbox, table, files_per_batch), **arguments)
 
@@ -113,10 +124,14 @@ def _parser() -> argparse.ArgumentParser:
 
     files = ("listings_csv", "gdp_csv", "output_dir", "--cantons-csv")
     add("import", importing.run_import, importing.run_import, *files)
+    add("import-gdp", gdp.run_gdp_import, gdp.run_gdp_import, "gdp_dir", "data_dir")
+    add("archive", archiving.run_archiving, archiving.run_archiving, "data_dir", "delivery_dir", "archive_dir")
 
     train = add("train", training.run_training, _train, "data_dir", "model_dir")
-    for setting, default in asdict(Boosting()).items():
-        train.add_argument(f"--{setting.replace('_', '-')}", type=type(default), default=default)
+    evaluate = add("evaluate", training.run_evaluation, _evaluate, "data_dir", "model_dir", "output_dir")
+    for command in (train, evaluate):
+        for setting, default in asdict(Boosting()).items():
+            command.add_argument(f"--{setting.replace('_', '-')}", type=type(default), default=default)
 
     for name, (job, table, *options) in _STREAMS.items():
         add(name, job, partial(_follow, job, table), "inbox", "output_dir", "--files-per-batch", *options)
@@ -133,4 +148,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("rentlens").setLevel(logging.INFO)
-    arguments.pop("run")(SparkSession.builder.appName("rentlens").getOrCreate(), **arguments)
+    arguments.pop("run")(command_session(), **arguments)

@@ -1,10 +1,14 @@
 """The command line."""
 
+from unittest import mock
+
 import pytest
+from pyspark.sql import SparkSession
 
 from rentlens import catalog
 from rentlens.cli import main
 from rentlens.plans.collection import collected_listings
+from rentlens.runtime import command_session
 from rentlens.sources.outputs import published
 from tests import awkward
 from tests.brute_force import Crawl
@@ -42,3 +46,8 @@ def test_help_lists_the_commands_and_every_query_is_described(capsys):
         main(["--help"])
     assert "pages-to-summary" in capsys.readouterr().out
     assert all(query.__doc__ for query in catalog.queries().values())
+
+
+def test_commands_let_spark_clean_its_checkpoints():
+    with mock.patch.object(SparkSession.Builder, "getOrCreate", lambda builder: builder._options):
+        assert command_session()["spark.cleaner.referenceTracking.cleanCheckpoints"] == "true"
