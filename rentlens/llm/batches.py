@@ -7,12 +7,13 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rentlens.llm.arrays import run_bounds
+from rentlens.runtime import ship_package
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 
@@ -31,6 +32,7 @@ def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields plain columns. Unsigned hashes become signed ones, bit for bit."""
+    ship_package(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
     return rows.mapInArrow(lambda batches: (_batch(columns, arrow_schema) for columns in compute(batches)), struct)
@@ -51,6 +53,7 @@ def map_chunks(
 
 def per_text(compute: Callable[..., Columns], schema: str, text: Column, *others: Column) -> Column:
     """A struct column that ``compute`` makes, chunk by chunk, from a never-null text and further columns."""
+    ship_package(SparkSession.active())
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 

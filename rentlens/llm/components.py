@@ -10,7 +10,7 @@ from rentlens.runtime import lookup_side
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For edges between ``node`` and ``other``: each ``node`` that can reach a smaller one, and the smallest as ``root``.
+    """For edges from ``node`` to ``other``: each ``node`` that can reach a smaller one, with the smallest as ``root``.
 
     In each step, every node takes its smallest neighbour as parent, and every edge moves up to the parents of its ends
     (Liu and Tarjan, 2019). That halves long paths. A hub costs a partial aggregate and a join that Spark can split.

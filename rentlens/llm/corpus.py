@@ -86,7 +86,8 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """
     name = spare_name(rows, "record")
     widened = rows.withColumn(name, F.explode(F.array(record)))
-    return widened.withColumns({field: widened[name][field] for field in widened.schema[name].dataType.names}).drop(name)
+    fields = {field: widened[name][field] for field in widened.schema[name].dataType.names}
+    return widened.withColumns(fields).drop(name)
 
 
 def settled(rows: DataFrame) -> DataFrame:

@@ -57,10 +57,7 @@ def jaccard_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, t
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ValueError("shingle_words must be positive, and percent between 1 and 100")
     signed = settled(_signatures(docs, shingle_words, percent))
-    identities = [F.min("row_no").alias("node"), F.min("doc_id").alias("first_id"), F.min(F.struct(*KEY)).alias("first")]
-    classes = settled(
-        signed.where(F.col("size") > 0).groupBy("digest").agg(*identities, F.count_distinct(*KEY).alias("copies"))
-    )
+    classes = settled(_classes_of_equal_sets(signed))
     nodes = signed.withColumnRenamed("row_no", "node").join(lookup_side(classes.select("node", "copies")), "node")
 
     blocks = settled(_blocks(nodes, percent))
@@ -96,7 +93,8 @@ def _signatures(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
         for codes in shingles.shingle_sets(texts, shingle_words):
             rarest_first = np.argsort(commonness.value[_cells(codes)], kind="stable")
             prefix = codes[rarest_first[: len(codes) * (100 - percent) // 100 + 1]]
-            rows.append((len(codes), hashlib.sha256(codes).digest()[:16], prefix.view(np.int64), shingles.bitmap(codes)))
+            digest = hashlib.sha256(codes).digest()[:16]
+            rows.append((len(codes), digest, prefix.view(np.int64), shingles.bitmap(codes)))
         return list(zip(*rows))
 
     signature = per_text(sign, "size bigint, digest binary, prefix array<bigint>, bitmap binary", F.col("text"))
@@ -104,6 +102,17 @@ def _signatures(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     return with_fields(rows, signature).drop("text").withColumn("row_no", F.monotonically_increasing_id())
 
 
+def _classes_of_equal_sets(signed: DataFrame) -> DataFrame:
+    """Per digest: the row that stands for it as a ``node``, its first document, and its documents as ``copies``."""
+    classes = signed.where(F.col("size") > 0).groupBy("digest")
+    return classes.agg(
+        F.min("row_no").alias("node"),
+        F.min("doc_id").alias("first_id"),
+        F.min(F.struct(*KEY)).alias("first"),
+        F.count_distinct(*KEY).alias("copies"),
+    )
+
+
 def _cells(codes: np.ndarray) -> np.ndarray:
     return (codes & np.uint64(_SKETCH_CELLS - 1)).view(np.int64)
 

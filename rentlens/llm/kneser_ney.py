@@ -2,7 +2,7 @@
 
 Two models fitted apart would differ by chance on every rare expression, and that noise would drown the few words that
 matter. Here both start from the pooled counts. Only a word or word pair whose split between the classes is significant
-gets class counts of its own, as a lift on the pooled count; a rare pair inherits the lift of its last word. For class c:
+gets class counts of its own, as a lift on the pooled count; a rare pair inherits the lift of its last word. Per class:
 
     P(w | v) = (n(v, w) - discount) * lift(v, w) / sum of n(v, x) * lift(v, x) over x  +  backoff(v) * continuation(w)
 
@@ -67,7 +67,7 @@ class ClassModels:
 
 
 def fit_class_models(examples: DataFrame, smoothing: Smoothing = Smoothing()) -> ClassModels:
-    """Fit the models to a table of ``text`` and ``label`` (0 or 1). Spark counts, and only the pruned model leaves it."""
+    """Fit the models to a table of ``text`` and ``label`` (0 or 1). Only the pruned model leaves the cluster."""
     occurrences = map_chunks(examples, _occurrences, "previous bigint, word bigint, n bigint, label int")
     counts = settled(
         occurrences.groupBy("previous", "word").agg(

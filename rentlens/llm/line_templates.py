@@ -102,7 +102,7 @@ def _lines_of_busy_leaves(docs: DataFrame, tree: TemplateTree) -> DataFrame:
         .withColumn("leaf", F.xxhash64(n_tokens, _masked(leading)))
     )
     busy = lines.groupBy("leaf").count().where(F.col("count") >= tree.min_docs).select("leaf")
-    shaped = lines.join(lookup_side(busy), "leaf").select(*KEY, "line_no", "leaf", _masked(F.col("line")).alias("shape"))
+    shaped = lines.join(lookup_side(busy), "leaf").withColumn("shape", _masked(F.col("line"))).drop("line")
     return shaped.withColumn("shape_id", F.xxhash64("shape"))
 
 

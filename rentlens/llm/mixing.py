@@ -53,7 +53,7 @@ class SourceMix:
         self._plan = _with_thresholds(self._sizes, _with_targets(measure(sources).frame, budget, max_epochs))
 
     def allocation(self) -> DataFrame:
-        """Per row: doc_id, source, size, its source's size and target, its ``copies`` in the mix and the words taken."""
+        """Per row: doc_id, source, size, its source's size and target, its ``copies`` and the words ``taken``."""
         rows = join_groups(self._sizes, self._plan.join_side(), ["source"])
         copies = _copies(F.col("draw"), F.col("epochs"), F.col("threshold"))
         taken = copies * F.col("size")
@@ -62,7 +62,7 @@ class SourceMix:
         )
 
     def documents(self) -> DataFrame:
-        """The mixed corpus: each input row once per copy, numbered from 0 in ``epoch``, which replaces any such column."""
+        """The mixed corpus: each input row once per copy, numbered from 0 in the new or replaced column ``epoch``."""
         name = spare_name(self._docs, "plan")
         plan = self._plan.join_side().select(F.struct("source", "epochs", "threshold").alias(name))
         rows = self._docs.join(plan, F.col("source").eqNullSafe(plan[name]["source"]), "left")

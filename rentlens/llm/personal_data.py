@@ -161,7 +161,7 @@ def redact(found: DataFrame) -> DataFrame:
 
     Overlapping spans become one marker, that of the first. A text without spans, null included, stays as it is.
     """
-    by_start = F.array_sort(F.transform("spans", lambda s: F.struct(*(s[n].alias(n) for n in ("start", "end", "kind")))))
+    by_start = F.expr("array_sort(transform(spans, span -> struct(span.start, span.end, span.kind)))")
 
     def rewrite(characters: Column, spans: Column, covered: Column) -> Column:
         def between(start: Column, end: Column) -> Column:

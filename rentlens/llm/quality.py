@@ -184,7 +184,8 @@ def text_statistics(text: Column) -> Column:
         return F.struct(*(value.cast("bigint").alias(name) for name, value in statistics.items()))
 
     filled_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return let(F.regexp_extract_all(text, F.lit(WORD), 0), lambda words: let(filled_lines, lambda ls: counts(words, ls)))
+    all_words = F.regexp_extract_all(text, F.lit(WORD), 0)
+    return let(all_words, lambda words: let(filled_lines, lambda lines: counts(words, lines)))
 
 
 def _repeated_words(words: Column) -> Column:

@@ -84,7 +84,7 @@ def find_candidates(texts: DataFrame, windows: Windows) -> Candidates:
 def repeated_windows(
     candidates: Candidates, clear: Callable[[Shard], np.ndarray], shard_symbols: int, max_per_anchor: int
 ) -> DataFrame:
-    """Per document with candidates: the ranges of its ``suspect`` windows, and of those among them that are ``cleared``.
+    """Per document with candidates: the ranges of its ``suspect`` windows, and of the ``cleared`` ones among them.
 
     ``clear`` gets shards of about ``shard_symbols`` symbols, and says for each symbol whether the window that starts
     there may stay at its segment's first place. :func:`covered_spans` reads the result.
@@ -151,7 +151,8 @@ def map_shards(
                 anchors, has_copy = rows["anchor"].to_numpy().view(np.uint64), np.asarray(rows["has_copy"])
                 yield compute(rows, Shard(Ragged.of(rows["symbols"], windows.dtype), anchors, has_copy))
 
-    return map_batches(segments.repartition("anchor").sortWithinPartitions("anchor", *KEY, "start"), over_shards, schema)
+    by_anchor = segments.repartition("anchor").sortWithinPartitions("anchor", *KEY, "start")
+    return map_batches(by_anchor, over_shards, schema)
 
 
 def _candidates(stretches: DataFrame, windows: Windows) -> Candidates:

@@ -55,7 +55,8 @@ def fit_toxicity(
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").cast("int").isin(0, 1))
     per_id = usable.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("label"))
     drawn = per_id.join(docs.select("doc_id"), "doc_id", "semi").orderBy(F.xxhash64("doc_id")).limit(max_examples)
-    labelled = docs.select("doc_id", F.make_valid_utf8(text_or_empty()).alias("text")).join(lookup_side(drawn), "doc_id")
+    texts = docs.select("doc_id", F.make_valid_utf8(text_or_empty()).alias("text"))
+    labelled = texts.join(lookup_side(drawn), "doc_id")
     in_families = with_fields(labelled, per_text(_families, "family bigint", F.col("text")))
     examples = settled(in_families.groupBy("family", "label").agg(F.min("text").alias("text")))
 

@@ -107,7 +107,8 @@ def base_personal_data(text):
         ("card", r"[0-9]([\x20-]?[0-9])+", is_card),
         ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda match: 9 <= len(digits(match)) <= 15),
     ]
-    return [(kind, *m.span()) for kind, pattern, valid in kinds for m in re.finditer(pattern, text or "") if valid(m[0])]
+    matches = ((kind, valid, match) for kind, pattern, valid in kinds for match in re.finditer(pattern, text or ""))
+    return [(kind, *match.span()) for kind, valid, match in matches if valid(match[0])]
 
 
 def mix_targets(sizes, weights, budget, max_epochs):

@@ -39,7 +39,8 @@ def leaks(docs):
 
 
 def toxicity(docs):
-    return fit_toxicity(docs, literal_table(docs.sparkSession, [(1, 1), (3, 0)], "doc_id bigint, toxic int")).score(docs)
+    labels = literal_table(docs.sparkSession, [(1, 1), (3, 0)], "doc_id bigint, toxic int")
+    return fit_toxicity(docs, labels).score(docs)
 
 
 # Each operator, with one of the columns it adds and whether it passes the other columns through.

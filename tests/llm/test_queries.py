@@ -74,7 +74,8 @@ def test_benchmark_decontamination(spark, sample_dir, texts):
 
 
 def test_toxicity_on_held_out_labels(spark, sample_dir):
-    labels, held_out = stored_column(sample_dir, "labels", "toxic"), queries.toxicity(spark, sample_dir).where("held_out")
+    labels = stored_column(sample_dir, "labels", "toxic")
+    held_out = queries.toxicity(spark, sample_dir).where("held_out")
     pairs = [(labels.get(doc_id), row["predicted"]) for doc_id, row in by_id(held_out).items()]
     assert pairs.count((0, 1)) <= 0.02 * pairs.count((0, 0))
     assert pairs.count((1, 1)) > 2 * pairs.count((1, 0))
