@@ -134,3 +134,17 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its words, its source's size and target, and the words and copies that the standard mix takes."""
     allocation = standard_mix(read_documents(spark, data_dir)).allocation()
     return allocation.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
+
+
+REPORTS = (
+    line_dedup,
+    quality_rules,
+    ngram_jaccard_join,
+    benchmark_decontamination,
+    suffix_array_dedup,
+    license_scan,
+    substring_dedup,
+    toxicity,
+    personal_data,
+    source_mix,
+)

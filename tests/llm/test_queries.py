@@ -6,6 +6,8 @@ import duckdb
 import pytest
 
 from rentlens.llm import queries, queries_sql
+from rentlens.llm.__main__ import main
+from rentlens.sources.outputs import published
 from tests.llm import brute_force
 from tests.llm.support import by_id, stored_column
 
@@ -46,8 +48,9 @@ def test_quality_rules(spark, sample_dir, texts):
     assert sum(agreement) / len(agreement) > 0.97
 
 
-def test_license_scan(spark, sample_dir, texts):
-    result = queries.license_scan(spark, sample_dir)
+def test_license_scan_from_the_command_line(spark, sample_dir, texts, tmp_path):
+    main(["license_scan", sample_dir, str(tmp_path)])
+    result = published(spark, str(tmp_path)).load("license_scan")
     found = columns(result, "n_words", "n_base", "first_word", "last_word", "base_labels")
     assert found == {doc_id: brute_force.base_licenses(text) for doc_id, text in texts.items()}
 
