@@ -7,6 +7,8 @@ counts as empty, texts are processed whole, and no documents in means no documen
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from rentlens.llm.decontamination import find_leaks
 from rentlens.llm.jaccard_join import keep_one_per_group
 from rentlens.llm.line_templates import drop_template_lines
 from rentlens.llm.queries import TOXIC_SCORE, benchmark_items, standard_mix, standard_toxicity_model
+from rentlens.runtime import command_session
+from rentlens.sources.outputs import publish
 from rentlens.sources.tables import column_names
 
 COLUMNS = column_names(SCHEMAS["documents"])
@@ -72,3 +76,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply_stage in STAGES:
         docs = settled(apply_stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline over a data folder, and publish the result as ``mix``."""
+    parser = argparse.ArgumentParser(description="Turn a folder's documents into a training mix.")
+    parser.add_argument("data_dir")
+    parser.add_argument("output_dir")
+    arguments, spark = parser.parse_args(), command_session()
+    with publish(spark, arguments.output_dir) as output:
+        output.save("mix", run(spark, arguments.data_dir))
+
+
+if __name__ == "__main__":
+    main()
