@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentlens.llm.arrays import Ragged, gram_hashes, normalised_words, offsets_of
+from rentlens.llm.arrays import Ragged, gram_hashes, normalised_words, offsets_of, true_runs
 from rentlens.llm.batches import per_text
 from rentlens.llm.bm25_index import Bm25Index
 from rentlens.llm.corpus import KEY, join_findings, keyed_texts, settled, text_or_empty, with_fields
@@ -35,14 +35,16 @@ class LeakRules:
     Passages have ``passage_words`` words and overlap by half. An item is retrieved if a passage reaches ``min_score``
     of the BM25 score that a part of the item gives itself. Its words count as found where the document has the same
     run of ``gram_words``. It has leaked if ``min_overlap`` of its question, of its answer or of both together are
-    found, and that is ``min_words`` words or the whole item. Items shorter than one run match nothing.
+    found, and that is ``min_words`` words or the whole item; or if ``quote_words`` words in a row are found. Items
+    shorter than one run match nothing.
     """
 
     passage_words: int = 128
-    min_score: float = 0.35
+    min_score: float = 0.2
     gram_words: int = 4
     min_overlap: float = 0.6
     min_words: int = 10
+    quote_words: int = 13
 
     def __post_init__(self) -> None:
         if not _TERM_WORDS <= self.gram_words <= self.passage_words // 2 or self.min_score <= 0:
@@ -138,12 +140,13 @@ class _ItemIndex:
         rules, words = self._rules, self._words[item]
         shared = [gram in text_grams for gram in gram_hashes(words, rules.gram_words).tolist()]
         found = np.convolve(shared, np.ones(rules.gram_words)) > 0
-        needed = min(rules.min_words, len(words))
-        for start, end in self._telling_parts(item):
-            if found[start:end].sum() >= max(needed, rules.min_overlap * (end - start)):
-                parts = np.split(found, [self._question_words[item]])
-                return tuple(float(part.mean()) if len(part) else None for part in parts)
-        return None
+        needed, (starts, ends) = min(rules.min_words, len(words)), true_runs(found)
+        parts = [found[start:end] for start, end in self._telling_parts(item)]
+        has_part = any(part.sum() >= max(needed, rules.min_overlap * len(part)) for part in parts)
+        if not has_part and not (ends - starts >= rules.quote_words).any():
+            return None
+        question_and_answer = np.split(found, [self._question_words[item]])
+        return tuple(float(part.mean()) if len(part) else None for part in question_and_answer)
 
     def _telling_parts(self, item: int) -> list[tuple[int, int]]:
         """The word ranges of the question, the answer and the whole item, as far as they are long enough to count."""

@@ -58,6 +58,8 @@ def test_leaks_are_found_wherever_they_stand_and_clean_texts_are_spared(spark, m
         (edited(f"{question} {answer}", 0, 3), [1]),
         (f"{prose(3, 37)} {long_item} why is the sky blue: light", [2, 3]),
         (prose("nameless", 20), [None]),
+        (prose("q", 13), [1]),
+        (prose("q", 12), []),
         (" ".join(sorted(question.split())), []),
         (f"{prose('q', 8)} {prose(4, 50)} yes no", []),
         ("", []),
