@@ -30,7 +30,7 @@ from rentlens.llm.corpus import KEY, join_findings, key_columns, keyed_texts, se
 from rentlens.runtime import lookup_side
 
 _SKETCH_CELLS = 2**20
-_SKETCH_PARTS = 64
+_SKETCH_PARTS = 1024
 _TILE_SHINGLES = 2**19
 _TILE = ["block", "low", "high"]
 

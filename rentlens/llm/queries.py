@@ -26,9 +26,10 @@ def is_held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
 
 
-def standard_toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
-    """The model learned from ``docs`` and those of the folder's labels that are not held out."""
-    return fit_toxicity(docs, read_corpus_table(docs.sparkSession, data_dir, "labels").where(~is_held_out()))
+def standard_toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model learned from the folder's documents and those of its labels that are not held out."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return fit_toxicity(docs, labels.where(~is_held_out()))
 
 
 def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,9 +107,8 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: whether its label was held out, the probability that it is toxic, and the verdict."""
-    docs = read_documents(spark, data_dir)
     predicted = (F.col("score") >= TOXIC_SCORE).cast("int")
-    scored = standard_toxicity_model(docs, data_dir).score(docs)
+    scored = standard_toxicity_model(spark, data_dir).score(read_documents(spark, data_dir))
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
 
 
