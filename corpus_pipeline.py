@@ -25,8 +25,8 @@ COLUMNS = column_names(SCHEMAS["documents"])
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model learned from the labels finds toxic. Repeated rows go or stay together."""
-    scored = standard_toxicity_model(docs, sf_dir).score(docs.select(*COLUMNS))
+    """Drop the documents that the model of the folder's labelled texts finds toxic. Repeated rows share a verdict."""
+    scored = standard_toxicity_model(spark, sf_dir).score(docs.select(*COLUMNS))
     return scored.where(F.col("score") < TOXIC_SCORE).select(*COLUMNS)
 
 
