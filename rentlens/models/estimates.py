@@ -86,9 +86,10 @@ class RentEstimator:
 
     def answer(self, requests: DataFrame, cantons: DataFrame) -> DataFrame:
         """Validate a batch or stream of requests, and add ``predicted_rent`` and ``quote`` to the accepted ones."""
-        predicted = self.model.predict(validate_requests(requests, self.cities, cantons), "predicted_rent")
-        rent = F.when(F.isnull("reject_reason"), whole_amount("predicted_rent"))
-        return predicted.withColumn("predicted_rent", rent).withColumn("quote", quote_text("predicted_rent"))
+        validated = validate_requests(requests, self.cities, cantons)
+        predicted = self.model.predict(validated, "predicted_rent", only=F.isnull("reject_reason"))
+        rented = predicted.withColumn("predicted_rent", whole_amount("predicted_rent"))
+        return rented.withColumn("quote", quote_text("predicted_rent"))
 
     def appraise(self, listings: DataFrame) -> DataFrame:
         """Prepare raw listings as the training rows were, and add ``predicted_rent`` and its ``error_chf``.
@@ -96,6 +97,7 @@ class RentEstimator:
         Both are null for rents above the price cap, of which the model knows nothing.
         """
         filled = with_city(fill_from(listings, "canton", SIZE_COLUMNS, self.medians))
-        predicted = self.model.predict(collapse_rare(filled, "city", self.cities, "city_grouped", OTHER_CITY))
-        rented = predicted.withColumn("predicted_rent", F.when(is_normal_price(), whole_amount("predicted_price")))
+        grouped = collapse_rare(filled, "city", self.cities, "city_grouped", OTHER_CITY)
+        predicted = self.model.predict(grouped, only=is_normal_price())
+        rented = predicted.withColumn("predicted_rent", whole_amount("predicted_price"))
         return rented.withColumn("error_chf", F.col("predicted_rent") - F.col("price_chf"))

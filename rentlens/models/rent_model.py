@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.models.encodings import Encoding, category_codes, target_statistics
@@ -51,10 +51,13 @@ class RentModel:
     trees: GBTRegressionModel
     importance: Mapping[str, float]
 
-    def predict(self, rows: DataFrame, into: str = "predicted_price") -> DataFrame:
-        """Add the unrounded prediction. Works on streams too, and on cantons and cities that training never saw."""
-        predicted = self.trees.transform(_with_vector(rows, self.encodings))
-        return predicted.select(*rows.columns, F.col("prediction").alias(into))
+    def predict(self, rows: DataFrame, into: str = "predicted_price", only: Column | None = None) -> DataFrame:
+        """Add the unrounded prediction. Works on streams too, and on cantons and cities that training never saw.
+
+        Rows that fail the condition ``only`` get null and never reach the trees.
+        """
+        predicted, prediction = self.trees.transform(_with_vector(rows, self.encodings)), F.col("prediction")
+        return predicted.select(*rows.columns, (prediction if only is None else F.when(only, prediction)).alias(into))
 
     def save(self, folder: Version) -> None:
         """Write the trees and the encodings."""
