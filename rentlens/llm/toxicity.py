@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.llm.arrays import gram_hashes, normalised_words
@@ -23,10 +23,13 @@ _FAMILY_WORDS = 5
 _CALIBRATION_FOLDS = 5
 _SLOPE_PENALTY = 1e-4
 
+# Ratios beyond this count by their logarithm, so that the extreme ones of very short texts do not flatten the curve.
+_RATIO_SCALE = 0.02
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The two language models, and the line that turns their log-ratio into the log-odds of toxic."""
+    """The two language models, and the line that turns their damped log-ratio into the log-odds of toxic."""
 
     language_models: ClassModels
     slope: float
@@ -39,7 +42,7 @@ class ToxicityModel:
         so repeated rows agree. Other columns pass through unless named like the added ones, and an empty table gives
         an empty result.
         """
-        log_odds = self.slope * F.col("log_ratio") + self.intercept
+        log_odds = self.slope * _damped_ratio() + self.intercept
         return _with_log_ratio(docs, self.language_models).withColumn("score", 1 / (1 + F.exp(-log_odds)))
 
 
@@ -63,10 +66,14 @@ def fit_toxicity(
     calibrates = F.pmod(F.xxhash64("family"), F.lit(_CALIBRATION_FOLDS)) == 0
     language_models = fit_class_models(examples.where(~calibrates), smoothing)
     unseen = _with_log_ratio(examples.where(calibrates), language_models)
-    points = unseen.groupBy(F.round("log_ratio", 4), "label").count().collect()
+    points = unseen.groupBy(F.round(_damped_ratio(), 2), "label").count().collect()
     return ToxicityModel(language_models, *_logistic_line(*np.array(sorted(points), float).reshape(-1, 3).T))
 
 
+def _damped_ratio() -> Column:
+    return F.asinh(F.col("log_ratio") / _RATIO_SCALE)
+
+
 def _with_log_ratio(docs: DataFrame, language_models: ClassModels) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(language_models)
     text = F.make_valid_utf8(text_or_empty())
