@@ -6,8 +6,8 @@ import pytest
 
 from rentlens import runtime
 from rentlens.llm import corpus
+from tests.llm.operators import OPERATORS, TEXT
 from tests.llm.support import documents, edited, prose
-from tests.llm.test_odd_rows import OPERATORS, TEXT
 from tests.support import physical_plan, spark_settings
 
 TEXTS = [TEXT, TEXT, None, *(edited(TEXT, n, 1) for n in range(12)), *(prose(n, 50) for n in range(12))]
