@@ -170,6 +170,11 @@ def first_sightings(kept_cards: DataFrame) -> DataFrame:
 
 def page_yields(kept_cards: DataFrame) -> DataFrame:
     """Per page: its cards, its linked cards, and the links that are on no earlier page of the run."""
-    shown = kept_cards.groupBy(*PAGE).agg(F.count("*").alias("n_cards"), F.count("link").alias("n_links"))
-    first = first_sightings(kept_cards.select("run_id", "link", *_PAGE_ORDER, "card_pos"))
-    return shown.join(first.groupBy(*PAGE).agg(F.count("*").alias("n_new")), PAGE)
+    pages_and_links = kept_cards.groupingSets([PAGE, ["run_id", "link"]], *PAGE, "link").agg(
+        (F.grouping("link") * F.count("*")).alias("n_cards"),
+        (F.grouping("link") * F.count("link")).alias("n_links"),
+        F.min(F.struct(*_PAGE_ORDER)).alias("first"),
+    )
+    return pages_and_links.groupBy("run_id", "first.canton", "first.page").agg(
+        F.sum("n_cards").alias("n_cards"), F.sum("n_links").alias("n_links"), F.count("link").alias("n_new")
+    )

@@ -116,12 +116,12 @@ class CurrentListings:
         run_together(listings.sparkSession, steps)
 
 
-def delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivered_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The parsed lines of the folder's ``snapshot_lines`` table or, if it has none, of its CSV files."""
-    if not Folder(spark, data_dir).has("snapshot_lines.parquet"):
-        return parse_snapshot_lines(read_snapshot_folder(spark, data_dir), Layout(number=ANY_NUMBER))
-    check_tables(spark, data_dir, "snapshot_lines")
-    return parse_snapshot_lines(record_lines(read_table(spark, data_dir, "snapshot_lines")))
+    if not Folder(spark, folder).has("snapshot_lines.parquet"):
+        return parse_snapshot_lines(read_snapshot_folder(spark, folder), Layout(number=ANY_NUMBER))
+    check_tables(spark, folder, "snapshot_lines")
+    return parse_snapshot_lines(record_lines(read_table(spark, folder, "snapshot_lines")))
 
 
 def _checked_listings(spark: SparkSession, data_dir: str) -> DataFrame:
