@@ -24,7 +24,7 @@ def test_base_spans_match_the_plain_patterns(spark):
     assert found == [brute_force.base_personal_data(text) for text in texts]
 
 
-def test_checksums_and_context_decide_the_other_kinds(spark):
+def test_validators_and_context_decide_the_other_kinds(spark):
     cases = {
         "pay to GB82 WEST 1234 5698 7654 32 today": ["iban"],
         "pay to GB83 WEST 1234 5698 7654 32 today": [],
