@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import numpy as np
 
-from rentlens.llm.arrays import ranges
-
 # Two ranks and a position must fit one 64-bit sort key.
 MAX_BYTES = 2**21 - 2
 
@@ -56,11 +54,14 @@ def capped_common_prefixes(bwt: np.ndarray, limit: int) -> np.ndarray:
     lows, highs = np.array([0], np.int32), np.array([size], np.int32)
     for value in range(limit):
         widths = highs - lows
-        rows = ranges(lows, widths)
-        new_lows = np.sort(last_to_first[rows[previous_alike[rows] < lows.repeat(widths)]])
-        new_highs = np.sort(last_to_first[rows[next_alike[rows] >= highs.repeat(widths)]]) + 1
-        unseen = shared[new_highs] == limit
-        lows, highs = new_lows[unseen], new_highs[unseen]
+        interval = np.arange(len(widths)).repeat(widths)
+        rows = (highs - widths.cumsum()).take(interval) + np.arange(len(interval))
+        first_of_symbol = rows.compress(previous_alike.take(rows) < lows.take(interval))
+        last_of_symbol = rows.compress(next_alike.take(rows) >= highs.take(interval))
+        new_lows = np.sort(last_to_first.take(first_of_symbol))
+        new_highs = np.sort(last_to_first.take(last_of_symbol)) + 1
+        unseen = shared.take(new_highs) == limit
+        lows, highs = new_lows.compress(unseen), new_highs.compress(unseen)
         if not len(lows):
             break
         shared[highs] = value
