@@ -25,7 +25,7 @@ from rentlens.llm.batches import Columns, map_batches, map_chunks, whole_groups
 from rentlens.llm.corpus import KEY, settled
 from rentlens.runtime import lookup_side, measure
 
-MAX_SEGMENTS_PER_ANCHOR = 4096
+MAX_SEGMENTS_PER_ANCHOR = 2048
 
 _PLACE = "doc_order bigint, text_hash bigint, start int"
 _WINDOWS_PER_STEP = 2**19
