@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.llm.corpus import settled
-from rentlens.runtime import lookup_side
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,7 +17,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     node, other = F.col("node"), F.col("other")
     edges = settled(_downwards(edges))
     while True:
-        parents = lookup_side(edges.groupBy("node").agg(F.min("other").alias("parent")))
+        parents = settled(edges.groupBy("node").agg(F.min("other").alias("parent")))
         linked = edges.join(parents, "node").join(parents.toDF("other", "other_parent"), "other", "left")
         if not linked.where((other != F.col("parent")) | F.col("other_parent").isNotNull()).count():
             return edges.withColumnRenamed("other", "root")

@@ -42,7 +42,7 @@ class _Tile(NamedTuple):
     possible: np.ndarray
 
 
-def jaccard_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, tile_sets: int = 256) -> DataFrame:
+def jaccard_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, tile_sets: int = 128) -> DataFrame:
     """Per input row: doc_id, its key, ``n_shingles``, ``component_id``, ``n_links`` and ``is_first``.
 
     A document's set holds its distinct shingles of ``shingle_words`` words, with A to Z lower-cased, or its whole word
@@ -58,11 +58,13 @@ def jaccard_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, t
         raise ValueError("shingle_words must be positive, and percent between 1 and 100")
     signed = settled(_signatures(docs, shingle_words, percent))
     classes = settled(_classes_of_equal_sets(signed))
-    nodes = signed.withColumnRenamed("row_no", "node").join(lookup_side(classes.select("node", "copies")), "node")
+    rows = signed.withColumnRenamed("row_no", "node")
+    nodes = rows.join(lookup_side(rows.select("node").join(classes, "node", "anti")), "node", "anti")
 
     blocks = settled(_blocks(nodes, percent))
     survivors = settled(_with_possible_links(_sliced(blocks, tile_sets), nodes, percent))
-    links = settled(_links(_sliced(survivors, tile_sets), nodes, docs, shingle_words, percent))
+    weighted = nodes.join(classes.select("node", "copies"), "node")
+    links = settled(_links(_sliced(survivors, tile_sets), weighted, docs, shingle_words, percent))
     outcomes = settled(_outcomes(classes, links))
 
     is_first = F.coalesce(F.col("first") == F.struct(*KEY), F.lit(True))
@@ -230,7 +232,7 @@ def _links(members: DataFrame, nodes: DataFrame, docs: DataFrame, shingle_words:
         return [[codes.tobytes() for codes in shingles.shingle_sets(texts, shingle_words)]]
 
     memberships = members.groupBy("node").agg(F.collect_list(F.struct("block", "n_slices")).alias("blocks"))
-    wanted = nodes.select("node", *KEY, "size", "bitmap", "copies").join(memberships, "node")
+    wanted = settled(nodes.select("node", *KEY, "size", "bitmap", "copies").join(memberships, "node"))
     texts = keyed_texts(docs).join(lookup_side(wanted.select(*KEY)), KEY, "semi").dropDuplicates(KEY)
     with_sets = with_fields(texts.join(wanted, KEY), per_text(spell_out, "codes binary", F.col("text")))
     dealt = with_sets.select("node", "size", "bitmap", "copies", "codes", "blocks", F.inline("blocks"))
