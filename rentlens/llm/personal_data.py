@@ -24,6 +24,27 @@ DOUBT_LOSS = 0.2
 # Words that suggest a number or an address is not a person's.
 DOUBTS = "example|sample|dummy|test|version|isbn|invoice|order|serial|tracking"
 
+# The countries whose international bank account numbers have each length (ISO 13616).
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FO|GL|NL",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "PT",
+    26: "IS|TR",
+    27: "FR|GR|IT|MC|MR|SM",
+    28: "AL|AZ|BY|CY|DO|GT|HU|LB|PL|SV",
+    29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU",
+    31: "MT|SC",
+    32: "LC",
+}
+
 
 def _digits(match: Column) -> Column:
     return F.regexp_replace(match, "[^0-9]", "")
@@ -68,6 +89,16 @@ def _is_phone(match: Column) -> Column:
     return F.length(_digits(match)).between(9, 15)
 
 
+def _iban_pattern() -> str:
+    """An account number ends at its country's length, so that a following code or amount stays out of the checksum.
+
+    One of any other country must be written in groups of four or without spaces.
+    """
+    known = [rf"(?:{codes})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}" for length, codes in IBAN_COUNTRIES.items()]
+    shapes = "|".join([*known, r"[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?"])
+    return rf"(?=[A-Z]{{2}}[0-9])\b(?:{shapes})\b"
+
+
 def _is_iban(match: Column) -> Column:
     return let(F.replace(match, F.lit(" ")), lambda account: F.length(account).between(15, 34) & passes_mod_97(account))
 
@@ -114,13 +145,7 @@ BASE_RECOGNIZERS = (
 # Of the others, only an account number with its strong checksum counts without a cue.
 RECOGNIZERS = (
     *BASE_RECOGNIZERS,
-    Recognizer(
-        "iban",
-        r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b",
-        _is_iban,
-        0.65,
-        "iban|account|bank|transfer",
-    ),
+    Recognizer("iban", _iban_pattern(), _is_iban, 0.65, "iban|account|bank|transfer"),
     Recognizer(
         "ssn",
         r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
@@ -148,8 +173,9 @@ def find_personal_data(
 
     Offsets count code points from 0 and the end is exclusive. Spans are ordered by recognizer, then by start. Within a
     kind they are leftmost and do not overlap, and a match that fails its validator is not retried in part; spans of
-    different kinds may overlap. Null and empty texts have no spans. Each row is judged alone, so repeated rows agree,
-    and other columns pass through unless named ``spans``.
+    different kinds may overlap. Null and empty texts have no spans, and long ones are searched whole. Each row is
+    judged alone, so repeated rows agree. Other columns pass through unless named ``spans``, and an empty table gives an
+    empty result.
     """
     text = text_or_empty()
     spans = F.concat(*(_confirmed_spans(text, recognizer) for recognizer in recognizers))

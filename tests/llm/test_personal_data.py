@@ -40,6 +40,16 @@ def test_validators_and_context_decide_the_other_kinds(spark):
     assert [[span["kind"] for span in spans] for spans in spans_of(spark, list(cases))] == list(cases.values())
 
 
+def test_an_account_number_ends_at_its_countrys_length(spark):
+    accounts = ["BE68 5390 0754 7034", "AT611904300234573201", "ES91 2100 0418 45 0200051332", "NO93 8601 1117 947"]
+    accounts += ["CH93 0076 2011 6238 5295 7", "FR14 20041 01005 0500013M026 06", "TL38 0080 0123 4567 8910 157"]
+    cases = [(account, after) for account in accounts for after in ("", " BIC ABCDBEBB", " 2500 EUR", f" {account}")]
+    texts = [f"é {account}{after}" for account, after in cases]
+    for (account, _), text, spans in zip(cases, texts, spans_of(spark, texts)):
+        found = [text[span["start"] : span["end"]] for span in spans if span["kind"] == "iban"]
+        assert found == [account] * text.count(account)
+
+
 def test_context_moves_the_score(spark):
     texts = [f"{CARD} is my credit card", CARD, f"Invoice {CARD}", f"card {'.' * 50} {CARD}"]
     assert [spans[0]["score"] for spans in spans_of(spark, texts)] == [1.0, 0.8, 0.6, 0.8]
