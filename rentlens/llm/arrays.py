@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 _GOLDEN, _MIX_1, _MIX_2 = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 _LOW_BYTES = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)
 _NON_ASCII_PUNCTUATION = r"[\x{00A0}-\x{00BF}\x{2000}-\x{206F}\x{3000}-\x{3003}]"
+WORD_BREAKS = string.whitespace + string.punctuation
 
 
 class Ragged(NamedTuple):
@@ -75,10 +76,14 @@ def split_words(texts: pa.Array, separators: str = string.whitespace) -> Words:
     return Words(Ragged(hash_spans(data, starts, ends), np.searchsorted(starts, offsets)), starts, ends)
 
 
+def normalised(texts: pa.Array) -> pa.Array:
+    """The texts in lower case, with only ``WORD_BREAKS`` between their words. They must be valid UTF-8."""
+    return pc.replace_substring_regex(pc.utf8_lower(texts), _NON_ASCII_PUNCTUATION, " ")
+
+
 def normalised_words(texts: pa.Array) -> Ragged:
     """The hashes of the words, without regard to case or punctuation. The texts must be valid UTF-8."""
-    plain = pc.replace_substring_regex(pc.utf8_lower(texts), _NON_ASCII_PUNCTUATION, " ")
-    return split_words(plain, string.whitespace + string.punctuation).hashes
+    return split_words(normalised(texts), WORD_BREAKS).hashes
 
 
 def mix(values: np.ndarray) -> np.ndarray:

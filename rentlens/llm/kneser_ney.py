@@ -7,6 +7,9 @@ gets class counts of its own, as a lift on the pooled count; a rare pair inherit
     P(w | v) = (n(v, w) - discount) * lift(v, w) / sum of n(v, x) * lift(v, x) over x  +  backoff(v) * continuation(w)
 
 where continuation(w) is proportional to lift(w) times the number of different words that w follows in either class.
+
+A word whose stem speaks more clearly for class 1 than the word itself is read as that stem, in fitting and in scoring.
+So an inflection that the examples hold once, or never, gets the counts of all its relatives.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ from pyspark.sql import functions as F
 from rentlens.llm.arrays import gram_hashes, mix, normalised_words
 from rentlens.llm.batches import Columns, map_chunks
 from rentlens.llm.corpus import settled
+from rentlens.llm.stems import count_forms, stemmed_words
 from rentlens.runtime import lookup_side
 
 _CLASSES = ("0", "1")
@@ -32,19 +36,22 @@ _CLASSES = ("0", "1")
 class Smoothing:
     """``significance`` is the G statistic over documents from which an expression gets class counts of its own.
 
-    The model keeps ``max_entries`` words and as many pairs, the significant and the frequent first. The mass of the
-    others moves to the backoff, so the model stays normalised and its broadcast below 80 bytes per entry.
+    A stem needs ``stem_significance``, and must occur mostly in class 1. The model keeps ``max_entries`` words and as
+    many stems and pairs, the significant and the frequent first. The mass of the others moves to the backoff, so the
+    model stays normalised and its broadcast below 88 bytes per entry.
     """
 
     discount: float = 0.75
     significance: float = 12.0
     max_entries: int = 250_000
+    stem_significance: float = 20.0
 
 
 @dataclass(frozen=True)
 class ClassModels:
     """The two models. Each array has a row per class, and a last column for the unknown word or pair."""
 
+    stems: pd.Index
     words: pd.Index
     pairs: pd.Index
     continuation: np.ndarray
@@ -59,7 +66,7 @@ class ClassModels:
 
     def log_ratios(self, texts: pa.Array) -> np.ndarray:
         """Per text, its log-likelihood under class 1 minus that under class 0, per word; 0 without words."""
-        hashes = normalised_words(texts)
+        hashes = stemmed_words(texts, self.stems)
         words = self.words.get_indexer(hashes.values)
         previous = np.roll(np.where(hashes.window_starts(2), words, -1), 1)
         ordinary, marked = self.probabilities(previous, words)
@@ -68,15 +75,16 @@ class ClassModels:
 
 def fit_class_models(examples: DataFrame, smoothing: Smoothing = Smoothing()) -> ClassModels:
     """Fit the models to a table of ``text`` and ``label`` (0 or 1). Only the pruned model leaves the cluster."""
-    occurrences = map_chunks(examples, _occurrences, "previous bigint, word bigint, n bigint, label int")
+    stems = _telling_stems(examples, smoothing)
+    schema = "previous bigint, word bigint, n bigint, label int"
+    occurrences = map_chunks(examples, lambda rows: _occurrences(rows, stems), schema)
     counts = settled(
         occurrences.groupBy("previous", "word").agg(
             F.sum("n").alias("n"), F.count("*").alias("n_docs"), F.sum("label").alias("n_marked")
         )
     )
     is_word = F.col("previous").isNull()
-    n_docs, n_marked = counts.where(is_word).agg(F.sum("n_docs"), F.sum("n_marked")).first()
-    prior = ((n_marked or 0) + 0.5) / ((n_docs or 0) + 1)
+    prior = _prior(counts.where(is_word))
     shares = counts.withColumn("share", _own_share(prior, smoothing.significance))
 
     words = shares.where(is_word)
@@ -99,31 +107,52 @@ def fit_class_models(examples: DataFrame, smoothing: Smoothing = Smoothing()) ->
     )
     kept_pairs = _leading(pairs, smoothing).select("previous", "word", "n", "lift_0", "lift_1")
     tables = (table.fillna(0).toArrow().to_pandas() for table in (vocabulary, kept_pairs))
-    return _normalised(*tables, counts.where(~is_word).count(), smoothing.discount)
+    return _normalised(stems, *tables, counts.where(~is_word).count(), smoothing.discount)
+
+
+def _telling_stems(examples: DataFrame, smoothing: Smoothing) -> pd.Index:
+    """The stems and whole words that speak for class 1, the most significant first."""
+    forms = settled(count_forms(examples))
+    evidence = _g_statistic(_prior(forms))
+    telling = forms.where((2 * F.col("n_marked") > F.col("n_docs")) & (evidence >= smoothing.stem_significance))
+    leading = telling.orderBy(evidence.desc(), "form").limit(smoothing.max_entries).select("form")
+    return pd.Index(np.array([form for (form,) in leading.collect()], np.int64).view(np.uint64))
+
 
+def _occurrences(rows: pa.RecordBatch, stems: pd.Index) -> Iterator[Columns]:
+    """How often each text has each word, where ``previous`` is null, and each pair of words.
 
-def _occurrences(rows: pa.RecordBatch) -> Iterator[Columns]:
-    """How often each text has each word, where ``previous`` is null, and each pair of words."""
-    words, labels = normalised_words(rows["text"]), rows["label"].to_numpy()
-    owners = words.owners()
+    Different words are counted apart even if they are read as one stem, so a stem's counts are the sum of theirs.
+    """
+    words, labels = stemmed_words(rows["text"], stems), rows["label"].to_numpy()
+    spellings, owners = normalised_words(rows["text"]).values, words.owners()
     for size in (1, 2):
         starts = np.flatnonzero(words.window_starts(size))
-        in_text = gram_hashes(words.values, size)[starts] + mix(owners[starts].astype(np.uint64))
+        in_text = gram_hashes(spellings, size)[starts] + mix(owners[starts].astype(np.uint64))
         _, firsts, counts = np.unique(in_text, return_index=True, return_counts=True)
         at = starts[firsts]
         previous = words.values[at] if size == 2 else pa.nulls(len(at), pa.int64())
         yield previous, words.values[at + size - 1], counts, labels[owners[at]]
 
 
-def _own_share(prior: float, significance: float) -> Column:
-    """The smoothed share of class 1 among the documents with an expression; null unless it differs from the prior."""
+def _prior(counts: DataFrame) -> float:
+    n_docs, n_marked = counts.agg(F.sum("n_docs"), F.sum("n_marked")).first()
+    return ((n_marked or 0) + 0.5) / ((n_docs or 0) + 1)
+
+
+def _g_statistic(prior: float) -> Column:
+    """How far the share of class 1 among the documents with an expression lies from the prior."""
     n_docs, n_marked = F.col("n_docs"), F.col("n_marked")
 
     def deviance(seen: Column, expected_share: float) -> Column:
         return F.when(seen > 0, 2 * seen * F.log(seen / (n_docs * expected_share))).otherwise(0.0)
 
-    is_significant = deviance(n_marked, prior) + deviance(n_docs - n_marked, 1 - prior) >= significance
-    return F.when(is_significant, (n_marked + prior) / (n_docs + 1))
+    return deviance(n_marked, prior) + deviance(n_docs - n_marked, 1 - prior)
+
+
+def _own_share(prior: float, significance: float) -> Column:
+    """The smoothed share of class 1 among the documents with an expression; null unless it differs from the prior."""
+    return F.when(_g_statistic(prior) >= significance, (F.col("n_marked") + prior) / (F.col("n_docs") + 1))
 
 
 def _lifts(share: Column, prior: float) -> dict[str, Column]:
@@ -136,7 +165,9 @@ def _leading(entries: DataFrame, smoothing: Smoothing) -> DataFrame:
     return entries.where(F.col("n_docs") > 1).orderBy(*order).limit(smoothing.max_entries)
 
 
-def _normalised(vocabulary: pd.DataFrame, pairs: pd.DataFrame, n_all_pairs: int, discount: float) -> ClassModels:
+def _normalised(
+    stems: pd.Index, vocabulary: pd.DataFrame, pairs: pd.DataFrame, n_all_pairs: int, discount: float
+) -> ClassModels:
     def by_class(table: pd.DataFrame, name: str) -> np.ndarray:
         return np.array([table[f"{name}_{c}"] for c in _CLASSES], float)
 
@@ -153,6 +184,7 @@ def _normalised(vocabulary: pd.DataFrame, pairs: pd.DataFrame, n_all_pairs: int,
     n_contexts = vocabulary["n_contexts"].to_numpy()
     continuation = with_unknown((n_contexts + 1) * by_class(vocabulary, "lift"), n_all_pairs - n_contexts.sum() + 1)
     return ClassModels(
+        stems,
         pd.Index(vocabulary["word"].to_numpy().view(np.uint64)),
         pd.Index(previous << 32 | following),
         continuation / continuation.sum(axis=1, keepdims=True),

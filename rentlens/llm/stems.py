@@ -1,0 +1,57 @@
+"""Reading words as their stems, so that the rare inflections of one word share their counts.
+
+A word's forms are the word itself and each of its proper beginnings of four to eight bytes. No language's endings need
+to be known: the labelled texts show which forms tell the classes apart.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rentlens.llm.arrays import WORD_BREAKS, Ragged, eight_byte_lanes, mix, normalised, split_words
+from rentlens.llm.batches import Columns, map_chunks
+
+_STEM_BYTES = range(4, 9)
+
+
+def count_forms(examples: DataFrame) -> DataFrame:
+    """Per ``form``: how many examples have it in their ``text`` (``n_docs``), and with ``label`` 1 (``n_marked``)."""
+    per_chunk = map_chunks(examples, _count_chunk, "form bigint, n_docs bigint, n_marked bigint")
+    return per_chunk.groupBy("form").agg(F.sum("n_docs").alias("n_docs"), F.sum("n_marked").alias("n_marked"))
+
+
+def stemmed_words(texts: pa.Array, preferred: pd.Index) -> Ragged:
+    """The hashes of the normalised words, each replaced by the first of the ``preferred`` forms that it has, if any."""
+    words, places, forms = _forms(texts)
+    ranks = preferred.get_indexer(forms)
+    places, ranks = places[ranks >= 0], ranks[ranks >= 0]
+    best = np.full(len(words.values), len(preferred))
+    np.minimum.at(best, places, ranks)
+    words.values[places] = preferred.to_numpy()[best[places]]
+    return words
+
+
+def _count_chunk(rows: pa.RecordBatch) -> Iterator[Columns]:
+    words, places, forms = _forms(rows["text"])
+    numbers, distinct = pd.factorize(forms)
+    numbers, texts = np.divmod(pd.unique(numbers * len(rows) + words.owners()[places]), len(rows))
+    is_marked = rows["label"].to_numpy()[texts] == 1
+    yield distinct, np.bincount(numbers), np.bincount(numbers[is_marked], minlength=len(distinct))
+
+
+def _forms(texts: pa.Array) -> tuple[Ragged, np.ndarray, np.ndarray]:
+    """The words' hashes and, for each form of each word, the word's place among them and the form's hash."""
+    plain = normalised(texts)
+    words, starts, ends = split_words(plain, WORD_BREAKS)
+    heads, lengths = eight_byte_lanes(Ragged.of(plain).values)[starts], ends - starts
+    places, forms = [np.arange(len(starts))], [words.values]
+    for size in _STEM_BYTES:
+        places.append(np.flatnonzero(lengths > size))
+        forms.append(mix(heads[places[-1]] & np.uint64(256**size - 1)))
+    return words, np.concatenate(places), np.concatenate(forms)
