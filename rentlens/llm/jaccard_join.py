@@ -5,10 +5,12 @@
    All sets of a band that have such a shingle join the block of the first of them. Blocks overlap, every link lies
    inside one, and unrelated sets seldom meet. Rarity comes from a fixed-size count sketch of the whole corpus, so
    boilerplate stays out of the prefixes.
-3. Blocks are cut into tiles of bounded size. In a first pass over the tiles, bit counts of the signatures bound each
-   overlap from above. Only the sets left with a possible link have their shingles shuffled for the second pass, which
-   intersects the sorted arrays.
-4. A tile reports each member's number of links and one edge to its first linked member, never all its pairs.
+3. The sets of a crowded block are compared with one pivot. Jaccard distance is a metric, so those within half the
+   allowed distance of the pivot all link with each other. They form a core, whose links are counted, not searched for.
+4. Blocks are cut into tiles of bounded size, leaving out those inside a block's largest core. In a first pass over the
+   tiles, bit counts of the signatures bound each overlap from above. Only the sets left with a possible link have
+   their shingles shuffled for the second pass, which intersects the sorted arrays.
+5. A tile reports each member's number of links and one edge to its first linked member, never all its pairs.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.llm import shingles
@@ -27,16 +29,19 @@ from rentlens.llm.arrays import Ragged
 from rentlens.llm.batches import Columns, chunk_bounds, map_batches, per_text, whole_groups
 from rentlens.llm.components import connected_components
 from rentlens.llm.corpus import KEY, join_findings, key_columns, keyed_texts, settled, text_or_empty, with_fields
-from rentlens.runtime import lookup_side
+from rentlens.runtime import lookup_side, measure
 
 _SKETCH_CELLS = 2**20
 _SKETCH_PARTS = 1024
 _TILE_SHINGLES = 2**19
 _TILE = ["block", "low", "high"]
 
+# A block with more sets than fit into this many slices repays the extra pass that finds its core.
+_CROWDED_SLICES = 8
+
 
 class _Tile(NamedTuple):
-    """The ``rows`` of a batch that form one tile, and the links that their signatures leave ``possible``."""
+    """The ``rows`` of a batch that form one tile, and the links outside cores that signatures leave ``possible``."""
 
     rows: slice
     possible: np.ndarray
@@ -54,6 +59,23 @@ def jaccard_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, t
     same result. A null id is the ``component_id`` only where the component has no other. Other columns are ignored,
     and an empty table gives an empty result.
     """
+    return _groups(docs, shingle_words, percent, tile_sets, core_percent=(100 + percent) / 2)
+
+
+def keep_one_per_group(docs: DataFrame, shingle_words: int = 5, percent: int = 80, tile_sets: int = 128) -> DataFrame:
+    """Of each component of :func:`jaccard_groups`, one row of its first document, with all its columns.
+
+    Links need no counting here, so every set that links with a pivot joins its core.
+    """
+    groups = _groups(docs, shingle_words, percent, tile_sets, core_percent=percent)
+    per_document = groups.groupBy(*KEY, "is_first").count()
+    joined, found = join_findings(docs, lookup_side(per_document.where(~F.col("is_first") | (F.col("count") > 1))))
+    of_repeated = joined.where(F.col(found)["is_first"]).dropDuplicates([found])
+    return joined.where(F.col(found).isNull()).unionByName(of_repeated).drop(found)
+
+
+def _groups(docs: DataFrame, shingle_words: int, percent: int, tile_sets: int, core_percent: float) -> DataFrame:
+    """The result of :func:`jaccard_groups`, if all sets that share ``core_percent`` with one pivot count as linked."""
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ValueError("shingle_words must be positive, and percent between 1 and 100")
     signed = settled(_signatures(docs, shingle_words, percent))
@@ -62,10 +84,12 @@ def jaccard_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, t
     nodes = rows.join(lookup_side(rows.select("node").join(classes, "node", "anti")), "node", "anti")
 
     blocks = settled(_blocks(nodes, percent))
-    survivors = settled(_with_possible_links(_sliced(blocks, tile_sets), nodes, percent))
     weighted = nodes.join(classes.select("node", "copies"), "node")
-    links = settled(_links(_sliced(survivors, tile_sets), weighted, docs, shingle_words, percent))
-    outcomes = settled(_outcomes(classes, links))
+    cores = _cores(blocks, weighted, docs, shingle_words, core_percent, _CROWDED_SLICES * tile_sets)
+    members = blocks.join(cores.select("node", "core"), "node", "left")
+    survivors = settled(_with_possible_links(_sliced(members, tile_sets), nodes, percent))
+    links = _links(_sliced(survivors, tile_sets), weighted, docs, shingle_words, percent)
+    outcomes = settled(_outcomes(classes, settled(links.unionByName(_links_in_cores(cores)))))
 
     is_first = F.coalesce(F.col("first") == F.struct(*KEY), F.lit(True))
     return signed.join(outcomes, "digest", "left").select(
@@ -78,14 +102,6 @@ def jaccard_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, t
     )
 
 
-def keep_one_per_group(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """Of each component of :func:`jaccard_groups`, one row of its first document, with all its columns."""
-    per_document = jaccard_groups(docs, shingle_words, percent).groupBy(*KEY, "is_first").count()
-    joined, found = join_findings(docs, lookup_side(per_document.where(~F.col("is_first") | (F.col("count") > 1))))
-    of_repeated = joined.where(F.col(found)["is_first"]).dropDuplicates([found])
-    return joined.where(F.col(found).isNull()).unionByName(of_repeated).drop(found)
-
-
 def _signatures(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Per row: doc_id, key, a unique row_no, and the size, digest, prefix and bitmap of its set."""
     commonness = docs.sparkSession.sparkContext.broadcast(_commonness(docs, shingle_words))
@@ -165,32 +181,96 @@ def _blocks(nodes: DataFrame, percent: int) -> DataFrame:
     return members.select(F.xxhash64("leader", "band").alias("block"), "node", "size").distinct()
 
 
+def _with_texts(nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add each node's ``text``. No other texts are shuffled while the keys of the nodes are few."""
+    wanted = settled(nodes)
+    return keyed_texts(docs).join(lookup_side(wanted.select(*KEY)), KEY, "semi").dropDuplicates(KEY).join(wanted, KEY)
+
+
+def _cores(
+    blocks: DataFrame, nodes: DataFrame, docs: DataFrame, shingle_words: int, percent: float, crowd: int
+) -> DataFrame:
+    """Each ``node`` that shares ``percent`` with the pivot of its fullest block, its ``copies``, and that ``core``.
+
+    Only blocks of over ``crowd`` sets have a pivot. It is their likeliest original: the most copied set, or the first.
+    """
+
+    def compare(texts: pa.Array, pivots: pa.Array) -> Columns:
+        pairs = list(zip(shingles.shingle_sets(texts, shingle_words), shingles.shingle_sets(pivots, shingle_words)))
+        shared = np.array([len(np.intersect1d(own, pivot, assume_unique=True)) for own, pivot in pairs])
+        return [100 * shared >= percent * (np.array([len(own) + len(pivot) for own, pivot in pairs]) - shared)]
+
+    crowded = measure(blocks.groupBy("block").count().where(F.col("count") > crowd))
+    if not crowded.n_rows:
+        return nodes.select("node", "copies", F.col("node").alias("core")).where(F.lit(False))
+    fullest = F.max_by("block", F.struct("count", "block")).alias("block")
+    homes = blocks.join(crowded.join_side(), "block").groupBy("node").agg(fullest)
+    members = settled(_with_texts(nodes.select("node", *KEY, "copies").join(homes, "node"), docs))
+    originals = members.groupBy("block").agg(F.min_by("node", F.struct(-F.col("copies"), *KEY)).alias("node"))
+    pivots = members.join(lookup_side(originals), ["block", "node"]).select("block", "node", "text")
+    paired = members.join(lookup_side(pivots.toDF("block", "core", "pivot")), "block")
+    compared = with_fields(paired, per_text(compare, "is_close boolean", F.col("text"), F.col("pivot")))
+    return settled(compared.where("is_close").select("node", "copies", "core"))
+
+
+def _links_in_cores(cores: DataFrame) -> DataFrame:
+    """Per ``node`` of a core: its pivot as the ``other`` node, and the documents behind the rest of the core."""
+    totals = cores.groupBy("core").agg(F.sum("copies").alias("total"))
+    n_links = (F.col("total") - F.col("copies")).alias("n_links")
+    return cores.join(lookup_side(totals), "core").select("node", F.col("core").alias("other"), n_links)
+
+
 def _sliced(members: DataFrame, tile_sets: int) -> DataFrame:
-    """Add the number of slices that the member's block needs. A tile is a pair of slices."""
-    needed = F.ceil(F.greatest(F.count("*") / tile_sets, F.sum("size") / _TILE_SHINGLES))
-    large = members.groupBy("block").agg(needed.alias("n_slices")).where(F.col("n_slices") > 1)
-    return members.join(lookup_side(large), "block", "left").fillna({"n_slices": 1})
+    """Add the member's ``slice`` of its block, which forms a tile with each of the first ``n_partners`` slices.
+
+    The slices of the block's largest core come last and do not meet each other. Members left without a tile go.
+    """
+
+    def slices_for(n_sets: Column, n_shingles: Column) -> Column:
+        return F.ceil(F.greatest(n_sets / tile_sets, n_shingles / _TILE_SHINGLES))
+
+    per_core = members.groupBy("block", "core").agg(F.count("*").alias("n_sets"), F.sum("size").alias("n_shingles"))
+    largest = F.max(F.when(F.col("core").isNotNull(), F.struct("n_sets", "n_shingles", "core")))
+    inner_sets, inner_shingles = F.zeroifnull(largest["n_sets"]), F.zeroifnull(largest["n_shingles"])
+    layouts = per_core.groupBy("block").agg(
+        largest["core"].alias("largest"),
+        slices_for(inner_sets, inner_shingles).alias("n_inner"),
+        slices_for(F.sum("n_sets") - inner_sets, F.sum("n_shingles") - inner_shingles).alias("n_outer"),
+    )
+    n_inner, n_outer, draw = F.col("n_inner"), F.col("n_outer"), F.xxhash64("node")
+    divided = lookup_side(layouts.where((n_inner > 0) | (n_outer > 1)))
+    is_inner = F.col("core") == F.col("largest")
+    own = F.when(is_inner, n_outer + F.pmod(draw, n_inner)).otherwise(F.pmod(draw, n_outer))
+    n_partners = F.when(is_inner, n_outer).otherwise(n_outer + n_inner)
+    return (
+        members.join(divided, "block", "left")
+        .fillna({"n_inner": 0, "n_outer": 1})
+        .select(*members.columns, own.alias("slice"), n_partners.alias("n_partners"))
+        .where(F.col("n_partners") > 0)
+    )
 
 
 def _map_tiles(
     members: DataFrame, percent: int, compute: Callable[[pa.RecordBatch, Iterator[_Tile]], Columns], schema: str
 ) -> DataFrame:
     """Send each member to the tiles of its slice, and give the rows that ``compute`` makes of each batch of tiles."""
-    own, other = F.pmod(F.xxhash64("node"), "n_slices"), F.col("other_slice")
+    own, other = F.col("slice"), F.col("other_slice")
     tiled = (
-        members.withColumn("other_slice", F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)))
+        members.withColumn("other_slice", F.explode(F.sequence(F.lit(0), F.col("n_partners") - 1)))
         .withColumns({"low": F.least(own, other), "high": F.greatest(own, other), "is_right": own > other})
-        .drop("other_slice", "n_slices")
+        .drop("slice", "other_slice", "n_partners")
     )
 
     def tiles(batch: pa.RecordBatch, bounds: list[int]) -> Iterator[_Tile]:
         sizes, is_right = batch["size"].to_numpy(), batch["is_right"].to_pylist()
         bitmaps = Ragged.of(batch["bitmap"], np.uint64).split()
         is_square = batch["low"].to_numpy() == batch["high"].to_numpy()
+        cores = batch["core"].fill_null(batch["node"]).to_numpy()
         for rows in map(slice, bounds, bounds[1:]):
             n_left = is_right[rows].count(False)
             if is_square[rows.start] or 0 < n_left < len(sizes[rows]):
-                yield _Tile(rows, shingles.possible_links(sizes[rows], bitmaps[rows], n_left, percent))
+                possible = shingles.possible_links(sizes[rows], bitmaps[rows], n_left, percent)
+                yield _Tile(rows, possible & (cores[rows][:n_left, None] != cores[rows]))
 
     def over_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         return (compute(batch, tiles(batch, bounds.tolist())) for batch, bounds in whole_groups(batches, _TILE))
@@ -206,10 +286,10 @@ def _with_possible_links(members: DataFrame, nodes: DataFrame, percent: int) ->
         for rows, possible in tiles:
             survives[rows] = possible.any(axis=0)
             survives[rows][: len(possible)] |= possible.any(axis=1)
-        return batch.select(["block", "node", "size"]).filter(survives).columns
+        return batch.select(["block", "node", "size", "core"]).filter(survives).columns
 
     signed = members.join(nodes.select("node", "bitmap"), "node")
-    return _map_tiles(signed, percent, survivors, "block bigint, node bigint, size bigint").distinct()
+    return _map_tiles(signed, percent, survivors, "block bigint, node bigint, size bigint, core bigint").distinct()
 
 
 def _links(members: DataFrame, nodes: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -231,11 +311,11 @@ def _links(members: DataFrame, nodes: DataFrame, docs: DataFrame, shingle_words:
     def spell_out(texts: pa.Array) -> Columns:
         return [[codes.tobytes() for codes in shingles.shingle_sets(texts, shingle_words)]]
 
-    memberships = members.groupBy("node").agg(F.collect_list(F.struct("block", "n_slices")).alias("blocks"))
-    wanted = settled(nodes.select("node", *KEY, "size", "bitmap", "copies").join(memberships, "node"))
-    texts = keyed_texts(docs).join(lookup_side(wanted.select(*KEY)), KEY, "semi").dropDuplicates(KEY)
-    with_sets = with_fields(texts.join(wanted, KEY), per_text(spell_out, "codes binary", F.col("text")))
-    dealt = with_sets.select("node", "size", "bitmap", "copies", "codes", "blocks", F.inline("blocks"))
+    places = F.collect_list(F.struct("block", "slice", "n_partners")).alias("blocks")
+    memberships = members.groupBy("node").agg(F.max("core").alias("core"), places)
+    wanted = _with_texts(nodes.select("node", *KEY, "size", "bitmap", "copies").join(memberships, "node"), docs)
+    with_sets = with_fields(wanted, per_text(spell_out, "codes binary", F.col("text")))
+    dealt = with_sets.select("node", "core", "size", "bitmap", "copies", "codes", "blocks", F.inline("blocks"))
     earlier = F.filter(F.col("blocks.block"), lambda block: block < F.col("block"))
     schema = "node bigint, other bigint, n_links bigint"
     return _map_tiles(dealt.withColumn("earlier_blocks", earlier).drop("blocks"), percent, verified, schema)

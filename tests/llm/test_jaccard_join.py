@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from rentlens.llm import shingles
 from rentlens.llm.arrays import mix
@@ -37,6 +38,28 @@ def test_groups_and_link_counts_match_brute_force(spark, size, percent, tile_set
     assert found == brute_force.jaccard_groups(dict(enumerate(texts)), size, percent)
 
 
+def crowded_texts():
+    """Two crowded families, with members close to the original, barely linked to it, unlinked, and copied exactly."""
+    texts = [edited(prose(family, 140), f"{family} {n}", n % 6) for family in ("first", "second") for n in range(60)]
+    return [*texts, *texts[::7], *related_texts()]
+
+
+def test_cores_of_crowded_blocks_change_no_result(spark):
+    texts = crowded_texts()
+    docs, expected = documents(spark, texts), brute_force.jaccard_groups(dict(enumerate(texts)), 4, 80)
+    result = by_id(jaccard_groups(docs, 4, 80, tile_sets=3))
+    found = {doc_id: (row["n_shingles"], row["component_id"], row["n_links"]) for doc_id, row in result.items()}
+    assert found == expected
+    assert set(by_id(keep_one_per_group(docs, 4, 80, tile_sets=3))) == {first for _, first, _ in expected.values()}
+
+
+def test_a_large_group_of_near_copies_is_counted_without_comparing_its_pairs(spark):
+    n_copies = 30_000
+    text = F.concat(F.lit(f"{prose('mirrored', 100)} mirror"), "id")
+    groups = jaccard_groups(spark.range(n_copies).select(F.col("id").alias("doc_id"), text.alias("text")))
+    assert groups.groupBy("component_id", "n_links").count().collect() == [(0, n_copies - 1, n_copies)]
+
+
 @settings(deadline=None)
 @given(st.integers(1, 300), st.integers(0, 40), st.integers(0, 40))
 def test_signatures_never_rule_out_a_link(n_shared, n_left, n_right):
