@@ -4,21 +4,26 @@ The tree has a fixed depth, as in the Drain log parser (He et al., 2017): a line
 lead to a leaf. Within a leaf, a token that many lines share at one position is a constant, and any other is a variable
 field. So "Posted by ann in the main forum" and "Posted by bob in the main forum" have one template. Counting replaces
 that parser's line-by-line merging, so the templates do not depend on the order of the rows.
+
+A leaf may hold any number of templates. Lines that get no recurring one are split into groups by the tokens they share,
+and counted again there. What is left of the leaf is then searched anew, until it no longer shrinks.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.llm.corpus import KEY, WORD, join_findings, keyed_texts, settled
 from rentlens.llm.expressions import indexes, let
-from rentlens.runtime import lookup_side
+from rentlens.runtime import lookup_side, measure
 
 WILDCARD = "<*>"
 _NUMERIC_TOKEN = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"
+_SHAPE = ["leaf", "shape_id"]
 
 
 @dataclass(frozen=True)
@@ -28,7 +33,8 @@ class TemplateTree:
     ``depth`` leading tokens choose the leaf. Tokens with a digit are variable from the start. Any other token is a
     constant if it stands at its position in ``min_docs`` of the leaf's lines and in ``constant_share`` of them. A line
     is generalised only if ``similarity`` of its tokens after the leading ones are constants; otherwise it is its own
-    template. A template recurs if ``min_docs`` different texts have it.
+    template. A template recurs if ``min_docs`` different texts have it. Lines without a recurring template are counted
+    again among themselves and in groups that share a token, so a template need not reach the share of its whole leaf.
     """
 
     depth: int = 2
@@ -116,41 +122,121 @@ def _templates_of_shapes(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     """The ``template`` of each leaf and shape_id."""
     texts_per_shape = lines.groupBy("leaf", "shape_id").agg(F.count_distinct("text_hash").alias("n_texts"))
     shapes = settled(lines.select("leaf", "shape_id", "shape").distinct().join(texts_per_shape, ["leaf", "shape_id"]))
+    found = _recurring_templates(shapes, lines, tree)
+    if found is None:
+        return shapes.select(*_SHAPE, F.col("shape").alias("template"))
+    template = F.coalesce("template", "shape").alias("template")
+    return shapes.join(lookup_side(found), _SHAPE, "left").select(*_SHAPE, template)
+
+
+def _recurring_templates(shapes: DataFrame, lines: DataFrame, tree: TemplateTree) -> DataFrame | None:
+    """Leaf, shape_id and ``template`` of the shapes that have a recurring one; None if no shape comes into question."""
+    candidates = _parsed(shapes.withColumn("group", F.col("leaf")), tree)
+    if candidates is None:
+        return None
+    holders = measure(lines.select(*_SHAPE, "text_hash").join(lookup_side(candidates.select(*_SHAPE)), _SHAPE)).frame
+    pending, sweeps = candidates, []
+    while pending is not None:
+        matched = measure(_matched_in_groups(pending, holders, tree))
+        sweeps.append(matched.frame)
+        rest = pending.join(matched.join_side(), _SHAPE, "anti")
+        sizes = rest.groupBy("leaf", "group_size").agg(F.sum("n_texts").alias("n_left"))
+        shrunk = measure(sizes.where(F.col("n_left").between(tree.min_docs, F.col("group_size") - 1)).select("leaf"))
+        pending = _parsed(rest.join(shrunk.join_side(), "leaf"), tree) if shrunk.n_rows else None
+    return _with_strays(reduce(DataFrame.unionByName, sweeps), candidates)
+
+
+def _matched_in_groups(parsed: DataFrame | None, holders: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The parsed shapes whose template recurs, in their own group or in one that is split off from it.
+
+    A branch has less than ``constant_share`` of its group's lines, so the splitting comes to an end.
+    """
+    matched = []
+    while parsed is not None:
+        recurring = lookup_side(
+            holders.join(lookup_side(parsed.select(*_SHAPE, "template_id")), _SHAPE)
+            .groupBy("leaf", "template_id")
+            .agg(F.count_distinct("text_hash").alias("n_docs"))
+            .where(F.col("n_docs") >= tree.min_docs)
+        )
+        judged, recurs = parsed.join(recurring, ["leaf", "template_id"], "left"), F.col("n_docs").isNotNull()
+        matched.append(judged.where(recurs).select(*_SHAPE, "group", "constants", "template"))
+        branches = judged.where(~recurs & F.col("branch").isNotNull()).withColumn("group", F.col("branch"))
+        parsed = None if branches.isEmpty() else _parsed(branches, tree)
+    return reduce(DataFrame.unionByName, matched)
+
+
+def _parsed(shapes: DataFrame, tree: TemplateTree) -> DataFrame | None:
+    """Count the tokens of each ``group``, and give its shapes their ``constants``, ``template`` and ``branch``.
+
+    A token is frequent if it stands at its position in ``min_docs`` of the group's lines. A shape with too few such
+    tokens cannot be generalised in any part of the group and is left out; the result is None if all are. ``branch``
+    stands for a frequent token that misses the share. The constants of a template tend to be equally frequent, so it
+    is one of the largest set of equally frequent tokens.
+    """
+    shapes = shapes.select(*_SHAPE, "group", "shape", "n_texts")
+
+    def is_enough(n_constants: Column) -> Column:
+        return n_constants - tree.depth >= tree.similarity * (F.col("n_tokens") - tree.depth)
+
+    def has_share(level: Column) -> Column:
+        return level["support"] >= tree.constant_share * F.col("group_size")
 
-    def generalised(tokens: Column) -> Column:
-        def field(position: Column, token: Column, constants: Column) -> Column:
-            return F.when(F.array_contains(constants, token), token)
+    fields = (
+        shapes.withColumn("tokens", F.split("shape", " "))
+        .withColumn("n_tokens", F.size("tokens"))
+        .select(*_SHAPE, "group", "n_texts", "n_tokens", F.posexplode("tokens").alias("position", "token"))
+        .withColumn("field", F.xxhash64("group", "position", "token"))
+    )
+    supports = fields.groupBy("field").agg(F.sum("n_texts").alias("support"))
+    counted = measure(
+        fields.join(lookup_side(supports.where(F.col("support") >= tree.min_docs)), "field")
+        .groupBy(*_SHAPE, "n_tokens", "support")
+        .agg(F.count("*").alias("n"), F.min("field").alias("field"), F.collect_list("position").alias("positions"))
+        .groupBy(*_SHAPE, "n_tokens")
+        .agg(
+            F.sum("n").alias("n_frequent"),
+            # All lines of a group have its leading tokens.
+            F.max("support").alias("group_size"),
+            F.collect_list(F.struct("n", "support", "field", "positions")).alias("levels"),
+        )
+        .where(is_enough(F.col("n_frequent")))
+        .withColumn("constants", F.sort_array(F.flatten(F.filter("levels", has_share)["positions"])))
+        .withColumn("branch", F.array_max(F.filter("levels", lambda level: ~has_share(level)))["field"])
+        .drop("n_frequent", "levels")
+    )
+    if not counted.n_rows:
+        return None
+    template = F.when(is_enough(F.size("constants")), _generalised()).otherwise(F.col("shape"))
+    parsed = shapes.join(counted.join_side(), _SHAPE).withColumn("template", template)
+    return measure(parsed.withColumn("template_id", F.xxhash64("template"))).frame
+
+
+def _with_strays(matched: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The matched shapes, and those that fit the template of a branch but followed a variable field into another."""
+    templates = matched.where(F.col("group") != F.col("leaf")).select("leaf", "constants", "template").distinct()
+    strays = (
+        candidates.select(*_SHAPE, "shape")
+        .join(lookup_side(matched.select(*_SHAPE)), _SHAPE, "anti")
+        .join(lookup_side(templates.select("leaf", "constants").distinct()), "leaf")
+        .withColumn("template", _generalised())
+        .join(lookup_side(templates), ["leaf", "constants", "template"])
+        .groupBy(*_SHAPE)
+        .agg(F.min("template").alias("template"))
+    )
+    return matched.select(*_SHAPE, "template").unionByName(strays)
 
-        def if_similar(fields: Column) -> Column:
-            n_constants = F.size(F.filter(fields, lambda token: token.isNotNull()))
-            is_similar = n_constants - tree.depth >= tree.similarity * (F.size(tokens) - tree.depth)
-            return F.when(is_similar, F.array_join(fields, " ", WILDCARD))
 
-        by_position = F.map_from_arrays(indexes(F.size(tokens)), tokens)
-        return let(F.array_sort(F.map_entries(F.map_zip_with(by_position, "constants", field)))["value"], if_similar)
+def _generalised() -> Column:
+    """The ``shape`` with a wildcard at each position that is not among its ``constants``."""
 
-    template = F.coalesce(F.when(F.col("constants").isNotNull(), let(F.split("shape", " "), generalised)), "shape")
-    return shapes.join(_constants(shapes, tree), "leaf", "left").select("leaf", "shape_id", template.alias("template"))
+    def field(position: Column, token: Column) -> Column:
+        return F.struct(position.alias("position"), token.alias("token"))
 
+    def spelled(tokens: Column) -> Column:
+        variables = F.array_except(indexes(F.size(tokens)), "constants")
+        kept = F.transform("constants", lambda at: field(at, tokens[at]))
+        masked = F.transform(variables, lambda at: field(at, F.lit(WILDCARD)))
+        return F.array_join(F.sort_array(F.concat(kept, masked))["token"], " ")
 
-def _constants(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Per leaf with several shapes, a map from each position to its constants, at most 1 / constant_share of them."""
-    leaves = (
-        shapes.groupBy("leaf")
-        .agg(F.sum("n_texts").alias("leaf_size"), F.count("*").alias("n_shapes"))
-        .where((F.col("n_shapes") > 1) & (F.col("leaf_size") >= tree.min_docs))
-    )
-    needed = F.greatest(F.lit(tree.min_docs), tree.constant_share * F.col("leaf_size"))
-    return (
-        shapes.join(lookup_side(leaves), "leaf")
-        .select("leaf", "leaf_size", "n_texts", F.posexplode(F.split("shape", " ")).alias("position", "token"))
-        .groupBy("leaf", "leaf_size", "position", "token")
-        .agg(F.sum("n_texts").alias("support"))
-        .where(F.col("support") >= needed)
-        .groupBy("leaf", "position")
-        .agg(F.collect_list("token").alias("tokens"))
-        .groupBy("leaf")
-        .agg(F.map_from_entries(F.collect_list(F.struct("position", "tokens"))).alias("constants"))
-        .where(F.size("constants") > tree.depth)
-        .transform(settled)
-    )
+    return let(F.split("shape", " "), spelled)

@@ -49,6 +49,41 @@ def test_very_long_lines_have_templates_too(spark):
     assert sorted(row["text"] for row in drop_template_lines(documents(spark, texts), TREE).collect()) == NAMES
 
 
+def made_up_name(number):
+    return "".join(chr(ord("a") + int(digit)) for digit in f"{number:05}")
+
+
+def docs_per_template(spark, lines):
+    """The recurring templates of texts that each have one of the lines, which are made up for the tests."""
+    texts = [f"{line}\n{made_up_name(n)}" for n, line in enumerate(lines)]
+    return dict(recurring_lines(documents(spark, texts)).groupBy("template").count().collect())
+
+
+def test_a_minority_template_is_found_beside_a_hot_line_and_among_prose(spark):
+    lines = [f"{verb} by {made_up_name(n)} in the main forum" for verb in ("Posted", "Sent") for n in range(10)]
+    lines += ["Posted by our staff and their friends"] * 100 + [f"Sent by {prose(n, 5)}" for n in range(100)]
+    lines += [f"Posted by {made_up_name(n)} just too few times" for n in range(9)]
+    lines += ["\n".join(f"Sent by {made_up_name(n)} within one text only" for n in range(12))]
+    assert docs_per_template(spark, lines) == {
+        "Posted by <*> in the main forum": 10,
+        "Sent by <*> in the main forum": 10,
+        "Posted by our staff and their friends": 100,
+    }
+
+
+@pytest.mark.parametrize("n_templates", [5, 40])
+def test_a_leaf_holds_any_number_of_templates(spark, n_templates):
+    endings = [prose(n, 4) for n in range(n_templates)]
+    lines = [f"Posted by {made_up_name(n)} {ending}" for ending in endings for n in range(10)]
+    assert docs_per_template(spark, lines) == {f"Posted by <*> {ending}": 10 for ending in endings}
+
+
+def test_a_frequent_value_does_not_part_a_line_from_its_template(spark):
+    lines = [f"Filed under {made_up_name(n)} today" for n in range(10)] + ["Filed under news today"]
+    lines += ["\n".join(f"Filed under news {made_up_name(n)}" for n in range(20))] + ["Filed under old posts"] * 100
+    assert docs_per_template(spark, lines) == {"Filed under <*> today": 11, "Filed under old posts": 100}
+
+
 def test_a_template_needs_two_documents():
     with pytest.raises(ValueError):
         TemplateTree(min_docs=1)
