@@ -8,6 +8,7 @@ import pandas as pd
 from rentlens.llm.arrays import Ragged, run_bounds
 
 _NO_ENTRY = 2**32 - 1
+_ROUNDING_MARGIN = 1 + 1e-9
 
 
 class Bm25Index:
@@ -16,11 +17,23 @@ class Bm25Index:
     Scores are divided by the entry's score for its own terms, so that one threshold suits entries of any length. A
     posting's key is its term's number in the upper half and its entry's in the lower. One binary search in the sorted
     keys therefore moves any number of cursors.
+
+    At thresholds up to ``run_score``, an entry is retrieved by any ``run_terms`` of its terms in a row. If its weakest
+    such run scores less, the entry's threshold is lowered in proportion, by boosting its impacts during the search.
     """
 
-    def __init__(self, entries: Ragged, k1: float = 1.2, b: float = 0.75, block_size: int = 32) -> None:
+    def __init__(
+        self,
+        entries: Ragged,
+        k1: float = 1.2,
+        b: float = 0.75,
+        block_size: int = 32,
+        run_terms: int = 1,
+        run_score: float = 0.0,
+    ) -> None:
         vocabulary, numbers = np.unique(entries.values, return_inverse=True)
-        keys, frequencies = np.unique(numbers << 32 | entries.owners(), return_counts=True)
+        occurrences = numbers << 32 | entries.owners()
+        keys, postings, frequencies = np.unique(occurrences, return_inverse=True, return_counts=True)
         terms, owners, lengths = keys >> 32, keys & _NO_ENTRY, entries.lengths
         self._vocabulary, self._term_bounds = pd.Index(vocabulary), run_bounds(terms)
 
@@ -29,6 +42,9 @@ class Bm25Index:
         relative_lengths = lengths[owners] * len(lengths) / max(len(entries.values), 1)
         weights = rarity[terms] * frequencies * (k1 + 1) / (frequencies + k1 * (1 - b + b * relative_lengths))
         impacts = weights / np.bincount(owners, weights)[owners]
+        weakest = _weakest_runs(Ragged(postings, entries.offsets), impacts, run_terms)
+        self._boosts = np.maximum(run_score * _ROUNDING_MARGIN / weakest, 1)
+        impacts = impacts * self._boosts[owners]
 
         blocks = run_bounds(terms, (np.arange(len(keys)) - self._term_bounds[terms]) // block_size)
         end_key = np.iinfo(np.int64).max
@@ -42,7 +58,7 @@ class Bm25Index:
         return self._vocabulary.get_indexer(hashes)
 
     def search(self, queries: np.ndarray, terms: np.ndarray, threshold: float) -> list[tuple[int, int, float]]:
-        """Query, entry and score of every entry that reaches ``threshold``, for pairs of query and term numbers."""
+        """Query, entry and score of every entry that reaches its threshold, for pairs of query and term numbers."""
         queries, terms = np.divmod(np.unique(queries << 32 | terms), 2**32)
         cursors, hits = self._term_bounds[terms], []
         while len(cursors):
@@ -54,7 +70,7 @@ class Bm25Index:
             cursors = np.maximum(cursors, self._keys.searchsorted(terms << 32 | targets[going_on]))
             in_list = cursors < self._term_bounds[terms + 1]
             queries, terms, cursors = queries[in_list], terms[in_list], cursors[in_list]
-        return hits
+        return [(query, entry, score / self._boosts.item(entry)) for query, entry, score in hits]
 
     def _step(
         self, queries: np.ndarray, terms: np.ndarray, current: np.ndarray, threshold: float, hits: list
@@ -86,3 +102,16 @@ class Bm25Index:
         past_block = np.where(in_block, (self._block_last[blocks] & _NO_ENTRY) + 1, _NO_ENTRY)
         skips = np.minimum.reduceat(np.where(leads, past_block, current), heads)
         return np.repeat(np.where(promising, pivots + 1, skips), widths)
+
+
+def _weakest_runs(postings: Ragged, impacts: np.ndarray, size: int) -> np.ndarray:
+    """Per entry, the lowest score of ``size`` terms in a row, or 1 if it has fewer. A repeated term scores once."""
+    order = np.argsort(postings.values, kind="stable")
+    repeats = np.flatnonzero(np.diff(postings.values[order]) == 0)
+    last_seen = np.full(len(order), -1)
+    last_seen[order[repeats + 1]] = order[repeats]
+    starts, gains = np.flatnonzero(postings.window_starts(size)), impacts[postings.values]
+    scores = sum(gains[starts + at] * (last_seen[starts + at] < starts) for at in range(size))
+    weakest = np.ones(len(postings.lengths))
+    np.minimum.at(weakest, postings.owners()[starts], scores)
+    return weakest

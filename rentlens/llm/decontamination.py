@@ -33,10 +33,11 @@ class LeakRules:
     """What counts as a leak. Case and punctuation never matter.
 
     Passages have ``passage_words`` words and overlap by half. An item is retrieved if a passage reaches ``min_score``
-    of the BM25 score that a part of the item gives itself. Its words count as found where the document has the same
-    run of ``gram_words``. It has leaked if ``min_overlap`` of its question, of its answer or of both together are
-    found, and that is ``min_words`` words or the whole item; or if ``quote_words`` words in a row are found. Items
-    shorter than one run match nothing.
+    of the BM25 score that a part of the item gives itself, or the score of that part's weakest ``quote_words`` words
+    in a row, so no such quote is missed. Its words count as found where the document has the same run of
+    ``gram_words``. It has leaked if ``min_overlap`` of its question, of its answer or of both together are found, and
+    that is ``min_words`` words or the whole item; or if ``quote_words`` words in a row are found. Items shorter than
+    one run match nothing.
     """
 
     passage_words: int = 128
@@ -90,22 +91,27 @@ def questions_and_answers(items: DataFrame) -> DataFrame:
 
 
 class _ItemIndex:
-    """One shard of items. Long parts are indexed in pieces of half a passage, so that each fits into some passage."""
+    """One shard of items. Long parts are indexed in pieces of half a passage, so that each fits into some passage.
+
+    The pieces overlap so far that every quote lies in one of them, or fills one if it is longer.
+    """
 
     def __init__(self, items: pa.Table, rules: LeakRules) -> None:
         self._rules, self._ids = rules, items["item_id"].to_pylist()
         questions, answers = (normalised_words(items[part].combine_chunks()) for part in ("question", "answer"))
         self._words = [np.concatenate(parts) for parts in zip(questions.split(), answers.split())]
         self._question_words = questions.lengths.tolist()
+        piece_terms = rules.passage_words // 2
+        quote_terms = min(max(rules.quote_words, rules.gram_words) - _TERM_WORDS + 1, piece_terms)
         entries, self._entry_items = [], []
         for item, words in enumerate(self._words):
             for start, end in self._telling_parts(item):
-                terms = gram_hashes(words[start:end], _TERM_WORDS)
-                pieces = np.array_split(terms, math.ceil(len(terms) / (rules.passage_words // 2)))
+                pieces = _pieces(gram_hashes(words[start:end], _TERM_WORDS), piece_terms, quote_terms - 1)
                 entries += pieces
                 self._entry_items += [item] * len(pieces)
         terms = np.concatenate([np.zeros(0, np.uint64), *entries])
-        self._index = Bm25Index(Ragged(terms, offsets_of(np.array([len(entry) for entry in entries], np.int64))))
+        offsets = offsets_of(np.array([len(entry) for entry in entries], np.int64))
+        self._index = Bm25Index(Ragged(terms, offsets), run_terms=quote_terms, run_score=rules.min_score)
 
     def leaks(self, texts: pa.Array) -> list[list[tuple]]:
         """The verified leaks of each text."""
@@ -153,3 +159,10 @@ class _ItemIndex:
         middle, end = self._question_words[item], len(self._words[item])
         needed = max(min(self._rules.min_words, end), self._rules.gram_words)
         return [part for part in sorted({(0, middle), (middle, end), (0, end)}) if part[1] - part[0] >= needed]
+
+
+def _pieces(terms: np.ndarray, size: int, overlap: int) -> list[np.ndarray]:
+    """The fewest even pieces of at most ``size`` terms in which neighbours share ``overlap`` terms."""
+    span = len(terms) - overlap
+    n_pieces = max(math.ceil(span / (size - overlap)), 1)
+    return [terms[span * at // n_pieces : span * (at + 1) // n_pieces + overlap] for at in range(n_pieces)]

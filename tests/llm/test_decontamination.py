@@ -73,6 +73,35 @@ def test_leaks_are_found_wherever_they_stand_and_clean_texts_are_spared(spark, m
     assert [tuple(result[doc_id]["leaks"][0]) for doc_id in range(3)] == [(1, 1, 1, 1), (1, 1, 1, 0), (1, 1, 0, 1)]
 
 
+@pytest.mark.parametrize("n_quoted", [12, 13, 25])
+def test_a_quote_is_found_at_every_offset_of_a_long_item(spark, n_quoted):
+    # Made-up items. A shared instruction and a refrain give quotes that weigh little in their item.
+    texts = [prose(n_words, n_words) for n_words in (65, 66, 129, 400)]
+    texts += [f"{prose('instruction', 13)} first{n} {prose(n, 40)}" for n in range(8)]
+    texts += [f"{prose('verse', 30)} {'tra la ' * 7}{prose('end', 20)}"]
+    items = [text.split() for text in texts]
+    quotes = [words[at : at + n_quoted] for words in items for at in range(len(words) - n_quoted + 1)]
+
+    def grams(words):
+        return zip(words, words[1:], words[2:], words[3:])
+
+    def is_quoted(words, seen):
+        found = {at + step for at, gram in enumerate(grams(words)) if gram in seen for step in range(4)}
+        return any(found.issuperset(range(at, at + 13)) for at in found)
+
+    expected = [[n for n, words in enumerate(items) if is_quoted(words, set(grams(quote)))] for quote in quotes]
+    assert all(expected) == (n_quoted >= 13)
+    docs = documents(spark, [f"{'filler ' * (n % 150)}{' '.join(quote)} filler" for n, quote in enumerate(quotes)])
+    result = by_id(find_leaks(docs, literal_table(spark, [(n, text, None) for n, text in enumerate(texts)], ITEMS)))
+    assert [[leak["item_id"] for leak in result[n]["leaks"]] for n in range(len(quotes))] == expected
+
+
+def test_a_weak_run_is_retrieved_with_its_own_score():
+    index = Bm25Index(Ragged(np.arange(64, dtype=np.uint64), np.array([0, 64])), run_terms=12, run_score=0.2)
+    assert index.search(np.zeros(12, np.int64), np.arange(12), 0.2) == [(0, 0, pytest.approx(12 / 64))]
+    assert index.search(np.zeros(11, np.int64), np.arange(11), 0.2) == []
+
+
 def test_without_items_nothing_leaks(spark):
     (row,) = find_leaks(documents(spark, [prose(0, 50)]), literal_table(spark, [], ITEMS)).collect()
     assert not row["contaminated"]
