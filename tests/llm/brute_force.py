@@ -1,10 +1,14 @@
 """Plain Python versions of the exact corpus operators. Each takes one text, or a dictionary of texts by id."""
 
+import hashlib
 import itertools
 import re
 import string
 from collections import Counter, defaultdict
 
+import numpy as np
+import xxhash
+
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
@@ -124,3 +128,82 @@ def mix_targets(sizes, weights, budget, max_epochs):
             targets[source] = max_epochs * sizes[source]
             del open_weights[source]
     return targets
+
+
+def simhash(text, size):
+    found = words((text or "").translate(ASCII_LOWER))
+    shingles = windows(found, min(size, len(found))) if found else []
+    hashes = [xxhash.xxh64(" ".join(shingle).encode(), seed=42).intdigest() for shingle in shingles]
+    return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
+
+
+def hamming_components(fingerprints, max_distance):
+    """For unsigned fingerprints by id, the smallest id that each can reach."""
+    ids = sorted(fingerprints)
+    values, smallest = np.array([fingerprints[key] for key in ids], np.uint64), {}
+    for start, start_id in enumerate(ids):
+        waiting = [start] if smallest.setdefault(start_id, start_id) == start_id else []
+        while waiting:
+            near = np.flatnonzero(np.bitwise_count(values ^ values[waiting.pop()]) <= max_distance)
+            reached = [at for at in near.tolist() if ids[at] not in smallest]
+            smallest |= {ids[at]: start_id for at in reached}
+            waiting += reached
+    return smallest
+
+
+def sha256(*parts):
+    return hashlib.sha256("".join(parts).encode()).hexdigest()
+
+
+def row_digest(values):
+    return sha256(*("-" if value is None else f"{len(str(value).encode())}:{value}" for value in values))
+
+
+def merkle_tree(nodes, fanout):
+    """The top node, and for each node the digests left and right of it on every level."""
+    if len(nodes) == 1:
+        return nodes[0], [[]]
+    cut = [nodes[at : at + fanout] for at in range(0, len(nodes), fanout)]
+    top, above = merkle_tree([sha256(*run) for run in cut], fanout)
+    steps = [(run[:at], run[at + 1 :], proof) for run, proof in zip(cut, above) for at in range(len(run))]
+    return top, [[("".join(left), "".join(right)), *proof] for left, right, proof in steps]
+
+
+def merkle_proofs(rows, fanout):
+    """doc_id, source, leaf, subroot, root and proof of rows that start with doc_id and source."""
+    entries = defaultdict(list)
+    for row in sorted(rows, key=lambda row: (row[0] is None, row[0], row_digest(row))):
+        entries[row[1]].append((row[0], row_digest(row)))
+    sources = sorted(entries, key=lambda source: (source is not None, (source or "").encode()))
+    trees = [merkle_tree([leaf for _, leaf in entries[source]], fanout) for source in sources]
+    root, top_proofs = merkle_tree([subroot for subroot, _ in trees], fanout)
+    return [
+        (doc_id, source, leaf, subroot, root, proof + top_proof)
+        for source, (subroot, proofs), top_proof in zip(sources, trees, top_proofs)
+        for (doc_id, leaf), proof in zip(entries[source], proofs)
+    ]
+
+
+def fold(leaf, proof):
+    for left, right in proof:
+        leaf = sha256(left, leaf, right)
+    return leaf
+
+
+def letter_runs(text):
+    return re.findall("[A-Za-z\xc0-\xff]+", (text or "").translate(ASCII_LOWER))
+
+
+def spelling_groups(counts, dominance):
+    """word, form, root, n, n_near and form_n of each counted word, by spelling out all its edits."""
+    letters, near, forms = ["", *set("".join(counts))], {}, {}
+    for word in counts:
+        cuts = [(word[:at], word[at + skip :]) for at in range(len(word) + 1) for skip in (0, 1)]
+        near[word] = counts.keys() & {head + letter + tail for head, tail in cuts for letter in letters} - {word}
+        best = min(near[word], key=lambda other: (-counts[other], other), default=None)
+        forms[word] = best if best and counts[best] >= dominance * counts[word] else None
+
+    def root(word):
+        return root(forms[word]) if forms[word] else word
+
+    return [(word, forms[word], root(word), n, len(near[word]), counts.get(forms[word])) for word, n in counts.items()]
