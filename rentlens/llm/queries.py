@@ -11,9 +11,12 @@ from rentlens.llm.jaccard_join import jaccard_groups
 from rentlens.llm.license_templates import BASE_PHRASES
 from rentlens.llm.licenses import scan_licenses
 from rentlens.llm.line_templates import drop_template_lines
+from rentlens.llm.merkle import build_manifest
 from rentlens.llm.mixing import SourceMix
 from rentlens.llm.personal_data import BASE_RECOGNIZERS, find_personal_data
 from rentlens.llm.quality import score_quality
+from rentlens.llm.simhash import simhash_groups
+from rentlens.llm.spelling import group_spellings, word_occurrences
 from rentlens.llm.substring_dedup import remove_repeated_passages
 from rentlens.llm.suffix_dedup import remove_repeated_bytes
 from rentlens.llm.toxicity import ToxicityModel, fit_toxicity
@@ -136,6 +139,22 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return allocation.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
 
 
+def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the fingerprint of its 4-word shingles, and the group that links of up to 4 differing bits form."""
+    groups = simhash_groups(read_documents(spark, data_dir), shingle_words=4, max_distance=4)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def inclusion_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its digest, those of its source and of the whole dataset, and the proof that leads to them."""
+    return build_manifest(read_documents(spark, data_dir)).proofs()
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per long and recurring word: its count, its neighbours at one edit, and the common form that it may stand for."""
+    return group_spellings(word_occurrences(read_documents(spark, data_dir)))
+
+
 REPORTS = (
     line_dedup,
     quality_rules,
@@ -147,4 +166,7 @@ REPORTS = (
     toxicity,
     personal_data,
     source_mix,
+    simhash_dedup,
+    inclusion_proofs,
+    spelling_variants,
 )

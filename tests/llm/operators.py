@@ -4,9 +4,11 @@ from rentlens.llm.decontamination import find_leaks
 from rentlens.llm.jaccard_join import jaccard_groups
 from rentlens.llm.licenses import scan_licenses
 from rentlens.llm.line_templates import TemplateTree, drop_template_lines
+from rentlens.llm.merkle import build_manifest
 from rentlens.llm.mixing import SourceMix
 from rentlens.llm.personal_data import find_personal_data
 from rentlens.llm.quality import score_quality
+from rentlens.llm.simhash import simhash_groups
 from rentlens.llm.substring_dedup import remove_repeated_passages
 from rentlens.llm.suffix_dedup import remove_repeated_bytes
 from rentlens.llm.toxicity import fit_toxicity
@@ -39,4 +41,6 @@ OPERATORS = {
     "toxicity": (toxicity, "score", True),
     "personal_data": (find_personal_data, "spans", True),
     "mixing": (lambda docs: SourceMix(docs, (1,)).documents(), "epoch", True),
+    "simhash": (simhash_groups, "fingerprint", False),
+    "merkle": (lambda docs: build_manifest(docs).verify(docs), "verified", False),
 }

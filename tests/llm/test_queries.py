@@ -1,6 +1,7 @@
 """The corpus queries on the sample tables, against SQL, brute force or the labels."""
 
 import hashlib
+from collections import Counter
 
 import duckdb
 import pytest
@@ -100,3 +101,22 @@ def test_source_mix_takes_one_and_a_half_times_the_corpus(spark, sample_dir, tex
     sizes = {doc_id: len(brute_force.words(text)) for doc_id, text in texts.items()}
     assert {doc_id: row["size"] for doc_id, row in rows.items()} == sizes
     assert sum(row["taken"] for row in rows.values()) == pytest.approx(1.5 * sum(sizes.values()), rel=0.01)
+
+
+def test_simhash_dedup(spark, sample_dir, texts):
+    fingerprints = {doc_id: brute_force.simhash(text, 4) for doc_id, text in texts.items()}
+    components = brute_force.hamming_components(fingerprints, 4)
+    expected = {doc_id: (f"{fingerprints[doc_id]:016x}", components[doc_id]) for doc_id in texts}
+    assert columns(queries.simhash_dedup(spark, sample_dir), "fingerprint", "component_id") == expected
+
+
+def test_inclusion_proofs(spark, sample_dir):
+    rows = duckdb.sql(f"SELECT doc_id, source, lang, n_chars, text FROM '{sample_dir}/documents.parquet'").fetchall()
+    expected = {row[0]: row for row in brute_force.merkle_proofs(rows, 3)}
+    assert by_id(queries.inclusion_proofs(spark, sample_dir)) == expected
+
+
+def test_spelling_variants(spark, sample_dir, texts):
+    counts = Counter(run for text in texts.values() for run in brute_force.letter_runs(text) if len(run) >= 6)
+    expected = brute_force.spelling_groups({word: n for word, n in counts.items() if n >= 5}, 5)
+    assert sorted(map(tuple, queries.spelling_variants(spark, sample_dir).collect())) == sorted(expected)

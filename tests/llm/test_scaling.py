@@ -13,7 +13,7 @@ from tests.support import physical_plan, spark_settings
 TEXTS = [TEXT, TEXT, None, *(edited(TEXT, n, 1) for n in range(12)), *(prose(n, 50) for n in range(12))]
 
 
-@pytest.mark.parametrize("name", ["line_templates", "jaccard_join", "toxicity", "mixing"])
+@pytest.mark.parametrize("name", ["line_templates", "jaccard_join", "toxicity", "mixing", "simhash", "merkle"])
 def test_results_are_the_same_when_no_summary_is_small_enough_to_broadcast(spark, monkeypatch, name):
     operator, docs = OPERATORS[name][0], documents(spark, TEXTS)
     expected = sorted(map(repr, operator(docs).collect()))
@@ -22,7 +22,7 @@ def test_results_are_the_same_when_no_summary_is_small_enough_to_broadcast(spark
         assert sorted(map(repr, operator(docs).collect())) == expected
 
 
-@pytest.mark.parametrize("name", ["line_templates", "quality", "licenses", "personal_data", "mixing"])
+@pytest.mark.parametrize("name", ["line_templates", "quality", "licenses", "personal_data", "mixing", "merkle"])
 def test_no_step_runs_python_or_a_cross_join(spark, monkeypatch, name):
     steps = []
     monkeypatch.setattr(corpus, "stage", lambda rows: steps.append(rows) or runtime.stage(rows))
