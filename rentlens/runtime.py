@@ -10,10 +10,13 @@ import io
 import threading
 import uuid
 import zipfile
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from typing import NamedTuple, TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +34,8 @@ _ONE_TASK_BYTES = 8 * 1024 * 1024
 
 _SETTING_UP = threading.RLock()
 _APPLICATIONS_WITH_PACKAGE: set[str] = set()
+_STAGE_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_INTERIM_STAGES: ContextVar[list[DataFrame]] = ContextVar("interim_stages")
 
 
 def command_session() -> SparkSession:
@@ -86,11 +91,39 @@ def ship_package(spark: SparkSession) -> None:
         _APPLICATIONS_WITH_PACKAGE.add(application)
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute a large frame once, as Parquet, so that each later use reads only the columns it needs."""
-    path = f"{scratch_folder(rows.sparkSession, 'stage')}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(rows.sparkSession, "stage")
+    rows.write.parquet(f"{folder}/rows", compression=compression)
+    staged = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _STAGE_FOLDERS[staged] = folder
+    _INTERIM_STAGES.get([]).append(staged)
+    return staged
+
+
+def release(*frames: DataFrame) -> None:
+    """Free the storage of frames that :func:`stage` returned and nothing needs any more. Others are left alone."""
+    for frame in frames:
+        if folder := _STAGE_FOLDERS.pop(frame, None):
+            Folder(frame.sparkSession, folder).remove_temporary()
+
+
+@contextmanager
+def interim_stages() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Release what this thread stages in the block, except the frames passed through the function that it gives."""
+    staged: list[DataFrame] = []
+    outer, token = _INTERIM_STAGES.get([]), _INTERIM_STAGES.set(staged)
+
+    def keep(frame: DataFrame) -> DataFrame:
+        staged.remove(frame)
+        outer.append(frame)
+        return frame
+
+    try:
+        yield keep
+    finally:
+        _INTERIM_STAGES.reset(token)
+        release(*staged)
 
 
 def checkpointed(summary: DataFrame) -> DataFrame:

@@ -67,5 +67,10 @@ class Folder:
         self._file_system.deleteOnExit(self._locate(name))
         return self.path_of(name)
 
+    def remove_temporary(self) -> None:
+        """Remove this folder now, if :meth:`create_temporary` made it in this application. Any other is left alone."""
+        if self._file_system.cancelDeleteOnExit(self._hadoop_path(self.path)):
+            self._file_system.delete(self._hadoop_path(self.path), True)
+
     def _locate(self, name: str):
         return self._hadoop_path(self.path_of(name))

@@ -1,11 +1,13 @@
 """Versioned output folders and the tables built on them."""
 
+from pathlib import Path
 from unittest import mock
 
 import pytest
 
-from rentlens.runtime import scratch_folder, shared_folder
+from rentlens.runtime import interim_stages, release, scratch_folder, shared_folder, stage
 from rentlens.sources import stored_tables
+from rentlens.sources.files import Folder
 from rentlens.sources.outputs import OutputFolder, publish, published
 from rentlens.sources.stored_tables import AppendTable, GroupedTable, KeyedTable
 from rentlens.sources.tables import literal_table
@@ -64,6 +66,19 @@ def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     assert first.startswith(spark.conf.get("spark.checkpoint.dir", shared_folder(spark)))
 
 
+def test_only_own_stages_are_released(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/given")
+    given = spark.read.parquet(f"{tmp_path}/given")
+    with interim_stages() as keep:
+        step = stage(given)
+        result = keep(stage(step.where("id > 0")))
+    files = [Path(frame.inputFiles()[0].removeprefix("file:")) for frame in (given, step, result)]
+    assert [path.exists() for path in files] == [True, False, True] and result.count() == 2
+    release(given, step, result)
+    Folder(spark, f"{tmp_path}/given").remove_temporary()
+    assert [path.exists() for path in files] == [True, False, False]
+
+
 def test_without_the_setting_only_a_reachable_warehouse_will_do(spark, tmp_path):
     def session(master):
         context = mock.Mock(master=master, getCheckpointDir=lambda: None)
