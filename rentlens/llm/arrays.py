@@ -12,7 +12,15 @@ import pyarrow.compute as pc
 # The multipliers of the SplitMix64 generator.
 _GOLDEN, _MIX_1, _MIX_2 = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 _LOW_BYTES = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)
-_NON_ASCII_PUNCTUATION = r"[\x{00A0}-\x{00BF}\x{2000}-\x{206F}\x{3000}-\x{3003}]"
+
+# The punctuation of Latin-1, of the general and CJK blocks, and of the full-width forms.
+_NON_ASCII_PUNCTUATION = (
+    r"[\x{00A0}-\x{00BF}\x{2000}-\x{206F}\x{3000}-\x{3003}\x{3008}-\x{3011}\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}]"
+)
+
+# A character, with its marks, of the scripts that put no spaces between words. In UTF-8 it has three bytes or more.
+_UNSPACED_CHARACTER = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]\p{M}*"
+_FIRST_OF_THREE_BYTES = 0xE0
 WORD_BREAKS = string.whitespace + string.punctuation
 
 
@@ -77,8 +85,14 @@ def split_words(texts: pa.Array, separators: str = string.whitespace) -> Words:
 
 
 def normalised(texts: pa.Array) -> pa.Array:
-    """The texts in lower case, with only ``WORD_BREAKS`` between their words. They must be valid UTF-8."""
-    return pc.replace_substring_regex(pc.utf8_lower(texts), _NON_ASCII_PUNCTUATION, " ")
+    """The texts in lower case, with only ``WORD_BREAKS`` between their words. They must be valid UTF-8.
+
+    In scripts that are written without spaces, each character becomes a word.
+    """
+    plain = pc.replace_substring_regex(pc.utf8_lower(texts), _NON_ASCII_PUNCTUATION, " ")
+    if Ragged.of(plain).values.max(initial=0) < _FIRST_OF_THREE_BYTES:
+        return plain
+    return pc.replace_substring_regex(plain, _UNSPACED_CHARACTER, r" \0 ")
 
 
 def normalised_words(texts: pa.Array) -> Ragged:
@@ -106,7 +120,7 @@ def hash_spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     lanes, starts, ends = eight_byte_lanes(values.view(np.uint8)), starts * values.itemsize, ends * values.itemsize
 
     def lane_hashes(at: np.ndarray, remaining: np.ndarray) -> np.ndarray:
-        return mix((lanes[at] & _LOW_BYTES[np.minimum(remaining, 8)]) + remaining.astype(np.uint64) * _GOLDEN)
+        return mix(mix(lanes[at] & _LOW_BYTES[np.minimum(remaining, 8)]) + remaining.astype(np.uint64) * _GOLDEN)
 
     hashes = lane_hashes(starts, ends - starts)
     long = np.flatnonzero(ends - starts > 8)

@@ -24,10 +24,11 @@ KEY = ["doc_order", "text_hash"]
 NULL_ID_ORDER = 2**63 - 1
 
 _BYTES_PER_CORE = 4 * 1024 * 1024
+
+# Spark takes these only from the session. Neither changes what a job computes or writes.
 _STAGE_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
-    "spark.sql.parquet.compression.codec": "zstd",
 }
 
 
@@ -93,10 +94,11 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
 def settled(rows: DataFrame) -> DataFrame:
     """Stage ``rows`` in the shared folder and release the shuffle files that went into them.
 
-    A job of several such steps then needs the disk of its largest step, and a lost executor costs part of one step.
+    Executors then hold the shuffle of one step at a time, and losing one costs part of one step. The staged table stays
+    until the application ends, or until :func:`rentlens.runtime.release` frees it.
     """
     with _session_settings(rows.sparkSession, _STAGE_SETTINGS):
-        return stage(rows)
+        return stage(rows, "zstd")
 
 
 @contextmanager

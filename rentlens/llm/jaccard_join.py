@@ -21,14 +21,23 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentlens.llm import shingles
 from rentlens.llm.arrays import Ragged
 from rentlens.llm.batches import Columns, chunk_bounds, map_batches, per_text, whole_groups
 from rentlens.llm.components import connected_components
-from rentlens.llm.corpus import KEY, join_findings, key_columns, keyed_texts, settled, text_or_empty, with_fields
+from rentlens.llm.corpus import (
+    KEY,
+    join_findings,
+    key_columns,
+    keyed_texts,
+    settled,
+    spare_name,
+    text_or_empty,
+    with_fields,
+)
 from rentlens.runtime import lookup_side, measure
 
 _SKETCH_CELLS = 2**20
@@ -51,7 +60,7 @@ def jaccard_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, t
     """Per input row: doc_id, its key, ``n_shingles``, ``component_id``, ``n_links`` and ``is_first``.
 
     A document's set holds its distinct shingles of ``shingle_words`` words, with A to Z lower-cased, or its whole word
-    sequence if that is shorter. Shingles are compared by 64-bit codes. Two documents link if their intersection is at
+    sequence if that is shorter. Shingles are compared by 58-bit hashes. Two documents link if their intersection is at
     least ``percent`` of their union. ``component_id`` is the smallest id reachable by links, ``n_links`` counts the
     linked documents, and ``is_first`` marks the first document of each component. ``tile_sets`` only bounds memory.
 
@@ -65,12 +74,16 @@ def jaccard_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, t
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 5, percent: int = 80, tile_sets: int = 128) -> DataFrame:
     """Of each component of :func:`jaccard_groups`, one row of its first document, with all its columns.
 
-    Links need no counting here, so every set that links with a pivot joins its core.
+    Of rows with the same id and text, the one stays whose other columns come first when written as JSON. Links need no
+    counting here, so every set that links with a pivot joins its core.
     """
     groups = _groups(docs, shingle_words, percent, tile_sets, core_percent=percent)
     per_document = groups.groupBy(*KEY, "is_first").count()
     joined, found = join_findings(docs, lookup_side(per_document.where(~F.col("is_first") | (F.col("count") > 1))))
-    of_repeated = joined.where(F.col(found)["is_first"]).dropDuplicates([found])
+    rank = spare_name(joined, "rank")
+    in_order = Window.partitionBy(found).orderBy(rank)
+    repeated = joined.where(F.col(found)["is_first"]).withColumn(rank, F.to_json(F.struct("*")))
+    of_repeated = repeated.withColumn(rank, F.row_number().over(in_order)).where(F.col(rank) == 1).drop(rank)
     return joined.where(F.col(found).isNull()).unionByName(of_repeated).drop(found)
 
 

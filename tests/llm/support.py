@@ -18,6 +18,11 @@ def prose(seed, n_words):
     return " ".join("".join(rng.choices(syllables, k=rng.randint(2, 3))) for _ in range(n_words))
 
 
+def unspaced(seed, n_characters):
+    """Random Han characters."""
+    return "".join(map(chr, random.Random(seed).choices(range(0x4E00, 0x5200), k=n_characters)))
+
+
 def edited(text, seed, n_edits):
     """The text with some words replaced."""
     rng, words = random.Random(seed), text.split(" ")

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from rentlens.llm import shingles
-from rentlens.llm.arrays import mix
+from rentlens.llm.arrays import hash_spans, mix
 from rentlens.llm.components import connected_components
 from rentlens.llm.jaccard_join import jaccard_groups, keep_one_per_group
 from rentlens.sources.tables import literal_table
@@ -77,6 +77,17 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted(kept) == sorted([(3, edited(text, 0, 1)), (3, other), (8, ""), (9, "")])
 
 
+def test_rows_that_tie_in_id_and_text_are_chosen_by_their_other_columns(spark):
+    rows = [(doc_id, prose(doc_id, 20), source) for doc_id, order in enumerate(["bca", "acb"]) for source in order]
+    assert [row["source"] for row in keep_one_per_group(documents(spark, rows)).collect()] == ["a", "a"]
+
+
+def test_swapping_shifted_halves_of_a_word_changes_its_hash():
+    step = 0x9E3779B97F4A7C15
+    lanes = np.array([5, 9, (9 - step) % 2**64, 5 + step], np.uint64)
+    assert len(set(hash_spans(lanes, np.array([0, 2]), np.array([2, 4])).tolist())) == 2
+
+
 def test_components_of_a_shuffled_path_and_a_star(spark):
     path = random.Random(0).sample(range(200), 200)
     edges = [*zip(path, path[1:]), *((999, leaf) for leaf in range(500, 600)), (7000, 7000)]

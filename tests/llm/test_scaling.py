@@ -25,7 +25,7 @@ def test_results_are_the_same_when_no_summary_is_small_enough_to_broadcast(spark
 @pytest.mark.parametrize("name", ["line_templates", "quality", "licenses", "personal_data", "mixing", "merkle"])
 def test_no_step_runs_python_or_a_cross_join(spark, monkeypatch, name):
     steps = []
-    monkeypatch.setattr(corpus, "stage", lambda rows: steps.append(rows) or runtime.stage(rows))
+    monkeypatch.setattr(corpus, "stage", lambda rows, codec: steps.append(rows) or runtime.stage(rows, codec))
     steps.append(OPERATORS[name][0](documents(spark, TEXTS)))
     assert not re.search("CartesianProduct|NestedLoop|Python|InArrow|InPandas", "".join(map(physical_plan, steps)))
 
