@@ -1,21 +1,27 @@
-"""A pair of interpolated Kneser-Ney bigram models, one per class, that share their backoff counts.
+"""Two interpolated Kneser-Ney bigram models, one per class, that share their backoff counts.
 
-Two models fitted apart would differ by chance on every rare expression, and that noise would drown the few words that
-matter. Here both start from the pooled counts. Only a word or word pair whose split between the classes is significant
-gets class counts of its own, as a lift on the pooled count; a rare pair inherits the lift of its last word. Per class:
+Each class has its own count n(x, y) of an event y after a context x, and one formula serves all levels:
 
-    P(w | v) = (n(v, w) - discount) * lift(v, w) / sum of n(v, x) * lift(v, x) over x  +  backoff(v) * continuation(w)
+    P(y | x)      = (max(n(x, y) - D, 0) + D * types(x) * shared(y | x)) / n(x)
+    shared(y | x) = (max(m(x, y) - D, 0) + D * types(x) * lower(y)) / m(x)
 
-where continuation(w) is proportional to lift(w) times the number of different words that w follows in either class.
+D is the discount, n(x) and m(x) are sums over y, and types(x) counts the y with a count in that line. A line without
+counts for x passes its last factor on. As always in Kneser-Ney, a backoff count is a count of types: m(x, y) is the
+number of classes that have the event. So what only one class has met still has a fair chance in the other.
 
-A word whose stem speaks more clearly for class 1 than the word itself is read as that stem, in fitting and in scoring.
-So an inflection that the examples hold once, or never, gets the counts of all its relatives.
+- For a word after the previous word, n counts the class's texts that have the pair. ``lower`` is the continuation
+  probability P(stem) * P(word | stem), where the stem is the word's first bytes, so inflections share their evidence.
+- For a word within its stem, and for a stem, n counts the class's different pairs that end in it. ``lower`` gives all
+  its mass to the unknown word or stem.
+
+No count is pruned. Words and pairs are known by 64-bit hashes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -23,171 +29,149 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentlens.llm.arrays import gram_hashes, mix, normalised_words
+from rentlens.llm.arrays import WORD_BREAKS, Ragged, hash_spans, mix, normalised, split_words
 from rentlens.llm.batches import Columns, map_chunks
 from rentlens.llm.corpus import settled
-from rentlens.llm.stems import count_forms, stemmed_words
-from rentlens.runtime import lookup_side
+from rentlens.runtime import release
+
+PAIR = ("previous", "word", "stem")
 
-_CLASSES = ("0", "1")
+# What the table of counts has for a key. The numbers of types are 0 for an event.
+COUNTS = ("n_0", "n_1", "types_0", "types_1", "types")
+
+_NO_CONTEXT, _START_OF_TEXT = 0, 1
 
 
 @dataclass(frozen=True)
 class Smoothing:
-    """``significance`` is the G statistic over documents from which an expression gets class counts of its own.
+    """The ``discount`` of all levels, the length of a stem, and the weight of class 1's own model in its texts.
 
-    A stem needs ``stem_significance``, and must occur mostly in class 1. The model keeps ``max_entries`` words and as
-    many stems and pairs, the significant and the frequent first. The mass of the others moves to the backoff, so the
-    model stays normalised and its broadcast below 88 bytes per entry.
+    Most words of a toxic text are ordinary. So such a text is modelled as drawing each word from the model of class 1
+    with chance ``own_weight``, and otherwise from that of class 0. At 1, chance differences between the classes on
+    ordinary words drown the few words that matter.
     """
 
     discount: float = 0.75
-    significance: float = 12.0
-    max_entries: int = 250_000
-    stem_significance: float = 20.0
-
-
-@dataclass(frozen=True)
-class ClassModels:
-    """The two models. Each array has a row per class, and a last column for the unknown word or pair."""
-
-    stems: pd.Index
-    words: pd.Index
-    pairs: pd.Index
-    continuation: np.ndarray
-    backoff: np.ndarray
-    direct: np.ndarray
-
-    def probabilities(self, previous: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """P(word | previous) under each class, for places in ``self.words``; -1 is the unknown word."""
-        pairs = self.pairs.get_indexer(previous << 32 | words)
-        backed_off = self.backoff.take(previous, axis=1) * self.continuation.take(words, axis=1)
-        return self.direct.take(pairs, axis=1) + backed_off
-
-    def log_ratios(self, texts: pa.Array) -> np.ndarray:
-        """Per text, its log-likelihood under class 1 minus that under class 0, per word; 0 without words."""
-        hashes = stemmed_words(texts, self.stems)
-        words = self.words.get_indexer(hashes.values)
-        previous = np.roll(np.where(hashes.window_starts(2), words, -1), 1)
-        ordinary, marked = self.probabilities(previous, words)
-        return np.bincount(hashes.owners(), np.log(marked / ordinary), len(texts)) / np.maximum(hashes.lengths, 1)
-
-
-def fit_class_models(examples: DataFrame, smoothing: Smoothing = Smoothing()) -> ClassModels:
-    """Fit the models to a table of ``text`` and ``label`` (0 or 1). Only the pruned model leaves the cluster."""
-    stems = _telling_stems(examples, smoothing)
-    schema = "previous bigint, word bigint, n bigint, label int"
-    occurrences = map_chunks(examples, lambda rows: _occurrences(rows, stems), schema)
-    counts = settled(
-        occurrences.groupBy("previous", "word").agg(
-            F.sum("n").alias("n"), F.count("*").alias("n_docs"), F.sum("label").alias("n_marked")
-        )
-    )
-    is_word = F.col("previous").isNull()
-    prior = _prior(counts.where(is_word))
-    shares = counts.withColumn("share", _own_share(prior, smoothing.significance))
-
-    words = shares.where(is_word)
-    telling = lookup_side(words.where(F.col("share").isNotNull()).select("word", "share"))
-    own_share = F.when(F.col("word_share").isNull() & F.col("previous_share").isNull(), F.col("share"))
-    pairs = (
-        shares.where(~is_word)
-        .join(telling.toDF("word", "word_share"), "word", "left")
-        .join(telling.toDF("previous", "previous_share"), "previous", "left")
-        .withColumn("share", own_share)
-        .withColumns(_lifts(F.coalesce("share", "word_share"), prior))
-    )
-    weighted = [F.sum(F.col("n") * F.col(f"lift_{c}")).alias(f"total_{c}") for c in _CLASSES]
-    vocabulary = (
-        _leading(words, smoothing)
-        .withColumns(_lifts(F.col("share"), prior))
-        .join(counts.where(~is_word).groupBy("word").agg(F.count("*").alias("n_contexts")), "word", "left")
-        .join(pairs.groupBy(F.col("previous").alias("word")).agg(*weighted), "word", "left")
-        .select("word", "n_contexts", "lift_0", "lift_1", "total_0", "total_1")
-    )
-    kept_pairs = _leading(pairs, smoothing).select("previous", "word", "n", "lift_0", "lift_1")
-    tables = (table.fillna(0).toArrow().to_pandas() for table in (vocabulary, kept_pairs))
-    return _normalised(stems, *tables, counts.where(~is_word).count(), smoothing.discount)
-
-
-def _telling_stems(examples: DataFrame, smoothing: Smoothing) -> pd.Index:
-    """The stems and whole words that speak for class 1, the most significant first."""
-    forms = settled(count_forms(examples))
-    evidence = _g_statistic(_prior(forms))
-    telling = forms.where((2 * F.col("n_marked") > F.col("n_docs")) & (evidence >= smoothing.stem_significance))
-    leading = telling.orderBy(evidence.desc(), "form").limit(smoothing.max_entries).select("form")
-    return pd.Index(np.array([form for (form,) in leading.collect()], np.int64).view(np.uint64))
-
-
-def _occurrences(rows: pa.RecordBatch, stems: pd.Index) -> Iterator[Columns]:
-    """How often each text has each word, where ``previous`` is null, and each pair of words.
-
-    Different words are counted apart even if they are read as one stem, so a stem's counts are the sum of theirs.
-    """
-    words, labels = stemmed_words(rows["text"], stems), rows["label"].to_numpy()
-    spellings, owners = normalised_words(rows["text"]).values, words.owners()
-    for size in (1, 2):
-        starts = np.flatnonzero(words.window_starts(size))
-        in_text = gram_hashes(spellings, size)[starts] + mix(owners[starts].astype(np.uint64))
-        _, firsts, counts = np.unique(in_text, return_index=True, return_counts=True)
-        at = starts[firsts]
-        previous = words.values[at] if size == 2 else pa.nulls(len(at), pa.int64())
-        yield previous, words.values[at + size - 1], counts, labels[owners[at]]
+    stem_bytes: int = 5
+    own_weight: float = 0.005
 
+    def __post_init__(self) -> None:
+        if not (0 < self.discount < 1 and 0 < self.own_weight <= 1 and self.stem_bytes > 0):
+            raise ValueError("discount must lie between 0 and 1, own_weight above 0 and up to 1, stem_bytes above 0")
 
-def _prior(counts: DataFrame) -> float:
-    n_docs, n_marked = counts.agg(F.sum("n_docs"), F.sum("n_marked")).first()
-    return ((n_marked or 0) + 0.5) / ((n_docs or 0) + 1)
 
+class Tokens(NamedTuple):
+    """For each word of some texts: the number of its text, and the keys of its predecessor, itself and its stem."""
 
-def _g_statistic(prior: float) -> Column:
-    """How far the share of class 1 among the documents with an expression lies from the prior."""
-    n_docs, n_marked = F.col("n_docs"), F.col("n_marked")
+    owners: np.ndarray
+    previous: np.ndarray
+    words: np.ndarray
+    stems: np.ndarray
 
-    def deviance(seen: Column, expected_share: float) -> Column:
-        return F.when(seen > 0, 2 * seen * F.log(seen / (n_docs * expected_share))).otherwise(0.0)
+    @classmethod
+    def of(cls, texts: pa.Array, stem_bytes: int) -> Tokens:
+        """The words of valid UTF-8 texts, without regard to case or punctuation."""
+        plain = normalised(texts)
+        words, starts, ends = split_words(plain, WORD_BREAKS)
+        stems = mix(~hash_spans(Ragged.of(plain).values, starts, np.minimum(ends, starts + stem_bytes)))
+        previous = np.roll(np.where(words.window_starts(2), mix(words.values), np.uint64(_START_OF_TEXT)), 1)
+        return cls(words.owners(), *(keys.view(np.int64) for keys in (previous, words.values, stems)))
 
-    return deviance(n_marked, prior) + deviance(n_docs - n_marked, 1 - prior)
+    def levels(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """The keys of the context and the event at each level: stem, word, pair."""
+        return [
+            (np.full_like(self.stems, _NO_CONTEXT), self.stems),
+            (~self.stems, self.words),
+            (self.previous, self.previous ^ self.words),
+        ]
 
 
-def _own_share(prior: float, significance: float) -> Column:
-    """The smoothed share of class 1 among the documents with an expression; null unless it differs from the prior."""
-    return F.when(_g_statistic(prior) >= significance, (F.col("n_marked") + prior) / (F.col("n_docs") + 1))
+class CountShard(NamedTuple):
+    """Some sorted keys with their counts. Few rows of counts differ, so a key takes about ten bytes."""
 
+    keys: np.ndarray
+    codes: np.ndarray
+    counts: np.ndarray
 
-def _lifts(share: Column, prior: float) -> dict[str, Column]:
-    known = F.coalesce(share, F.lit(prior))
-    return {"lift_0": (1 - known) / (1 - prior), "lift_1": known / prior}
+    @classmethod
+    def of(cls, entries: pa.Table) -> CountShard:
+        """From rows of the table of counts."""
+        rows = entries.sort_by("key").to_pandas()
+        codes = rows.groupby(list(COUNTS)).ngroup().to_numpy()
+        counts = np.zeros((codes.max(initial=0) + 1, len(COUNTS)))
+        counts[codes] = rows[list(COUNTS)]
+        return cls(rows["key"].to_numpy(), codes.astype(np.min_scalar_type(len(counts))), counts)
 
 
-def _leading(entries: DataFrame, smoothing: Smoothing) -> DataFrame:
-    order = [F.col("share").isNull(), F.desc("n"), "previous", "word"]
-    return entries.where(F.col("n_docs") > 1).orderBy(*order).limit(smoothing.max_entries)
-
-
-def _normalised(
-    stems: pd.Index, vocabulary: pd.DataFrame, pairs: pd.DataFrame, n_all_pairs: int, discount: float
-) -> ClassModels:
-    def by_class(table: pd.DataFrame, name: str) -> np.ndarray:
-        return np.array([table[f"{name}_{c}"] for c in _CLASSES], float)
-
-    def with_unknown(values: np.ndarray, unknown: float) -> np.ndarray:
-        return np.append(values, np.full((len(_CLASSES), 1), unknown), axis=1)
-
-    vocabulary = vocabulary.sort_values("word")
-    pairs = pairs[pairs["previous"].isin(vocabulary["word"]) & pairs["word"].isin(vocabulary["word"])]
-    pairs = pairs.sort_values(["previous", "word"])
-    previous, following = (pd.Index(vocabulary["word"]).get_indexer(pairs[name]) for name in ("previous", "word"))
-
-    direct = (pairs["n"].to_numpy() - discount) * by_class(pairs, "lift") / by_class(vocabulary, "total")[:, previous]
-    backoff = 1 - np.array([np.bincount(previous, of_class, len(vocabulary)) for of_class in direct])
-    n_contexts = vocabulary["n_contexts"].to_numpy()
-    continuation = with_unknown((n_contexts + 1) * by_class(vocabulary, "lift"), n_all_pairs - n_contexts.sum() + 1)
-    return ClassModels(
-        stems,
-        pd.Index(vocabulary["word"].to_numpy().view(np.uint64)),
-        pd.Index(previous << 32 | following),
-        continuation / continuation.sum(axis=1, keepdims=True),
-        with_unknown(backoff, 1),
-        with_unknown(direct, 0),
-    )
+@dataclass(frozen=True)
+class ClassModels:
+    """Both models. Shard i of a power of two holds the keys with remainder i, or all of those that will be asked."""
+
+    shards: Sequence[CountShard]
+    smoothing: Smoothing
+
+    def probabilities(self, tokens: Tokens) -> np.ndarray:
+        """P(word | previous word), with a row per class."""
+        stems, words, pairs = tokens.levels()
+        return self._level(*pairs, lower=self._level(*stems) * self._level(*words))
+
+    def log_ratios(self, texts: pa.Array) -> Columns:
+        """Per text: its log-likelihood as class 1 minus that as class 0, per word, and the number of its words."""
+        tokens, weight = Tokens.of(texts, self.smoothing.stem_bytes), self.smoothing.own_weight
+        ordinary, marked = self.probabilities(tokens)
+        totals = np.bincount(tokens.owners, np.log(1 - weight + weight * marked / ordinary), len(texts))
+        n_words = np.bincount(tokens.owners, minlength=len(texts))
+        return totals / np.maximum(n_words, 1), n_words
+
+    def _level(self, contexts: np.ndarray, events: np.ndarray, lower: np.ndarray | None = None) -> np.ndarray:
+        n, (totals, types, all_types) = self._look_up(events, 2), np.split(self._look_up(contexts, 5), [2, 4])
+        n_classes = (n > 0).sum(axis=0)
+        shared = self._interpolated(n_classes, types.sum(axis=0), all_types, n_classes == 0 if lower is None else lower)
+        return self._interpolated(n, totals, types, shared)
+
+    def _interpolated(self, n: np.ndarray, total: np.ndarray, types: np.ndarray, lower: np.ndarray) -> np.ndarray:
+        discount = self.smoothing.discount
+        mass = np.maximum(n - discount, 0) + discount * types * lower
+        return np.where(total > 0, mass / np.maximum(total, 1), lower)
+
+    def _look_up(self, keys: np.ndarray, n_counts: int) -> np.ndarray:
+        numbers, distinct = pd.factorize(keys, sort=True)
+        counts, remainders = np.zeros((len(distinct), n_counts)), distinct & len(self.shards) - 1
+        for remainder, shard in enumerate(self.shards):
+            if len(shard.keys):
+                own = np.flatnonzero(remainders == remainder)
+                at = shard.keys.searchsorted(distinct[own])
+                is_known = shard.keys.take(at, mode="clip") == distinct[own]
+                counts[own[is_known]] = shard.counts[shard.codes[at[is_known]], :n_counts]
+        return counts.T.take(numbers, axis=1)
+
+
+def pair_occurrences(examples: DataFrame, stem_bytes: int) -> DataFrame:
+    """``previous``, ``word`` and ``stem`` of each different pair of each ``text``, with the example's other columns."""
+    others = examples.drop("text").schema
+
+    def distinct_pairs(rows: pa.RecordBatch) -> Iterator[Columns]:
+        owners, previous, words, stems = Tokens.of(rows["text"], stem_bytes)
+        at = np.unique(previous ^ words ^ mix(owners.view(np.uint64)).view(np.int64), return_index=True)[1]
+        yield previous[at], words[at], stems[at], *rows.select(others.names).take(owners[at]).columns
+
+    return map_chunks(examples, distinct_pairs, f"previous bigint, word bigint, stem bigint, {others.toDDL()}")
+
+
+def count_table(pairs: DataFrame) -> DataFrame:
+    """The ``key`` and ``COUNTS`` of every event and context, staged, from the ``n_0`` and ``n_1`` of each ``PAIR``."""
+    totals = [F.sum(name).alias(name) for name in ("n_0", "n_1")]
+    types = [F.count_if(F.col(name) > 0).alias(name) for name in ("n_0", "n_1")]
+    pairs = pairs.where(F.col("n_0") + F.col("n_1") > 0)
+    words = settled(pairs.groupBy("word", "stem").agg(*types))
+    stems = words.groupBy("stem").agg(*totals)
+
+    def level(events: DataFrame, context: Column, event: Column) -> DataFrame:
+        contexts = events.groupBy(context.cast("bigint").alias("key")).agg(*totals, *types, F.count("*"))
+        return contexts.toDF("key", *COUNTS).union(events.select(event, "n_0", "n_1", F.lit(0), F.lit(0), F.lit(0)))
+
+    previous, word, stem = map(F.col, PAIR)
+    lower_levels = level(stems, F.lit(_NO_CONTEXT), stem).union(level(words, F.bitwise_not(stem), word))
+    table = settled(lower_levels.union(level(pairs, previous, previous.bitwiseXOR(word))))
+    release(words)
+    return table

@@ -1,11 +1,15 @@
 """Scoring toxicity by how much better a language model of toxic texts explains a text than one of ordinary texts.
 
 The models are those of :mod:`rentlens.llm.kneser_ney`. Their log-likelihood ratio per word becomes a probability by a
-logistic curve, fitted on labelled texts that the models have not seen. Scoring is one pass without a shuffle.
+logistic curve. The curve is fitted on a fifth of the examples against models of the rest, and the final models then
+learn from all. Counts that measure small enough are broadcast, and scoring is one pass without a shuffle. Otherwise
+each text fetches its own counts by a join. Both ways give the same scores.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,95 +17,173 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rentlens.llm import kneser_ney
 from rentlens.llm.arrays import gram_hashes, normalised_words
-from rentlens.llm.batches import Columns, per_text
-from rentlens.llm.corpus import settled, text_or_empty, with_fields
-from rentlens.llm.kneser_ney import ClassModels, Smoothing, fit_class_models
-from rentlens.runtime import lookup_side
+from rentlens.llm.batches import Columns, map_chunks, per_text
+from rentlens.llm.corpus import settled, spare_name, text_or_empty, with_fields
+from rentlens.llm.kneser_ney import COUNTS, PAIR, ClassModels, CountShard, Smoothing, Tokens
+from rentlens.runtime import interim_stages, lookup_side
 
+# So many counts take 160 to 190 MB in a Python worker.
+MAX_BROADCAST_KEYS = 16_000_000
+_KEYS_PER_SHARD = 750_000
+
+_RATIO = "log_ratio double, n_words bigint"
 _FAMILY_WORDS = 5
 _CALIBRATION_FOLDS = 5
 _SLOPE_PENALTY = 1e-4
 
-# Ratios beyond this count by their logarithm, so that the extreme ones of very short texts do not flatten the curve.
-_RATIO_SCALE = 0.02
+# A text counts as if it had this many words without evidence more, so one odd word in a few decides nothing.
+_NEUTRAL_WORDS = 30
+
+# Ratios beyond this count by their logarithm, so that a few extreme ones do not flatten the curve.
+_RATIO_SCALE = 0.01
+
+
+class LanguageModels:
+    """The class models of a table of counts, ready to score a corpus."""
+
+    def __init__(self, counts: DataFrame, smoothing: Smoothing, max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> None:
+        self.counts, self.smoothing, self._shards = counts, smoothing, []
+        if (n_keys := counts.count()) <= max_broadcast_keys:
+            n_shards = 2 ** math.ceil(math.log2(max(n_keys / _KEYS_PER_SHARD, 1)))
+            for remainder in range(n_shards):
+                entries = counts.where(F.pmod("key", F.lit(n_shards)) == remainder).toArrow()
+                self._shards.append(counts.sparkSession.sparkContext.broadcast(CountShard.of(entries)))
+
+    def with_log_ratio(self, docs: DataFrame) -> DataFrame:
+        """Add ``log_ratio`` and ``n_words``; see :meth:`ClassModels.log_ratios`."""
+        shards, smoothing = self._shards, self.smoothing
+
+        def from_broadcast(texts: pa.Array) -> Columns:
+            return ClassModels([shard.value for shard in shards], smoothing).log_ratios(texts)
+
+        def from_entries(texts: pa.Array, entries: pa.Array) -> Columns:
+            own = CountShard.of(pa.Table.from_struct_array(entries.flatten()))
+            return ClassModels([own], smoothing).log_ratios(texts)
+
+        if shards:
+            return with_fields(docs, per_text(from_broadcast, _RATIO, _valid_text()))
+        found = spare_name(docs, "findings")
+        per_text_hash = settled(self._entries_per_text(docs)).select(F.struct("*").alias(found))
+        joined = docs.join(per_text_hash, F.xxhash64(_valid_text()) == F.col(found)["text_hash"], "left")
+        return with_fields(joined, per_text(from_entries, _RATIO, _valid_text(), F.col(found)["entries"])).drop(found)
+
+    def close(self) -> None:
+        """Free the broadcast. No frame that these models have scored can be computed afterwards."""
+        for shard in self._shards:
+            shard.destroy(blocking=True)
+
+    def _entries_per_text(self, docs: DataFrame) -> DataFrame:
+        stem_bytes = self.smoothing.stem_bytes
+
+        def wanted_keys(rows: pa.RecordBatch) -> Iterator[Columns]:
+            tokens = Tokens.of(rows["text"], stem_bytes)
+            for keys in (keys for level in tokens.levels() for keys in level):
+                wanted = pa.table({"row": tokens.owners, "key": keys}).group_by(["row", "key"]).aggregate([])
+                yield rows["text_hash"].take(wanted["row"].to_numpy()), wanted["key"].to_numpy()
+
+        texts = docs.select(_valid_text().alias("text")).distinct().withColumn("text_hash", F.xxhash64("text"))
+        wanted = map_chunks(texts, wanted_keys, "text_hash bigint, key bigint")
+        entries = F.collect_list(F.struct("key", *COUNTS)).alias("entries")
+        return wanted.join(self.counts.hint("merge"), "key").groupBy("text_hash").agg(entries)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """The two language models, and the line that turns their damped log-ratio into the log-odds of toxic."""
 
-    language_models: ClassModels
+    language_models: LanguageModels
     slope: float
     intercept: float
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Add ``log_ratio`` and ``score``, the probability that the text is toxic. Only ``text`` is looked at.
+        """Add ``log_ratio``, ``n_words`` and ``score``, the probability that the text is toxic. Only ``text`` counts.
 
         A null, empty or wordless text has ratio 0, and the score of a text without evidence. Each row is scored alone,
         so repeated rows agree. Other columns pass through unless named like the added ones, and an empty table gives
         an empty result.
         """
         log_odds = self.slope * _damped_ratio() + self.intercept
-        return _with_log_ratio(docs, self.language_models).withColumn("score", 1 / (1 + F.exp(-log_odds)))
+        return self.language_models.with_log_ratio(docs).withColumn("score", 1 / (1 + F.exp(-log_odds)))
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 40_000, smoothing: Smoothing = Smoothing()
+    docs: DataFrame,
+    labels: DataFrame,
+    max_examples: int = 40_000,
+    smoothing: Smoothing = Smoothing(),
+    max_broadcast_keys: int = MAX_BROADCAST_KEYS,
 ) -> ToxicityModel:
     """Learn from the documents whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
 
     At most ``max_examples`` labelled ids are used, drawn by hash. Null ids and labels are ignored, and an id labelled
-    both ways is toxic. Copies and most near copies count once. Without examples of both classes, all texts get the same
-    score, the smoothed share of toxic examples.
+    both ways is toxic. Equal texts of one class count once. Where the examples are too few to show that a higher ratio
+    means more toxic, the curve has slope 1 through the smoothed share of toxic examples. Without examples of both
+    classes, every text gets that share. ``max_broadcast_keys`` affects memory and speed, not scores.
     """
+    held_back, classes = F.col("is_held_back"), {f"n_{label}": F.col("label") == label for label in (0, 1)}
+    of_all = [F.count_if(in_class).alias(name) for name, in_class in classes.items()]
+    of_rest = F.struct(*(F.count_if(in_class & ~held_back).alias(name) for name, in_class in classes.items()))
+    with interim_stages() as keep:
+        examples = settled(_examples(docs, labels, max_examples))
+        occurrences = kneser_ney.pair_occurrences(examples, smoothing.stem_bytes)
+        pairs = settled(occurrences.groupBy(*PAIR).agg(*of_all, of_rest.alias("rest")))
+        with interim_stages():
+            trial = LanguageModels(kneser_ney.count_table(pairs.select(*PAIR, "rest.*")), smoothing, max_broadcast_keys)
+            unseen = trial.with_log_ratio(examples.where(held_back))
+            points = unseen.groupBy(F.round(_damped_ratio(), 3), "label").count().collect()
+            trial.close()
+        n_ordinary, n_toxic = examples.agg(*of_all).first()
+        counts = keep(kneser_ney.count_table(pairs))
+    uncalibrated = float(n_toxic > 0 and n_ordinary > 0), math.log((n_toxic + 1) / (n_ordinary + 1))
+    line = _logistic_line(*np.array(sorted(points), float).reshape(-1, 3).T) or uncalibrated
+    return ToxicityModel(LanguageModels(counts, smoothing, max_broadcast_keys), *line)
+
+
+def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    """Each distinct ``text`` and ``label``, and whether it ``is_held_back`` for calibration."""
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").cast("int").isin(0, 1))
     per_id = usable.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("label"))
     drawn = per_id.join(docs.select("doc_id"), "doc_id", "semi").orderBy(F.xxhash64("doc_id")).limit(max_examples)
-    texts = docs.select("doc_id", F.make_valid_utf8(text_or_empty()).alias("text"))
-    labelled = texts.join(lookup_side(drawn), "doc_id")
-    in_families = with_fields(labelled, per_text(_families, "family bigint", F.col("text")))
-    examples = settled(in_families.groupBy("family", "label").agg(F.min("text").alias("text")))
+    labelled = docs.select("doc_id", _valid_text().alias("text")).join(lookup_side(drawn), "doc_id")
+    in_families = with_fields(labelled.drop("doc_id").distinct(), per_text(_families, "family bigint", F.col("text")))
+    is_held_back = F.pmod(F.xxhash64("family"), F.lit(_CALIBRATION_FOLDS)) == 0
+    return in_families.select("text", "label", is_held_back.alias("is_held_back"))
 
-    calibrates = F.pmod(F.xxhash64("family"), F.lit(_CALIBRATION_FOLDS)) == 0
-    language_models = fit_class_models(examples.where(~calibrates), smoothing)
-    unseen = _with_log_ratio(examples.where(calibrates), language_models)
-    points = unseen.groupBy(F.round(_damped_ratio(), 2), "label").count().collect()
-    return ToxicityModel(language_models, *_logistic_line(*np.array(sorted(points), float).reshape(-1, 3).T))
 
+def _valid_text() -> Column:
+    return F.make_valid_utf8(text_or_empty())
 
-def _damped_ratio() -> Column:
-    return F.asinh(F.col("log_ratio") / _RATIO_SCALE)
 
-
-def _with_log_ratio(docs: DataFrame, language_models: ClassModels) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(language_models)
-    text = F.make_valid_utf8(text_or_empty())
-    return with_fields(docs, per_text(lambda texts: [shared.value.log_ratios(texts)], "log_ratio double", text))
+def _damped_ratio() -> Column:
+    return F.asinh(F.col("log_ratio") * F.col("n_words") / (F.col("n_words") + _NEUTRAL_WORDS) / _RATIO_SCALE)
 
 
 def _families(texts: pa.Array) -> Columns:
-    """The smallest shingle hash of each text. Two texts share it with the probability of their Jaccard similarity."""
+    """The smallest shingle hash of each text. Near copies mostly share it, and so are held back together."""
     shingles = (gram_hashes(words, min(len(words), _FAMILY_WORDS) or 1) for words in normalised_words(texts).split())
     return [np.array([hashes.min() if len(hashes) else 0 for hashes in shingles], np.uint64)]
 
 
-def _logistic_line(ratios: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept by Platt's method: Newton steps towards labels softened by the size of their class."""
+def _logistic_line(ratios: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> tuple[float, float] | None:
+    """Slope and intercept by Platt's method: Newton steps towards labels softened by the size of their class.
+
+    None unless the points have both labels and the line rises.
+    """
     n_toxic, n_ordinary = counts @ labels, counts @ (1 - labels)
-    flat = np.array([0.0, np.log((n_toxic + 1) / (n_ordinary + 1))])
     if not n_toxic or not n_ordinary:
-        return tuple(flat.tolist())
+        return None
     targets = np.where(labels == 1, (n_toxic + 1) / (n_toxic + 2), 1 / (n_ordinary + 2))
     inputs, penalty = np.column_stack([ratios, np.ones_like(ratios)]), np.diag([_SLOPE_PENALTY, 1e-9])
 
     def loss(line: np.ndarray) -> float:
         return counts @ (np.logaddexp(0, inputs @ line) - targets * (inputs @ line)) + line @ penalty @ line / 2
 
-    line = flat
+    line = np.array([0.0, np.log((n_toxic + 1) / (n_ordinary + 1))])
     for _ in range(100):
         chances = np.exp(-np.logaddexp(0, -inputs @ line))
         curvature = inputs.T * (counts * chances * (1 - chances)) @ inputs + penalty
         step = np.linalg.solve(curvature, inputs.T @ (counts * (chances - targets)) + penalty @ line)
         line = min((line - step / 2**halvings for halvings in range(8)), key=loss)
-    return tuple((line if line[0] > 0 else flat).tolist())
+    return tuple(line.tolist()) if line[0] > 0 else None

@@ -2,6 +2,7 @@
 
 import hashlib
 import itertools
+import math
 import re
 import string
 from collections import Counter, defaultdict
@@ -207,3 +208,78 @@ def spelling_groups(counts, dominance):
         return root(forms[word]) if forms[word] else word
 
     return [(word, forms[word], root(word), n, len(near[word]), counts.get(forms[word])) for word, n in counts.items()]
+
+
+class KneserNey:
+    """Both class models over texts of lower-case words, from pairs of text and label."""
+
+    def __init__(self, examples, discount, stem_bytes, own_weight):
+        self.discount, self.stem_bytes, self.own_weight = discount, stem_bytes, own_weight
+        self.counts = defaultdict(lambda: (Counter(), Counter()))
+        for text, label in set(examples):
+            for previous, word in set(self.pairs(text)):
+                if not self.counts["after", previous][label][word]:
+                    stem = word.encode()[:stem_bytes]
+                    self.counts["within", stem][label][word] += 1
+                    self.counts["stems"][label][stem] += 1
+                self.counts["after", previous][label][word] += 1
+
+    @staticmethod
+    def pairs(text):
+        return list(itertools.pairwise([None, *words(text)]))
+
+    def level(self, context, event, label, lower=None):
+        by_class = self.counts[context]
+        shared = Counter(itertools.chain(*by_class))
+        chance = float(event not in shared) if lower is None else lower
+        for counts in filter(None, (shared, by_class[label])):
+            chance = (max(counts[event] - self.discount, 0) + self.discount * len(counts) * chance) / counts.total()
+        return chance
+
+    def probability(self, previous, word, label):
+        stem = word.encode()[: self.stem_bytes]
+        continuation = self.level("stems", stem, label) * self.level(("within", stem), word, label)
+        return self.level(("after", previous), word, label, continuation)
+
+    def log_ratio(self, text):
+        chances = [[self.probability(*pair, label) for label in (0, 1)] for pair in self.pairs(text)]
+        toxic = sum(math.log((1 - self.own_weight) * plain + self.own_weight * own) for plain, own in chances)
+        return (toxic - sum(math.log(plain) for plain, _ in chances)) / max(len(chances), 1)
+
+
+def line_templates(texts, depth, min_docs, similarity):
+    """The recurring template of each line that has one, by id and line number."""
+
+    def has_letter(tokens):
+        return any(map(str.isalpha, "".join(tokens)))
+
+    def shape_of(line):
+        masked = tuple("<*>" if re.search("[0-9]", token) else token for token in words(line))
+        return (masked, True) if has_letter(masked) else (tuple(words(line)), False)
+
+    shapes = {(n, at): shape_of(line) for n, text in texts.items() for at, line in enumerate((text or "").split("\n"))}
+    holders, leaves, templates = defaultdict(set), defaultdict(dict), {}
+    for (doc_id, _), shape in shapes.items():
+        holders[shape].add(texts[doc_id])
+    for (tokens, is_masked), found in holders.items():
+        if tokens and len(found) >= min_docs:
+            templates[tokens] = " ".join(tokens)
+        if is_masked:
+            leaves[len(tokens), tokens[:depth]][tokens] = {tokens} if tokens in templates else found
+
+    for (size, _), leaf in leaves.items():
+        support = Counter(field for tokens, found in leaf.items() for field in enumerate(tokens) for _ in found)
+        needed, own, arrivals = min(size, depth + math.ceil(similarity * (size - depth))), {}, defaultdict(set)
+        for tokens, found in leaf.items():
+            for level in sorted({support[field] for field in enumerate(tokens)}, reverse=True):
+                own[tokens] = frozenset(field for field in enumerate(tokens) if support[field] >= level)
+                if len(own[tokens]) >= needed and has_letter(token for _, token in own[tokens]):
+                    break
+            arrivals[own[tokens]] |= found
+        recurring = [constants for constants, found in arrivals.items() if len(found) >= min_docs]
+        for tokens in leaf:
+            fitting = filter(set(enumerate(tokens)).issuperset, recurring)
+            choices = [own[tokens]] if own[tokens] in recurring else fitting
+            if spelled := [" ".join(kept.get(at, "<*>") for at in range(size)) for kept in map(dict, choices)]:
+                templates[tokens] = min(spelled)
+    return {place: templates[tokens] for place, (tokens, _) in shapes.items() if tokens in templates}
