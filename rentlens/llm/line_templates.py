@@ -1,50 +1,58 @@
 """Dropping boilerplate lines with a log-template tree, in DataFrame operations only.
 
 The tree has a fixed depth, as in the Drain log parser (He et al., 2017): a line's token count and its leading tokens
-lead to a leaf. Within a leaf, a token that many lines share at one position is a constant, and any other is a variable
-field. So "Posted by ann in the main forum" and "Posted by bob in the main forum" have one template. Counting replaces
-that parser's line-by-line merging, so the templates do not depend on the order of the rows.
+lead to a leaf. Within a leaf, a line's constants are those of its tokens that most lines share at the same position,
+and the others are variable fields. So "Posted by ann in the main forum" and "Posted by bob in the main forum" have one
+template. Counting replaces that parser's line-by-line merging, so the templates do not depend on the order of the rows.
 
-A leaf may hold any number of templates. Lines that get no recurring one are split into groups by the tokens they share,
-and counted again there. What is left of the leaf is then searched anew, until it no longer shrinks.
+Each line ranks its own tokens, so a leaf may hold any number of templates of any share. The tokens are counted once,
+and the number of steps does not depend on the data.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentlens.llm.corpus import KEY, WORD, join_findings, keyed_texts, settled
+from rentlens.llm.corpus import KEY, WORD, join_findings, keyed_texts, settled, with_fields
 from rentlens.llm.expressions import indexes, let
-from rentlens.runtime import lookup_side, measure
+from rentlens.operators.selection import head_per_group
+from rentlens.runtime import interim_stages, lookup_side
 
 WILDCARD = "<*>"
 _NUMERIC_TOKEN = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"
-_SHAPE = ["leaf", "shape_id"]
+_LETTER = r"\p{L}"
 
 
 @dataclass(frozen=True)
 class TemplateTree:
     """When lines share a template, and when a template is boilerplate.
 
-    ``depth`` leading tokens choose the leaf. Tokens with a digit are variable from the start. Any other token is a
-    constant if it stands at its position in ``min_docs`` of the leaf's lines and in ``constant_share`` of them. A line
-    is generalised only if ``similarity`` of its tokens after the leading ones are constants; otherwise it is its own
-    template. A template recurs if ``min_docs`` different texts have it. Lines without a recurring template are counted
-    again among themselves and in groups that share a token, so a template need not reach the share of its whole leaf.
+    Tokens with a digit are masked, unless that leaves the line without a letter: a row of numbers or a lone URL is
+    compared as it stands. The token count and ``depth`` leading tokens choose the leaf. A token's support is the number
+    of the leaf's lines that have it at its position, and a line counts once per text.
+
+    A line's constants are its best supported tokens: as many as make up the leading ones and ``similarity`` of the
+    rest and include a letter, and all that tie with the last of those. Its other tokens are variable. A template recurs
+    if lines of ``min_docs`` different texts arrive at it. A line whose own does not takes the smallest recurring
+    template that it fits. A line that ``min_docs`` texts have recurs in any case, and counts as a single text in all of
+    the above, so that it does not draw mere look-alikes into a template.
+
+    Texts that have more than ``copy_share`` of their characters, and at least ``copy_chars``, in recurring lines are
+    taken for near copies. A template is spared if it recurs only because such texts count as more than one.
     """
 
     depth: int = 2
     min_docs: int = 10
-    constant_share: float = 0.25
     similarity: float = 0.5
+    copy_share: float = 1.0
+    copy_chars: int = 200
 
     def __post_init__(self) -> None:
-        if self.depth < 1 or self.min_docs < 2 or not 0 < self.constant_share <= 1:
-            raise ValueError("depth must be at least 1, min_docs at least 2, and constant_share above 0 and up to 1")
+        if self.depth < 1 or self.min_docs < 2 or not 0 <= self.similarity <= 1:
+            raise ValueError("depth must be at least 1, min_docs at least 2, and similarity between 0 and 1")
 
 
 def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool = False) -> DataFrame:
@@ -57,9 +65,11 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), ke
     A null text stays null and, like an empty one, has no lines. Repeated rows get the same result, ids may be null or
     shared, other columns pass through unless named like the added ones, and an empty table gives an empty result.
     """
-    lines = recurring_lines(docs, tree)
-    dropped = lines.where(~F.col("in_first_doc")) if keep_first else lines
-    joined, found = join_findings(docs, lookup_side(dropped.groupBy(*KEY).agg(F.collect_set("line_no").alias("at"))))
+    with interim_stages():
+        lines = _boilerplate(docs, tree)
+        dropped = _with_holders(lines).where(~F.col("in_first_doc")) if keep_first else lines
+        findings = lookup_side(dropped.groupBy(*KEY).agg(F.collect_set("line_no").alias("at")))
+    joined, found = join_findings(docs, findings)
     line_numbers, text = F.col(found)["at"], F.col("text")
 
     def without_dropped(all_lines: Column) -> Column:
@@ -76,22 +86,19 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), ke
 
 def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """Each line with a recurring template: its document's key, line_no from 0, template, n_docs and in_first_doc."""
+    return _with_holders(_boilerplate(docs, tree)).select(*KEY, "line_no", "template", "n_docs", "in_first_doc")
+
+
+def _boilerplate(docs: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Key, line_no, ``template`` and ``template_id`` of the lines with a recurring template."""
     lines = settled(_lines_of_busy_leaves(docs, tree))
-    templates = settled(_templates_of_shapes(lines, tree))
-    template_ids = templates.select("shape_id", F.xxhash64("template").alias("template_id"), "leaf")
-    parsed = settled(lines.drop("shape").join(lookup_side(template_ids), ["leaf", "shape_id"]).drop("shape_id"))
-
-    per_text = parsed.groupBy("leaf", "template_id", "text_hash").agg(F.min("doc_order").alias("doc_order"))
-    recurring = (
-        per_text.groupBy("leaf", "template_id")
-        .agg(F.count("*").alias("n_docs"), F.min(F.struct(*KEY)).alias("first"))
-        .where(F.col("n_docs") >= tree.min_docs)
-        .select("leaf", "template_id", "n_docs", *(F.col("first")[part].alias(f"first_{part}") for part in KEY))
-    )
-    spelled = templates.select("leaf", F.xxhash64("template").alias("template_id"), "template").distinct()
-    in_first_doc = (F.col("doc_order") == F.col("first_doc_order")) & (F.col("text_hash") == F.col("first_text_hash"))
-    found = parsed.join(lookup_side(recurring.join(spelled, ["leaf", "template_id"])), ["leaf", "template_id"])
-    return found.select(*KEY, "line_no", "template", "n_docs", in_first_doc.alias("in_first_doc"))
+    shapes = settled(_shapes(lines, tree))
+    as_they_are = shapes.where("recurs").select("shape_id", F.lit(None).cast("string").alias("template"))
+    templates = _general_templates(shapes, tree).union(as_they_are).groupBy("shape_id").agg(F.min("template"))
+    matched = lines.join(lookup_side(templates.toDF("shape_id", "template")), "shape_id")
+    named = matched.withColumn("template", F.coalesce("template", "shape")).drop("shape", "shape_id", "leaf")
+    found = settled(named.withColumn("template_id", F.xxhash64("template")))
+    return found if tree.copy_share >= 1 else _without_bodies_of_copies(found, tree)
 
 
 def _lines_of_busy_leaves(docs: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -103,140 +110,120 @@ def _lines_of_busy_leaves(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     leading = F.regexp_extract("line", rf"^(?:[\x20\x09-\x0D]*+{WORD}+){{1,{tree.depth}}}", 0)
     lines = (
         keyed_texts(docs)
-        .select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        .withColumn("text_chars", F.length("text"))
+        .select(*KEY, "text_chars", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .where(F.col("line").rlike(WORD))
-        .withColumn("leaf", F.xxhash64(n_tokens, _masked(leading)))
+        .withColumn("leaf", F.xxhash64(n_tokens, _spaced(_masked(leading))))
     )
     busy = lines.groupBy("leaf").count().where(F.col("count") >= tree.min_docs).select("leaf")
-    shaped = lines.join(lookup_side(busy), "leaf").withColumn("shape", _masked(F.col("line"))).drop("line")
-    return shaped.withColumn("shape_id", F.xxhash64("shape"))
+    line, masked = F.col("line"), F.col("masked")
+    return (
+        lines.join(lookup_side(busy), "leaf")
+        .withColumns({"masked": _masked(line), "line_chars": F.length(line)})
+        .withColumn("has_letter", masked.rlike(_LETTER))
+        .withColumn("shape", _spaced(F.when(F.col("has_letter"), masked).otherwise(line)))
+        .withColumn("shape_id", F.xxhash64("shape"))
+        .drop("line", "masked")
+    )
 
 
 def _masked(line: Column) -> Column:
-    """The tokens of a line joined by single spaces, with a wildcard for each that has a digit."""
-    masked = F.when(line.rlike("[0-9]"), F.regexp_replace(line, _NUMERIC_TOKEN, WILDCARD)).otherwise(line)
-    return F.array_join(F.regexp_extract_all(masked, F.lit(WORD), 0), " ")
-
-
-def _templates_of_shapes(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The ``template`` of each leaf and shape_id."""
-    texts_per_shape = lines.groupBy("leaf", "shape_id").agg(F.count_distinct("text_hash").alias("n_texts"))
-    shapes = settled(lines.select("leaf", "shape_id", "shape").distinct().join(texts_per_shape, ["leaf", "shape_id"]))
-    found = _recurring_templates(shapes, lines, tree)
-    if found is None:
-        return shapes.select(*_SHAPE, F.col("shape").alias("template"))
-    template = F.coalesce("template", "shape").alias("template")
-    return shapes.join(lookup_side(found), _SHAPE, "left").select(*_SHAPE, template)
-
-
-def _recurring_templates(shapes: DataFrame, lines: DataFrame, tree: TemplateTree) -> DataFrame | None:
-    """Leaf, shape_id and ``template`` of the shapes that have a recurring one; None if no shape comes into question."""
-    candidates = _parsed(shapes.withColumn("group", F.col("leaf")), tree)
-    if candidates is None:
-        return None
-    holders = measure(lines.select(*_SHAPE, "text_hash").join(lookup_side(candidates.select(*_SHAPE)), _SHAPE)).frame
-    pending, sweeps = candidates, []
-    while pending is not None:
-        matched = measure(_matched_in_groups(pending, holders, tree))
-        sweeps.append(matched.frame)
-        rest = pending.join(matched.join_side(), _SHAPE, "anti")
-        sizes = rest.groupBy("leaf", "group_size").agg(F.sum("n_texts").alias("n_left"))
-        shrunk = measure(sizes.where(F.col("n_left").between(tree.min_docs, F.col("group_size") - 1)).select("leaf"))
-        pending = _parsed(rest.join(shrunk.join_side(), "leaf"), tree) if shrunk.n_rows else None
-    return _with_strays(reduce(DataFrame.unionByName, sweeps), candidates)
-
-
-def _matched_in_groups(parsed: DataFrame | None, holders: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The parsed shapes whose template recurs, in their own group or in one that is split off from it.
-
-    A branch has less than ``constant_share`` of its group's lines, so the splitting comes to an end.
-    """
-    matched = []
-    while parsed is not None:
-        recurring = lookup_side(
-            holders.join(lookup_side(parsed.select(*_SHAPE, "template_id")), _SHAPE)
-            .groupBy("leaf", "template_id")
-            .agg(F.count_distinct("text_hash").alias("n_docs"))
-            .where(F.col("n_docs") >= tree.min_docs)
-        )
-        judged, recurs = parsed.join(recurring, ["leaf", "template_id"], "left"), F.col("n_docs").isNotNull()
-        matched.append(judged.where(recurs).select(*_SHAPE, "group", "constants", "template"))
-        branches = judged.where(~recurs & F.col("branch").isNotNull()).withColumn("group", F.col("branch"))
-        parsed = None if branches.isEmpty() else _parsed(branches, tree)
-    return reduce(DataFrame.unionByName, matched)
-
-
-def _parsed(shapes: DataFrame, tree: TemplateTree) -> DataFrame | None:
-    """Count the tokens of each ``group``, and give its shapes their ``constants``, ``template`` and ``branch``.
-
-    A token is frequent if it stands at its position in ``min_docs`` of the group's lines. A shape with too few such
-    tokens cannot be generalised in any part of the group and is left out; the result is None if all are. ``branch``
-    stands for a frequent token that misses the share. The constants of a template tend to be equally frequent, so it
-    is one of the largest set of equally frequent tokens.
+    return F.when(line.rlike("[0-9]"), F.regexp_replace(line, _NUMERIC_TOKEN, WILDCARD)).otherwise(line)
+
+
+def _spaced(line: Column) -> Column:
+    return F.array_join(F.regexp_extract_all(line, F.lit(WORD), 0), " ")
+
+
+def _shapes(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each distinct shape, whether it ``recurs`` by itself, and the ``texts`` that it counts for."""
+    holders, recurs = lines.select("shape_id", "text_hash").distinct(), F.count("*") == tree.min_docs
+    texts = F.when(recurs, F.array("shape_id")).otherwise(F.collect_list("text_hash"))
+    enough_to_tell = head_per_group(holders, ["shape_id"], ["text_hash"], tree.min_docs)
+    counted = enough_to_tell.groupBy("shape_id").agg(recurs.alias("recurs"), texts.alias("texts"))
+    shapes = lines.select("shape_id", "leaf", "shape", "has_letter").dropDuplicates(["shape_id"])
+    return shapes.join(counted, "shape_id")
+
+
+def _general_templates(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
+    """shape_id and ``template``: a shape's own template if that recurs, else each recurring one that it fits.
+
+    A shape can only fit a template whose rarest constant it has, so that is the key on which the two meet.
     """
-    shapes = shapes.select(*_SHAPE, "group", "shape", "n_texts")
+    parsed = settled(_parsed(shapes.where("has_letter"), tree))
+    holders = parsed.select("template_id", F.explode("texts")).distinct()
+    recurring = lookup_side(holders.groupBy("template_id").count().where(F.col("count") >= tree.min_docs))
+    matched, strays = (parsed.join(recurring, "template_id", how) for how in ("semi", "anti"))
+    templates = matched.select("template", "constants", F.element_at("constants", -1).alias("field")).distinct()
+    met = strays.select("shape_id", F.explode("fields").alias("field")).join(templates, "field")
+    fits = F.size(F.array_except("constants", "fields")) == 0
+    fitting = met.join(strays.select("shape_id", "fields"), "shape_id").where(fits)
+    return matched.select("shape_id", "template").union(fitting.select("shape_id", "template"))
 
-    def is_enough(n_constants: Column) -> Column:
-        return n_constants - tree.depth >= tree.similarity * (F.col("n_tokens") - tree.depth)
 
-    def has_share(level: Column) -> Column:
-        return level["support"] >= tree.constant_share * F.col("group_size")
+def _parsed(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The ``template`` of each shape, with its frequent ``fields`` and its ``constants``, both by falling support.
 
-    fields = (
-        shapes.withColumn("tokens", F.split("shape", " "))
-        .withColumn("n_tokens", F.size("tokens"))
-        .select(*_SHAPE, "group", "n_texts", "n_tokens", F.posexplode("tokens").alias("position", "token"))
-        .withColumn("field", F.xxhash64("group", "position", "token"))
+    A field is a token at a position in a leaf. Without enough fields that reach ``min_docs``, a shape is left out.
+    """
+    fields = shapes.select(
+        "shape_id", "leaf", F.size("texts").alias("n_texts"), F.posexplode(F.split("shape", " ")).alias("at", "token")
+    ).select(
+        "shape_id",
+        "n_texts",
+        "at",
+        F.xxhash64("leaf", "at", "token").alias("field"),
+        F.col("token").rlike(_LETTER).alias("has_letter"),
     )
     supports = fields.groupBy("field").agg(F.sum("n_texts").alias("support"))
-    counted = measure(
-        fields.join(lookup_side(supports.where(F.col("support") >= tree.min_docs)), "field")
-        .groupBy(*_SHAPE, "n_tokens", "support")
-        .agg(F.count("*").alias("n"), F.min("field").alias("field"), F.collect_list("position").alias("positions"))
-        .groupBy(*_SHAPE, "n_tokens")
-        .agg(
-            F.sum("n").alias("n_frequent"),
-            # All lines of a group have its leading tokens.
-            F.max("support").alias("group_size"),
-            F.collect_list(F.struct("n", "support", "field", "positions")).alias("levels"),
-        )
-        .where(is_enough(F.col("n_frequent")))
-        .withColumn("constants", F.sort_array(F.flatten(F.filter("levels", has_share)["positions"])))
-        .withColumn("branch", F.array_max(F.filter("levels", lambda level: ~has_share(level)))["field"])
-        .drop("n_frequent", "levels")
+    frequent = fields.join(lookup_side(supports.where(F.col("support") >= tree.min_docs)), "field")
+    ranked = frequent.groupBy("shape_id").agg(
+        F.sort_array(F.collect_list(F.struct("support", "at", "field")), asc=False).alias("ranked"),
+        F.max(F.when(F.col("has_letter"), F.col("support"))).alias("letter_support"),
     )
-    if not counted.n_rows:
-        return None
-    template = F.when(is_enough(F.size("constants")), _generalised()).otherwise(F.col("shape"))
-    parsed = shapes.join(counted.join_side(), _SHAPE).withColumn("template", template)
-    return measure(parsed.withColumn("template_id", F.xxhash64("template"))).frame
-
-
-def _with_strays(matched: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The matched shapes, and those that fit the template of a branch but followed a variable field into another."""
-    templates = matched.where(F.col("group") != F.col("leaf")).select("leaf", "constants", "template").distinct()
-    strays = (
-        candidates.select(*_SHAPE, "shape")
-        .join(lookup_side(matched.select(*_SHAPE)), _SHAPE, "anti")
-        .join(lookup_side(templates.select("leaf", "constants").distinct()), "leaf")
-        .withColumn("template", _generalised())
-        .join(lookup_side(templates), ["leaf", "constants", "template"])
-        .groupBy(*_SHAPE)
-        .agg(F.min("template").alias("template"))
-    )
-    return matched.select(*_SHAPE, "template").unionByName(strays)
+    n_tokens = F.size(F.split("shape", " "))
+    n_constants = F.least(n_tokens, tree.depth + F.ceil(tree.similarity * (n_tokens - tree.depth)).cast("int"))
+    last_support = F.get("ranked", n_constants - 1)["support"].alias("last_support")
+    enough = with_fields(ranked.join(shapes, "shape_id"), F.struct(last_support)).dropna()
+    kept = F.filter("ranked", lambda field: field["support"] >= F.least("last_support", "letter_support"))
+    columns = {"fields": F.col("ranked.field"), "constants": kept["field"], "template": let(kept["at"], _generalised)}
+    parsed = enough.withColumns(columns).select("shape_id", "texts", *columns)
+    return parsed.withColumn("template_id", F.xxhash64("constants"))
 
 
-def _generalised() -> Column:
-    """The ``shape`` with a wildcard at each position that is not among its ``constants``."""
+def _generalised(positions: Column) -> Column:
+    """The ``shape`` with a wildcard everywhere but at the given positions."""
 
     def field(position: Column, token: Column) -> Column:
         return F.struct(position.alias("position"), token.alias("token"))
 
     def spelled(tokens: Column) -> Column:
-        variables = F.array_except(indexes(F.size(tokens)), "constants")
-        kept = F.transform("constants", lambda at: field(at, tokens[at]))
-        masked = F.transform(variables, lambda at: field(at, F.lit(WILDCARD)))
+        kept = F.transform(positions, lambda at: field(at, tokens[at]))
+        masked = F.transform(F.array_except(indexes(F.size(tokens)), positions), lambda at: field(at, F.lit(WILDCARD)))
         return F.array_join(F.sort_array(F.concat(kept, masked))["token"], " ")
 
     return let(F.split("shape", " "), spelled)
+
+
+def _without_bodies_of_copies(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The lines whose template still recurs if all near copies that have it count as one text."""
+    recurring_chars, is_copy = F.sum("line_chars"), F.col("is_copy")
+    looks_copied = (recurring_chars > tree.copy_share * F.max("text_chars")) & (recurring_chars >= tree.copy_chars)
+    texts = (
+        lines.select("text_hash", "text_chars", "line_no", "line_chars", "template_id")
+        .distinct()
+        .groupBy("text_hash")
+        .agg(looks_copied.alias("is_copy"), F.collect_set("template_id").alias("templates"))
+    )
+    holders = texts.select(is_copy, F.explode("templates").alias("template_id")).groupBy("template_id")
+    bodies = holders.agg((F.bool_or(is_copy) & (F.count_if(~is_copy) + 1 < tree.min_docs)).alias("is_body"))
+    return lines.join(lookup_side(bodies.where("is_body")), "template_id", "anti")
+
+
+def _with_holders(lines: DataFrame) -> DataFrame:
+    """Add ``n_docs``, the texts that have the line's template, and whether the line is ``in_first_doc`` of those."""
+    totals = F.count_distinct("text_hash").alias("n_docs"), F.min(F.struct(*KEY)).alias("first")
+    holders = lines.groupBy("template_id").agg(*totals).select("template_id", "n_docs", "first.*")
+    joined = lines.join(lookup_side(holders.toDF("template_id", "n_docs", "first_order", "first_hash")), "template_id")
+    in_first_doc = (F.col("doc_order") == F.col("first_order")) & (F.col("text_hash") == F.col("first_hash"))
+    return joined.withColumn("in_first_doc", in_first_doc)

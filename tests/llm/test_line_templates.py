@@ -1,9 +1,12 @@
 """The log-template tree."""
 
+import random
+
 import pytest
 
 from rentlens.llm.line_templates import TemplateTree, drop_template_lines, recurring_lines
-from tests.llm.support import by_id, documents, prose
+from tests.llm import brute_force
+from tests.llm.support import by_id, documents, edited, prose, unspaced
 
 TREE = TemplateTree(min_docs=3)
 NAMES = ["ann", "bob", "cyd", "dee"]
@@ -84,6 +87,36 @@ def test_a_frequent_value_does_not_part_a_line_from_its_template(spark):
     assert docs_per_template(spark, lines) == {"Filed under <*> today": 11, "Filed under old posts": 100}
 
 
+def test_lines_without_a_constant_word_go_only_if_they_are_equal(spark):
+    own = [f"{n} {n * n} 7\n{n} | {n + 1}\nhttps://example.org/{n}\n{unspaced(n, 40)}2024\n" for n in range(12)]
+    texts = [f"{text}\nPage {n} of 12\n1 2 3\n* * *" for n, text in enumerate(own)]
+    result = by_id(drop_template_lines(documents(spark, texts)))
+    assert [result[n]["text"] for n in range(12)] == own
+
+
+@pytest.mark.parametrize("depth, min_docs, similarity", [(2, 4, 0.5), (1, 3, 0.3)])
+def test_templates_equal_a_plain_tree_where_supports_tie(spark, depth, min_docs, similarity):
+    rng = random.Random(depth)
+
+    def line():
+        tail = rng.choices(["a", "b", "c", "d", "é", "-", "7", "x9"], k=rng.randint(0, 5))
+        return " ".join(rng.choices(["a", "1", "22", ""], k=2) + tail)
+
+    texts = ["\n".join(line() for _ in range(rng.randint(1, 6))) for _ in range(150)]
+    texts += texts[:20]
+    found = recurring_lines(documents(spark, texts), TemplateTree(depth, min_docs, similarity)).collect()
+    expected = brute_force.line_templates(dict(enumerate(texts)), depth, min_docs, similarity)
+    assert sorted(((row.doc_order, row.line_no), row.template) for row in found) == sorted(expected.items())
+
+
+def test_near_copies_can_keep_their_body_and_still_lose_their_footer(spark):
+    body = " \n".join(prose(n, 40) for n in range(6))
+    own = [edited(body, n, 1) for n in range(14)] + [prose(f"other {n}", 40) for n in range(9)]
+    docs = documents(spark, [f"{text}\nShare this" for text in own])
+    result = by_id(drop_template_lines(docs, TemplateTree(copy_share=0.5)))
+    assert [result[n]["text"] for n in range(23)] == own
+
+
 def test_a_template_needs_two_documents():
     with pytest.raises(ValueError):
         TemplateTree(min_docs=1)

@@ -96,6 +96,15 @@ def test_line_dedup_drops_common_lines_and_hardly_any_other(spark, sample_dir, t
     assert len(dropped - common) <= 0.001 * len(holders)
 
 
+def test_line_dedup_equals_a_plain_tree(spark, sample_dir, texts):
+    dropped = brute_force.line_templates(texts, depth=2, min_docs=10, similarity=0.5)
+    expected = {
+        doc_id: (text and "\n".join(line for at, line in enumerate(text.split("\n")) if (doc_id, at) not in dropped),)
+        for doc_id, text in texts.items()
+    }
+    assert columns(queries.line_dedup(spark, sample_dir), "text") == expected
+
+
 def test_source_mix_takes_one_and_a_half_times_the_corpus(spark, sample_dir, texts):
     rows = by_id(queries.source_mix(spark, sample_dir))
     sizes = {doc_id: len(brute_force.words(text)) for doc_id, text in texts.items()}
