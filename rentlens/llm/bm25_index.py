@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pandas as pd
 
@@ -10,6 +12,17 @@ from rentlens.llm.arrays import Ragged, run_bounds
 _NO_ENTRY = 2**32 - 1
 _ROUNDING_MARGIN = 1 + 1e-9
 
+# Impacts are multiples of this, so their sums are exact in any order.
+_IMPACT_STEP = 2.0**-44
+
+
+class Collection(NamedTuple):
+    """The statistics of all entries, for an index of some: ``in_entries`` has the index's terms in ascending order."""
+
+    n_entries: int
+    n_terms: int
+    in_entries: np.ndarray
+
 
 class Bm25Index:
     """An index of entries, each a sequence of term hashes.
@@ -20,6 +33,8 @@ class Bm25Index:
 
     At thresholds up to ``run_score``, an entry is retrieved by any ``run_terms`` of its terms in a row. If its weakest
     such run scores less, the entry's threshold is lowered in proportion, by boosting its impacts during the search.
+
+    Given the statistics of a larger ``collection``, each entry scores as it would in an index of all of that.
     """
 
     def __init__(
@@ -30,6 +45,7 @@ class Bm25Index:
         block_size: int = 32,
         run_terms: int = 1,
         run_score: float = 0.0,
+        collection: Collection | None = None,
     ) -> None:
         vocabulary, numbers = np.unique(entries.values, return_inverse=True)
         occurrences = numbers << 32 | entries.owners()
@@ -37,14 +53,14 @@ class Bm25Index:
         terms, owners, lengths = keys >> 32, keys & _NO_ENTRY, entries.lengths
         self._vocabulary, self._term_bounds = pd.Index(vocabulary), run_bounds(terms)
 
-        in_entries = np.diff(self._term_bounds)
-        rarity = np.log(1 + (len(lengths) - in_entries + 0.5) / (in_entries + 0.5))
-        relative_lengths = lengths[owners] * len(lengths) / max(len(entries.values), 1)
+        n_entries, n_terms, in_entries = collection or (len(lengths), len(entries.values), np.diff(self._term_bounds))
+        rarity = np.log(1 + (n_entries - in_entries + 0.5) / (in_entries + 0.5))
+        relative_lengths = lengths[owners] * n_entries / max(n_terms, 1)
         weights = rarity[terms] * frequencies * (k1 + 1) / (frequencies + k1 * (1 - b + b * relative_lengths))
         impacts = weights / np.bincount(owners, weights)[owners]
         weakest = _weakest_runs(Ragged(postings, entries.offsets), impacts, run_terms)
         self._boosts = np.maximum(run_score * _ROUNDING_MARGIN / weakest, 1)
-        impacts = impacts * self._boosts[owners]
+        impacts = np.round(impacts * self._boosts[owners] / _IMPACT_STEP) * _IMPACT_STEP
 
         blocks = run_bounds(terms, (np.arange(len(keys)) - self._term_bounds[terms]) // block_size)
         end_key = np.iinfo(np.int64).max

@@ -2,35 +2,44 @@
 
 The test items go into a BM25 index whose terms are word pairs. Every passage of every document is a query, block-max
 WAND retrieves all items above a threshold, and the overlap with their question and answer is then verified. Documents
-are never shuffled. The index is broadcast in shards of measured size, one pass over the documents per shard.
+are never shuffled. The index is built and broadcast in shards of measured size, which all weigh terms by the statistics
+of the whole benchmark. One pass over the documents searches as many shards as a worker may hold.
 """
 
 from __future__ import annotations
 
+import logging
 import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.llm.arrays import Ragged, gram_hashes, normalised_words, offsets_of, true_runs
-from rentlens.llm.batches import per_text
-from rentlens.llm.bm25_index import Bm25Index
+from rentlens.llm.batches import Columns, map_chunks, per_text
+from rentlens.llm.bm25_index import Bm25Index, Collection
 from rentlens.llm.corpus import KEY, join_findings, keyed_texts, settled, text_or_empty, with_fields
 from rentlens.runtime import measure
 
+log = logging.getLogger(__name__)
+
 LEAKS = "array<struct<item_id: bigint, score: double, question_overlap: double, answer_overlap: double>>"
 
-# The index of this much item text takes about 150 MB.
+# The item text that is indexed at once, and that is searched at once. An index is about 18 times as large as its text.
 MAX_SHARD_BYTES = 8 * 1024 * 1024
+MAX_PASS_BYTES = 32 * 1024 * 1024
 _TERM_WORDS = 2
 
 
 @dataclass(frozen=True)
 class LeakRules:
-    """What counts as a leak. Case and punctuation never matter.
+    """What counts as a leak. Case and punctuation never matter, and in unspaced scripts each character is a word.
 
     Passages have ``passage_words`` words and overlap by half. An item is retrieved if a passage reaches ``min_score``
     of the BM25 score that a part of the item gives itself, or the score of that part's weakest ``quote_words`` words
@@ -53,7 +62,11 @@ class LeakRules:
 
 
 def find_leaks(
-    docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules(), max_shard_bytes: int = MAX_SHARD_BYTES
+    docs: DataFrame,
+    items: DataFrame,
+    rules: LeakRules = LeakRules(),
+    max_shard_bytes: int = MAX_SHARD_BYTES,
+    max_pass_bytes: int = MAX_PASS_BYTES,
 ) -> DataFrame:
     """Add ``leaks``, the leaked items in order with their retrieval score and overlaps, and ``contaminated``.
 
@@ -61,26 +74,29 @@ def find_leaks(
     part without words is null, and repeated items count once. Null and empty texts leak nothing, and neither does any
     text if there are no items. Each row is judged alone, so repeated rows agree. Other columns pass through unless
     named like the added ones, and an empty table gives an empty result.
+
+    The last two parameters affect memory and the number of passes, not results. A warning tells how many items are too
+    short to be searched for.
     """
     parts = [F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("question", "answer")]
     benchmark = measure(items.select(F.col("item_id").cast("bigint"), *parts).distinct())
     n_shards = max(math.ceil(benchmark.n_bytes / max_shard_bytes), 1)
+    per_pass = max(max_pass_bytes // max_shard_bytes, 1)
+    shards = map(docs.sparkSession.sparkContext.broadcast, _index_shards(benchmark.frame, n_shards, rules))
 
-    def leaks_of(shard: int) -> Column:
-        own_items = benchmark.frame.where(F.pmod(F.xxhash64(*benchmark.frame.columns), F.lit(n_shards)) == shard)
-        index = docs.sparkSession.sparkContext.broadcast(_ItemIndex(own_items.toArrow(), rules))
-        return per_text(lambda texts: [index.value.leaks(texts)], f"leaks {LEAKS}", F.make_valid_utf8(text_or_empty()))
-
-    if n_shards == 1:
-        searched = with_fields(docs, leaks_of(0))
+    if n_shards <= per_pass:
+        searched = with_fields(docs, _leaks_in(list(shards)))
     else:
-        so_far = None
-        for shard in range(n_shards):
-            found = with_fields(keyed_texts(docs), leaks_of(shard)).select(*KEY, F.explode("leaks").alias("leak"))
-            so_far = settled(found if so_far is None else so_far.unionByName(found))
-        joined, name = join_findings(docs, settled(so_far.groupBy(*KEY).agg(F.collect_set("leak").alias("leaks"))))
+        findings = []
+        while together := list(islice(shards, per_pass)):
+            found = with_fields(keyed_texts(docs), _leaks_in(together))
+            findings.append(settled(found.select(*KEY, F.explode("leaks").alias("leak"))))
+            for shard in together:
+                shard.destroy()
+        per_document = reduce(DataFrame.union, findings).groupBy(*KEY).agg(F.collect_set("leak").alias("leaks"))
+        joined, name = join_findings(docs, settled(per_document))
         searched = joined.withColumn("leaks", F.coalesce(F.col(name)["leaks"], F.array().cast(LEAKS))).drop(name)
-    return searched.withColumns({"leaks": F.sort_array("leaks"), "contaminated": F.size("leaks") > 0})
+    return searched.withColumns({"leaks": F.sort_array(F.array_distinct("leaks")), "contaminated": F.size("leaks") > 0})
 
 
 def questions_and_answers(items: DataFrame) -> DataFrame:
@@ -90,39 +106,87 @@ def questions_and_answers(items: DataFrame) -> DataFrame:
     return items.select("item_id", question.alias("question"), F.substr("text", F.length(question) + 1).alias("answer"))
 
 
-class _ItemIndex:
-    """One shard of items. Long parts are indexed in pieces of half a passage, so that each fits into some passage.
+def _index_shards(items: DataFrame, n_shards: int, rules: LeakRules) -> Iterator[_ItemIndex]:
+    """The indexes of the shards, one at a time. Spark counts the terms of all shards, unless one has them all."""
+    sharded, n_too_short = items.withColumn("shard", F.pmod(F.xxhash64(*items.columns), F.lit(n_shards))), 0
+    collections = _collections(sharded, n_shards, rules) if n_shards > 1 else [None]
+    for shard, collection in enumerate(collections):
+        own = _Items(sharded.where(F.col("shard") == shard).toArrow(), rules)
+        n_too_short += len(own.ids) - len(set(own.entry_items))
+        yield _ItemIndex(own, rules, collection)
+    if n_too_short:
+        log.warning("%d benchmark items have fewer than %d words and are not searched", n_too_short, rules.gram_words)
+
+
+def _collections(sharded: DataFrame, n_shards: int, rules: LeakRules) -> Iterator[Collection]:
+    def terms_of(rows: pa.RecordBatch) -> Iterator[Columns]:
+        items = _Items(pa.table(rows), rules)
+        terms = pa.LargeListArray.from_arrays(items.entries.offsets, items.entries.values.view(np.int64))
+        yield rows["shard"].to_numpy()[items.entry_items], terms
+
+    entries = settled(map_chunks(sharded, terms_of, "shard bigint, terms array<bigint>", "question"))
+    n_entries, n_terms = entries.agg(F.count("*"), F.zeroifnull(F.sum(F.size("terms")))).first()
+    postings = entries.select("shard", F.explode(F.array_distinct("terms")).alias("term"))
+    terms = settled(postings.groupBy("term").agg(F.count("*").alias("n"), F.collect_set("shard").alias("shards")))
+    for shard in range(n_shards):
+        own, in_entries = terms.where(F.array_contains("shards", shard)).select("term", "n").toArrow().columns
+        yield Collection(n_entries, n_terms, in_entries.to_numpy()[np.argsort(own.to_numpy().view(np.uint64))])
+
+
+def _leaks_in(shards: Sequence[Broadcast[_ItemIndex]]) -> Column:
+    def search(texts: pa.Array) -> Columns:
+        words = normalised_words(texts)
+        return [[sum(found, []) for found in zip(*(shard.value.leaks(words) for shard in shards))]]
+
+    return per_text(search, f"leaks {LEAKS}", F.make_valid_utf8(text_or_empty()))
+
+
+class _Items:
+    """Some items and their index entries. Long parts are cut into pieces of half a passage, so that each fits into one.
 
     The pieces overlap so far that every quote lies in one of them, or fills one if it is longer.
     """
 
     def __init__(self, items: pa.Table, rules: LeakRules) -> None:
-        self._rules, self._ids = rules, items["item_id"].to_pylist()
+        self._rules, self.ids = rules, items["item_id"].to_pylist()
         questions, answers = (normalised_words(items[part].combine_chunks()) for part in ("question", "answer"))
-        self._words = [np.concatenate(parts) for parts in zip(questions.split(), answers.split())]
-        self._question_words = questions.lengths.tolist()
+        self.words = [np.concatenate(parts) for parts in zip(questions.split(), answers.split())]
+        self.question_words = questions.lengths.tolist()
         piece_terms = rules.passage_words // 2
-        quote_terms = min(max(rules.quote_words, rules.gram_words) - _TERM_WORDS + 1, piece_terms)
-        entries, self._entry_items = [], []
-        for item, words in enumerate(self._words):
-            for start, end in self._telling_parts(item):
-                pieces = _pieces(gram_hashes(words[start:end], _TERM_WORDS), piece_terms, quote_terms - 1)
+        self.quote_terms = min(max(rules.quote_words, rules.gram_words) - _TERM_WORDS + 1, piece_terms)
+        entries, self.entry_items = [], []
+        for item, words in enumerate(self.words):
+            for start, end in self.telling_parts(item):
+                pieces = _pieces(gram_hashes(words[start:end], _TERM_WORDS), piece_terms, self.quote_terms - 1)
                 entries += pieces
-                self._entry_items += [item] * len(pieces)
-        terms = np.concatenate([np.zeros(0, np.uint64), *entries])
+                self.entry_items += [item] * len(pieces)
         offsets = offsets_of(np.array([len(entry) for entry in entries], np.int64))
-        self._index = Bm25Index(Ragged(terms, offsets), run_terms=quote_terms, run_score=rules.min_score)
+        self.entries = Ragged(np.concatenate([np.zeros(0, np.uint64), *entries]), offsets)
 
-    def leaks(self, texts: pa.Array) -> list[list[tuple]]:
+    def telling_parts(self, item: int) -> list[tuple[int, int]]:
+        """The word ranges of the question, the answer and the whole item, as far as they are long enough to count."""
+        middle, end = self.question_words[item], len(self.words[item])
+        needed = max(min(self._rules.min_words, end), self._rules.gram_words)
+        return [part for part in sorted({(0, middle), (middle, end), (0, end)}) if part[1] - part[0] >= needed]
+
+
+class _ItemIndex:
+    """One shard of items, ready to be searched."""
+
+    def __init__(self, items: _Items, rules: LeakRules, collection: Collection | None) -> None:
+        self._rules, self._items = rules, items
+        quotes = {"run_terms": items.quote_terms, "run_score": rules.min_score}
+        self._index = Bm25Index(items.entries, collection=collection, **quotes)
+
+    def leaks(self, words: Ragged) -> list[list[tuple]]:
         """The verified leaks of each text."""
-        words = normalised_words(texts)
-        leaks: list[list[tuple]] = [[] for _ in range(len(texts))]
+        leaks: list[list[tuple]] = [[] for _ in words.lengths]
         for text, scores in self._retrieve(words).items():
             own_words = words.values[words.offsets[text] : words.offsets[text + 1]]
             grams = set(gram_hashes(own_words, self._rules.gram_words).tolist())
             for item, score in scores.items():
                 if overlaps := self._verify(item, grams):
-                    leaks[text].append((self._ids[item], min(round(score, 9), 1.0), *overlaps))
+                    leaks[text].append((self._items.ids[item], min(round(score, 9), 1.0), *overlaps))
         return leaks
 
     def _retrieve(self, words: Ragged) -> dict[int, dict[int, float]]:
@@ -137,29 +201,23 @@ class _ItemIndex:
         best: dict[int, dict[int, float]] = {}
         for passage, entry, score in self._index.search(passages, np.tile(terms[at], 2), self._rules.min_score):
             scores = best.setdefault(int(first_passages.searchsorted(passage, "right")) - 1, {})
-            item = self._entry_items[entry]
+            item = self._items.entry_items[entry]
             scores[item] = max(score, scores.get(item, 0.0))
         return best
 
     def _verify(self, item: int, text_grams: set[int]) -> tuple[float | None, ...] | None:
         """The overlaps of the question and the answer, if they amount to a leak."""
-        rules, words = self._rules, self._words[item]
+        rules, words = self._rules, self._items.words[item]
         shared = [gram in text_grams for gram in gram_hashes(words, rules.gram_words).tolist()]
         found = np.convolve(shared, np.ones(rules.gram_words)) > 0
         needed, (starts, ends) = min(rules.min_words, len(words)), true_runs(found)
-        parts = [found[start:end] for start, end in self._telling_parts(item)]
+        parts = [found[start:end] for start, end in self._items.telling_parts(item)]
         has_part = any(part.sum() >= max(needed, rules.min_overlap * len(part)) for part in parts)
         if not has_part and not (ends - starts >= rules.quote_words).any():
             return None
-        question_and_answer = np.split(found, [self._question_words[item]])
+        question_and_answer = np.split(found, [self._items.question_words[item]])
         return tuple(float(part.mean()) if len(part) else None for part in question_and_answer)
 
-    def _telling_parts(self, item: int) -> list[tuple[int, int]]:
-        """The word ranges of the question, the answer and the whole item, as far as they are long enough to count."""
-        middle, end = self._question_words[item], len(self._words[item])
-        needed = max(min(self._rules.min_words, end), self._rules.gram_words)
-        return [part for part in sorted({(0, middle), (middle, end), (0, end)}) if part[1] - part[0] >= needed]
-
 
 def _pieces(terms: np.ndarray, size: int, overlap: int) -> list[np.ndarray]:
     """The fewest even pieces of at most ``size`` terms in which neighbours share ``overlap`` terms."""

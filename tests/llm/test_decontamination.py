@@ -11,7 +11,8 @@ from rentlens.llm.arrays import Ragged, offsets_of
 from rentlens.llm.bm25_index import Bm25Index
 from rentlens.llm.decontamination import find_leaks, questions_and_answers
 from rentlens.sources.tables import literal_table
-from tests.llm.support import by_id, documents, edited, prose
+from tests.llm.support import by_id, documents, edited, prose, unspaced
+from tests.support import physical_plan
 
 ITEMS = "item_id bigint, question string, answer string"
 
@@ -96,6 +97,27 @@ def test_a_quote_is_found_at_every_offset_of_a_long_item(spark, n_quoted):
     assert [[leak["item_id"] for leak in result[n]["leaks"]] for n in range(len(quotes))] == expected
 
 
+def test_sharding_changes_no_row_and_shards_share_a_pass(spark):
+    rows = [(n, f"{prose('instruction', n % 9)} {prose(n, 12 + n)}", prose(-n, n % 15)) for n in range(30)]
+    texts = [edited(f"{question} {answer}", n, n % 3) for n, question, answer in rows] + [prose("clean", 80)]
+    docs, items = documents(spark, texts), literal_table(spark, rows, ITEMS)
+    expected = by_id(find_leaks(docs, items))
+    assert len({leak.score for row in expected.values() for leak in row.leaks}) > 10
+
+    in_one_pass = find_leaks(docs, items, max_shard_bytes=900)
+    assert physical_plan(in_one_pass).count("ArrowEvalPython") == 1 and not in_one_pass.inputFiles()
+    assert by_id(in_one_pass) == expected
+    assert by_id(find_leaks(docs, items, max_shard_bytes=2000, max_pass_bytes=4000)) == expected
+
+
+def test_items_in_unspaced_scripts_are_found_and_too_short_ones_reported(spark, caplog):
+    item = unspaced("item", 78)
+    texts = [item, f"{unspaced(0, 300)}「{item[:40]}，{item[40:]}」{unspaced(1, 9)}", unspaced(2, 500), item[:9]]
+    items = literal_table(spark, [(1, item, None), (2, "Yes", "no"), (3, None, None)], ITEMS)
+    assert set(by_id(find_leaks(documents(spark, texts), items).where("contaminated"))) == {0, 1}
+    assert "2 benchmark items have fewer than 4 words" in caplog.text
+
+
 def test_a_weak_run_is_retrieved_with_its_own_score():
     index = Bm25Index(Ragged(np.arange(64, dtype=np.uint64), np.array([0, 64])), run_terms=12, run_score=0.2)
     assert index.search(np.zeros(12, np.int64), np.arange(12), 0.2) == [(0, 0, pytest.approx(12 / 64))]
