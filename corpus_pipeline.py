@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from rentlens.llm.corpus import SCHEMAS, read_documents, settled
 from rentlens.llm.decontamination import find_leaks
 from rentlens.llm.jaccard_join import keep_one_per_group
-from rentlens.llm.line_templates import drop_template_lines
+from rentlens.llm.line_templates import TemplateTree, drop_template_lines
 from rentlens.llm.queries import TOXIC_SCORE, benchmark_items, standard_mix, standard_toxicity_model
-from rentlens.runtime import command_session
+from rentlens.runtime import command_session, interim_stages, release
 from rentlens.sources.outputs import publish
 from rentlens.sources.tables import column_names
 
@@ -33,10 +33,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines with a recurring template from all but the first document that has it, and update ``n_chars``.
 
-    Sparing the first keeps a text with many near copies in the corpus. A document that loses all its words goes; one
-    that had none stays. Repeated rows are treated alike.
+    Texts that consist mostly of recurring lines count as one, so near copies reach the next stage whole and are linked
+    there. A document that loses all its words goes; one that had none stays. Repeated rows are treated alike.
     """
-    cleaned = drop_template_lines(docs.select(*COLUMNS), keep_first=True)
+    cleaned = drop_template_lines(docs.select(*COLUMNS), TemplateTree(copy_share=0.5), keep_first=True)
     is_changed = F.col("n_dropped_lines") > 0
     n_chars = F.when(is_changed, F.length("text")).otherwise(F.col("n_chars"))
     return cleaned.where(~is_changed | F.col("text").rlike(r"\S")).withColumn("n_chars", n_chars).select(*COLUMNS)
@@ -71,10 +71,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The training mix of the folder's documents. Each stage is written as Parquet to the shared folder and reread."""
+    """The training mix of the folder's documents.
+
+    Each stage is written as Parquet to the shared folder and reread. Its working tables and the stage before it are
+    then released, so the folder holds at most two copies of the corpus.
+    """
     docs = read_documents(spark, sf_dir)
     for _, apply_stage in STAGES:
-        docs = settled(apply_stage(spark, docs, sf_dir))
+        with interim_stages() as keep:
+            consumed, docs = docs, keep(settled(apply_stage(spark, docs, sf_dir)))
+        release(consumed)
     return docs
 
 
