@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from rentlens.llm.corpus import SCHEMAS, read_documents, settled
 from rentlens.sources.tables import literal_table
-from tests.llm.support import CLASHING, by_id, documents, edited, prose
+from tests.llm.support import CLASHING, by_id, documents, edited, prose, unspaced
 
 FOOTER = "Subscribe to our newsletter"
 ITEM = prose("item", 30)
 CLEAN, TOXIC = range(150), range(150, 210)
 NEAR_COPY, LEAKING, ONLY_FOOTER, EMPTY, LONG = range(300, 305)
+MIRRORED, UNSPACED = range(400, 414), range(500, 512)
 
 
 def write_folder(spark, folder, rows):
@@ -29,6 +30,9 @@ def stages(spark, tmp_path_factory):
     rows += [(n, f"grumblewart {prose(n, 60)} grumblewart", "site0") for n in TOXIC]
     rows += [(NEAR_COPY, edited(prose(5, 100), 0, 1), "site1"), (LEAKING, f"{prose('x', 50)} {ITEM}", "site1")]
     rows += [(ONLY_FOOTER, FOOTER, "site2"), (EMPTY, "", None), (LONG, prose("long", 30_000), "site2")]
+    article = " \n".join(prose(f"paragraph {n}", 42) for n in range(6))
+    rows += [(n, edited(article, n, 1), "site1") for n in MIRRORED]
+    rows += [(n, f"{unspaced(n, 60)}2024", "site2") for n in UNSPACED]
     rows += [rows[7], (None, None, None)]
     folder = write_folder(spark, tmp_path_factory.mktemp("corpus"), rows)
     docs, results = read_documents(spark, folder), {}
@@ -39,8 +43,8 @@ def stages(spark, tmp_path_factory):
 
 
 def test_each_filter_drops_its_own_cases_and_nothing_else(stages):
-    left = {*CLEAN, *TOXIC, NEAR_COPY, LEAKING, ONLY_FOOTER, EMPTY, LONG, None}
-    for result, dropped in zip(stages.values(), [TOXIC, [ONLY_FOOTER], [NEAR_COPY], [LEAKING]]):
+    left = {*CLEAN, *TOXIC, *MIRRORED, *UNSPACED, NEAR_COPY, LEAKING, ONLY_FOOTER, EMPTY, LONG, None}
+    for result, dropped in zip(stages.values(), [TOXIC, [ONLY_FOOTER], [NEAR_COPY, *MIRRORED[1:]], [LEAKING]]):
         left -= set(dropped)
         assert result.columns == corpus_pipeline.COLUMNS
         assert set(by_id(result)) == left
