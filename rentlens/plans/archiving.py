@@ -2,33 +2,46 @@
 
 from __future__ import annotations
 
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens.operators.cleaning import null_non_finite
 from rentlens.operators.selection import first_per_key
 from rentlens.plans.collection import RUN_SNAPSHOT_SCHEMA, run_collection
-from rentlens.plans.deliveries import line_quarantine
+from rentlens.plans.deliveries import SnapshotIntake, delivered_lines
 from rentlens.runtime import run_together, scratch_folder, stage
+from rentlens.sources.csv_records import LINE_KEY
 from rentlens.sources.files import Folder
-from rentlens.sources.snapshot_lines import ANY_NUMBER, LINE_KEY, Layout, parse_snapshot_lines, read_snapshot_folder
+from rentlens.sources.snapshot_lines import ANY_NUMBER, Layout, read_snapshot_folder
 from rentlens.sources.stored_tables import AppendTable, DeliveredTable
-from rentlens.sources.tables import SCHEMAS, SNAPSHOT_COLUMNS, check_tables, read_clean_table, read_table
+from rentlens.sources.tables import SCHEMAS, SNAPSHOT_COLUMNS, check_tables, literal_table, read_clean_table, read_table
 
 # A run finds each URL once, so these identify a collected listing in whatever file it comes.
 _COLLECTED_KEY = ("run_id", "listing_url")
 _COLLECTED_LAYOUT = Layout(RUN_SNAPSHOT_SCHEMA, _COLLECTED_KEY, ANY_NUMBER)
+_ROW_KEY = ("date_scraped", "given_id")
+_STORAGE = {"tracked": ["row_id"], "listed": ["run_id", "file_name", "date_scraped"], "partition_by": "date_scraped"}
 _LOOKUPS = ("cantons", "gdp_figures")
 
 
 class ListingArchive:
-    """A data folder whose ``listings`` grow by collected snapshots, with a ``quarantine`` for what cannot be read."""
+    """A data folder whose ``listings`` grow delivery by delivery, with a ``quarantine`` for what cannot be read.
+
+    A listing comes from a crawl run, from a line of a file, or as a row of another table with its ``given_id``. That
+    origin is stored with it, so no delivery adds a row twice. Each delivery is one commit, partitioned by scrape date.
+    """
+
+    SCHEMA = f"{SCHEMAS['listings']}, run_id bigint, file_name string, line_no int, line_hash bigint, given_id bigint"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark, self._folder = spark, folder
-        schema = f"{SCHEMAS['listings']}, run_id bigint"
-        self.listings = DeliveredTable(spark, f"{folder}/listings.parquet", schema, _COLLECTED_KEY, tracked=["row_id"])
-        self.quarantine = line_quarantine(spark, folder)
+        keyed_by = partial(DeliveredTable, spark, f"{folder}/listings.parquet", self.SCHEMA, **_STORAGE)
+        self.listings, self._by_given_id = keyed_by(_COLLECTED_KEY), keyed_by(_ROW_KEY)
+        self._intake = SnapshotIntake(spark, folder, records=keyed_by(LINE_KEY))
+        self.quarantine = self._intake.quarantine
 
     def start_from(self, data_dir: str) -> None:
         """Begin a new archive with the listings, cantons and GDP figures of a data folder, as far as it has them."""
@@ -39,19 +52,37 @@ class ListingArchive:
                 table.append(read_table(self._spark, data_dir, name))
         if given.has("listings.parquet") and not self.listings.exists():
             check_tables(self._spark, data_dir, "listings")
-            no_run = F.lit(None).cast("bigint")
-            self.listings.append(read_clean_table(self._spark, data_dir, "listings").withColumn("run_id", no_run))
+            first = read_clean_table(self._spark, data_dir, "listings")
+            self.listings.append(self._completed(first.withColumn("given_id", F.col("row_id"))))
 
     def load(self, csv_folder: str) -> None:
         """Add the collected listings in a folder of CSV files that are not stored yet, under new row ids."""
-        lines = stage(parse_snapshot_lines(read_snapshot_folder(self._spark, csv_folder), _COLLECTED_LAYOUT))
+        lines = stage(read_snapshot_folder(self._spark, csv_folder, _COLLECTED_LAYOUT))
         self.quarantine.append_new(lines.where(F.isnotnull("reject_reason")))
-
         accepted = lines.where(F.isnull("reject_reason")).drop("line", "reject_reason")
+        self.listings.append_new(self._admitted(first_per_key(accepted, _COLLECTED_KEY, LINE_KEY).drop(*LINE_KEY)))
+
+    def add_lines(self, parsed_lines: DataFrame) -> None:
+        """Add the accepted lines of delivered files under new row ids; see :meth:`SnapshotIntake.load`."""
+        self._intake.load(parsed_lines, self._admitted)
+
+    def add_rows(self, listings: DataFrame) -> None:
+        """Add those rows of a ``listings`` table whose scrape date and row id were not delivered before."""
+        self._by_given_id.append_new(self._admitted(listings.withColumnRenamed("row_id", "given_id")))
+
+    def month(self, year: int, month: int) -> DataFrame:
+        """The listings scraped in one month. No file of another month is opened."""
+        first_day = F.lit(date(year, month, 1))
+        return self.listings.read().where(F.col("date_scraped").between(first_day, F.last_day(first_day)))
+
+    def _admitted(self, records: DataFrame) -> DataFrame:
         last_id = self.listings.ledger().agg(F.max("row_id")).first()[0] or 0
-        stamps = {"row_id": F.monotonically_increasing_id() + last_id + 1, "loaded_at": F.localtimestamp()}
-        records = null_non_finite(first_per_key(accepted, _COLLECTED_KEY, LINE_KEY))
-        self.listings.append_new(stage(records.withColumns(stamps).select(*self.listings.columns)))
+        row_id, loaded_at = F.monotonically_increasing_id() + last_id + 1, F.coalesce("loaded_at", F.localtimestamp())
+        return stage(null_non_finite(self._completed(records)).withColumns({"row_id": row_id, "loaded_at": loaded_at}))
+
+    def _completed(self, records: DataFrame) -> DataFrame:
+        every_column = literal_table(self._spark, [], self.SCHEMA)
+        return every_column.unionByName(records, allowMissingColumns=True).select(*every_column.columns)
 
 
 def run_archiving(spark: SparkSession, data_dir: str, delivery_dir: str, archive_dir: str) -> DataFrame:
@@ -69,6 +100,19 @@ def run_archiving(spark: SparkSession, data_dir: str, delivery_dir: str, archive
     return archive.listings.read()
 
 
+def run_delivery(spark: SparkSession, delivery_dir: str, archive_dir: str) -> None:
+    """Commit a folder of snapshot CSV files to an archive, and quarantine their bad lines there.
+
+    ``delivery_dir`` may hold the ``snapshot_lines`` table instead. A file that is delivered again adds nothing.
+    """
+    ListingArchive(spark, archive_dir).add_lines(delivered_lines(spark, delivery_dir))
+
+
+def run_compaction(spark: SparkSession, archive_dir: str) -> None:
+    """Rewrite an archive's listings as few files per scrape date. Streams that follow the archive are not affected."""
+    ListingArchive(spark, archive_dir).listings.compact()
+
+
 def archive_collected_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive after every run's collected listings have joined it; see :func:`run_archiving`."""
     folder = scratch_folder(spark, "archiving")

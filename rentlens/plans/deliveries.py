@@ -12,17 +12,11 @@ from rentlens.operators.cleaning import null_empty_text, null_non_finite
 from rentlens.operators.joins import join_groups
 from rentlens.operators.snapshots import SNAPSHOT, as_current_rows, merge_current_rows
 from rentlens.runtime import measure, run_together, scratch_folder, stage
+from rentlens.sources.csv_records import LINE_KEY
 from rentlens.sources.files import Folder
 from rentlens.sources.outputs import publish
-from rentlens.sources.snapshot_lines import (
-    ANY_NUMBER,
-    LINE_KEY,
-    Layout,
-    parse_snapshot_lines,
-    read_snapshot_folder,
-    record_lines,
-)
-from rentlens.sources.stored_tables import DeliveredTable, GroupedTable, KeyedTable
+from rentlens.sources.snapshot_lines import ANY_NUMBER, Layout, parse_snapshot_lines, read_snapshot_folder, record_lines
+from rentlens.sources.stored_tables import BucketedTable, DeliveredTable, GroupedTable, KeyedTable
 from rentlens.sources.tables import (
     SCHEMAS,
     SNAPSHOT_COLUMNS,
@@ -42,11 +36,16 @@ def line_quarantine(spark: SparkSession, folder: str) -> DeliveredTable:
 
 
 class SnapshotIntake:
-    """The records of delivered CSV files, in ``schema``, and a quarantine for the lines that could not be taken."""
+    """The records of delivered CSV files, and a quarantine for the lines that could not be taken.
+
+    The records go to the given table, or else to one in the folder that has the columns of ``schema``.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str = SNAPSHOT_SCHEMA) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str = SNAPSHOT_SCHEMA, records: DeliveredTable | None = None
+    ) -> None:
         stored_schema = f"{_LINE_SCHEMA}, {schema}, line_hash bigint"
-        self.records = DeliveredTable(spark, f"{folder}/records", stored_schema, LINE_KEY)
+        self.records = records or DeliveredTable(spark, f"{folder}/records", stored_schema, LINE_KEY)
         self.quarantine = line_quarantine(spark, folder)
 
     def start_from(self, archive: DataFrame) -> None:
@@ -103,7 +102,7 @@ class CurrentListings:
     )
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = KeyedTable(spark, f"{folder}/current", self.SCHEMA, ["listing_url"], merge_current_rows)
+        self.table = BucketedTable(spark, f"{folder}/current", self.SCHEMA, ["listing_url"], merge_current_rows)
         self.quarantine = KeyedTable(spark, f"{folder}/quarantine", SCHEMAS["listings"], ["row_id"])
 
     def merge(self, listings: DataFrame) -> None:
@@ -119,7 +118,7 @@ class CurrentListings:
 def delivered_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The parsed lines of the folder's ``snapshot_lines`` table or, if it has none, of its CSV files."""
     if not Folder(spark, folder).has("snapshot_lines.parquet"):
-        return parse_snapshot_lines(read_snapshot_folder(spark, folder), Layout(number=ANY_NUMBER))
+        return read_snapshot_folder(spark, folder, Layout(number=ANY_NUMBER))
     check_tables(spark, folder, "snapshot_lines")
     return parse_snapshot_lines(record_lines(read_table(spark, folder, "snapshot_lines")))
 

@@ -13,7 +13,8 @@ from rentlens.functions.numbers import round_half_even
 from rentlens.functions.text import clean_label, null_if_empty
 from rentlens.operators.selection import first_per_key, last_per_key
 from rentlens.runtime import lookup_side, run_together, scratch_folder, stage
-from rentlens.sources.csv_files import csv_header, read_csv, read_csv_columns, write_csv
+from rentlens.sources.csv_files import csv_header, read_csv, write_csv
+from rentlens.sources.csv_records import read_csv_columns
 from rentlens.sources.files import Folder
 from rentlens.sources.outputs import Version, publish, published
 from rentlens.sources.stored_tables import AppendTable
@@ -87,8 +88,7 @@ def read_gdp_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         if not years:
             raise ValueError(f"{path} has no column that is headed by a year")
         rows = read_csv_columns(spark, path, ", ".join([f"{NAME_HEADER} string", *(f"`{y}` double" for y in years)]))
-        serial = F.monotonically_increasing_id()
-        return {year: rows.select(F.lit(int(year)), serial, NAME_HEADER, year) for year in years}
+        return {year: rows.select(F.lit(int(year)), "record_no", NAME_HEADER, year) for year in years}
 
     files = run_together(spark, {path: partial(records, path) for path in paths}).values()
     by_year = {year: rows for years in files for year, rows in years.items()}

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlens.plans import gdp
-from rentlens.sources.csv_files import csv_header, read_csv_columns
+from rentlens.sources.csv_files import csv_header
+from rentlens.sources.csv_records import read_csv_columns
 from rentlens.sources.outputs import Version, publish
 from rentlens.sources.swiss_cantons import swiss_cantons
 from rentlens.sources.tables import SCHEMAS, SNAPSHOT_SCHEMA
@@ -20,12 +21,11 @@ def run_import(
     The published version is itself a data folder. The files may be those of the collection and GDP jobs, or any with
     the eight snapshot columns and with ``Canton`` and a column per year. The cantons are Switzerland's unless given.
     """
-    listings = read_csv_columns(spark, listings_csv, SNAPSHOT_SCHEMA).select(
-        F.monotonically_increasing_id().alias("row_id"), "*", F.localtimestamp().alias("loaded_at")
-    )
+    records = read_csv_columns(spark, listings_csv, SNAPSHOT_SCHEMA)
+    listings = records.withColumnRenamed("record_no", "row_id").withColumn("loaded_at", F.localtimestamp())
     cantons = read_csv_columns(spark, cantons_csv, SCHEMAS["cantons"]) if cantons_csv else swiss_cantons(spark)
     with publish(spark, output_dir) as output:
-        output.save("cantons.parquet", cantons)
+        output.save("cantons.parquet", cantons.drop("record_no"))
         output.save("gdp_figures.parquet", _figures(spark, gdp_csv))
         output.save("listings.parquet", listings)
     return output

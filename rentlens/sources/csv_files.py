@@ -6,8 +6,9 @@ trimmed. A null is an empty field and the empty string is ``""``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 _DIALECT = {
     "header": True,
@@ -20,7 +21,7 @@ _DIALECT = {
 }
 _LINE_END = "\n"
 
-# Fields may hold line breaks, so a file cannot be split between tasks and must stay small.
+# Fields may hold line breaks, so most readers cannot split a file between tasks. It must stay small.
 _ROWS_PER_FILE = 1_000_000
 
 # Spark reads "" as null too unless null has a spelling of its own. These are Unicode noncharacters.
@@ -43,10 +44,6 @@ def csv_header(spark: SparkSession, path: str) -> list[str]:
     return spark.read.options(**_DIALECT).csv(path).columns
 
 
-def read_csv_columns(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read some columns by name from CSV files of any origin, which may have further columns and other line ends."""
-    wanted, header = StructType.fromDDL(schema), csv_header(spark, path)
-    if missing := [name for name in wanted.names if name not in header]:
-        raise ValueError(f"{path} lacks the columns: {', '.join(missing)}")
-    fields = [wanted[name] if name in wanted.names else StructField(name, StringType()) for name in header]
-    return spark.read.options(**_DIALECT, **_STRICT).csv(path, StructType(fields)).select(*wanted.names)
+def parse_csv(record: Column, schema: StructType) -> Column:
+    """The text of one record as a struct. A malformed record is an error."""
+    return F.from_csv(record, schema.toDDL(), {**_DIALECT, **_STRICT})

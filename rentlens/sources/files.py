@@ -21,10 +21,18 @@ class Folder:
         """The path of a file or folder inside this one."""
         return f"{self.path}/{name}"
 
+    def absolute_path_of(self, name: str) -> str:
+        """Like :meth:`path_of`, with the file system and the working directory spelt out."""
+        return self._file_system.makeQualified(self._locate(name)).toString()
+
     def has(self, name: str) -> bool:
         """Whether a file or folder of that name exists."""
         return self._file_system.exists(self._locate(name))
 
+    def has_match(self, pattern: str) -> bool:
+        """Whether the name of any entry matches a glob pattern."""
+        return bool(self._file_system.globStatus(self._locate(pattern)))
+
     def is_folder(self) -> bool:
         """Whether the path exists and is not a file."""
         return self._file_system.isDirectory(self._hadoop_path(self.path))
@@ -53,17 +61,25 @@ class Folder:
 
     def read_json(self, name: str) -> Any:
         """The content of a small JSON file."""
+        return json.loads(self.read_bytes(name))
+
+    def read_bytes(self, name: str, limit: int | None = None) -> bytes:
+        """The content of a small file, or the first ``limit`` bytes of any."""
         stream = self._file_system.open(self._locate(name))
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes() if limit is None else stream.readNBytes(limit))
         finally:
             stream.close()
 
+    def create(self, name: str) -> None:
+        """Create a folder, unless it exists."""
+        self._file_system.mkdirs(self._locate(name))
+
     def create_temporary(self, name: str) -> str:
         """Create a new folder that is removed when the Spark application ends, and return its path."""
         if self.has(name):
             raise FileExistsError(self.path_of(name))
-        self._file_system.mkdirs(self._locate(name))
+        self.create(name)
         self._file_system.deleteOnExit(self._locate(name))
         return self.path_of(name)
 

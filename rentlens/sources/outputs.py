@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,10 +27,14 @@ from rentlens.sources.files import Folder
 
 log = logging.getLogger(__name__)
 
-# The label of a version that holds a whole table, so that no earlier version is needed.
-BASE = "base"
+# The labels of a version that holds a whole table, so that no earlier one is needed: as their copy, or in their place.
+BASE, NEW_BASE = "base", "new-base"
+
+# Without this option, Spark refuses to read the partitions of several versions as one table.
+ACROSS_VERSIONS = {"ignoreInvalidPartitionPaths": True}
 
 _COMMITS = "_committed"
+_LAYOUT = "_layout.json"
 _VERSION_NAME = re.compile(r"v(?P<number>[0-9]+)(?:-(?P<label>.+))?")
 
 
@@ -88,7 +92,21 @@ class OutputFolder(Folder):
     def since_base(self) -> list[str]:
         """The finished versions that make up a changing table: the newest base and all later ones."""
         names = self.committed()
-        return names[max((i for i, name in enumerate(names) if version_label(name) == BASE), default=0) :]
+        return names[max((i for i, name in enumerate(names) if version_label(name) in (BASE, NEW_BASE)), default=0) :]
+
+    def has_versions(self) -> bool:
+        """Whether any version was begun here."""
+        return self.is_folder() and self.has(_COMMITS)
+
+    def rows_pattern(self, versions: Sequence[str]) -> str:
+        """A path that matches the rows of just these versions of a changing table."""
+        return self.path_of(f"{{{','.join(versions or [_COMMITS])}}}/rows")
+
+    def partition_column(self, wanted: str | None = None) -> str | None:
+        """The column by which a changing table's rows are partitioned. Only a new table takes the ``wanted`` one."""
+        if wanted and not self.has(_LAYOUT) and not self.committed():
+            self.write_json(_LAYOUT, {"partition_by": wanted})
+        return self.read_json(_LAYOUT)["partition_by"] if self.has(_LAYOUT) else None
 
     def current(self) -> Version:
         """The newest finished version."""
@@ -106,6 +124,7 @@ class OutputFolder(Folder):
         """A version to write into. It is committed when the block ends without an error."""
         number = 1 + max(map(version_number, filter(_VERSION_NAME.fullmatch, self.names())), default=0)
         name = f"v{number:06d}-{label}" if label else f"v{number:06d}"
+        self.create(_COMMITS)
         yield Version(self.spark, self.path_of(name))
         self.write_json(f"{_COMMITS}/{name}", {"application": self.spark.sparkContext.applicationId})
         log.info("published %s", self.path_of(name))

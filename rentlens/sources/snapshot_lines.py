@@ -8,22 +8,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rentlens.functions.text import null_if_empty
-from rentlens.runtime import lookup_side, measure, stage
+from rentlens.sources.csv_records import LINE_KEY, read_records, split_fields
 from rentlens.sources.tables import SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
 
-LINE_KEY = ["file_name", "line_no"]
-
-# A quote that is still open after this many lines is taken for damage, and its lines are judged one by one.
-MAX_RECORD_LINES = 1000
-
-# A field is quoted, with inner quotes doubled, or runs from something other than a quote to the next comma.
-_FIELD = '"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+'
-_RECORD = rf"\A(?:(?:{_FIELD}),)*+(?:{_FIELD})\z"
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _PLAIN_NUMBER = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
 ANY_NUMBER = r"\A(?:-?[0-9]+(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?|-?Infinity|NaN)\z"
@@ -39,33 +31,29 @@ class Layout:
 
 
 def record_lines(lines: DataFrame) -> DataFrame:
-    """Each line of the ``snapshot_lines`` table that should hold a record, once, with the fixed ``header``."""
+    """Each line of the ``snapshot_lines`` table that should hold a record, once, with the header's fixed ``names``."""
     records = lines.where((F.col("line_no") != 1) & (F.col("line") != "")).select(*LINE_KEY, "line").distinct()
-    return records.withColumn("header", F.lit(",".join(SNAPSHOT_COLUMNS)))
+    return records.withColumn("names", F.lit(SNAPSHOT_COLUMNS))
 
 
-def read_snapshot_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Like :func:`record_lines`, for the CSV files in a folder. Each has its own header, and its path as its name.
+def read_snapshot_folder(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
+    """:func:`parse_snapshot_lines` for the CSV files in a folder. Each has its own header, and its path as its name.
 
-    A record with line breaks in a quoted field is one row, under the number of its first line.
+    A record with any number of line breaks in its quoted text fields is one row, under the number of its first line. A
+    line whose quote is never properly closed is rejected alone.
     """
-    lines = _numbered_lines(spark, folder)
-    without_end = F.regexp_replace("line", r"\r\z", "")
-    headers = lookup_side(lines.where(F.col("line_no") == 1).select("file_name", without_end.alias("header")))
-    records = _joined_at_open_quotes(lines.where(F.col("line_no") > 1).join(headers, "file_name"))
-    return records.withColumn("line", without_end).where(F.col("line") != "")
+    return parse_snapshot_lines(read_records(spark, folder, layout.schema, pattern="*.csv"), layout)
 
 
 def parse_snapshot_lines(lines: DataFrame, layout: Layout = Layout()) -> DataFrame:
-    """Replace ``header`` by ``reject_reason`` and the layout's typed columns, which are null on rejected lines.
+    """Replace ``names`` by ``reject_reason`` and the layout's typed columns, which are null on rejected lines.
 
     Columns are found by name. The reason is the first that applies: 'header' (the file lacks a column), 'shape' (bad
     quoting or not the header's number of fields), 'missing' (a required field is empty), 'date' (not a real
     YYYY-MM-DD) or 'number'.
     """
     columns = StructType.fromDDL(layout.schema)
-    names = F.split(F.replace(F.array_join(_fields(F.col("header")), "\n"), F.lit('"')), "\n")
-    split = lines.withColumns({"names": names, "fields": _fields(F.col("line"))})
+    split = lines.withColumn("fields", split_fields(F.col("line")))
     places = {name: F.array_position("names", name).cast("int") - 1 for name in columns.names}
     split = split.withColumns({name: _unquote(F.get("fields", place)) for name, place in places.items()})
 
@@ -84,46 +72,6 @@ def parse_snapshot_lines(lines: DataFrame, layout: Layout = Layout()) -> DataFra
     return split.withColumn("reject_reason", reason).select(*LINE_KEY, "line", "reject_reason", *typed)
 
 
-def _numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Files are read in splits. A line's number is its place in its split plus the lines of the earlier splits."""
-    text = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv")
-    origin = F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("split")
-    lines = stage(text.select(*origin, F.monotonically_increasing_id().alias("serial"), F.col("value").alias("line")))
-    splits = lines.groupBy("file_name", "split").agg(F.count("*").alias("size"), F.max("serial").alias("last"))
-    shift = F.sum("size").over(Window.partitionBy("file_name").orderBy("split")) - F.col("last")
-    shifted = lines.join(lookup_side(splits.select("file_name", "split", shift.alias("shift"))), ["file_name", "split"])
-    return shifted.select("file_name", (F.col("serial") + F.col("shift")).cast("int").alias("line_no"), "line")
-
-
-def _joined_at_open_quotes(lines: DataFrame) -> DataFrame:
-    """Join the lines from one with an odd number of quotes to the next such line, where that makes a sound record."""
-    line_no, block = F.col("line_no"), F.floor(F.col("line_no") / MAX_RECORD_LINES)
-    odd = lines.where(F.regexp_count("line", F.lit('"')) % 2 == 1)
-    next_odd = F.lead("line_no").over(Window.partitionBy("file_name", "block").orderBy("line_no"))
-    spans = measure(
-        odd.select(*LINE_KEY, F.explode(F.array(block, block - 1)).alias("block"))
-        .withColumn("last", next_odd)
-        .where((F.col("block") == block) & (F.col("last") - line_no < MAX_RECORD_LINES))
-        .select("file_name", line_no.alias("first"), F.explode(F.sequence(line_no, "last")).alias("line_no"))
-    )
-    if not spans.n_rows:
-        return lines
-    in_order = F.array_sort(F.collect_list(F.struct("line_no", "line")))
-    joined = lines.join(spans.join_side(), LINE_KEY).groupBy("file_name", "first", "header").agg(
-        F.array_join(in_order["line"], "\n").alias("line"), in_order["line_no"].alias("parts")
-    )
-    fields = _fields(F.regexp_replace("line", r"\r\z", ""))
-    breaks_are_quoted = F.forall(fields, lambda field: field.startswith('"') | ~field.contains("\n"))
-    sound = stage(joined.where(breaks_are_quoted & (F.array_size(fields) == F.array_size(_fields(F.col("header"))))))
-    single = lines.join(lookup_side(sound.select("file_name", F.explode("parts").alias("line_no"))), LINE_KEY, "anti")
-    return single.unionByName(sound.withColumnRenamed("first", "line_no").drop("parts"))
-
-
-def _fields(line: Column) -> Column:
-    """A line's fields with their quotes; null if it is badly quoted."""
-    return F.when(line.rlike(_RECORD), F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),")))
-
-
 def _unquote(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return null_if_empty(F.when(field.startswith('"'), inner).otherwise(field))

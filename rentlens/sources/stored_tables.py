@@ -7,7 +7,10 @@ outweigh the version they build on, the table is written out as a new base, so r
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import math
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,12 +18,22 @@ from pyspark.sql import functions as F
 from rentlens.operators.joins import join_groups
 from rentlens.operators.selection import last_per_key
 from rentlens.runtime import lookup_side
-from rentlens.sources.outputs import BASE, OutputFolder, version_number
+from rentlens.sources.outputs import (
+    ACROSS_VERSIONS,
+    BASE,
+    NEW_BASE,
+    OutputFolder,
+    Version,
+    version_label,
+    version_number,
+)
 from rentlens.sources.tables import column_names, literal_table
 
 CHANGES_BETWEEN_CHECKS = 64
 
 _VERSION = "table_version"
+_BUCKETS = "buckets.json"
+_BUCKET_BYTES = 128 * 1024 * 1024
 
 
 class _StoredTable:
@@ -56,13 +69,17 @@ class _StoredTable:
     def _write(self, label: str | None, **parts: DataFrame) -> str:
         with self._folder.new_version(label) as version:
             for part, rows in parts.items():
-                rows.withColumn(_VERSION, F.lit(version_number(version.name))).write.parquet(version.path_of(part))
+                self._save(version, part, rows.withColumn(_VERSION, F.lit(version_number(version.name))))
         return version.name
 
+    def _save(self, version: Version, part: str, rows: DataFrame) -> None:
+        rows.write.parquet(version.path_of(part))
+
     def _scan(self, part: str, versions: Sequence[str]) -> DataFrame:
         if not versions:
             return literal_table(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).parquet(*(self._folder.path_of(f"{v}/{part}") for v in versions))
+        reader = self._spark.read.schema(self._schema).options(**ACROSS_VERSIONS)
+        return reader.parquet(*(self._folder.path_of(f"{v}/{part}") for v in versions)).select(*self.columns, _VERSION)
 
     def _rows_of(self, groups: DataFrame, versions: Sequence[str]) -> DataFrame:
         """The rows of just those versions that the entries in ``groups`` come from."""
@@ -71,7 +88,15 @@ class _StoredTable:
 
 
 class AppendTable(_StoredTable):
-    """A table that only gains rows."""
+    """A table that only gains rows.
+
+    A table that is created with ``partition_by`` keeps each value's rows in folders of their own, so a filter on that
+    column opens no other file. A large value is written by many tasks, and a small one as one file per version.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None) -> None:
+        super().__init__(spark, path, schema)
+        self._partition_by = partition_by
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add all the rows, or none if the job stops, and return them as stored."""
@@ -79,11 +104,17 @@ class AppendTable(_StoredTable):
 
     def overwrite(self, rows: DataFrame) -> None:
         """Start anew from these rows."""
-        self._write(BASE, **self._as_parts(rows))
+        self._write(NEW_BASE, **self._as_parts(rows))
 
     def read(self) -> DataFrame:
         return self._scan("rows", self._folder.since_base()).drop(_VERSION)
 
+    def _save(self, version: Version, part: str, rows: DataFrame) -> None:
+        if part == "rows" and (column := self._folder.partition_column(self._partition_by)):
+            rows.hint("rebalance", column).write.parquet(version.path_of(part), partitionBy=column)
+        else:
+            super()._save(version, part, rows)
+
 
 class DeliveredTable(AppendTable):
     """A table that gains each delivered row once, however often it is sent.
@@ -91,13 +122,22 @@ class DeliveredTable(AppendTable):
     The first of the ``keys`` names the delivery, such as a file. A ledger lists the deliveries in each version, so a
     new delivery reads no stored row, and a repeated one only the versions that hold it. The ledger also has each
     delivery's highest value of the ``tracked`` columns.
+
+    A table that takes several kinds of delivery is opened with the keys of each; ``listed`` has all their first keys.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], tracked: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        tracked: Sequence[str] = (),
+        listed: Sequence[str] = (),
+        partition_by: str | None = None,
     ) -> None:
-        super().__init__(spark, path, schema)
-        self.keys, self._tracked = list(keys), tracked
+        super().__init__(spark, path, schema, partition_by)
+        self.keys, self._tracked, self._listed = list(keys), tracked, listed or keys[:1]
 
     def ledger(self) -> DataFrame:
         """A row per delivery and version."""
@@ -118,7 +158,7 @@ class DeliveredTable(AppendTable):
 
     def _as_parts(self, rows: DataFrame) -> dict[str, DataFrame]:
         highest = [F.max(name).alias(name) for name in self._tracked]
-        return {**super()._as_parts(rows), "groups": rows.groupBy(self.keys[0]).agg(F.count("*").alias("n"), *highest)}
+        return {**super()._as_parts(rows), "groups": rows.groupBy(*self._listed).agg(F.count("*").alias("n"), *highest)}
 
 
 class KeyedTable(_StoredTable):
@@ -136,6 +176,7 @@ class KeyedTable(_StoredTable):
         merge: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
         super().__init__(spark, path, schema)
+        self._keys = list(keys)
         self._merge = merge or (lambda rows: last_per_key(rows, keys, [_VERSION]))
 
     def upsert(self, rows: DataFrame) -> None:
@@ -148,6 +189,48 @@ class KeyedTable(_StoredTable):
         return (self._merge(rows) if len(versions) > 1 else rows).select(*self.columns)
 
 
+class BucketedTable(KeyedTable):
+    """A table with one row per never-null key, whose base is bucketed and sorted by that key.
+
+    Reading shuffles only the later changes and the rows that they touch. The rest of the base stays where it is read.
+    """
+
+    def read(self) -> DataFrame:
+        versions = self._folder.since_base()
+        if len(versions) < 2 or not self._folder.has(f"{versions[0]}/{_BUCKETS}"):
+            return super().read()
+        n_buckets, keys = self._folder.read_json(f"{versions[0]}/{_BUCKETS}"), ", ".join(self._keys)
+        with self._catalog_name() as name:
+            layout = f"USING parquet CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {n_buckets} BUCKETS"
+            path = self._folder.absolute_path_of(f"{versions[0]}/rows")
+            self._spark.sql(f"CREATE TABLE {name} ({self._schema}) {layout} LOCATION {{path}}", path=path)
+            base = self._spark.table(name)
+        changes = self._scan("rows", versions[1:])
+        changed = changes.select(*self._keys).repartition(n_buckets, *self._keys).distinct()
+        untouched, touched = (base.join(changed, self._keys, how) for how in ("left_anti", "left_semi"))
+        return untouched.select(*self.columns).union(self._merge(touched.unionByName(changes)).select(*self.columns))
+
+    def _save(self, version: Version, part: str, rows: DataFrame) -> None:
+        earlier = self._folder.since_base()
+        if earlier and version_label(version.name) != BASE:
+            return super()._save(version, part, rows)
+        by_size = math.ceil(sum(map(self._folder.size, earlier)) / _BUCKET_BYTES)
+        n_buckets = max(by_size, int(self._spark.conf.get("spark.sql.shuffle.partitions")))
+        writer = rows.repartition(n_buckets, *self._keys).write.bucketBy(n_buckets, *self._keys).sortBy(*self._keys)
+        with self._catalog_name() as name:
+            writer.saveAsTable(name, "parquet", path=version.absolute_path_of(part))
+        version.write_json(_BUCKETS, n_buckets)
+
+    @contextmanager
+    def _catalog_name(self) -> Iterator[str]:
+        """Spark knows buckets only from its catalog. The entry is external, so dropping it leaves the files alone."""
+        name = f"rentlens_buckets_{uuid.uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self._spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 class GroupedTable(_StoredTable):
     """A table whose rows are replaced a whole group at a time, such as all listings of one crawl run.
 

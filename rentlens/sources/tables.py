@@ -6,13 +6,14 @@ import hashlib
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rentlens.operators.cleaning import null_non_finite
-from rentlens.sources.outputs import OutputFolder
+from rentlens.sources.outputs import ACROSS_VERSIONS, OutputFolder
 
 # One listing as a crawl records it.
 SNAPSHOT_SCHEMA = (
@@ -56,13 +57,13 @@ SNAPSHOT_COLUMNS = column_names(SNAPSHOT_SCHEMA)
 def table_location(spark: SparkSession, data_dir: str, name: str) -> str:
     """Where an input table's files are. For a table that a job keeps in versions, a pattern for the finished ones."""
     folder = OutputFolder(spark, f"{data_dir}/{name}.parquet")
-    versions = folder.since_base() if folder.is_folder() else []
-    return folder.path_of(f"{{{','.join(versions)}}}/rows") if versions else folder.path
+    return folder.rows_pattern(folder.since_base()) if folder.has_versions() else folder.path
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as stored, read with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_location(spark, data_dir, name))
+    reader = spark.read.schema(SCHEMAS[name]).options(**ACROSS_VERSIONS)
+    return reader.parquet(table_location(spark, data_dir, name)).select(*column_names(SCHEMAS[name]))
 
 
 def read_clean_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -81,7 +82,14 @@ def read_gdp_figures(spark: SparkSession, data_dir: str, year: int) -> DataFrame
 def check_tables(spark: SparkSession, data_dir: str, *names: str) -> None:
     """Stop a job whose input lacks a column. Under a declared schema Spark would read it as all nulls."""
     for name in names:
-        stored = spark.read.parquet(table_location(spark, data_dir, name)).columns
+        try:
+            stored = spark.read.options(**ACROSS_VERSIONS).parquet(table_location(spark, data_dir, name)).columns
+        except AnalysisException as error:
+            is_partitioned = OutputFolder(spark, f"{data_dir}/{name}.parquet").partition_column()
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA" or not is_partitioned:
+                raise
+            # A partitioned table without rows has no file.
+            continue
         missing = [column for column in column_names(SCHEMAS[name]) if column not in stored]
         if missing:
             raise ValueError(f"table {name} in {data_dir} lacks the columns: {', '.join(missing)}")

@@ -43,7 +43,7 @@ def test_files_of_one_name_huge_numbers_and_bad_records(spark, tmp_path):
         archive.load(str(tmp_path))
 
     load(f"run_id,{HEADER}", '1,AA,2026-02-03,1.5E19,Infinity,," a\nb ",/a,""', "x,AA,2026-02-03,1,,,,/b,site")
-    with unreadable(tmp_path, "archive/listings.parquet/v*/rows/*.parquet"):
+    with unreadable(tmp_path, "archive/listings.parquet/v*/rows/*/*.parquet"):
         load(f"{HEADER},run_id", "AA,2026-02-03,7,,,,/a,site,2")
     load(HEADER, "AA,2026-02-03,8,,,,/c,site")
     stored = archive.listings.read().select("run_id", "price_chf", "living_area_m2", "location_text", "source")

@@ -9,9 +9,9 @@ from rentlens.runtime import interim_stages, release, scratch_folder, shared_fol
 from rentlens.sources import stored_tables
 from rentlens.sources.files import Folder
 from rentlens.sources.outputs import OutputFolder, publish, published
-from rentlens.sources.stored_tables import AppendTable, GroupedTable, KeyedTable
+from rentlens.sources.stored_tables import AppendTable, BucketedTable, GroupedTable, KeyedTable
 from rentlens.sources.tables import literal_table
-from tests.support import assert_rows, stop_before_commit
+from tests.support import assert_rows, physical_plan, spark_settings, stop_before_commit
 
 SCHEMA = "name string, n int"
 
@@ -60,6 +60,32 @@ def test_tables_keep_their_content_through_compaction(spark, tmp_path, monkeypat
     assert reads_first_version == [True] * 4 + [False] * 2
 
 
+def _rows_shuffled(frame):
+    frame.collect()
+    waiting, n_rows = [frame._jdf.queryExecution().executedPlan()], 0
+    while waiting:
+        step = waiting.pop()
+        waiting += [step.children().apply(at) for at in range(step.children().size())]
+        if step.nodeName() == "Exchange":
+            n_rows += step.metrics().apply("shuffleRecordsWritten").value()
+    return n_rows
+
+
+def test_a_small_change_to_a_bucketed_table_does_not_shuffle_its_base(spark, tmp_path):
+    table = BucketedTable(spark, f"{tmp_path}/it's here", SCHEMA, ["name"])
+    table.upsert(spark.range(2000).selectExpr("string(id) AS name", "0 AS n"))
+    expected = dict.fromkeys(map(str, range(2000)), 0)
+    for change in ({"7": 1, "new": 1}, {"7": 2, "newer": 2}):
+        table.upsert(literal_table(spark, change.items(), SCHEMA))
+        expected |= change
+        with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": False}):
+            rows = table.read()
+            assert _rows_shuffled(rows) < 10 and "Bucketed: true" in physical_plan(rows)
+        assert_rows(table.read(), expected.items())
+        table.compact()
+    assert spark.catalog.listTables() == []
+
+
 def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     first, second = scratch_folder(spark, "test"), scratch_folder(spark, "test")
     assert first != second
