@@ -1,57 +1,71 @@
 """Numbers in place of categories.
 
 An encoding is a table that is joined to the rows. MLlib's own encoders keep their categories in a list in one process,
-and the list of cities grows with the data.
+and the list of cities grows with the data. Like those, an encoding can be saved as a stage of a ``PipelineModel``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.ml import Model
+from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.operators.joins import join_groups
 from rentlens.operators.selection import number_in_order
 from rentlens.runtime import Measured, measure
-from rentlens.sources.outputs import Version
 
 # A category's mean is pulled towards the overall mean as if it had this many average rows more.
-PRIOR_ROWS = 10
+PRIOR_ROWS = 1
 
 
-@dataclass(frozen=True)
-class Encoding:
+class Encoding(Model, MLReadable, MLWritable):
     """A number for each value of ``column`` seen in training, and the number ``unseen`` for any other value.
 
-    ``is_code`` says that the numbers are mere labels, from 0 to ``unseen``, whose order means nothing.
+    ``is_code`` says that the numbers are mere labels, from 0 to ``unseen``, whose order means nothing. As a stage of a
+    pipeline, the encoding adds the column ``feature``.
     """
 
-    column: str
-    table: Measured
-    unseen: float
-    is_code: bool
+    def __init__(self, column: str, table: Measured, unseen: float | None, is_code: bool) -> None:
+        super().__init__()
+        self.column, self.table, self.unseen, self.is_code = column, table, unseen, is_code
+        self.feature = f"{column}_encoded"
 
     def apply(self, rows: DataFrame, into: str) -> DataFrame:
         """Add the encoded value as the column ``into``."""
         joined = join_groups(rows, self.table.join_side().withColumnRenamed("encoded", into), [self.column])
         return joined.withColumn(into, F.coalesce(into, F.lit(self.unseen)))
 
-    def as_feature(self, rows: DataFrame, into: str) -> DataFrame:
-        """Like :meth:`apply`, with codes marked as unordered for MLlib, which heeds that mark only on doubles."""
+    def write(self) -> MLWriter:
+        """A writer that saves the table as Parquet."""
+        return _EncodingWriter(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        """A reader for what :meth:`write` saved."""
+        return _EncodingReader()
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        """Codes are marked as unordered for MLlib, which heeds that mark only on doubles."""
         kind = {"type": "nominal", "num_vals": self.unseen} if self.is_code else {"type": "numeric"}
-        return self.apply(rows, into).withColumn(into, F.col(into).cast("double")).withMetadata(into, {"ml_attr": kind})
+        encoded = self.apply(dataset, self.feature).withColumn(self.feature, F.col(self.feature).cast("double"))
+        return encoded.withMetadata(self.feature, {"ml_attr": kind})
 
-    def save(self, folder: Version) -> None:
-        """Write the encoding into a model's folder."""
-        folder.save(f"encodings/{self.column}", self.table.frame)
-        folder.write_json(f"encodings/{self.column}.json", {"unseen": self.unseen, "is_code": self.is_code})
 
-    @classmethod
-    def load(cls, folder: Version, column: str) -> Encoding:
-        """Read what :meth:`save` wrote."""
-        table = measure(folder.load(f"encodings/{column}"))
-        return cls(column, table, **folder.read_json(f"encodings/{column}.json"))
+class _EncodingWriter(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        settings = {name: getattr(self.instance, name) for name in ("column", "unseen", "is_code")}
+        self.saveMetadata(self.instance, path, self.sparkSession, {"settings": settings})
+        self.instance.table.frame.write.parquet(f"{path}/table")
+
+
+class _EncodingReader(MLReader):
+    def load(self, path: str) -> Encoding:
+        settings = DefaultParamsReader.loadMetadata(path, self.sparkSession)["settings"]
+        return Encoding(table=measure(self.sparkSession.read.parquet(f"{path}/table")), **settings)
 
 
 def category_codes(rows: DataFrame, column: str) -> Encoding:
@@ -60,10 +74,54 @@ def category_codes(rows: DataFrame, column: str) -> Encoding:
     return Encoding(column, codes, codes.n_rows, is_code=True)
 
 
-def target_statistics(rows: DataFrame, column: str, target: str, prior_rows: float = PRIOR_ROWS) -> Encoding:
-    """Each value's mean target, smoothed towards the overall mean, which also stands for unseen values."""
-    totals = measure(rows.groupBy(column).agg(F.sum(target).alias("total"), F.count(target).alias("n")))
-    overall = totals.frame.agg(F.try_divide(F.sum("total"), F.sum("n"))).collect()[0][0]
-    smoothed = (F.col("total") + F.lit(overall) * prior_rows) / (F.col("n") + prior_rows)
-    statistics = totals.frame.select(column, smoothed.alias("encoded"))
-    return Encoding(column, totals._replace(frame=statistics), overall, is_code=False)
+@dataclass(frozen=True)
+class TargetStatistics:
+    """The ``sums`` and ``counts`` of a target in each fold: of all training rows, and per category in ``tables``.
+
+    A category's statistic is its mean target, smoothed towards the prior, which is the mean over all categories. Both
+    come from a row's donors: the other folds for a row with a ``fold``, and all folds for a row without. The folds are
+    added up, never subtracted, so not even a rounding error of a row's own target reaches it.
+    """
+
+    sums: Sequence[float]
+    counts: Sequence[int]
+    tables: Mapping[str, Measured]
+    prior_rows: float = PRIOR_ROWS
+
+    @classmethod
+    def fit(cls, train: DataFrame, columns: Sequence[str], target: str) -> TargetStatistics:
+        """Sum up training rows that have a ``fold`` from 0, in one pass for all columns."""
+        cells = measure(train.groupBy(*columns, "fold").agg(F.sum(target).alias("sum"), F.count(target).alias("count")))
+        folds = range(cells.frame.agg(F.zeroifnull(F.max("fold"))).first()[0] + 1)
+
+        def per_fold(name: str) -> Column:
+            totals = (F.zeroifnull(F.sum(F.when(F.col("fold") == fold, F.col(name)))) for fold in folds)
+            return F.array(*totals).alias(f"{name}s")
+
+        totals = per_fold("sum"), per_fold("count")
+        tables = {column: measure(cells.frame.groupBy(column).agg(*totals)) for column in columns}
+        return cls(*cells.frame.agg(*totals).first(), tables)
+
+    def prior(self, fold: Column) -> Column:
+        """The mean target of a fold's donors; null if it has none."""
+        return F.try_divide(self._of_donors(F.lit(self.sums), fold), self._of_donors(F.lit(self.counts), fold))
+
+    def out_of_fold(self, rows: DataFrame, into: Mapping[str, str]) -> DataFrame:
+        """Add, under the name that ``into`` has for a column, its statistic over the donors of the row's ``fold``."""
+        for column, name in into.items():
+            joined = join_groups(rows, self.tables[column].join_side(), [column])
+            rows = joined.withColumn(name, self._statistic(F.col("fold"))).drop("sums", "counts")
+        return rows
+
+    def encoding(self, column: str) -> Encoding:
+        """The statistics of all training rows, for rows that were not among them. An unseen value gets the prior."""
+        table, prior = self.tables[column], sum(self.sums) / sum(self.counts) if any(self.counts) else None
+        statistics = table.frame.select(column, self._statistic(F.lit(None)).alias("encoded"))
+        return Encoding(column, table._replace(frame=statistics), prior, is_code=False)
+
+    def _statistic(self, fold: Column) -> Column:
+        total, count = (F.zeroifnull(self._of_donors(F.col(name), fold)) for name in ("sums", "counts"))
+        return (total + self.prior(fold) * self.prior_rows) / (count + self.prior_rows)
+
+    def _of_donors(self, per_fold: Column, fold: Column) -> Column:
+        return sum(F.when(fold.eqNullSafe(donor), 0).otherwise(per_fold[donor]) for donor in range(len(self.counts)))

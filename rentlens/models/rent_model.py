@@ -1,6 +1,6 @@
 """Two kinds of gradient-boosted trees that predict the rent from canton, city, area and rooms.
 
-One kind splits directly on sets of cantons and cities. The other first replaces both by their mean training rent.
+One kind splits directly on sets of cantons and cities. The other first replaces both by mean training rents.
 MLlib grows the trees, level by level across the cluster.
 """
 
@@ -10,12 +10,13 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentlens.models.encodings import Encoding, category_codes, target_statistics
+from rentlens.models.encodings import Encoding, TargetStatistics, category_codes
 from rentlens.models.training_data import CATEGORIES, FEATURES, SEED, TARGET
 from rentlens.models.tree_nodes import TreeNodes
 from rentlens.operators.listings import SIZE_COLUMNS
@@ -41,95 +42,102 @@ class Boosting:
 
 @dataclass(frozen=True)
 class RentModel:
-    """Fitted trees with the encodings of their categories.
+    """A fitted pipeline of the two category encodings, an assembler and the trees, and each feature's ``importance``.
 
-    ``importance`` is each feature's share of the squared training error that the trees remove. MLlib's own figure
-    ignores the learning rate, and so overrates the late trees that only fit noise.
+    MLlib's own importance ignores the learning rate, and so overrates the late trees that only fit noise.
     """
 
-    encodings: Sequence[Encoding]
-    trees: GBTRegressionModel
+    pipeline: PipelineModel
     importance: Mapping[str, float]
 
+    @property
+    def trees(self) -> GBTRegressionModel:
+        """The last stage of the pipeline."""
+        return self.pipeline.stages[-1]
+
     def predict(self, rows: DataFrame, into: str = "predicted_price", only: Column | None = None) -> DataFrame:
         """Add the unrounded prediction. Works on streams too, and on cantons and cities that training never saw.
 
         Rows that fail the condition ``only`` get null and never reach the trees.
         """
-        predicted, prediction = self.trees.transform(_with_vector(rows, self.encodings)), F.col("prediction")
+        predicted, prediction = self.pipeline.transform(rows), F.col("prediction")
         return predicted.select(*rows.columns, (prediction if only is None else F.when(only, prediction)).alias(into))
 
     def save(self, folder: Version) -> None:
-        """Write the trees and the encodings."""
-        self.trees.save(folder.path_of("trees"))
+        """Write the model. Its ``pipeline`` folder can also be read with ``PipelineModel.load``."""
+        self.pipeline.save(folder.path_of("pipeline"))
         folder.write_json("importance.json", self.importance)
-        for encoding in self.encodings:
-            encoding.save(folder)
 
     @classmethod
     def load(cls, folder: Version) -> RentModel:
         """Read what :meth:`save` wrote."""
-        trees = GBTRegressionModel.load(folder.require("trees"))
-        return cls([Encoding.load(folder, column) for column in CATEGORIES], trees, folder.read_json("importance.json"))
+        return cls(PipelineModel.load(folder.require("pipeline")), folder.read_json("importance.json"))
 
 
 def fit_category_splits(train: DataFrame, boosting: Boosting = Boosting()) -> RentModel:
-    """Trees of up to 32 leaves that split canton and city into any two sets."""
-    return _fit(train, [category_codes(train, column) for column in CATEGORIES], boosting, depth=5)
+    """Trees of up to 32 leaves that split canton and city into any two sets. Importance is the error removed."""
+    encodings, cells = [category_codes(train, column) for column in CATEGORIES], _cells(train, FEATURES)
+    examples = _examples(cells, PipelineModel(encodings).transform(cells), encodings)
+    trees = _boost(examples, boosting, 5, max(_NUMERIC_BINS, *(encoding.unseen for encoding in encodings)))
+    nodes = TreeNodes(train.sparkSession, trees, FEATURES)
+    stages = [*encodings, _assembler(encodings), nodes.with_light_sides(examples, CATEGORIES)]
+    return RentModel(PipelineModel(stages), nodes.shares("error_removed"))
 
 
 def fit_target_statistics(train: DataFrame, boosting: Boosting = Boosting()) -> RentModel:
-    """Trees of depth 6 that see canton and city as their mean training rents."""
-    return _fit(train, [target_statistics(train, column, TARGET) for column in CATEGORIES], boosting, depth=6)
+    """Trees of depth 6 that see canton and city as mean training rents. Importance is the change in predictions.
+
+    ``train`` has a ``fold``. The trees learn from the means of the other folds, which no row's own rent has entered,
+    and predict from the means of all.
+    """
+    statistics, cells = TargetStatistics.fit(train, CATEGORIES, TARGET), _cells(train, [*FEATURES, "fold"])
+    encodings = [statistics.encoding(column) for column in CATEGORIES]
+    encoded = statistics.out_of_fold(cells, {encoding.column: encoding.feature for encoding in encodings})
+    trees = _boost(_examples(cells, encoded, encodings), boosting, 6, _NUMERIC_BINS)
+    importance = TreeNodes(train.sparkSession, trees, FEATURES).shares("prediction_change")
+    return RentModel(PipelineModel([*encodings, _assembler(encodings), trees]), importance)
 
 
 MODEL_KINDS = {"category_splits": fit_category_splits, "target_statistics": fit_target_statistics}
 
 
-def _fit(train: DataFrame, encodings: Sequence[Encoding], boosting: Boosting, depth: int) -> RentModel:
-    cells = checkpointed(_cells(train))
-    n_cells, n_rows = cells.agg(F.count("*"), F.sum("weight")).collect()[0]
-    if not n_cells:
-        raise ValueError("there are no training rows")
+def _cells(train: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per combination of keys, with its mean rent and its row count as weight.
+
+    Under squared error this gives the same splits and leaves as the rows themselves, and the thousands of passes that
+    boosting makes run over a table that stops growing once the combinations are covered.
+    """
+    return checkpointed(train.groupBy(*keys).agg(F.avg(TARGET).alias("label"), F.count("*").alias("weight")))
+
+
+def _examples(cells: DataFrame, encoded: DataFrame, encodings: Sequence[Encoding]) -> DataFrame:
+    """The encoded cells as vectors, in a fixed layout that makes the fit repeatable.
 
-    # Every level of every tree is a Spark job, so tasks should not be tiny. A fixed layout makes the fit repeatable.
+    Every level of every tree is a Spark job, so tasks should not be tiny.
+    """
+    if not (n_cells := cells.count()):
+        raise ValueError("there are no training rows")
     most_tasks, fewest_tasks = (math.ceil(n_cells / size) for size in _CELLS_PER_TASK)
-    n_tasks = max(fewest_tasks, min(most_tasks, train.sparkSession.sparkContext.defaultParallelism))
-    laid_out = _with_vector(cells, encodings).repartition(n_tasks, *FEATURES).sortWithinPartitions(*FEATURES)
-    examples = checkpointed(laid_out.select("features", "label", "weight"))
-    code_counts = {feature: encoding.unseen for feature, encoding in enumerate(encodings) if encoding.is_code}
+    n_tasks = max(fewest_tasks, min(most_tasks, cells.sparkSession.sparkContext.defaultParallelism))
+    laid_out = encoded.repartition(n_tasks, *FEATURES).sortWithinPartitions(*cells.columns)
+    return checkpointed(_assembler(encodings).transform(laid_out).select("features", "label", "weight"))
+
 
+def _boost(examples: DataFrame, boosting: Boosting, depth: int, n_bins: int) -> GBTRegressionModel:
+    (n_rows,) = examples.agg(F.sum("weight")).first()
     learner = GBTRegressor(
         lossType="squared",
         maxIter=boosting.rounds,
         stepSize=boosting.learning_rate,
         seed=boosting.seed,
         maxDepth=depth,
-        maxBins=max([_NUMERIC_BINS, *code_counts.values()]),
+        maxBins=n_bins,
         weightCol="weight",
         minWeightFractionPerNode=min(max(boosting.min_leaf_rows - 0.5, 0) / n_rows, _MAX_LEAF_SHARE),
     )
-    trees = learner.fit(examples)
-    nodes = TreeNodes(train.sparkSession, trees)
-    removed = nodes.error_removed(len(FEATURES))
-    importance = {feature: error / (sum(removed) or 1) for feature, error in zip(FEATURES, removed)}
-    if code_counts:
-        trees = nodes.with_majority_routing(examples, list(code_counts))
-    return RentModel(encodings, trees, importance)
-
-
-def _cells(train: DataFrame) -> DataFrame:
-    """One row per combination of features, with its mean rent and its row count as weight.
-
-    Under squared error this gives the same splits and leaves as the rows themselves, and the thousands of passes that
-    boosting makes run over a table that stops growing once the combinations are covered.
-    """
-    return train.groupBy(*FEATURES).agg(F.avg(TARGET).alias("label"), F.count("*").alias("weight"))
+    return learner.fit(examples)
 
 
-def _with_vector(rows: DataFrame, encodings: Sequence[Encoding]) -> DataFrame:
-    encoded = [f"{encoding.column}_encoded" for encoding in encodings]
-    for encoding, name in zip(encodings, encoded):
-        rows = encoding.as_feature(rows, name)
-    assembler = VectorAssembler(inputCols=[*encoded, *SIZE_COLUMNS], outputCol="features", handleInvalid="keep")
-    return assembler.transform(rows)
+def _assembler(encodings: Sequence[Encoding]) -> VectorAssembler:
+    inputs = [*(encoding.feature for encoding in encodings), *SIZE_COLUMNS]
+    return VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep")

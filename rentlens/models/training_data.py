@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.operators.categories import collapse_rare, frequent_values
@@ -21,6 +21,7 @@ OTHER_CITY = "Other"
 
 SEED = 42
 TEST_SHARE = 0.2
+FOLDS = 5
 
 
 def frequent_cities(listings: DataFrame, cap: float = PRICE_CAP, min_listings: int = MIN_CITY_LISTINGS) -> DataFrame:
@@ -56,8 +57,17 @@ def with_split(rows: DataFrame, seed: int = SEED, test_share: float = TEST_SHARE
     An advert recurs in many snapshots, so the side is drawn per URL. Otherwise the model would be tested on listings
     it has already seen. A row without a URL is a listing of its own.
     """
-    listing = F.coalesce("listing_url", F.col("row_id").cast("string"))
-    return rows.withColumn("split", F.when(random_fraction(listing, seed) < test_share, "test").otherwise("train"))
+    return rows.withColumn("split", F.when(random_fraction(_listing(), seed) < test_share, "test").otherwise("train"))
+
+
+def with_folds(rows: DataFrame, seed: int = SEED, folds: int = FOLDS) -> DataFrame:
+    """Add ``fold``: for training rows one of so many equally likely numbers from 0, drawn per listing; else null."""
+    drawn = F.floor(random_fraction(_listing(), seed + 1) * folds).cast("int")
+    return rows.withColumn("fold", F.when(F.col("split") == "train", drawn))
+
+
+def _listing() -> Column:
+    return F.coalesce("listing_url", F.col("row_id").cast("string"))
 
 
 def side(rows: DataFrame, split: str) -> DataFrame:

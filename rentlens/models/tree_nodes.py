@@ -2,84 +2,135 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import logging
+from collections.abc import Sequence
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rentlens.runtime import scratch_folder
-from rentlens.sources.tables import literal_table
+from rentlens.runtime import BROADCAST_BYTES, checkpointed, scratch_folder
+
+log = logging.getLogger(__name__)
+
+_LISTED = "split.leftCategoriesOrThreshold"
 
 
 class TreeNodes:
-    """The nodes of trees that were boosted for squared error."""
+    """The nodes of trees that were boosted for squared error on the named ``features``.
+
+    ``outline`` has a row per node, so its size depends on the rounds and the depth, not on the data:
 
-    def __init__(self, spark: SparkSession, trees: GBTRegressionModel) -> None:
-        self._spark, self._trees, self._folder = spark, trees, scratch_folder(spark, "trees")
+    - ``tree_no`` from 1, and ``node_no``: 1 for the root, and 2n and 2n + 1 for the children of node n;
+    - the ``feature`` of a split, null for a leaf, and the training rows that reached the node as ``n_rows``;
+    - ``node_value``: what a leaf adds to a prediction, or the mean of that over the rows of a split;
+    - ``prediction_change``: the squared distances by which a split moves its rows' values, summed over the rows;
+    - ``error_removed``: the squared training error that a split removes.
+    """
+
+    def __init__(self, spark: SparkSession, trees: GBTRegressionModel, features: Sequence[str]) -> None:
+        self._spark, self._trees, self._features, self._folder = spark, trees, features, scratch_folder(spark, "trees")
         trees.save(f"{self._folder}/fitted")
         self._nodes = spark.read.parquet(f"{self._folder}/fitted/data")
-        # A few numbers per node. Their count depends on the rounds and the depth, not on the data.
-        flat = self._nodes.select("treeID", "nodeData.*", "nodeData.split.featureIndex", "nodeData.split.numCategories")
-        outline = flat.withColumn("weight", F.col("impurityStats")[0]).drop("split", "impurityStats")
-        self._outline = {(node.treeID, node.id): node for node in outline.collect()}
-
-    def error_removed(self, n_features: int) -> list[float]:
-        """Per feature, the squared training error that its splits remove.
+        self.outline = checkpointed(self._outline())
 
-        The first tree fits the target in full. A later one fits twice the residual, and takes a step towards that.
-        """
-        steps, removed = self._trees.treeWeights, [0.0] * n_features
-        for (tree, _), node in sorted(self._outline.items()):
-            if node.leftChild >= 0:
-                removed[node.featureIndex] += node.gain * node.weight * (steps[tree] - steps[tree] ** 2 if tree else 1)
-        return removed
+    def shares(self, measure: str) -> dict[str, float]:
+        """Each feature's share of ``prediction_change`` or ``error_removed``. An unused feature has 0."""
+        totals = dict(self.outline.groupBy("feature").sum(measure).collect())
+        return {feature: totals.get(feature, 0.0) / (sum(totals.values()) or 1) for feature in self._features}
 
-    def with_majority_routing(self, training: DataFrame, code_features: Sequence[int]) -> GBTRegressionModel:
-        """The same trees, in which a category that a node never saw follows most of the node's training rows.
+    def with_light_sides(self, training: DataFrame, code_features: Sequence[str]) -> GBTRegressionModel:
+        """The same trees, in which a category split lists only the categories that it saw on its lighter side.
 
-        MLlib sends it to the dearer side, and over hundreds of trees that adds up to a large bias. Predictions for
-        the ``training`` rows stay as they are.
+        Every other category follows most of the node's rows. MLlib sends one that a node never saw to the dearer side,
+        and over hundreds of trees that adds up to a large bias. Predictions for the ``training`` rows stay as they are.
         """
-        ancestry = literal_table(self._spark, self._right_turns(), "treeID int, leaf int, id int, feature int")
-        in_leaves = self._trees.copy().setLeafCol("leaves").setPredictionCol("").transform(training)
-        codes = [vector_to_array("features")[feature].alias(f"code_{feature}") for feature in code_features]
-        placed = in_leaves.select(*codes, vector_to_array("leaves").cast("array<int>").alias("leaves"))
-        seen = [part for feature in code_features for part in (F.lit(feature), F.collect_set(f"code_{feature}"))]
-        went_right = (
-            placed.select("*", F.posexplode("leaves").alias("treeID", "leaf"))
-            .join(F.broadcast(ancestry), ["treeID", "leaf"], "left_semi")
-            .drop("leaves")
-            .distinct()
-            .groupBy("treeID", "leaf")
-            .agg(F.create_map(*seen).alias("seen"))
-            .join(F.broadcast(ancestry), ["treeID", "leaf"])
-            .groupBy("treeID", "id")
-            .agg(F.flatten(F.collect_list(F.col("seen")[F.col("feature")])).alias("went_right"))
-        )
-        every_code = F.sequence(F.lit(0), F.col("nodeData.split.numCategories") - 1).cast("array<double>")
-        field = "split.leftCategoriesOrThreshold"
-        left = F.when(F.isnotnull("went_right"), F.array_except(every_code, "went_right"))
-        node = F.col("nodeData").withField(field, F.coalesce(left, f"nodeData.{field}"))
-        nodes = self._nodes.withColumn("id", F.col("nodeData.id")).join(went_right, ["treeID", "id"], "left")
+        node, went_right = F.col("nodeData"), F.col("went_right")
+        swapped = node.withField("leftChild", node["rightChild"]).withField("rightChild", node["leftChild"])
+        light = F.when(went_right.isNull(), node).otherwise(swapped.withField(_LISTED, went_right))
+        # The code of unseen values must be in range too, since MLlib may hold the complement of a list.
+        n_codes = node["split"]["numCategories"]
+        widened = light.withField("split.numCategories", F.when(n_codes > 0, n_codes + 1).otherwise(n_codes))
+        keyed = self._nodes.withColumns({"tree_no": F.col("treeID") + 1, "id": node["id"]})
+        nodes = keyed.join(self._light_right_sides(training, code_features), ["tree_no", "id"], "left")
 
         fitted, routed = f"{self._folder}/fitted", f"{self._folder}/routed"
-        nodes.select("treeID", node.alias("nodeData")).write.parquet(f"{routed}/data")
+        nodes.select("treeID", widened.alias("nodeData")).write.parquet(f"{routed}/data")
         self._spark.read.parquet(f"{fitted}/treesMetadata").write.parquet(f"{routed}/treesMetadata")
         self._spark.read.text(f"{fitted}/metadata").write.text(f"{routed}/metadata")
+        n_listed = _count_listed(self._spark.read.parquet(f"{routed}/data"))
+        level = logging.WARNING if 8 * n_listed > BROADCAST_BYTES else logging.INFO
+        log.log(level, "the splits list %d categories, which every executor that scores must hold", n_listed)
         return GBTRegressionModel.load(routed)
 
-    def _right_turns(self) -> Iterator[tuple[int, int, int, int]]:
-        """Tree, leaf number, node and feature of each category split whose lighter, right side holds the leaf."""
+    def n_listed_categories(self) -> int:
+        """The categories in the lists of all splits together. Only this part of a model grows with the data."""
+        return _count_listed(self._nodes)
+
+    def _outline(self) -> DataFrame:
+        """The first tree fits the target in full. A later one takes a step towards twice the residual."""
+        nodes, node = F.col("nodes"), F.col("node")
+
+        def with_child(ids: Column, number: Column) -> Column:
+            parent = F.get(nodes, F.get(ids, F.shiftright(number, 1) - 1))
+            return F.array_append(ids, F.when(number % 2 == 0, parent["leftChild"]).otherwise(parent["rightChild"]))
+
+        fields = ["id", "leftChild", "rightChild", "prediction", "gain", "split.featureIndex", "split.numCategories"]
+        flat = self._nodes.select("treeID", "nodeData.*").withColumn("weight", F.col("impurityStats")[0])
+        trees = flat.groupBy("treeID").agg(F.sort_array(F.collect_list(F.struct(*fields, "weight"))).alias("nodes"))
+        numbers = F.sequence(F.lit(2), F.lit(2 ** (self._trees.getMaxDepth() + 1) - 1))
+        ids = F.aggregate(numbers, F.array(F.lit(0)).cast("array<int>"), with_child)
+        placed = trees.select("*", F.posexplode(ids).alias("place", "id")).withColumn("node", F.get(nodes, F.col("id")))
+
+        is_first = F.col("treeID") == 0
+        step = F.when(is_first, 1.0).otherwise(self._trees.getStepSize())
+        children = [F.get(nodes, node[side]) for side in ("leftChild", "rightChild")]
+        change = sum(child["weight"] * (step * (child["prediction"] - node["prediction"])) ** 2 for child in children)
+        removed = F.greatest(node["gain"], F.lit(0)) * node["weight"] * F.when(is_first, 1).otherwise(step - step**2)
+        return placed.where(node.isNotNull()).select(
+            (F.col("treeID") + 1).alias("tree_no"),
+            (F.col("place") + 1).alias("node_no"),
+            "id",
+            F.get(F.lit(list(self._features)), node["featureIndex"]).alias("feature"),
+            (node["numCategories"] > 0).alias("on_categories"),
+            F.round(node["weight"]).cast("bigint").alias("n_rows"),
+            (step * node["prediction"]).alias("node_value"),
+            F.zeroifnull(change).alias("prediction_change"),
+            removed.alias("error_removed"),
+        )
+
+    def _light_right_sides(self, training: DataFrame, code_features: Sequence[str]) -> DataFrame:
+        """tree_no and id of each category split whose right side is the lighter, and the codes that ``went_right``.
+
+        The leaves that a combination of codes reaches are gathered as one bit mask per tree, so a tree may have 64.
+        """
+        in_leaves = self._trees.copy().setLeafCol("leaves").setPredictionCol("").transform(training)
+        codes = [vector_to_array("features")[self._features.index(name)].alias(name) for name in code_features]
+        masks = ", ".join(f"bit_or(shiftleft(1L, int(leaves[{tree}])))" for tree in range(self._trees.getNumTrees))
+        reached = (
+            in_leaves.select(*codes, vector_to_array("leaves").alias("leaves"))
+            .groupBy(*code_features)
+            .agg(F.expr(f"array({masks})").alias("masks"))
+            .select(*code_features, F.posexplode("masks").alias("tree", "reached"))
+            .unpivot([(F.col("tree") + 1).alias("tree_no"), "reached"], list(code_features), "feature", "code")
+        )
+        met = reached.join(F.broadcast(self._leaves_of_light_right_sides()), ["tree_no", "feature"])
+        went_right = met.where(F.col("reached").bitwiseAND(F.col("leaves")) != 0)
+        return went_right.groupBy("tree_no", "id").agg(F.sort_array(F.collect_set("code")).alias("went_right"))
+
+    def _leaves_of_light_right_sides(self) -> DataFrame:
+        node_no, depths = F.col("node_no"), range(self._trees.getMaxDepth())
+        leaves = self.outline.where(F.isnull("feature"))
+        numbered = leaves.withColumn("leaf", F.row_number().over(Window.partitionBy("tree_no").orderBy("id")) - 1)
+        ancestors = F.explode(F.array(*(F.shiftright(node_no, up) for up in depths)))
+        below = numbered.withColumn("node_no", ancestors).groupBy("tree_no", "node_no")
+        sides = below.agg(F.expr("bit_or(shiftleft(1L, leaf)) AS leaves"), F.sum("n_rows").alias("n_right"))
+        right = sides.where(node_no % 2 == 1).withColumn("node_no", F.shiftright(node_no, 1))
+        splits = self.outline.where("on_categories").join(right, ["tree_no", "node_no"])
+        return splits.where(2 * F.col("n_right") < F.col("n_rows")).select("tree_no", "id", "feature", "leaves")
 
-        def turns_to_leaves(node: Row, turns: tuple[Row, ...]) -> list[tuple[Row, ...]]:
-            if node.leftChild < 0:
-                return [turns]
-            left, right = self._outline[node.treeID, node.leftChild], self._outline[node.treeID, node.rightChild]
-            is_misrouted = node.numCategories > 0 and left.weight > right.weight
-            return turns_to_leaves(left, turns) + turns_to_leaves(right, (*turns, node) if is_misrouted else turns)
 
-        for tree in range(self._trees.getNumTrees):
-            for leaf, turns in enumerate(turns_to_leaves(self._outline[tree, 0], ())):
-                yield from ((tree, leaf, node.id, node.featureIndex) for node in turns)
+def _count_listed(nodes: DataFrame) -> int:
+    on_categories = nodes.where(F.col("nodeData.split.numCategories") > 0)
+    return on_categories.agg(F.zeroifnull(F.sum(F.size(f"nodeData.{_LISTED}")))).first()[0]

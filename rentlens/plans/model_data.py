@@ -1,18 +1,31 @@
-"""What goes into the rent models: the training table, its split and codes, and the city lookups."""
+"""What goes into the rent models: the training table, its split, codes and statistics, and the city lookups."""
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentlens.models.encodings import category_codes
+from rentlens.models.encodings import TargetStatistics, category_codes
 from rentlens.models.estimates import load_city_lookups, save_city_lookups
-from rentlens.models.training_data import OTHER_CITY, frequent_cities, model_input, split_sizes, with_split
+from rentlens.models.training_data import (
+    CATEGORIES,
+    OTHER_CITY,
+    TARGET,
+    frequent_cities,
+    model_input,
+    side,
+    split_sizes,
+    with_folds,
+    with_split,
+)
 from rentlens.operators.selection import number_in_order
-from rentlens.runtime import checkpointed, run_together, scratch_folder
+from rentlens.runtime import checkpointed, run_together, scratch_folder, stage
 from rentlens.sources.outputs import publish, published
 from rentlens.sources.tables import check_tables, literal_table, read_table
 
+_STATISTICS = {"canton": "canton_stat", "city_grouped": "city_stat"}
+
 
 def build_model_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table: gaps filled, luxury rents left out, and rare cities grouped as 'Other'."""
@@ -55,6 +68,31 @@ def encode_model_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("row_id", "canton", "canton_code", "city_grouped", "city_code")
 
 
+def run_rent_statistics(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Represent each row's canton and city by mean training rents that its own listing has not entered.
+
+    A training row gets the means of the other folds, as the saved model sees it while it learns. A test row gets those
+    of all training rows, from the published ``encodings``: a ``PipelineModel`` that also covers unseen places. The
+    result is published as ``rows`` and returned.
+    """
+    check_tables(spark, data_dir, "listings")
+    inputs = build_model_input(spark, data_dir).select("row_id", "listing_url", *CATEGORIES, TARGET)
+    rows = stage(with_folds(with_split(inputs)))
+    statistics = TargetStatistics.fit(side(rows, "train"), CATEGORIES, TARGET)
+    with_prior = rows.withColumn("prior", statistics.prior(F.col("fold")))
+    train, test = side(with_prior, "train"), side(with_prior, "test")
+    with publish(spark, output_dir) as output:
+        PipelineModel([statistics.encoding(column) for column in CATEGORIES]).save(output.path_of("encodings"))
+        for encoding in PipelineModel.load(output.path_of("encodings")).stages:
+            test = encoding.apply(test, _STATISTICS[encoding.column])
+        return output.save("rows", statistics.out_of_fold(train, _STATISTICS).unionByName(test))
+
+
+def out_of_fold_rent_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each row's fold, and the mean rents that stand for its canton and city; see :func:`run_rent_statistics`."""
+    return run_rent_statistics(spark, data_dir, scratch_folder(spark, "statistics"))
+
+
 def run_city_lookup(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Publish the frequent cities and the map from each to its canton, and return them as loaded back."""
     check_tables(spark, data_dir, "listings")

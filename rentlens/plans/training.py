@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 from dataclasses import asdict
 from functools import partial, reduce
 
@@ -19,8 +20,10 @@ from rentlens.models.training_data import (
     side,
     size_medians,
     split_sizes,
+    with_folds,
     with_split,
 )
+from rentlens.models.tree_nodes import TreeNodes
 from rentlens.operators.accuracy import accuracy, rounded_for_report, with_axis_limit, with_residuals
 from rentlens.operators.grids import complete_groups
 from rentlens.operators.listings import PRICE_CAP
@@ -52,12 +55,12 @@ def run_training(spark: SparkSession, data_dir: str, model_dir: str, boosting: B
     listings, label = read_table(spark, data_dir, "listings"), _fit_label(spark, data_dir, boosting)
     lookups = {"cities": lambda: checkpointed(frequent_cities(listings)), "medians": lambda: size_medians(listings)}
     cities, medians = run_together(spark, lookups).values()
-    rows = stage(with_split(model_input(listings, cities, medians=medians), boosting.seed))
+    rows = stage(with_folds(with_split(model_input(listings, cities, medians=medians), boosting.seed), boosting.seed))
     train, test = side(rows, "train"), side(rows, "test")
 
     models = run_together(spark, {kind: partial(fit, train, boosting) for kind, fit in MODEL_KINDS.items()})
     held_out = [_held_out(model, test).withColumn("model_name", F.lit(kind)) for kind, model in models.items()]
-    importance = [(kind, *row) for kind, model in models.items() for row in _ranked_features(model)]
+    importance = [(kind, *row) for kind, model in models.items() for row in _ranked(model.importance)]
 
     with publish(spark, model_dir, label) as output:
         models[SAVED_KIND].save(output)
@@ -97,13 +100,29 @@ def run_evaluation(
     return report
 
 
-def _ranked_features(model: RentModel) -> list[tuple[str, float, int]]:
-    ranked = sorted(model.importance.items(), key=lambda item: (-item[1], item[0]))
+def run_explanation(spark: SparkSession, model_dir: str, output_dir: str) -> Version:
+    """Explain the model saved in ``model_dir`` by how far its splits move the predicted rent.
+
+    Publishes ``nodes``, with each node's rows, value and prediction change, and ``feature_importance``, in which the
+    four features are ranked by their percentage of all that change.
+    """
+    nodes = TreeNodes(spark, RentModel.load(published(spark, model_dir)).trees, FEATURES)
+    ranking = _ranked({feature: 100 * share for feature, share in nodes.shares("prediction_change").items()})
+    features = literal_table(spark, ranking, "feature string, importance double, position int")
+    columns = ["tree_no", "node_no", "feature", "n_rows", "node_value", "prediction_change", "importance"]
+    with publish(spark, output_dir) as output:
+        output.save("nodes", nodes.outline.join(F.broadcast(features), "feature", "left").select(*columns))
+        output.save("feature_importance", features)
+    return output
+
+
+def _ranked(importance: Mapping[str, float]) -> list[tuple[str, float, int]]:
+    ranked = sorted(importance.items(), key=lambda item: (-item[1], item[0]))
     return [(feature, share, position) for position, (feature, share) in enumerate(ranked, 1)]
 
 
 def _held_out(model: RentModel, test: DataFrame) -> DataFrame:
-    return model.predict(spread(test)).withColumnRenamed(TARGET, "actual_price").drop("split")
+    return model.predict(spread(test)).withColumnRenamed(TARGET, "actual_price").drop("split", "fold")
 
 
 def _comparison(predictions: DataFrame, sizes: dict[str, int]) -> DataFrame:
@@ -123,7 +142,8 @@ def _check_reloaded(folder: Version, predictions: DataFrame) -> RentModel:
 
 def _split_rows(spark: SparkSession, data_dir: str, seed: int, cap: float = PRICE_CAP) -> DataFrame:
     listings = read_table(spark, data_dir, "listings")
-    return stage(with_split(model_input(listings, frequent_cities(listings, cap), cap), seed).drop("listing_url"))
+    rows = with_split(model_input(listings, frequent_cities(listings, cap), cap), seed)
+    return stage(with_folds(rows, seed).drop("listing_url"))
 
 
 def _all_predictions(model: RentModel, rows: DataFrame) -> DataFrame:
@@ -152,10 +172,16 @@ def train_rent_models(spark: SparkSession, data_dir: str, boosting: Boosting = B
 
 
 def rent_feature_importance(spark: SparkSession, data_dir: str, boosting: Boosting = Boosting()) -> DataFrame:
-    """The four features ranked by the error they remove, in each model of :func:`train_rent_models`."""
+    """The four features ranked in each model of :func:`train_rent_models`, by error removed or prediction change."""
     return published(spark, saved_model_folder(spark, data_dir, boosting)).load("feature_importance")
 
 
+def explain_saved_model(spark: SparkSession, data_dir: str, boosting: Boosting = Boosting()) -> DataFrame:
+    """Every node of the model that :func:`train_rent_models` saves, with its effect; see :func:`run_explanation`."""
+    model_dir = saved_model_folder(spark, data_dir, boosting)
+    return run_explanation(spark, model_dir, scratch_folder(spark, "explanation")).load("nodes")
+
+
 def evaluate_trained_models(spark: SparkSession, data_dir: str, boosting: Boosting = Boosting()) -> DataFrame:
     """Each model's held-out predictions with their errors, plot limit and sample mark; see :func:`run_evaluation`."""
     model_dir = _model_folder(spark, data_dir, boosting)

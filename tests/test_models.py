@@ -5,16 +5,19 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 
-from rentlens.models.encodings import category_codes, target_statistics
+from rentlens.models.encodings import TargetStatistics, category_codes
 from rentlens.models.estimates import RentEstimator
 from rentlens.models.rent_model import MODEL_KINDS, Boosting
-from rentlens.plans import evaluation, scoring, training
+from rentlens.models.training_data import FEATURES
+from rentlens.models.tree_nodes import TreeNodes
+from rentlens.plans import evaluation, model_data, scoring, training
 from rentlens.plans.model_data_sql import BUILD_MODEL_INPUT, FREQUENT_CITY_LOOKUP
 from rentlens.plans.preparation_sql import IMPUTE_AREA_AND_ROOMS
 from rentlens.plans.scoring_sql import VALIDATE_RENT_REQUESTS
 from rentlens.sources.outputs import published
-from rentlens.sources.tables import literal_table
+from rentlens.sources.tables import literal_table, read_table
 from rentlens.streaming import quotes
 from rentlens.streaming.inbox import read_inbox
 from tests import awkward, brute_force
@@ -25,6 +28,11 @@ SHORTEST = Boosting(rounds=2)
 TRAINING_SCHEMA = "canton string, city_grouped string, living_area_m2 double, rooms double, price_chf double"
 
 
+def training_rows(spark, rows):
+    """The rows, dealt out to five folds in turn."""
+    return literal_table(spark, [(*row, n % 5) for n, row in enumerate(rows)], f"{TRAINING_SCHEMA}, fold int")
+
+
 @pytest.fixture(scope="module")
 def metrics(spark, sample_dir):
     return {row.model_name: row for row in training.train_rent_models(spark, sample_dir, SHORT).collect()}
@@ -44,7 +52,10 @@ def test_predictions_are_accurate_and_give_the_reported_metrics(spark, sample_di
     r2 = 1 - (errors**2).mean() / test.price_chf.var(ddof=0)
 
     assert 0.4 < r2 < 0.95
-    assert train.predicted_price.mean() == pytest.approx(train.price_chf.mean(), rel=0.001)
+    # The means are equal on the values that the trees were fitted to. Out-of-fold statistics are only close to those
+    # that predictions use; the test of the explanation holds the former to equality.
+    tolerance = 0.01 if kind == "target_statistics" else 0.001
+    assert train.predicted_price.mean() == pytest.approx(train.price_chf.mean(), rel=tolerance)
     assert (rows.groupby(["canton", "city_grouped", "living_area_m2", "rooms"]).predicted_price.nunique() == 1).all()
     accuracy = round(errors.abs().mean()), round((errors**2).mean() ** 0.5), round(r2, 4)
     assert metrics[kind] == (kind, len(features), len(train), len(test), *accuracy, kind == "target_statistics")
@@ -91,7 +102,7 @@ def test_the_default_settings_are_accurate(spark, sample_dir, tmp_path):
 @pytest.mark.parametrize("kind", MODEL_KINDS)
 def test_one_tree_tells_hundreds_of_small_alternating_cities_apart(spark, kind):
     rows = [("AA", f"city {n:03d}", 50.0, 2.0, 1000.0 + n % 2 * 900) for n in range(400) for _ in range(20 + n % 80)]
-    train = literal_table(spark, rows, TRAINING_SCHEMA)
+    train = training_rows(spark, rows)
     predicted = MODEL_KINDS[kind](train, Boosting(rounds=1)).predict(train)
     assert_rows(predicted.select("price_chf", "predicted_price").distinct(), [(1000.0, 1000.0), (1900.0, 1900.0)])
 
@@ -99,7 +110,7 @@ def test_one_tree_tells_hundreds_of_small_alternating_cities_apart(spark, kind):
 @pytest.mark.parametrize("kind", MODEL_KINDS)
 def test_close_sizes_differ_once_they_fill_a_leaf(spark, kind):
     rows = [("AA", "Town", area, 2.0, rent) for area, rent in [(99.0, 900.0), (101.0, 1100.0)] * 20]
-    train = literal_table(spark, rows + [("AA", "Town", 100.0, 2.0, 1000.0)] * 9000, TRAINING_SCHEMA)
+    train = training_rows(spark, rows + [("AA", "Town", 100.0, 2.0, 1000.0)] * 9000)
 
     def rents(min_leaf_rows):
         model = MODEL_KINDS[kind](train, Boosting(rounds=1, min_leaf_rows=min_leaf_rows))
@@ -114,7 +125,8 @@ def test_a_city_that_a_node_never_saw_follows_the_majority(spark):
     groups += [(city, 20.0, 500.0, n) for city, n in [("Plain", 300), ("Posh", 300), ("Studios", 20)]]
     rows = [("AA", city, area, 2.0, rent) for city, area, rent, n in groups for _ in range(n)]
     model = MODEL_KINDS["category_splits"](literal_table(spark, rows, TRAINING_SCHEMA), Boosting(rounds=1))
-    asked = literal_table(spark, [*set(rows), ("AA", "Studios", 200.0, 2.0, 4000.0)], TRAINING_SCHEMA)
+    unseen = [("AA", city, 200.0, 2.0, 4000.0) for city in ("Studios", "Never seen")]
+    asked = literal_table(spark, [*set(rows), *unseen], TRAINING_SCHEMA)
     assert model.predict(asked).where("predicted_price != price_chf").collect() == []
 
 
@@ -125,6 +137,48 @@ def test_importance_is_the_share_of_the_error_removed(spark):
     assert importance == pytest.approx({"canton": 0, "city_grouped": 0, "living_area_m2": 0.9, "rooms": 0.1})
 
 
+def test_20000_cities_are_told_apart_and_a_split_lists_only_its_light_side(spark):
+    columns = ["'AA'", "string(id % 20000)", "50D", "2D", "if(id % 20000 % 97 = 0, 3000D, 1000D)"]
+    train = spark.range(40_000).selectExpr(*columns).toDF(*FEATURES, "price_chf")
+    model = MODEL_KINDS["category_splits"](train, SHORTEST)
+    assert model.predict(train).where("predicted_price != price_chf").isEmpty()
+    assert TreeNodes(spark, model.trees, FEATURES).n_listed_categories() == len(range(0, 20_000, 97))
+
+
+def test_the_explanation_equals_that_of_the_out_of_fold_rows_sent_through_the_trees(spark, sample_dir, model_dir):
+    *_, assembler, trees = RentEstimator.load(spark, model_dir).model.pipeline.stages
+    statistics = model_data.out_of_fold_rent_statistics(spark, sample_dir).where("split = 'train'")
+    encoded = statistics.selectExpr("row_id", "canton_stat AS canton_encoded", "city_stat AS city_grouped_encoded")
+    train = assembler.transform(encoded.join(model_data.build_model_input(spark, sample_dir), "row_id"))
+    routed = trees.setLeafCol("leaves").transform(train).select("leaves", "prediction", "price_chf").collect()
+    reached, predictions = np.array([row.leaves for row in routed], int), np.zeros(len(routed))
+
+    nodes = training.explain_saved_model(spark, sample_dir, SHORT).collect()
+    assert {node.tree_no for node in nodes} == set(range(1, SHORT.rounds + 1))
+    changes = dict.fromkeys(FEATURES, 0.0)
+    for tree in range(SHORT.rounds):
+        own = {f"{node.node_no:b}": node for node in nodes if node.tree_no == tree + 1}
+        paths = np.array(sorted(path for path, node in own.items() if node.feature is None))[reached[:, tree]]
+        values = np.array([own[path].node_value for path in paths])
+        predictions += values
+        for path, node in own.items():
+            here, *sides = (values[np.char.startswith(paths, path + turn)] for turn in ("", "0", "1"))
+            change = sum(len(side) * (side.mean() - here.mean()) ** 2 for side in sides if node.feature)
+            assert node[3:6] == pytest.approx((len(here), here.mean(), change), abs=1e-6)
+            changes[node.feature] = changes.get(node.feature, 0) + change
+    assert predictions == pytest.approx([row.prediction for row in routed])
+    assert predictions.mean() == pytest.approx(np.mean([row.price_chf for row in routed]))
+    expected = {feature: 100 * changes[feature] / sum(changes.values()) for feature in FEATURES}
+    assert {node.feature: node.importance for node in nodes} == pytest.approx({**expected, None: None})
+
+
+def test_the_saved_pipeline_scores_raw_requests_by_itself(spark, sample_dir, model_dir):
+    requests = read_table(spark, sample_dir, "rent_requests")
+    expected = RentEstimator.load(spark, model_dir).model.predict(requests).select("request_id", "predicted_price")
+    pipeline = PipelineModel.load(published(spark, model_dir).path_of("pipeline"))
+    assert_rows(pipeline.transform(requests).select("request_id", "prediction"), expected.collect())
+
+
 def test_the_evaluation_log_gives_the_metrics_of_its_training_run(spark, sample_dir, model_dir, metrics, tmp_path):
     with stop_before_commit():
         training.run_evaluation(spark, sample_dir, str(tmp_path), model_dir, SHORT)
@@ -160,14 +214,15 @@ def test_appraisals_fill_gaps_from_the_training_listings_only(spark, sample_dir,
 
 
 def test_encodings_handle_unseen_values(spark):
-    seen = literal_table(spark, [("b", 10.0), ("b", 20.0), ("Z", 60.0)], "city string, rent double")
+    seen = literal_table(spark, [("b", 10.0, 0), ("b", 20.0, 1), ("Z", 60.0, 1)], "city string, rent double, fold int")
     new = literal_table(spark, [("Z",), ("b",), ("unseen",), (None,)], "city string")
 
     def encoded(encoding):
         return dict(encoding.apply(new, "encoded_city").collect())
 
     assert encoded(category_codes(seen, "city")) == {"Z": 0, "b": 1, "unseen": 2, None: 2}
-    assert encoded(target_statistics(seen, "city", "rent", 1)) == {"Z": 45.0, "b": 20.0, "unseen": 30.0, None: 30.0}
+    means = TargetStatistics.fit(seen, ["city"], "rent").encoding("city")
+    assert encoded(means) == {"Z": 45.0, "b": 20.0, "unseen": 30.0, None: 30.0}
 
 
 def test_requests_are_quoted_or_quarantined(spark, sample_dir, model_dir, tmp_path):
@@ -203,7 +258,7 @@ def test_a_restarted_stream_answers_old_files_and_no_request_twice(spark, awkwar
     assert answers.where("predicted_rent > 0").count() == answers.where("reject_reason IS NULL").count() > 0
 
 
-@pytest.mark.parametrize("part", ["trees", "frequent_cities", "city_cantons", "fill_medians"])
+@pytest.mark.parametrize("part", ["pipeline", "frequent_cities", "city_cantons", "fill_medians"])
 def test_scoring_names_the_missing_part_of_a_model(spark, model_dir, tmp_path, part):
     incomplete = shutil.copytree(model_dir, tmp_path / "model", ignore=shutil.ignore_patterns(part))
     with pytest.raises(FileNotFoundError, match=part):
@@ -216,7 +271,7 @@ def test_a_stopped_training_leaves_the_earlier_model_with_its_own_lookups(
     folder = str(shutil.copytree(model_dir, tmp_path / "model"))
     with stop_before_commit():
         training.run_training(spark, awkward_dir, folder, SHORTEST)
-    assert len(list(Path(folder).glob("v*/trees"))) == 2
+    assert len(list(Path(folder).glob("v*/pipeline"))) == 2
     estimator = RentEstimator.load(spark, folder)
     assert estimator.model.trees.getNumTrees == SHORT.rounds
     assert_rows(estimator.cities, run_sql(sample_dir, FREQUENT_CITY_LOOKUP).fetchall())
