@@ -24,7 +24,7 @@ from rentlens.plans import (
     study,
     training,
 )
-from rentlens.streaming import monitors, quotes, snapshots
+from rentlens.streaming import live_market, monitors, quotes, snapshots
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -32,7 +32,7 @@ _MODULES = (
     *(collection, cards, fields, gdp, deliveries, archiving, profiles),
     *(preparation, market, factors, study),
     *(model_data, training, evaluation, scoring),
-    *(snapshots, monitors, quotes),
+    *(snapshots, monitors, live_market, quotes),
 )
 _QUERY_PARAMETERS = (["spark", "data_dir"], ["spark", "data_dir", "boosting"])
 

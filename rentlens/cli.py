@@ -31,8 +31,8 @@ from rentlens.plans import (
 from rentlens.runtime import command_session
 from rentlens.sources.outputs import publish
 from rentlens.sources.tables import GDP_YEAR
-from rentlens.streaming import monitors, quotes, snapshots
-from rentlens.streaming.inbox import FILES_PER_BATCH, read_inbox
+from rentlens.streaming import live_market, monitors, quotes, snapshots
+from rentlens.streaming.inbox import FILES_PER_BATCH, follow
 
 
 def _count(text: str) -> int:
@@ -70,6 +70,7 @@ _JOBS = {
     "pages-to-summary": (study.run_pages_to_summary,),
     "cities": (model_data.run_city_lookup,),
     "split": (model_data.run_split,),
+    "rent-statistics": (model_data.run_rent_statistics,),
     "validate": (scoring.run_validation,),
     "score": (scoring.run_scoring, "--model-dir"),
     "appraise": (scoring.run_appraisal, "--model-dir"),
@@ -94,7 +95,8 @@ def _evaluate(spark: SparkSession, data_dir: str, model_dir: str, output_dir: st
 
 
 def _follow(job: Callable, table: str, spark: SparkSession, inbox: str, files_per_batch: int, **arguments) -> None:
-    job(read_inbox(spark, inbox, table, files_per_batch), **arguments)
+    with follow(spark, inbox, table, arguments["output_dir"], files_per_batch) as stream:
+        job(stream, **arguments)
 
 
 def _query(spark: SparkSession, name: str, data_dir: str, output_dir: str | None) -> None:
@@ -126,6 +128,9 @@ def _parser() -> argparse.ArgumentParser:
     add("import", importing.run_import, importing.run_import, *files)
     add("import-gdp", gdp.run_gdp_import, gdp.run_gdp_import, "gdp_dir", "data_dir")
     add("archive", archiving.run_archiving, archiving.run_archiving, "data_dir", "delivery_dir", "archive_dir")
+    add("deliver", archiving.run_delivery, archiving.run_delivery, "delivery_dir", "archive_dir")
+    add("compact", archiving.run_compaction, archiving.run_compaction, "archive_dir")
+    add("explain", training.run_explanation, training.run_explanation, "model_dir", "output_dir")
 
     train = add("train", training.run_training, _train, "data_dir", "model_dir")
     evaluate = add("evaluate", training.run_evaluation, _evaluate, "data_dir", "model_dir", "output_dir")
@@ -135,6 +140,8 @@ def _parser() -> argparse.ArgumentParser:
 
     for name, (job, table, *options) in _STREAMS.items():
         add(name, job, partial(_follow, job, table), "inbox", "output_dir", "--files-per-batch", *options)
+    followed = ("archive_dir", "data_dir", "output_dir", "--year", "--files-per-batch")
+    add("stream-summary", live_market.run_summary_stream, live_market.run_summary_stream, *followed)
 
     query = add("query", _query, _query)
     query.add_argument("name", choices=catalog.queries(), metavar="name", help="one of: %(choices)s")

@@ -42,7 +42,7 @@ class Histogram:
     @classmethod
     def of(cls, rows: DataFrame, by: Sequence[str], column: str) -> Histogram:
         """Count a column's values in the groups of at least one key. This reads the rows, once."""
-        return cls._counted(rows.select(*by, finite(column).cast("double").alias("value"), F.expr("1 AS weight")), by)
+        return cls.of_counts(rows.select(*by, finite(column).cast("double").alias("value"), F.expr("1 AS weight")), by)
 
     @classmethod
     def of_measures(cls, rows: DataFrame, by: Sequence[str], measures: Sequence[str]) -> Histogram:
@@ -50,13 +50,14 @@ class Histogram:
         return cls.of(rows.unpivot(list(by), list(measures), "measure", "value"), [*by, "measure"], "value")
 
     @classmethod
-    def _counted(cls, values: DataFrame, keys: Sequence[str]) -> Histogram:
+    def of_counts(cls, values: DataFrame, keys: Sequence[str]) -> Histogram:
+        """Add up rows that have the keys, a ``value`` and its ``weight``."""
         counts = measure(values.groupBy(*keys, "value").agg(F.sum("weight").alias("weight")))
         return cls(counts.frame, keys, counts.n_rows <= MAX_VALUES, counts.is_small)
 
     def rolled_up(self, keys: Sequence[str], where: Column) -> Histogram:
         """The counts that meet a condition, in the coarser groups of some of the keys. The rows are not read again."""
-        return self._counted(self.counts.where(where), keys)
+        return self.of_counts(self.counts.where(where), keys)
 
     def join_side(self, summary: DataFrame) -> DataFrame:
         """Prepare a frame with one row per group for a join. If the histogram is small, so is that frame."""
@@ -102,7 +103,7 @@ class Histogram:
         near = join_groups(in_ranges, wanted, [*self.keys, "range"], "left_semi")
         far = ranges.where(~is_wanted).groupBy(*self.keys, "ranks_before", value.isNull()).agg(*merged)
         columns = self.counts.columns
-        return self._counted(near.select(*columns).union(far.select(*columns)), self.keys)
+        return self.of_counts(near.select(*columns).union(far.select(*columns)), self.keys)
 
 
 def measures_to_columns(summary: DataFrame, by: Sequence[str], **columns: tuple[str, Column | str]) -> DataFrame:

@@ -39,11 +39,16 @@ def fill_from(rows: DataFrame, by: str, columns: Sequence[str], medians: DataFra
 
 
 def fill_medians(rows: DataFrame, by: str, columns: Sequence[str]) -> DataFrame:
-    """One row per group with both medians of every column, from a single pass over the rows.
+    """One row per group with both medians of every column, from a single pass over the rows."""
+    return medians_of_counts(Histogram.of_measures(rows, [by], columns), columns)
+
+
+def medians_of_counts(observed: Histogram, columns: Sequence[str]) -> DataFrame:
+    """:func:`fill_medians` from the value counts per group and ``measure``.
 
     The counts of the once-filled column follow from the counts before: a group's gaps all move to its median.
     """
-    observed = Histogram.of_measures(rows, [by], columns)
+    by, _ = observed.keys
     groups = observed.quantiles(median=0.5).withColumn("in_group", F.when(F.col(by).isNotNull(), F.col("median")))
 
     given = observed.counts.dropna(subset="value").select("measure", "value", "weight")

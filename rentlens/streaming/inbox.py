@@ -9,11 +9,13 @@ from contextlib import contextmanager
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from rentlens.operators.arrivals import BATCHES, arrival_periods
 from rentlens.runtime import scratch_folder
-from rentlens.sources.tables import SCHEMAS, check_tables, read_table, table_location
+from rentlens.sources.outputs import OutputFolder
+from rentlens.sources.tables import SCHEMAS, check_tables, read_table
+from rentlens.streaming.commits import deliveries_after, read_versions, unread_versions
 
 FILES_PER_BATCH = 1000
 
@@ -37,9 +39,36 @@ _STATE_ON_DISK = {
 
 
 def read_inbox(spark: SparkSession, inbox: str, table: str, files_per_batch: int) -> DataFrame:
-    """A stream of the Parquet files that arrive under a folder, whatever their date, in the schema of ``table``."""
-    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": _ANY_FILE_AGE, "recursiveFileLookup": True}
-    return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(inbox)
+    """A stream of the Parquet files that arrive under a folder, whatever their date, in the schema of ``table``.
+
+    If the folder is a table kept in versions, or an archive that has one of that name, the stream has the rows of all
+    deliveries committed so far. Prefer :func:`follow` there, which needs none of the versions that it has read.
+    """
+    reader, stored = _file_source(spark, files_per_batch), _stored_table(spark, inbox, table)
+    if stored:
+        return read_versions(reader, stored, deliveries_after(stored, 0), SCHEMAS[table])
+    return reader.schema(SCHEMAS[table]).parquet(inbox, recursiveFileLookup=True)
+
+
+@contextmanager
+def follow(
+    spark: SparkSession,
+    inbox: str,
+    table: str,
+    output_dir: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    schema: str | None = None,
+) -> Iterator[DataFrame]:
+    """Like :func:`read_inbox`, for a block that catches up into ``output_dir``.
+
+    Of a table kept in versions, the stream has what was committed since the last such block ended well.
+    """
+    reader, stored = _file_source(spark, files_per_batch), _stored_table(spark, inbox, table)
+    if stored:
+        with unread_versions(stored, output_dir) as versions:
+            yield read_versions(reader, stored, versions, schema or SCHEMAS[table])
+    else:
+        yield reader.schema(schema or SCHEMAS[table]).parquet(inbox, recursiveFileLookup=True)
 
 
 def replay(
@@ -50,7 +79,7 @@ def replay(
     The table's own files are streamed in place. Only a single file is cut up first, into periods of arrival.
     """
     check_tables(spark, data_dir, table)
-    rows, inbox = read_table(spark, data_dir, table), table_location(spark, data_dir, table)
+    rows, inbox = read_table(spark, data_dir, table), f"{data_dir}/{table}.parquet"
     n_files = len(rows.inputFiles())
     if n_files < 2:
         inbox = f"{scratch_folder(spark, 'replay')}/{table}"
@@ -58,7 +87,22 @@ def replay(
         period = F.coalesce(*(F.when(condition, number) for number, condition in enumerate(periods)))
         rows.select(*columns, period.alias("period")).write.partitionBy("period").parquet(inbox)
         n_files = len(spark.read.schema(SCHEMAS[table]).parquet(inbox).inputFiles())
-    return read_inbox(spark, inbox, table, max(1, math.ceil(n_files / batches))).select(*columns)
+    files_per_batch = max(1, math.ceil(n_files / batches))
+    if stored := _stored_table(spark, inbox, table):
+        stream = read_versions(_file_source(spark, files_per_batch), stored, stored.since_base(), SCHEMAS[table])
+    else:
+        stream = read_inbox(spark, inbox, table, files_per_batch)
+    return stream.select(*columns)
+
+
+def _file_source(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE)
+
+
+def _stored_table(spark: SparkSession, folder: str, table: str) -> OutputFolder | None:
+    """The table of an archive, the records of a load, or the folder itself, if one of them is kept in versions."""
+    candidates = (OutputFolder(spark, path) for path in (f"{folder}/{table}.parquet", f"{folder}/records", folder))
+    return next(filter(OutputFolder.has_versions, candidates), None)
 
 
 def first_occurrences(stream: DataFrame, key: str) -> DataFrame:

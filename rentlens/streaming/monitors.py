@@ -6,7 +6,7 @@ and group. The set of seen URLs grows with the archive and is kept on disk.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,12 +20,27 @@ from rentlens.sources.stored_tables import KeyedTable
 from rentlens.streaming.inbox import catch_up, first_occurrences, replay, state_on_disk
 
 
-def _keep_totals(stream: DataFrame, keys: Sequence[str], totals: Sequence[Column], output_dir: str) -> DataFrame:
-    """Store the running totals of the groups that each batch touches. A batch that is run again stores the same."""
+def keep_totals(
+    stream: DataFrame,
+    keys: Sequence[str],
+    totals: Sequence[Column],
+    output_dir: str,
+    after_batch: Callable[[DataFrame], None] | None = None,
+) -> DataFrame:
+    """Store the running totals of the groups that each batch touches. A batch that is run again stores the same.
+
+    ``after_batch`` is given the totals of all groups. A batch counts as done only once that has returned.
+    """
     running = stream.groupBy(*keys).agg(*totals)
     schema = ", ".join(f"{name} {kind}" for name, kind in running.dtypes)
     table = KeyedTable(stream.sparkSession, f"{output_dir}/totals", schema, keys)
-    catch_up(running.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.upsert(rows)), output_dir)
+
+    def store(rows: DataFrame, _: int) -> None:
+        table.upsert(rows)
+        if after_batch:
+            after_batch(table.read())
+
+    catch_up(running.writeStream.outputMode("update").foreachBatch(store), output_dir)
     return table.read()
 
 
@@ -37,7 +52,7 @@ def keep_daily_rents(listings: DataFrame, output_dir: str) -> DataFrame:
         count_missing(AREA).alias("missing_area"),
         F.avg(F.when(is_normal_price(), F.col("price_chf"))).alias("mean_normal_price"),
     ]
-    return _keep_totals(null_non_finite(listings), ["date_scraped", "canton"], totals, output_dir)
+    return keep_totals(null_non_finite(listings), ["date_scraped", "canton"], totals, output_dir)
 
 
 def keep_daily_errors(scores: DataFrame, output_dir: str) -> DataFrame:
@@ -45,7 +60,7 @@ def keep_daily_errors(scores: DataFrame, output_dir: str) -> DataFrame:
     is_scored = F.isnotnull("actual_price") & F.isnotnull("predicted_price")
     totals = [F.count_if(is_scored).alias("n_scored"), F.count_if(~is_scored).alias("n_failed"), *error_sizes()]
     dated = null_non_finite(scores).withColumn("score_date", F.col("scored_at").cast("date"))
-    return _keep_totals(dated, ["model_name", "score_date"], totals, output_dir)
+    return keep_totals(dated, ["model_name", "score_date"], totals, output_dir)
 
 
 def keep_new_urls(listings: DataFrame, output_dir: str) -> DataFrame:
