@@ -2,8 +2,11 @@
 
 Each source has a tree over its rows, and a further tree joins the sources' subroots. Every level is a slot pivot:
 conditional aggregates spread a parent's children into ``fanout`` columns. All columns together hash to the parent, and
-all but a child's own are its siblings. Texts are read once and never shuffled, no group is larger than ``fanout``, and
-each level is that many times smaller than the one below.
+all but a child's own are its siblings.
+
+Up to a thousand neighbouring nodes form a tile. One shuffle brings them together for all the pivots of their subtree,
+and one join later hands those out as proofs. So a trillion rows need five tiers of tiles, a hot source is spread like
+any other, and neither texts nor the proofs of leaves are shuffled.
 
 All digests are SHA-256 in lower-case hex, and they are hashed further as that text.
 """
@@ -12,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count, takewhile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +23,7 @@ from pyspark.sql import functions as F
 from rentlens.llm.corpus import settled, with_fields
 from rentlens.operators.joins import join_groups
 from rentlens.operators.selection import number_in_order
-from rentlens.runtime import measure
+from rentlens.runtime import lookup_side, measure
 from rentlens.sources.outputs import Version
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
@@ -27,6 +31,8 @@ FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 # Per level from the leaf up, the digests to the left and to the right of the node in its run.
 PROOF = "array<struct<left: string, right: string>>"
 
+_TILE_NODES = 1024
+
 
 def row_digest(fields: Sequence[str] = FIELDS) -> Column:
     """The digest of a row's fields, each written as its UTF-8 length, a colon and its value, or as '-' if null."""
@@ -48,8 +54,8 @@ def proof_digest(proof: Column) -> Column:
 class Manifest:
     """The trees over a dataset, in about one and a half digests per row. Proofs are put together on demand.
 
-    ``source_levels`` holds the pivoted levels above the ``leaves``, and ``top_levels`` those above the ``subroots``,
-    both from the bottom up. ``root`` is None for a dataset without rows.
+    ``source_tiers`` holds the tiles above the ``leaves``, and ``top_tiers`` those above the ``subroots``, both from the
+    bottom up. ``root`` is None for a dataset without rows.
     """
 
     fields: Sequence[str]
@@ -57,8 +63,8 @@ class Manifest:
     root: str | None
     leaves: DataFrame
     subroots: DataFrame
-    source_levels: Sequence[DataFrame]
-    top_levels: Sequence[DataFrame]
+    source_tiers: Sequence[DataFrame]
+    top_tiers: Sequence[DataFrame]
 
     def proofs(self) -> DataFrame:
         """Per row of the dataset: doc_id, source, ``leaf``, ``subroot``, ``root`` and ``proof``."""
@@ -72,13 +78,14 @@ class Manifest:
         equals, or else the first one. A row with an unknown id gets nulls and is not verified. Repeated rows get the
         same result, and columns other than the manifest's fields are ignored.
         """
-        entry = F.min(F.struct("tree", "position", "leaf"))
-        equal = self.leaves.groupBy(F.col("leaf").alias("found")).agg(entry.alias("equal"))
-        first = self.leaves.groupBy("doc_id").agg(entry.alias("first"))
-        presented = docs.select("doc_id", row_digest(self.fields).alias("found"))
-        matched = join_groups(presented.join(settled(equal), "found", "left"), settled(first), ["doc_id"])
-        entries = matched.select("doc_id", "found", F.coalesce("equal", "first").alias("entry"))
-        proven = self._with_proofs(settled(entries.select("doc_id", "found", "entry.*")))
+        first = F.min(F.struct("tree", "position", "leaf"))
+        by_id = settled(self.leaves.groupBy("doc_id").agg(first.alias("entry"), (F.count("*") > 1).alias("is_shared")))
+        matched = join_groups(docs.select("doc_id", row_digest(self.fields).alias("found")), by_id, ["doc_id"])
+        if not (shared := by_id.where("is_shared").select("doc_id")).isEmpty():
+            rivals = join_groups(self.leaves, shared, ["doc_id"], "semi").groupBy(F.col("leaf").alias("found"))
+            matched = matched.join(lookup_side(rivals.agg(first.alias("equal"))), "found", "left")
+            matched = matched.withColumn("entry", F.coalesce("equal", "entry"))
+        proven = self._with_proofs(matched.select("doc_id", "found", "entry.*"))
         folded = with_fields(proven, F.struct(fold_proof(F.col("found"), F.col("proof")).alias("folded_root")))
         verified = F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False)).alias("verified")
         return folded.select("doc_id", "leaf", "subroot", "root", "proof", "folded_root", verified)
@@ -87,10 +94,10 @@ class Manifest:
         """Write the manifest, so that later copies of the dataset can be verified against it."""
         folder.save("leaves", self.leaves)
         folder.save("subroots", self.subroots)
-        towers = {"source_levels": self.source_levels, "top_levels": self.top_levels}
-        for name, levels in towers.items():
-            for height, level in enumerate(levels):
-                folder.save(f"{name}/{height}", level)
+        towers = {"source_tiers": self.source_tiers, "top_tiers": self.top_tiers}
+        for name, tiers in towers.items():
+            for height, tiles in enumerate(tiers):
+                folder.save(f"{name}/{height}", tiles)
         settings = {"fields": self.fields, "fanout": self.fanout, "root": self.root}
         folder.write_json("manifest.json", {**settings, "heights": {name: len(towers[name]) for name in towers}})
 
@@ -107,27 +114,31 @@ class Manifest:
 
         Proofs grow from the root down, so the part that many leaves share is shuffled once for all of them.
         """
-        top, *lower = [*reversed(self.top_levels), self.subroots]
+        top, *lower = [*reversed(self.top_tiers), self.subroots]
         subroots = self._descend(top.withColumn("proof", F.array().cast(PROOF)), lower)
         tips = subroots.select(F.col("source_tree").alias("tree"), "subroot", "proof")
-        top, *lower = [*reversed(self.source_levels), entries]
+        top, *lower = [*reversed(self.source_tiers), entries]
         proven = self._descend(top.join(tips, "tree", "left"), lower, "subroot")
         return proven.withColumn("root", F.when(F.isnotnull("proof"), F.lit(self.root).cast("string")))
 
-    def _descend(self, parents: DataFrame, levels: Sequence[DataFrame], *inherited: str) -> DataFrame:
-        """Give the nodes of each level in turn their parent's ``proof``, with their own siblings in front."""
-        parent, own_slot = F.col("parent"), F.col("position") % self.fanout
-        slots = [parent[name] for name in _slot_names(self.fanout)]
-        step = F.struct(
-            F.concat_ws("", *(F.when(own_slot > at, slot) for at, slot in enumerate(slots))).alias("left"),
-            F.concat_ws("", *(F.when(own_slot < at, slot) for at, slot in enumerate(slots))).alias("right"),
-        )
-        proof = F.when(parent["level_size"] > 1, F.array_prepend(parent["proof"], step)).otherwise(parent["proof"])
-        is_child = [F.col("tree") == parent["tree"], _parent_position(self.fanout) == parent["position"]]
-        for nodes in levels:
-            joined = nodes.join(parents.select(F.struct("*").alias("parent")), is_child, "left")
-            parents = joined.withColumns({"proof": proof, **{name: parent[name] for name in inherited}}).drop("parent")
-        return parents
+    def _descend(self, tiles: DataFrame, lower: Sequence[DataFrame], *inherited: str) -> DataFrame:
+        """Give the nodes of each lower tier in turn their tile's ``proof``, after their own steps through that tile."""
+        tile, (*spans, tile_span) = F.col("tile"), _spans(self.fanout)
+
+        def step(level: int, span: int) -> Column:
+            run = F.get(F.get(tile["levels"], level), F.expr(f"int(position % {tile_span} DIV {span * self.fanout})"))
+            own_slot, slots = F.expr(f"position DIV {span}") % self.fanout, list(enumerate(_slot_names(self.fanout)))
+            left = F.concat_ws("", *(F.when(own_slot > at, run[name]) for at, name in slots))
+            right = F.concat_ws("", *(F.when(own_slot < at, run[name]) for at, name in slots))
+            return F.struct(left.alias("left"), right.alias("right"))
+
+        steps = F.slice(F.array(*(step(*level) for level in enumerate(spans))), 1, F.array_size(tile["levels"]))
+        columns = {"proof": F.concat(steps, tile["proof"]), **{name: tile[name] for name in inherited}}
+        is_inside = [F.col("tree") == tile["tree"], F.expr(f"position DIV {tile_span}") == tile["position"]]
+        for nodes in lower:
+            joined = nodes.join(tiles.select(F.struct("*").alias("tile")), is_inside, "left")
+            tiles = joined.withColumns(columns).drop("tile")
+        return tiles
 
 
 def build_manifest(docs: DataFrame, fields: Sequence[str] = FIELDS, fanout: int = 3) -> Manifest:
@@ -148,45 +159,62 @@ def build_manifest(docs: DataFrame, fields: Sequence[str] = FIELDS, fanout: int
     sources = measure(numbered.groupBy("source").agg(F.min("serial").alias("tree"), F.count("*").alias("level_size")))
     position = F.col("serial") - F.col("tree")
     leaves = settled(join_groups(numbered, sources.join_side(), ["source"]).withColumn("position", position))
-    source_levels, tips = _pivoted_levels(leaves.withColumnRenamed("leaf", "node"), fanout)
+    source_tiers, tips = _tiers(leaves.withColumnRenamed("leaf", "node"), fanout)
 
     named = tips.select(F.col("tree").alias("source_tree"), F.col("node").alias("subroot"))
     one_tree = {"tree": F.lit(0).cast("bigint"), "level_size": F.lit(sources.n_rows).cast("bigint")}
     subroots = settled(number_in_order(named, ["source_tree"], "position", "bigint").withColumns(one_tree))
-    top_levels, tip = _pivoted_levels(subroots.withColumnRenamed("subroot", "node"), fanout)
+    top_tiers, tip = _tiers(subroots.withColumnRenamed("subroot", "node"), fanout)
     root = tip.first()["node"] if sources.n_rows else None
-    return Manifest(list(fields), fanout, root, leaves, subroots, source_levels, top_levels)
+    return Manifest(list(fields), fanout, root, leaves, subroots, source_tiers, top_tiers)
 
 
-def _pivoted_levels(nodes: DataFrame, fanout: int) -> tuple[list[DataFrame], DataFrame]:
-    """Climb all trees at once. Returns each level's parents with their children in slots, and each tree's last node.
+def _tiers(nodes: DataFrame, fanout: int) -> tuple[list[DataFrame], DataFrame]:
+    """Climb all trees at once. Returns the tiles of each tier, and each tree's last node.
 
     ``nodes`` has a ``tree``, a ``position`` among the ``level_size`` nodes of that tree, and the digest as ``node``.
-    The last node of a low tree rises unchanged with the higher trees.
     """
-    levels, names, (widest,) = [], _slot_names(fanout), nodes.agg(F.zeroifnull(F.max("level_size"))).first()
-    own_slot = F.col("position") % fanout
+    tiers, (widest,) = [], nodes.agg(F.zeroifnull(F.max("level_size"))).first()
+    while widest > _spans(fanout)[-1] ** len(tiers):
+        tiers.append(settled(_tiles(nodes, fanout)))
+        nodes = tiers[-1].drop("levels")
+    return tiers, nodes
+
+
+def _tiles(nodes: DataFrame, fanout: int) -> DataFrame:
+    """The top node of each tile, with the slots of the tile's parents as ``levels``.
+
+    The last node of a tree rises unchanged, and adds no level.
+    """
+    (*spans, tile_span), names, size = _spans(fanout), _slot_names(fanout), F.col("level_size")
+    own_slot, parent = F.col("position") % fanout, F.expr(f"position DIV {fanout}").alias("position")
     slots = [F.max(F.when(own_slot == at, F.col("node"))).alias(name) for at, name in enumerate(names)]
-    while widest > 1:
-        runs = nodes.groupBy("tree", "level_size", _parent_position(fanout).alias("parent"))
-        levels.append(settled(runs.agg(*slots).withColumnRenamed("parent", "position")))
-        nodes = levels[-1].select(
-            "tree",
-            "position",
-            F.expr(f"(level_size + {fanout - 1}) DIV {fanout}").alias("level_size"),
-            F.when(F.col("level_size") > 1, _digest(*names)).otherwise(F.col(names[0])).alias("node"),
-        )
-        widest = -(-widest // fanout)
-    return levels, nodes
+    nodes = nodes.withColumn("tile", F.expr(f"position DIV {tile_span}")).repartition("tree", "tile")
+    levels: list[str] = []
+    for span in spans:
+        gathered = (F.flatten(F.collect_list(level)).alias(level) for level in levels)
+        parents = nodes.groupBy("tree", "tile", size, parent).agg(*slots, *gathered)
+        levels.append(f"level_{len(levels)}")
+        node = F.when(size > span, _digest(*names)).otherwise(F.col(names[0]))
+        nodes = parents.withColumns({"node": node, levels[-1]: F.array(F.struct("position", *names))})
+    height = sum((size > span).cast("int") for span in spans)
+    return nodes.select(
+        "tree",
+        "position",
+        F.expr(f"(level_size - 1) DIV {tile_span} + 1").alias("level_size"),
+        "node",
+        F.slice(F.array(*map(F.sort_array, levels)), 1, height).alias("levels"),
+    )
+
+
+def _spans(fanout: int) -> list[int]:
+    """For each level of a tile, and for its top node, how many of its lowest nodes lie below one node."""
+    return list(takewhile(lambda span: span <= max(_TILE_NODES, fanout), (fanout**level for level in count())))
 
 
 def _slot_names(fanout: int) -> list[str]:
     return [f"slot_{at}" for at in range(fanout)]
 
 
-def _parent_position(fanout: int) -> Column:
-    return F.expr(f"position DIV {fanout}")
-
-
 def _digest(*parts: Column | str) -> Column:
     return F.sha2(F.concat_ws("", *parts), 256)

@@ -2,6 +2,7 @@
 
 import pytest
 
+from rentlens.llm import merkle
 from rentlens.llm.merkle import FIELDS, Manifest, build_manifest
 from rentlens.sources.outputs import publish, published
 from tests.llm import brute_force
@@ -12,9 +13,18 @@ SOURCES = [None, "", "Z", "a", "é", "\N{HALFWIDTH WHITE CIRCLE}", "😀"]
 
 
 @pytest.mark.parametrize(
-    "fanout, sizes", [(3, [1, 2, 3, 4, 9, 10, 28]), (2, [5, 1, 8]), (16, [17, 3]), (3, [1]), (3, [1, 1]), (3, [7])]
+    "fanout, sizes, tile_nodes",
+    [
+        (3, [1, 2, 3, 4, 9, 730, 28], 1024),
+        (2, [5, 1, 8, 17, 4], 4),
+        (16, [17, 3], 4),
+        (3, [1], 1024),
+        (3, [1, 1], 1024),
+        (3, [9], 9),
+    ],
 )
-def test_proofs_equal_those_of_plain_trees(spark, fanout, sizes):
+def test_proofs_equal_those_of_plain_trees(spark, monkeypatch, fanout, sizes, tile_nodes):
+    monkeypatch.setattr(merkle, "_TILE_NODES", tile_nodes)
     rows = [(100 - 7 * n + at, f"text {n}", SOURCES[at]) for at, size in enumerate(sizes) for n in range(size)]
     if len(sizes) > 2:
         rows += [rows[0], (rows[0][0], "same id", None), (None, None, ""), (None, "", ""), (-1, "ü" * 100_000, "Z")]
