@@ -14,7 +14,8 @@ number of classes that have the event. So what only one class has met still has
 - For a word within its stem, and for a stem, n counts the class's different pairs that end in it. ``lower`` gives all
   its mass to the unknown word or stem.
 
-No count is pruned. Words and pairs are known by 64-bit hashes.
+No count is pruned. Words and pairs are known by 64-bit hashes. One table holds the counts of several fits, such as one
+to all examples and one to a part, because the keys are most of its size.
 """
 
 from __future__ import annotations
@@ -34,10 +35,10 @@ from rentlens.llm.batches import Columns, map_chunks
 from rentlens.llm.corpus import settled
 from rentlens.runtime import release
 
-PAIR = ("previous", "word", "stem")
+_PAIR = ("previous", "word", "stem")
 
-# What the table of counts has for a key. The numbers of types are 0 for an event.
-COUNTS = ("n_0", "n_1", "types_0", "types_1", "types")
+# What the table of counts has for a key in each fit. The numbers of types are 0 for an event.
+_COUNTS = ("n_0", "n_1", "types_0", "types_1", "types")
 
 _NO_CONTEXT, _START_OF_TEXT = 0, 1
 
@@ -97,18 +98,20 @@ class CountShard(NamedTuple):
     def of(cls, entries: pa.Table) -> CountShard:
         """From rows of the table of counts."""
         rows = entries.sort_by("key").to_pandas()
-        codes = rows.groupby(list(COUNTS)).ngroup().to_numpy()
-        counts = np.zeros((codes.max(initial=0) + 1, len(COUNTS)))
-        counts[codes] = rows[list(COUNTS)]
-        return cls(rows["key"].to_numpy(), codes.astype(np.min_scalar_type(len(counts))), counts)
+        keys = rows.pop("key").to_numpy()
+        codes = rows.groupby(list(rows)).ngroup().to_numpy()
+        counts = np.zeros((codes.max(initial=0) + 1, len(rows.columns)))
+        counts[codes] = rows
+        return cls(keys, codes.astype(np.min_scalar_type(len(counts))), counts)
 
 
 @dataclass(frozen=True)
 class ClassModels:
-    """Both models. Shard i of a power of two holds the keys with remainder i, or all of those that will be asked."""
+    """Both models of one ``fit``. The shards hold ascending ranges of keys."""
 
     shards: Sequence[CountShard]
     smoothing: Smoothing
+    fit: int = 0
 
     def probabilities(self, tokens: Tokens) -> np.ndarray:
         """P(word | previous word), with a row per class."""
@@ -136,13 +139,12 @@ class ClassModels:
 
     def _look_up(self, keys: np.ndarray, n_counts: int) -> np.ndarray:
         numbers, distinct = pd.factorize(keys, sort=True)
-        counts, remainders = np.zeros((len(distinct), n_counts)), distinct & len(self.shards) - 1
-        for remainder, shard in enumerate(self.shards):
-            if len(shard.keys):
-                own = np.flatnonzero(remainders == remainder)
-                at = shard.keys.searchsorted(distinct[own])
-                is_known = shard.keys.take(at, mode="clip") == distinct[own]
-                counts[own[is_known]] = shard.counts[shard.codes[at[is_known]], :n_counts]
+        counts, columns = np.zeros((len(distinct), n_counts)), self.fit * len(_COUNTS) + np.arange(n_counts)
+        for shard in (shard for shard in self.shards if len(shard.keys)):
+            start, end = distinct.searchsorted(shard.keys[0]), distinct.searchsorted(shard.keys[-1], "right")
+            at = shard.keys.searchsorted(distinct[start:end])
+            known = np.flatnonzero(shard.keys[at] == distinct[start:end])
+            counts[start + known] = shard.counts[shard.codes[at[known], None], columns]
         return counts.T.take(numbers, axis=1)
 
 
@@ -158,20 +160,30 @@ def pair_occurrences(examples: DataFrame, stem_bytes: int) -> DataFrame:
     return map_chunks(examples, distinct_pairs, f"previous bigint, word bigint, stem bigint, {others.toDDL()}")
 
 
-def count_table(pairs: DataFrame) -> DataFrame:
-    """The ``key`` and ``COUNTS`` of every event and context, staged, from the ``n_0`` and ``n_1`` of each ``PAIR``."""
-    totals = [F.sum(name).alias(name) for name in ("n_0", "n_1")]
-    types = [F.count_if(F.col(name) > 0).alias(name) for name in ("n_0", "n_1")]
-    pairs = pairs.where(F.col("n_0") + F.col("n_1") > 0)
-    words = settled(pairs.groupBy("word", "stem").agg(*types))
-    stems = words.groupBy("stem").agg(*totals)
+def count_table(occurrences: DataFrame, fits: Sequence[Column]) -> DataFrame:
+    """The ``key`` of every event and context with its counts in each fit, staged.
+
+    ``occurrences`` are those of :func:`pair_occurrences` with a ``label`` of 0 or 1, and a fit is a condition on them.
+    """
+    names = [{count: f"{count}_{fit}" for count in _COUNTS} for fit in range(len(fits))]
+    in_class = {own[f"n_{c}"]: in_fit & (F.col("label") == c) for own, in_fit in zip(names, fits) for c in (0, 1)}
+    pairs = settled(occurrences.groupBy(*_PAIR).agg(*(F.count_if(holds).alias(n) for n, holds in in_class.items())))
+    words = settled(pairs.groupBy("word", "stem").agg(*(F.count_if(F.col(n) > 0).alias(n) for n in in_class)))
+    stems = words.groupBy("stem").agg(*(F.sum(n).alias(n) for n in in_class))
+
+    of_event, of_context = [], []
+    for own in names:
+        n_0, n_1 = F.col(own["n_0"]), F.col(own["n_1"])
+        of_event += [n_0, n_1, F.lit(0), F.lit(0), F.lit(0)]
+        totals = [F.sum(n_0), F.sum(n_1), *(F.count_if(n > 0) for n in (n_0, n_1, n_0 + n_1))]
+        of_context += [total.alias(name) for total, name in zip(totals, own.values())]
 
     def level(events: DataFrame, context: Column, event: Column) -> DataFrame:
-        contexts = events.groupBy(context.cast("bigint").alias("key")).agg(*totals, *types, F.count("*"))
-        return contexts.toDF("key", *COUNTS).union(events.select(event, "n_0", "n_1", F.lit(0), F.lit(0), F.lit(0)))
+        contexts = events.groupBy(context.cast("bigint").alias("key")).agg(*of_context)
+        return contexts.union(events.select(event, *of_event))
 
-    previous, word, stem = map(F.col, PAIR)
+    previous, word, stem = map(F.col, _PAIR)
     lower_levels = level(stems, F.lit(_NO_CONTEXT), stem).union(level(words, F.bitwise_not(stem), word))
     table = settled(lower_levels.union(level(pairs, previous, previous.bitwiseXOR(word))))
-    release(words)
+    release(pairs, words)
     return table

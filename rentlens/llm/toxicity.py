@@ -1,7 +1,7 @@
 """Scoring toxicity by how much better a language model of toxic texts explains a text than one of ordinary texts.
 
 The models are those of :mod:`rentlens.llm.kneser_ney`. Their log-likelihood ratio per word becomes a probability by a
-logistic curve. The curve is fitted on a fifth of the examples against models of the rest, and the final models then
+logistic curve. The curve is fitted on a fifth of the examples against models of the rest, and the final models
 learn from all. Counts that measure small enough are broadcast, and scoring is one pass without a shuffle. Otherwise
 each text fetches its own counts by a join. Both ways give the same scores.
 """
@@ -9,28 +9,30 @@ each text fetches its own counts by a join. Both ways give the same scores.
 from __future__ import annotations
 
 import math
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentlens.llm import kneser_ney
 from rentlens.llm.arrays import gram_hashes, normalised_words
 from rentlens.llm.batches import Columns, map_chunks, per_text
 from rentlens.llm.corpus import settled, spare_name, text_or_empty, with_fields
-from rentlens.llm.kneser_ney import COUNTS, PAIR, ClassModels, CountShard, Smoothing, Tokens
-from rentlens.runtime import interim_stages, lookup_side
+from rentlens.llm.kneser_ney import ClassModels, CountShard, Smoothing, Tokens, count_table, pair_occurrences
+from rentlens.runtime import lookup_side, release, ship_package
 
 # So many counts take 160 to 190 MB in a Python worker.
 MAX_BROADCAST_KEYS = 16_000_000
-_KEYS_PER_SHARD = 750_000
+_KEYS_PER_SHARD = 400_000
 
 _RATIO = "log_ratio double, n_words bigint"
 _FAMILY_WORDS = 5
 _CALIBRATION_FOLDS = 5
+_FINAL_FIT, _TRIAL_FIT = 0, 1
 _SLOPE_PENALTY = 1e-4
 
 # A text counts as if it had this many words without evidence more, so one odd word in a few decides nothing.
@@ -44,36 +46,27 @@ class LanguageModels:
     """The class models of a table of counts, ready to score a corpus."""
 
     def __init__(self, counts: DataFrame, smoothing: Smoothing, max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> None:
-        self.counts, self.smoothing, self._shards = counts, smoothing, []
-        if (n_keys := counts.count()) <= max_broadcast_keys:
-            n_shards = 2 ** math.ceil(math.log2(max(n_keys / _KEYS_PER_SHARD, 1)))
-            for remainder in range(n_shards):
-                entries = counts.where(F.pmod("key", F.lit(n_shards)) == remainder).toArrow()
-                self._shards.append(counts.sparkSession.sparkContext.broadcast(CountShard.of(entries)))
-
-    def with_log_ratio(self, docs: DataFrame) -> DataFrame:
+        self.counts, self.smoothing, n_keys = counts, smoothing, counts.count()
+        self._shards = _broadcast_shards(counts, n_keys) if n_keys <= max_broadcast_keys else None
+
+    def with_log_ratio(self, docs: DataFrame, fit: int = _FINAL_FIT) -> DataFrame:
         """Add ``log_ratio`` and ``n_words``; see :meth:`ClassModels.log_ratios`."""
         shards, smoothing = self._shards, self.smoothing
 
         def from_broadcast(texts: pa.Array) -> Columns:
-            return ClassModels([shard.value for shard in shards], smoothing).log_ratios(texts)
+            return ClassModels([shard.value for shard in shards], smoothing, fit).log_ratios(texts)
 
         def from_entries(texts: pa.Array, entries: pa.Array) -> Columns:
             own = CountShard.of(pa.Table.from_struct_array(entries.flatten()))
-            return ClassModels([own], smoothing).log_ratios(texts)
+            return ClassModels([own], smoothing, fit).log_ratios(texts)
 
-        if shards:
+        if shards is not None:
             return with_fields(docs, per_text(from_broadcast, _RATIO, _valid_text()))
         found = spare_name(docs, "findings")
         per_text_hash = settled(self._entries_per_text(docs)).select(F.struct("*").alias(found))
         joined = docs.join(per_text_hash, F.xxhash64(_valid_text()) == F.col(found)["text_hash"], "left")
         return with_fields(joined, per_text(from_entries, _RATIO, _valid_text(), F.col(found)["entries"])).drop(found)
 
-    def close(self) -> None:
-        """Free the broadcast. No frame that these models have scored can be computed afterwards."""
-        for shard in self._shards:
-            shard.destroy(blocking=True)
-
     def _entries_per_text(self, docs: DataFrame) -> DataFrame:
         stem_bytes = self.smoothing.stem_bytes
 
@@ -85,7 +78,7 @@ class LanguageModels:
 
         texts = docs.select(_valid_text().alias("text")).distinct().withColumn("text_hash", F.xxhash64("text"))
         wanted = map_chunks(texts, wanted_keys, "text_hash bigint, key bigint")
-        entries = F.collect_list(F.struct("key", *COUNTS)).alias("entries")
+        entries = F.collect_list(F.struct(*self.counts.columns)).alias("entries")
         return wanted.join(self.counts.hint("merge"), "key").groupBy("text_hash").agg(entries)
 
 
@@ -122,23 +115,31 @@ def fit_toxicity(
     means more toxic, the curve has slope 1 through the smoothed share of toxic examples. Without examples of both
     classes, every text gets that share. ``max_broadcast_keys`` affects memory and speed, not scores.
     """
-    held_back, classes = F.col("is_held_back"), {f"n_{label}": F.col("label") == label for label in (0, 1)}
-    of_all = [F.count_if(in_class).alias(name) for name, in_class in classes.items()]
-    of_rest = F.struct(*(F.count_if(in_class & ~held_back).alias(name) for name, in_class in classes.items()))
-    with interim_stages() as keep:
-        examples = settled(_examples(docs, labels, max_examples))
-        occurrences = kneser_ney.pair_occurrences(examples, smoothing.stem_bytes)
-        pairs = settled(occurrences.groupBy(*PAIR).agg(*of_all, of_rest.alias("rest")))
-        with interim_stages():
-            trial = LanguageModels(kneser_ney.count_table(pairs.select(*PAIR, "rest.*")), smoothing, max_broadcast_keys)
-            unseen = trial.with_log_ratio(examples.where(held_back))
-            points = unseen.groupBy(F.round(_damped_ratio(), 3), "label").count().collect()
-            trial.close()
-        n_ordinary, n_toxic = examples.agg(*of_all).first()
-        counts = keep(kneser_ney.count_table(pairs))
+    examples, held_back = settled(_examples(docs, labels, max_examples)), F.col("is_held_back")
+    counts = count_table(pair_occurrences(examples, smoothing.stem_bytes), fits=[F.lit(True), ~held_back])
+    models = LanguageModels(counts, smoothing, max_broadcast_keys)
+    unseen = models.with_log_ratio(examples.where(held_back), _TRIAL_FIT)
+    points = unseen.groupBy(F.round(_damped_ratio(), 3), "label").count().collect()
+    n_ordinary, n_toxic = examples.agg(*(F.count_if(F.col("label") == label) for label in (0, 1))).first()
+    release(examples)
     uncalibrated = float(n_toxic > 0 and n_ordinary > 0), math.log((n_toxic + 1) / (n_ordinary + 1))
-    line = _logistic_line(*np.array(sorted(points), float).reshape(-1, 3).T) or uncalibrated
-    return ToxicityModel(LanguageModels(counts, smoothing, max_broadcast_keys), *line)
+    return ToxicityModel(models, *(_logistic_line(*np.array(sorted(points), float).reshape(-1, 3).T) or uncalibrated))
+
+
+def _broadcast_shards(counts: DataFrame, n_keys: int) -> list[Broadcast[CountShard]]:
+    """The counts in ascending shards. Executors pack them, and they are passed on one at a time."""
+
+    def packed(entries: pa.Table) -> pa.Table:
+        return pa.table({"shard": [pickle.dumps(CountShard.of(entries.drop_columns("range")))]})
+
+    ship_package(counts.sparkSession)
+    range_bits = max((n_keys // _KEYS_PER_SHARD).bit_length(), 1)
+    ranges = counts.withColumn("range", F.shiftright("key", 64 - range_bits)).groupBy("range")
+    stored = settled(ranges.applyInArrow(packed, "shard binary"))
+    shards = (pickle.loads(shard) for (shard,) in stored.toLocalIterator())
+    by_first_key = {int(shard.keys[0]): counts.sparkSession.sparkContext.broadcast(shard) for shard in shards}
+    release(stored)
+    return [by_first_key[key] for key in sorted(by_first_key)]
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
