@@ -20,14 +20,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentlens.llm.arrays import gram_hashes, normalised_words
-from rentlens.llm.batches import Columns, map_chunks, per_text
+from rentlens.llm.batches import Columns, map_batches, map_chunks, per_text
 from rentlens.llm.corpus import settled, spare_name, text_or_empty, with_fields
 from rentlens.llm.kneser_ney import ClassModels, CountShard, Smoothing, Tokens, count_table, pair_occurrences
-from rentlens.runtime import lookup_side, release, ship_package
+from rentlens.runtime import lookup_side, release
 
 # So many counts take 160 to 190 MB in a Python worker.
 MAX_BROADCAST_KEYS = 16_000_000
-_KEYS_PER_SHARD = 400_000
+_KEYS_PER_SHARD = 100_000
 
 _RATIO = "log_ratio double, n_words bigint"
 _FAMILY_WORDS = 5
@@ -129,13 +129,13 @@ def fit_toxicity(
 def _broadcast_shards(counts: DataFrame, n_keys: int) -> list[Broadcast[CountShard]]:
     """The counts in ascending shards. Executors pack them, and they are passed on one at a time."""
 
-    def packed(entries: pa.Table) -> pa.Table:
-        return pa.table({"shard": [pickle.dumps(CountShard.of(entries.drop_columns("range")))]})
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        if entries := list(batches):
+            yield [[pickle.dumps(CountShard.of(pa.Table.from_batches(entries)))]]
 
-    ship_package(counts.sparkSession)
     range_bits = max((n_keys // _KEYS_PER_SHARD).bit_length(), 1)
-    ranges = counts.withColumn("range", F.shiftright("key", 64 - range_bits)).groupBy("range")
-    stored = settled(ranges.applyInArrow(packed, "shard binary"))
+    ranges = counts.repartitionById(2**range_bits, F.shiftrightunsigned("key", 64 - range_bits).cast("int"))
+    stored = settled(map_batches(ranges, packed, "shard binary"))
     shards = (pickle.loads(shard) for (shard,) in stored.toLocalIterator())
     by_first_key = {int(shard.keys[0]): counts.sparkSession.sparkContext.broadcast(shard) for shard in shards}
     release(stored)
