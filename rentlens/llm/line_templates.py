@@ -1,7 +1,7 @@
 """Dropping boilerplate lines with a log-template tree, in DataFrame operations only.
 
 The tree has a fixed depth, as in the Drain log parser (He et al., 2017): a line's token count and its leading tokens
-lead to a leaf. Within a leaf, a line's constants are those of its tokens that most lines share at the same position,
+lead to a leaf. Within a leaf, a line's constants are those of its tokens that many lines share at the same position,
 and the others are variable fields. So "Posted by ann in the main forum" and "Posted by bob in the main forum" have one
 template. Counting replaces that parser's line-by-line merging, so the templates do not depend on the order of the rows.
 
@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentlens.llm.corpus import KEY, WORD, join_findings, keyed_texts, settled, with_fields
+from rentlens.llm.corpus import KEY, WORD, join_findings, keyed_texts, settled
 from rentlens.llm.expressions import indexes, let
 from rentlens.operators.selection import head_per_group
 from rentlens.runtime import interim_stages, lookup_side
@@ -34,11 +34,12 @@ class TemplateTree:
     compared as it stands. The token count and ``depth`` leading tokens choose the leaf. A token's support is the number
     of the leaf's lines that have it at its position, and a line counts once per text.
 
-    A line's constants are its best supported tokens: as many as make up the leading ones and ``similarity`` of the
-    rest and include a letter, and all that tie with the last of those. Its other tokens are variable. A template recurs
-    if lines of ``min_docs`` different texts arrive at it. A line whose own does not takes the smallest recurring
-    template that it fits. A line that ``min_docs`` texts have recurs in any case, and counts as a single text in all of
-    the above, so that it does not draw mere look-alikes into a template.
+    A line proposes two sets of constants from its tokens with a support of ``min_docs``: the best supported and, as the
+    values of a field may be commoner than one template, the least supported. Each set has the leading tokens and
+    ``similarity`` of the rest, includes a letter, and takes in all that tie with its last token. If lines of
+    ``min_docs`` different texts propose the same set, the tokens that they all share are a recurring template. A line
+    takes the smallest such template of its own or, failing that, the smallest that it fits. A line that ``min_docs``
+    texts have recurs in any case, and counts as a single text above, so that it draws no look-alikes into a template.
 
     Texts that have more than ``copy_share`` of their characters, and at least ``copy_chars``, in recurring lines are
     taken for near copies. A template is spared if it recurs only because such texts count as more than one.
@@ -146,25 +147,42 @@ def _shapes(lines: DataFrame, tree: TemplateTree) -> DataFrame:
 
 
 def _general_templates(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
-    """shape_id and ``template``: a shape's own template if that recurs, else each recurring one that it fits.
+    """shape_id and ``template``: a shape's own recurring templates if it has any, else each that it fits.
 
     A shape can only fit a template whose rarest constant it has, so that is the key on which the two meet.
     """
     parsed = settled(_parsed(shapes.where("has_letter"), tree))
-    holders = parsed.select("template_id", F.explode("texts")).distinct()
-    recurring = lookup_side(holders.groupBy("template_id").count().where(F.col("count") >= tree.min_docs))
-    matched, strays = (parsed.join(recurring, "template_id", how) for how in ("semi", "anti"))
-    templates = matched.select("template", "constants", F.element_at("constants", -1).alias("field")).distinct()
-    met = strays.select("shape_id", F.explode("fields").alias("field")).join(templates, "field")
-    fits = F.size(F.array_except("constants", "fields")) == 0
-    fitting = met.join(strays.select("shape_id", "fields"), "shape_id").where(fits)
-    return matched.select("shape_id", "template").union(fitting.select("shape_id", "template"))
+    proposed = parsed.withColumn("proposal", F.explode("proposals"))
+    holders = proposed.select("proposal", F.explode("texts")).distinct().groupBy("proposal").count()
+    matched = proposed.join(lookup_side(holders.where(F.col("count") >= tree.min_docs)), "proposal", "semi")
+    templates = settled(_shared_tokens(matched, shapes))
+    own = matched.join(templates, "proposal").select("shape_id", "template")
+
+    strays = parsed.join(matched, "shape_id", "anti").select("shape_id", F.explode("frequent.field").alias("field"))
+    met = strays.join(templates.withColumn("field", F.element_at("constants", 1)), "field").join(parsed, "shape_id")
+    return own.union(met.where(F.size(F.array_except("constants", "frequent.field")) == 0).select(*own.columns))
+
+
+def _shared_tokens(matched: DataFrame, shapes: DataFrame) -> DataFrame:
+    """Per ``proposal``: the ``template`` of what all its shapes share, and those ``constants``, the rarest first."""
+    any_shape, is_unanimous = F.min("shape_id").alias("shape_id"), F.min("field") == F.max("field")
+    place = F.struct(F.min("support"), "at", F.min("field").alias("field"), F.count("*").alias("n_shapes"))
+    places = (
+        matched.select("proposal", "shape_id", F.inline("frequent"))
+        .groupBy("proposal", "at")
+        .agg(any_shape, F.when(is_unanimous, place).alias("place"))
+        .groupBy("proposal")
+        .agg(any_shape, F.sort_array(F.collect_list("place")).alias("places"), F.max("place.n_shapes").alias("n_all"))
+    )
+    shared = F.filter("places", lambda agreed: agreed["n_shapes"] == F.col("n_all"))
+    template = let(shared["at"], _generalised).alias("template")
+    return places.join(shapes, "shape_id").select("proposal", shared["field"].alias("constants"), template)
 
 
 def _parsed(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The ``template`` of each shape, with its frequent ``fields`` and its ``constants``, both by falling support.
+    """The ``frequent`` fields of each shape that has enough of them, and a hash of each of its ``proposals``.
 
-    A field is a token at a position in a leaf. Without enough fields that reach ``min_docs``, a shape is left out.
+    A field is a token at a position in a leaf.
     """
     fields = shapes.select(
         "shape_id", "leaf", F.size("texts").alias("n_texts"), F.posexplode(F.split("shape", " ")).alias("at", "token")
@@ -177,18 +195,28 @@ def _parsed(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
     )
     supports = fields.groupBy("field").agg(F.sum("n_texts").alias("support"))
     frequent = fields.join(lookup_side(supports.where(F.col("support") >= tree.min_docs)), "field")
-    ranked = frequent.groupBy("shape_id").agg(
-        F.sort_array(F.collect_list(F.struct("support", "at", "field")), asc=False).alias("ranked"),
-        F.max(F.when(F.col("has_letter"), F.col("support"))).alias("letter_support"),
-    )
+    in_order = F.sort_array(F.collect_list(F.struct("at", "field", "support", "has_letter"))).alias("frequent")
     n_tokens = F.size(F.split("shape", " "))
     n_constants = F.least(n_tokens, tree.depth + F.ceil(tree.similarity * (n_tokens - tree.depth)).cast("int"))
-    last_support = F.get("ranked", n_constants - 1)["support"].alias("last_support")
-    enough = with_fields(ranked.join(shapes, "shape_id"), F.struct(last_support)).dropna()
-    kept = F.filter("ranked", lambda field: field["support"] >= F.least("last_support", "letter_support"))
-    columns = {"fields": F.col("ranked.field"), "constants": kept["field"], "template": let(kept["at"], _generalised)}
-    parsed = enough.withColumns(columns).select("shape_id", "texts", *columns)
-    return parsed.withColumn("template_id", F.xxhash64("constants"))
+
+    def proposal(sign: int) -> Column:
+        def rank(field: Column) -> Column:
+            return F.when(field["at"] < tree.depth, 1).otherwise(sign) * field["support"]
+
+        def down_to(lowest: Column) -> Column:
+            return F.xxhash64(F.filter("frequent", lambda field: rank(field) >= lowest)["field"])
+
+        last_needed = F.get(F.sort_array(F.transform("frequent", rank), asc=False), F.col("n_constants") - 1)
+        first_letter = F.array_max(F.transform("frequent", lambda field: F.when(field["has_letter"], rank(field))))
+        return let(F.least(last_needed, first_letter), down_to)
+
+    return (
+        frequent.groupBy("shape_id")
+        .agg(in_order)
+        .join(shapes.select("shape_id", "texts", n_constants.alias("n_constants")), "shape_id")
+        .where((F.size("frequent") >= F.col("n_constants")) & F.array_max("frequent.has_letter"))
+        .withColumn("proposals", F.array_distinct(F.array(proposal(1), proposal(-1))))
+    )
 
 
 def _generalised(positions: Column) -> Column:
