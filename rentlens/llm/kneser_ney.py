@@ -2,15 +2,16 @@
 
 Each class has its own count n(x, y) of an event y after a context x, and one formula serves all levels:
 
-    P(y | x)      = (max(n(x, y) - D, 0) + D * types(x) * shared(y | x)) / n(x)
-    shared(y | x) = (max(m(x, y) - D, 0) + D * types(x) * lower(y)) / m(x)
+    P(y | x)      = (n(x, y) - D * d(x, y) + D * d(x) * shared(y | x)) / n(x)
+    shared(y | x) = (m(x, y) - D * d(x, y) + D * d(x) * lower(y)) / m(x)
 
-D is the discount, n(x) and m(x) are sums over y, and types(x) counts the y with a count in that line. A line without
-counts for x passes its last factor on. As always in Kneser-Ney, a backoff count is a count of types: m(x, y) is the
-number of classes that have the event. So what only one class has met still has a fair chance in the other.
+D is the discount, and d(x, y) is 1 where the line's count is positive; n(x), m(x) and d(x) are sums over y. A line
+without counts for x passes its last factor on. As always in Kneser-Ney, a backoff count is a count of types: m(x, y) is
+the number of classes that have the event. So what only one class has met still has a fair chance in the other.
 
-- For a word after the previous word, n counts the class's texts that have the pair. ``lower`` is the continuation
-  probability P(stem) * P(word | stem), where the stem is the word's first bytes, so inflections share their evidence.
+- For a word after the previous word, n counts the class's texts that have the pair. Small counts of pairs are mostly
+  chance, so here d(x, y) is n up to 3, as in modified Kneser-Ney (Chen and Goodman, 1998). ``lower`` is the
+  continuation probability P(stem) * P(word | stem). A stem is a word's first bytes, so inflections share evidence.
 - For a word within its stem, and for a stem, n counts the class's different pairs that end in it. ``lower`` gives all
   its mass to the unknown word or stem.
 
@@ -20,7 +21,7 @@ to all examples and one to a part, because the keys are most of its size.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -30,15 +31,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentlens.llm.arrays import WORD_BREAKS, Ragged, hash_spans, mix, normalised, split_words
+from rentlens.llm.arrays import WORD_BREAKS, Ragged, hash_spans, mix, normalised, offsets_of, split_words
 from rentlens.llm.batches import Columns, map_chunks
 from rentlens.llm.corpus import settled
 from rentlens.runtime import release
 
 _PAIR = ("previous", "word", "stem")
 
-# What the table of counts has for a key in each fit. The numbers of types are 0 for an event.
-_COUNTS = ("n_0", "n_1", "types_0", "types_1", "types")
+# What the table of counts has for a key in each fit. An event has only the first two.
+_COUNTS = ("n_0", "n_1", "d_0", "d_1", "m", "d_shared")
+_PAIR_DISCOUNTS = 3
 
 _NO_CONTEXT, _START_OF_TEXT = 0, 1
 
@@ -104,38 +106,54 @@ class CountShard(NamedTuple):
         counts[codes] = rows
         return cls(keys, codes.astype(np.min_scalar_type(len(counts))), counts)
 
+    @classmethod
+    def joined(cls, shards: Iterable[CountShard]) -> CountShard:
+        """From shards of separate ranges of keys."""
+        keys, codes, counts = zip(*sorted(shards, key=lambda shard: shard.keys[0]))
+        firsts = offsets_of(np.array([len(rows) for rows in counts]))
+        shifted = [(own + first).astype(np.min_scalar_type(firsts[-1])) for own, first in zip(codes, firsts)]
+        return cls(*map(np.concatenate, (keys, shifted, counts)))
+
 
 @dataclass(frozen=True)
 class ClassModels:
-    """Both models of one ``fit``. The shards hold ascending ranges of keys."""
+    """Both models of one ``fit``. No two shards hold the same key."""
 
     shards: Sequence[CountShard]
     smoothing: Smoothing
     fit: int = 0
 
     def probabilities(self, tokens: Tokens) -> np.ndarray:
-        """P(word | previous word), with a row per class."""
+        """Per order and class: the continuation probability of each word, and P(word | previous word)."""
         stems, words, pairs = tokens.levels()
-        return self._level(*pairs, lower=self._level(*stems) * self._level(*words))
+        continuation = self._level(*stems) * self._level(*words)
+        return np.array([continuation, self._level(*pairs, continuation, _PAIR_DISCOUNTS)])
 
     def log_ratios(self, texts: pa.Array) -> Columns:
-        """Per text: its log-likelihood as class 1 minus that as class 0, per word, and the number of its words."""
+        """Per text: its log-likelihood as class 1 minus that as class 0, per word, and the number of its words.
+
+        The ratio is the mean of both orders. In the bigrams alone, a single shared count of a pair would make even the
+        plainest insult look ordinary after that one word.
+        """
         tokens, weight = Tokens.of(texts, self.smoothing.stem_bytes), self.smoothing.own_weight
-        ordinary, marked = self.probabilities(tokens)
-        totals = np.bincount(tokens.owners, np.log(1 - weight + weight * marked / ordinary), len(texts))
+        ordinary, marked = self.probabilities(tokens).swapaxes(0, 1)
+        totals = np.bincount(tokens.owners, np.log(1 - weight + weight * marked / ordinary).mean(axis=0), len(texts))
         n_words = np.bincount(tokens.owners, minlength=len(texts))
         return totals / np.maximum(n_words, 1), n_words
 
-    def _level(self, contexts: np.ndarray, events: np.ndarray, lower: np.ndarray | None = None) -> np.ndarray:
-        n, (totals, types, all_types) = self._look_up(events, 2), np.split(self._look_up(contexts, 5), [2, 4])
-        n_classes = (n > 0).sum(axis=0)
-        shared = self._interpolated(n_classes, types.sum(axis=0), all_types, n_classes == 0 if lower is None else lower)
-        return self._interpolated(n, totals, types, shared)
+    def _level(
+        self, contexts: np.ndarray, events: np.ndarray, lower: np.ndarray | None = None, max_discounts: int = 1
+    ) -> np.ndarray:
+        n, sums = self._look_up(events, 2), self._look_up(contexts, len(_COUNTS))
+        m = (n > 0).sum(axis=0)
+        shared = self._interpolated(m, m > 0, sums[4], sums[5], m == 0 if lower is None else lower)
+        return self._interpolated(n, np.minimum(n, max_discounts), sums[:2], sums[2:4], shared)
 
-    def _interpolated(self, n: np.ndarray, total: np.ndarray, types: np.ndarray, lower: np.ndarray) -> np.ndarray:
-        discount = self.smoothing.discount
-        mass = np.maximum(n - discount, 0) + discount * types * lower
-        return np.where(total > 0, mass / np.maximum(total, 1), lower)
+    def _interpolated(
+        self, n: np.ndarray, d: np.ndarray, n_total: np.ndarray, d_total: np.ndarray, lower: np.ndarray
+    ) -> np.ndarray:
+        mass = n + self.smoothing.discount * (d_total * lower - d)
+        return np.where(n_total > 0, mass / np.maximum(n_total, 1), lower)
 
     def _look_up(self, keys: np.ndarray, n_counts: int) -> np.ndarray:
         numbers, distinct = pd.factorize(keys, sort=True)
@@ -171,19 +189,20 @@ def count_table(occurrences: DataFrame, fits: Sequence[Column]) -> DataFrame:
     words = settled(pairs.groupBy("word", "stem").agg(*(F.count_if(F.col(n) > 0).alias(n) for n in in_class)))
     stems = words.groupBy("stem").agg(*(F.sum(n).alias(n) for n in in_class))
 
-    of_event, of_context = [], []
-    for own in names:
-        n_0, n_1 = F.col(own["n_0"]), F.col(own["n_1"])
-        of_event += [n_0, n_1, F.lit(0), F.lit(0), F.lit(0)]
-        totals = [F.sum(n_0), F.sum(n_1), *(F.count_if(n > 0) for n in (n_0, n_1, n_0 + n_1))]
-        of_context += [total.alias(name) for total, name in zip(totals, own.values())]
-
-    def level(events: DataFrame, context: Column, event: Column) -> DataFrame:
+    def level(events: DataFrame, context: Column, event: Column, max_discounts: int = 1) -> DataFrame:
+        of_event, of_context = [], []
+        for own in names:
+            n_0, n_1 = F.col(own["n_0"]), F.col(own["n_1"])
+            discounts = (F.sum(F.least(n, F.lit(max_discounts))) for n in (n_0, n_1))
+            shared = F.count_if(n_0 > 0) + F.count_if(n_1 > 0), F.count_if(n_0 + n_1 > 0)
+            totals = F.sum(n_0), F.sum(n_1), *discounts, *shared
+            of_context += [total.alias(name) for total, name in zip(totals, own.values())]
+            of_event += [n_0, n_1, *[F.lit(0)] * (len(_COUNTS) - 2)]
         contexts = events.groupBy(context.cast("bigint").alias("key")).agg(*of_context)
         return contexts.union(events.select(event, *of_event))
 
     previous, word, stem = map(F.col, _PAIR)
     lower_levels = level(stems, F.lit(_NO_CONTEXT), stem).union(level(words, F.bitwise_not(stem), word))
-    table = settled(lower_levels.union(level(pairs, previous, previous.bitwiseXOR(word))))
+    table = settled(lower_levels.union(level(pairs, previous, previous.bitwiseXOR(word), _PAIR_DISCOUNTS)))
     release(pairs, words)
     return table

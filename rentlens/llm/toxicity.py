@@ -28,17 +28,18 @@ from rentlens.runtime import lookup_side, release
 # So many counts take 160 to 190 MB in a Python worker.
 MAX_BROADCAST_KEYS = 16_000_000
 _KEYS_PER_SHARD = 100_000
+_SHARDS_PER_BROADCAST = 8
 
 _RATIO = "log_ratio double, n_words bigint"
 _FAMILY_WORDS = 5
 _CALIBRATION_FOLDS = 5
 _FINAL_FIT, _TRIAL_FIT = 0, 1
-_SLOPE_PENALTY = 1e-4
+_SLOPE_PENALTY = 1e-3
 
 # A text counts as if it had this many words without evidence more, so one odd word in a few decides nothing.
 _NEUTRAL_WORDS = 30
 
-# Ratios beyond this count by their logarithm, so that a few extreme ones do not flatten the curve.
+# Ratios beyond this count by their logarithm, so that a few extreme ones do not decide the curve.
 _RATIO_SCALE = 0.01
 
 
@@ -127,7 +128,7 @@ def fit_toxicity(
 
 
 def _broadcast_shards(counts: DataFrame, n_keys: int) -> list[Broadcast[CountShard]]:
-    """The counts in ascending shards. Executors pack them, and they are passed on one at a time."""
+    """Broadcast the counts and release their table. Executors pack the shards, and a few are passed on at a time."""
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         if entries := list(batches):
@@ -135,11 +136,13 @@ def _broadcast_shards(counts: DataFrame, n_keys: int) -> list[Broadcast[CountSha
 
     range_bits = max((n_keys // _KEYS_PER_SHARD).bit_length(), 1)
     ranges = counts.repartitionById(2**range_bits, F.shiftrightunsigned("key", 64 - range_bits).cast("int"))
-    stored = settled(map_batches(ranges, packed, "shard binary"))
-    shards = (pickle.loads(shard) for (shard,) in stored.toLocalIterator())
-    by_first_key = {int(shard.keys[0]): counts.sparkSession.sparkContext.broadcast(shard) for shard in shards}
-    release(stored)
-    return [by_first_key[key] for key in sorted(by_first_key)]
+    part = F.floor(F.spark_partition_id() / _SHARDS_PER_BROADCAST)
+    stored, shared = settled(map_batches(ranges, packed, "shard binary").withColumn("part", part)), []
+    for number in range(math.ceil(2**range_bits / _SHARDS_PER_BROADCAST)):
+        if shards := [pickle.loads(row.shard) for row in stored.where(F.col("part") == number).collect()]:
+            shared.append(counts.sparkSession.sparkContext.broadcast(CountShard.joined(shards)))
+    release(stored, counts)
+    return shared
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -168,23 +171,22 @@ def _families(texts: pa.Array) -> Columns:
 
 
 def _logistic_line(ratios: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> tuple[float, float] | None:
-    """Slope and intercept by Platt's method: Newton steps towards labels softened by the size of their class.
+    """Slope and intercept of a logistic regression, by Newton steps. A penalty keeps the slope finite.
 
     None unless the points have both labels and the line rises.
     """
     n_toxic, n_ordinary = counts @ labels, counts @ (1 - labels)
     if not n_toxic or not n_ordinary:
         return None
-    targets = np.where(labels == 1, (n_toxic + 1) / (n_toxic + 2), 1 / (n_ordinary + 2))
     inputs, penalty = np.column_stack([ratios, np.ones_like(ratios)]), np.diag([_SLOPE_PENALTY, 1e-9])
 
     def loss(line: np.ndarray) -> float:
-        return counts @ (np.logaddexp(0, inputs @ line) - targets * (inputs @ line)) + line @ penalty @ line / 2
+        return counts @ (np.logaddexp(0, inputs @ line) - labels * (inputs @ line)) + line @ penalty @ line / 2
 
     line = np.array([0.0, np.log((n_toxic + 1) / (n_ordinary + 1))])
     for _ in range(100):
         chances = np.exp(-np.logaddexp(0, -inputs @ line))
         curvature = inputs.T * (counts * chances * (1 - chances)) @ inputs + penalty
-        step = np.linalg.solve(curvature, inputs.T @ (counts * (chances - targets)) + penalty @ line)
+        step = np.linalg.solve(curvature, inputs.T @ (counts * (chances - labels)) + penalty @ line)
         line = min((line - step / 2**halvings for halvings in range(8)), key=loss)
     return tuple(line.tolist()) if line[0] > 0 else None

@@ -228,21 +228,23 @@ class KneserNey:
     def pairs(text):
         return list(itertools.pairwise([None, *words(text)]))
 
-    def level(self, context, event, label, lower=None):
+    def level(self, context, event, label, lower=None, max_discounts=1):
         by_class = self.counts[context]
         shared = Counter(itertools.chain(*by_class))
         chance = float(event not in shared) if lower is None else lower
-        for counts in filter(None, (shared, by_class[label])):
-            chance = (max(counts[event] - self.discount, 0) + self.discount * len(counts) * chance) / counts.total()
+        for counts, most in [(shared, 1), (by_class[label], max_discounts)]:
+            if taken := {other: self.discount * min(n, most) for other, n in counts.items()}:
+                chance = (counts[event] - taken.get(event, 0) + sum(taken.values()) * chance) / counts.total()
         return chance
 
-    def probability(self, previous, word, label):
+    def probabilities(self, previous, word, label):
         stem = word.encode()[: self.stem_bytes]
         continuation = self.level("stems", stem, label) * self.level(("within", stem), word, label)
-        return self.level(("after", previous), word, label, continuation)
+        return continuation, self.level(("after", previous), word, label, continuation, max_discounts=3)
 
     def log_ratio(self, text):
-        chances = [[self.probability(*pair, label) for label in (0, 1)] for pair in self.pairs(text)]
+        by_class = ([self.probabilities(*pair, label) for label in (0, 1)] for pair in self.pairs(text))
+        chances = [of_order for of_word in by_class for of_order in zip(*of_word)]
         toxic = sum(math.log((1 - self.own_weight) * plain + self.own_weight * own) for plain, own in chances)
         return (toxic - sum(math.log(plain) for plain, _ in chances)) / max(len(chances), 1)
 
@@ -269,17 +271,20 @@ def line_templates(texts, depth, min_docs, similarity):
 
     for (size, _), leaf in leaves.items():
         support = Counter(field for tokens, found in leaf.items() for field in enumerate(tokens) for _ in found)
-        needed, own, arrivals = min(size, depth + math.ceil(similarity * (size - depth))), {}, defaultdict(set)
-        for tokens, found in leaf.items():
-            for level in sorted({support[field] for field in enumerate(tokens)}, reverse=True):
-                own[tokens] = frozenset(field for field in enumerate(tokens) if support[field] >= level)
-                if len(own[tokens]) >= needed and has_letter(token for _, token in own[tokens]):
+        needed, proposers = min(size, depth + math.ceil(similarity * (size - depth))), defaultdict(set)
+        for tokens, sign in itertools.product(leaf, (1, -1)):
+            frequent = [field for field in enumerate(tokens) if support[field] >= min_docs]
+            ranks = {field: support[field] * (1 if field[0] < depth else sign) for field in frequent}
+            for level in sorted(ranks.values(), reverse=True):
+                constants = frozenset(field for field in frequent if ranks[field] >= level)
+                if len(constants) >= needed and has_letter(token for _, token in constants):
+                    proposers[constants].add(tokens)
                     break
-            arrivals[own[tokens]] |= found
-        recurring = [constants for constants, found in arrivals.items() if len(found) >= min_docs]
+        groups = [group for group in proposers.values() if len(set().union(*map(leaf.get, group))) >= min_docs]
+        shared = [set.intersection(*(set(enumerate(tokens)) for tokens in group)) for group in groups]
         for tokens in leaf:
-            fitting = filter(set(enumerate(tokens)).issuperset, recurring)
-            choices = [own[tokens]] if own[tokens] in recurring else fitting
+            own = [constants for constants, group in zip(shared, groups) if tokens in group]
+            choices = own or filter(set(enumerate(tokens)).issuperset, shared)
             if spelled := [" ".join(kept.get(at, "<*>") for at in range(size)) for kept in map(dict, choices)]:
                 templates[tokens] = min(spelled)
     return {place: templates[tokens] for place, (tokens, _) in shapes.items() if tokens in templates}

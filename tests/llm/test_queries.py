@@ -2,6 +2,7 @@
 
 import hashlib
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 import pytest
@@ -85,6 +86,11 @@ def test_toxicity_on_held_out_labels(spark, sample_dir):
     assert pairs.count((1, 1)) > 2 * pairs.count((1, 0))
 
 
+def test_toxicity_ranks_the_documents_even_with_a_handful_of_toxic_labels(spark, sample_dir):
+    smallest = str(Path(sample_dir).with_name("sf0.001"))
+    assert queries.toxicity(spark, smallest).select("score").distinct().count() > 100
+
+
 def test_line_dedup_drops_common_lines_and_hardly_any_other(spark, sample_dir, texts):
     holders = {}
     for text in filter(None, texts.values()):
