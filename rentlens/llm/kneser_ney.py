@@ -21,7 +21,7 @@ to all examples and one to a part, because the keys are most of its size.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentlens.llm.arrays import WORD_BREAKS, Ragged, hash_spans, mix, normalised, offsets_of, split_words
+from rentlens.llm.arrays import WORD_BREAKS, Ragged, hash_spans, mix, normalised, split_words
 from rentlens.llm.batches import Columns, map_chunks
 from rentlens.llm.corpus import settled
 from rentlens.runtime import release
@@ -106,14 +106,6 @@ class CountShard(NamedTuple):
         counts[codes] = rows
         return cls(keys, codes.astype(np.min_scalar_type(len(counts))), counts)
 
-    @classmethod
-    def joined(cls, shards: Iterable[CountShard]) -> CountShard:
-        """From shards of separate ranges of keys."""
-        keys, codes, counts = zip(*sorted(shards, key=lambda shard: shard.keys[0]))
-        firsts = offsets_of(np.array([len(rows) for rows in counts]))
-        shifted = [(own + first).astype(np.min_scalar_type(firsts[-1])) for own, first in zip(codes, firsts)]
-        return cls(*map(np.concatenate, (keys, shifted, counts)))
-
 
 @dataclass(frozen=True)
 class ClassModels:
@@ -125,9 +117,10 @@ class ClassModels:
 
     def probabilities(self, tokens: Tokens) -> np.ndarray:
         """Per order and class: the continuation probability of each word, and P(word | previous word)."""
-        stems, words, pairs = tokens.levels()
-        continuation = self._level(*stems) * self._level(*words)
-        return np.array([continuation, self._level(*pairs, continuation, _PAIR_DISCOUNTS)])
+        numbers, keys = pd.factorize(np.ravel(tokens.levels()), sort=True)
+        counts, (stems, words, pairs) = self._look_up(keys), numbers.reshape(3, 2, len(tokens.words))
+        continuation = self._level(counts, stems) * self._level(counts, words)
+        return np.array([continuation, self._level(counts, pairs, continuation, _PAIR_DISCOUNTS)])
 
     def log_ratios(self, texts: pa.Array) -> Columns:
         """Per text: its log-likelihood as class 1 minus that as class 0, per word, and the number of its words.
@@ -142,9 +135,10 @@ class ClassModels:
         return totals / np.maximum(n_words, 1), n_words
 
     def _level(
-        self, contexts: np.ndarray, events: np.ndarray, lower: np.ndarray | None = None, max_discounts: int = 1
+        self, counts: np.ndarray, places: np.ndarray, lower: np.ndarray | None = None, max_discounts: int = 1
     ) -> np.ndarray:
-        n, sums = self._look_up(events, 2), self._look_up(contexts, len(_COUNTS))
+        contexts, events = places
+        n, sums = counts[:2].take(events, axis=1), counts.take(contexts, axis=1)
         m = (n > 0).sum(axis=0)
         shared = self._interpolated(m, m > 0, sums[4], sums[5], m == 0 if lower is None else lower)
         return self._interpolated(n, np.minimum(n, max_discounts), sums[:2], sums[2:4], shared)
@@ -155,15 +149,15 @@ class ClassModels:
         mass = n + self.smoothing.discount * (d_total * lower - d)
         return np.where(n_total > 0, mass / np.maximum(n_total, 1), lower)
 
-    def _look_up(self, keys: np.ndarray, n_counts: int) -> np.ndarray:
-        numbers, distinct = pd.factorize(keys, sort=True)
-        counts, columns = np.zeros((len(distinct), n_counts)), self.fit * len(_COUNTS) + np.arange(n_counts)
+    def _look_up(self, keys: np.ndarray) -> np.ndarray:
+        """A column of counts for each of some ascending keys."""
+        counts, first = np.zeros((len(_COUNTS), len(keys))), self.fit * len(_COUNTS)
         for shard in (shard for shard in self.shards if len(shard.keys)):
-            start, end = distinct.searchsorted(shard.keys[0]), distinct.searchsorted(shard.keys[-1], "right")
-            at = shard.keys.searchsorted(distinct[start:end])
-            known = np.flatnonzero(shard.keys[at] == distinct[start:end])
-            counts[start + known] = shard.counts[shard.codes[at[known], None], columns]
-        return counts.T.take(numbers, axis=1)
+            start, end = keys.searchsorted(shard.keys[0]), keys.searchsorted(shard.keys[-1], "right")
+            at = shard.keys.searchsorted(keys[start:end])
+            known = np.flatnonzero(shard.keys[at] == keys[start:end])
+            counts[:, start + known] = shard.counts[shard.codes[at[known]], first : first + len(_COUNTS)].T
+        return counts
 
 
 def pair_occurrences(examples: DataFrame, stem_bytes: int) -> DataFrame:

@@ -28,7 +28,6 @@ from rentlens.runtime import lookup_side, release
 # So many counts take 160 to 190 MB in a Python worker.
 MAX_BROADCAST_KEYS = 16_000_000
 _KEYS_PER_SHARD = 100_000
-_SHARDS_PER_BROADCAST = 8
 
 _RATIO = "log_ratio double, n_words bigint"
 _FAMILY_WORDS = 5
@@ -128,7 +127,7 @@ def fit_toxicity(
 
 
 def _broadcast_shards(counts: DataFrame, n_keys: int) -> list[Broadcast[CountShard]]:
-    """Broadcast the counts and release their table. Executors pack the shards, and a few are passed on at a time."""
+    """Broadcast the counts and release their table. Executors pack the shards, which are passed on one at a time."""
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         if entries := list(batches):
@@ -136,11 +135,8 @@ def _broadcast_shards(counts: DataFrame, n_keys: int) -> list[Broadcast[CountSha
 
     range_bits = max((n_keys // _KEYS_PER_SHARD).bit_length(), 1)
     ranges = counts.repartitionById(2**range_bits, F.shiftrightunsigned("key", 64 - range_bits).cast("int"))
-    part = F.floor(F.spark_partition_id() / _SHARDS_PER_BROADCAST)
-    stored, shared = settled(map_batches(ranges, packed, "shard binary").withColumn("part", part)), []
-    for number in range(math.ceil(2**range_bits / _SHARDS_PER_BROADCAST)):
-        if shards := [pickle.loads(row.shard) for row in stored.where(F.col("part") == number).collect()]:
-            shared.append(counts.sparkSession.sparkContext.broadcast(CountShard.joined(shards)))
+    stored, context = settled(map_batches(ranges, packed, "shard binary")), counts.sparkSession.sparkContext
+    shared = [context.broadcast(pickle.loads(shard)) for (shard,) in stored.toLocalIterator()]
     release(stored, counts)
     return shared
 
