@@ -1,7 +1,8 @@
 """Two kinds of gradient-boosted trees that predict the rent from canton, city, area and rooms.
 
 One kind splits directly on sets of cantons and cities. The other first replaces both by mean training rents.
-MLlib grows the trees, level by level across the cluster.
+MLlib grows the trees, level by level across the cluster. Splits on more categories than it can search and hold are
+grown by :mod:`rentlens.models.wide_trees`, by the same rules.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from rentlens.models.encodings import Encoding, TargetStatistics, category_codes
 from rentlens.models.training_data import CATEGORIES, FEATURES, SEED, TARGET
 from rentlens.models.tree_nodes import TreeNodes
+from rentlens.models.wide_trees import DEPTH, WideTrees, boost_wide_trees
 from rentlens.operators.listings import SIZE_COLUMNS
 from rentlens.runtime import checkpointed
 from rentlens.sources.outputs import Version
@@ -32,17 +34,21 @@ _MAX_LEAF_SHARE = math.nextafter(0.5, 0)
 
 @dataclass(frozen=True)
 class Boosting:
-    """The settings that both kinds of model share."""
+    """The settings that both kinds of model share.
+
+    Splits on a feature with over ``max_listed_categories`` values keep their sets in a table. No value is merged.
+    """
 
     rounds: int = 500
     learning_rate: float = 0.05
     seed: int = SEED
     min_leaf_rows: int = 20
+    max_listed_categories: int = 4_000
 
 
 @dataclass(frozen=True)
 class RentModel:
-    """A fitted pipeline of the two category encodings, an assembler and the trees, and each feature's ``importance``.
+    """A fitted pipeline from the two category encodings to the trees, and each feature's ``importance``.
 
     MLlib's own importance ignores the learning rate, and so overrates the late trees that only fit noise.
     """
@@ -51,7 +57,7 @@ class RentModel:
     importance: Mapping[str, float]
 
     @property
-    def trees(self) -> GBTRegressionModel:
+    def trees(self) -> GBTRegressionModel | WideTrees:
         """The last stage of the pipeline."""
         return self.pipeline.stages[-1]
 
@@ -77,8 +83,11 @@ class RentModel:
 def fit_category_splits(train: DataFrame, boosting: Boosting = Boosting()) -> RentModel:
     """Trees of up to 32 leaves that split canton and city into any two sets. Importance is the error removed."""
     encodings, cells = [category_codes(train, column) for column in CATEGORIES], _cells(train, FEATURES)
-    examples = _examples(cells, PipelineModel(encodings).transform(cells), encodings)
-    trees = _boost(examples, boosting, 5, max(_NUMERIC_BINS, *(encoding.unseen for encoding in encodings)))
+    encoded, n_codes = PipelineModel(encodings).transform(cells), max(encoding.unseen for encoding in encodings)
+    if n_codes > boosting.max_listed_categories:
+        return _fit_wide_splits(encoded, encodings, boosting)
+    examples = _examples(cells, encoded, encodings)
+    trees = _boost(examples, boosting, DEPTH, max(_NUMERIC_BINS, n_codes))
     nodes = TreeNodes(train.sparkSession, trees, FEATURES)
     stages = [*encodings, _assembler(encodings), nodes.with_light_sides(examples, CATEGORIES)]
     return RentModel(PipelineModel(stages), nodes.shares("error_removed"))
@@ -101,6 +110,13 @@ def fit_target_statistics(train: DataFrame, boosting: Boosting = Boosting()) ->
 MODEL_KINDS = {"category_splits": fit_category_splits, "target_statistics": fit_target_statistics}
 
 
+def _fit_wide_splits(encoded: DataFrame, encodings: Sequence[Encoding], boosting: Boosting) -> RentModel:
+    settings = boosting.rounds, boosting.learning_rate, boosting.min_leaf_rows
+    trees, removed = boost_wide_trees(encoded, [encoding.feature for encoding in encodings], SIZE_COLUMNS, *settings)
+    importance = {feature: error / (sum(removed) or 1) for feature, error in zip(FEATURES, removed)}
+    return RentModel(PipelineModel([*encodings, trees]), importance)
+
+
 def _cells(train: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per combination of keys, with its mean rent and its row count as weight.
 

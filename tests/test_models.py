@@ -140,9 +140,12 @@ def test_importance_is_the_share_of_the_error_removed(spark):
 def test_20000_cities_are_told_apart_and_a_split_lists_only_its_light_side(spark):
     columns = ["'AA'", "string(id % 20000)", "50D", "2D", "if(id % 20000 % 97 = 0, 3000D, 1000D)"]
     train = spark.range(40_000).selectExpr(*columns).toDF(*FEATURES, "price_chf")
-    model = MODEL_KINDS["category_splits"](train, SHORTEST)
+    model = MODEL_KINDS["category_splits"](train, Boosting(rounds=2, max_listed_categories=20_000))
     assert model.predict(train).where("predicted_price != price_chf").isEmpty()
     assert TreeNodes(spark, model.trees, FEATURES).n_listed_categories() == len(range(0, 20_000, 97))
+    wide = MODEL_KINDS["category_splits"](train, SHORTEST)
+    assert wide.predict(train).where("predicted_price != price_chf").isEmpty()
+    assert wide.trees.masks.n_rows == len(range(0, 20_000, 97))
 
 
 def test_the_explanation_equals_that_of_the_out_of_fold_rows_sent_through_the_trees(spark, sample_dir, model_dir):
