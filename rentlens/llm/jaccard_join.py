@@ -9,7 +9,8 @@
    allowed distance of the pivot all link with each other. They form a core, whose links are counted, not searched for.
 4. Blocks are cut into tiles of bounded size, leaving out those inside a block's largest core. In a first pass over the
    tiles, bit counts of the signatures bound each overlap from above. Only the sets left with a possible link have
-   their shingles shuffled for the second pass, which intersects the sorted arrays.
+   their shingles shuffled for the second pass, which intersects the sorted arrays. Both passes take a pair only in
+   the first block that holds it. Among look-alikes, an array holds just its set's difference from the majority.
 5. A tile reports each member's number of links and one edge to its first linked member, never all its pairs.
 """
 
@@ -42,21 +43,24 @@ from rentlens.runtime import lookup_side, measure
 
 _SKETCH_CELLS = 2**20
 _SKETCH_PARTS = 1024
+_TILE_SETS = 512
 _TILE_SHINGLES = 2**19
 _TILE = ["block", "low", "high"]
 
-# A block with more sets than fit into this many slices repays the extra pass that finds its core.
-_CROWDED_SLICES = 8
+# A block with more sets or slices than this repays the extra pass that finds its core.
+_CROWDED_SETS, _CROWDED_SLICES = 1024, 8
 
 
 class _Tile(NamedTuple):
-    """The ``rows`` of a batch that form one tile, and the links outside cores that signatures leave ``possible``."""
+    """The ``rows`` of a batch that form one tile, and its new links outside cores that signatures leave ``possible``."""
 
     rows: slice
     possible: np.ndarray
 
 
-def jaccard_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, tile_sets: int = 128) -> DataFrame:
+def jaccard_groups(
+    docs: DataFrame, shingle_words: int = 5, percent: int = 80, tile_sets: int = _TILE_SETS
+) -> DataFrame:
     """Per input row: doc_id, its key, ``n_shingles``, ``component_id``, ``n_links`` and ``is_first``.
 
     A document's set holds its distinct shingles of ``shingle_words`` words, with A to Z lower-cased, or its whole word
@@ -71,7 +75,9 @@ def jaccard_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, t
     return _groups(docs, shingle_words, percent, tile_sets, core_percent=(100 + percent) / 2)
 
 
-def keep_one_per_group(docs: DataFrame, shingle_words: int = 5, percent: int = 80, tile_sets: int = 128) -> DataFrame:
+def keep_one_per_group(
+    docs: DataFrame, shingle_words: int = 5, percent: int = 80, tile_sets: int = _TILE_SETS
+) -> DataFrame:
     """Of each component of :func:`jaccard_groups`, one row of its first document, with all its columns.
 
     Of rows with the same id and text, the one stays whose other columns come first when written as JSON. Links need no
@@ -98,7 +104,7 @@ def _groups(docs: DataFrame, shingle_words: int, percent: int, tile_sets: int, c
 
     blocks = settled(_blocks(nodes, percent))
     weighted = nodes.join(classes.select("node", "copies"), "node")
-    cores = _cores(blocks, weighted, docs, shingle_words, core_percent, _CROWDED_SLICES * tile_sets)
+    cores = _cores(blocks, weighted, docs, shingle_words, core_percent, min(_CROWDED_SETS, _CROWDED_SLICES * tile_sets))
     members = blocks.join(cores.select("node", "core"), "node", "left")
     survivors = settled(_with_possible_links(_sliced(members, tile_sets), nodes, percent))
     links = _links(_sliced(survivors, tile_sets), weighted, docs, shingle_words, percent)
@@ -263,27 +269,36 @@ def _sliced(members: DataFrame, tile_sets: int) -> DataFrame:
     )
 
 
+def _places(members: DataFrame) -> DataFrame:
+    """Per ``node``: its ``core``, and its slice of each of its ``blocks``."""
+    places = F.collect_list(F.struct("block", "slice", "n_partners")).alias("blocks")
+    return members.groupBy("node").agg(F.max("core").alias("core"), places)
+
+
 def _map_tiles(
-    members: DataFrame, percent: int, compute: Callable[[pa.RecordBatch, Iterator[_Tile]], Columns], schema: str
+    placed: DataFrame, percent: int, compute: Callable[[pa.RecordBatch, Iterator[_Tile]], Columns], schema: str
 ) -> DataFrame:
-    """Send each member to the tiles of its slice, and give the rows that ``compute`` makes of each batch of tiles."""
+    """Send each node to the tiles of its slices, and give the rows that ``compute`` makes of each batch of tiles."""
     own, other = F.col("slice"), F.col("other_slice")
     tiled = (
-        members.withColumn("other_slice", F.explode(F.sequence(F.lit(0), F.col("n_partners") - 1)))
+        placed.select("*", F.inline("blocks"))
+        .withColumn("earlier_blocks", F.filter(F.col("blocks.block"), lambda block: block < F.col("block")))
+        .withColumn("other_slice", F.explode(F.sequence(F.lit(0), F.col("n_partners") - 1)))
         .withColumns({"low": F.least(own, other), "high": F.greatest(own, other), "is_right": own > other})
-        .drop("slice", "other_slice", "n_partners")
+        .drop("blocks", "slice", "other_slice", "n_partners")
     )
 
     def tiles(batch: pa.RecordBatch, bounds: list[int]) -> Iterator[_Tile]:
         sizes, is_right = batch["size"].to_numpy(), batch["is_right"].to_pylist()
         bitmaps = Ragged.of(batch["bitmap"], np.uint64).split()
         is_square = batch["low"].to_numpy() == batch["high"].to_numpy()
-        cores = batch["core"].fill_null(batch["node"]).to_numpy()
+        cores, earlier_blocks = batch["core"].fill_null(batch["node"]).to_numpy(), batch["earlier_blocks"].to_pylist()
         for rows in map(slice, bounds, bounds[1:]):
             n_left = is_right[rows].count(False)
             if is_square[rows.start] or 0 < n_left < len(sizes[rows]):
                 possible = shingles.possible_links(sizes[rows], bitmaps[rows], n_left, percent)
-                yield _Tile(rows, possible & (cores[rows][:n_left, None] != cores[rows]))
+                possible &= cores[rows][:n_left, None] != cores[rows]
+                yield _Tile(rows, possible & ~_met_before(earlier_blocks[rows], n_left))
 
     def over_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         return (compute(batch, tiles(batch, bounds.tolist())) for batch, bounds in whole_groups(batches, _TILE))
@@ -301,7 +316,7 @@ def _with_possible_links(members: DataFrame, nodes: DataFrame, percent: int) ->
             survives[rows][: len(possible)] |= possible.any(axis=1)
         return batch.select(["block", "node", "size", "core"]).filter(survives).columns
 
-    signed = members.join(nodes.select("node", "bitmap"), "node")
+    signed = _places(members).join(nodes.select("node", "size", "bitmap"), "node")
     return _map_tiles(signed, percent, survivors, "block bigint, node bigint, size bigint, core bigint").distinct()
 
 
@@ -310,11 +325,9 @@ def _links(members: DataFrame, nodes: DataFrame, docs: DataFrame, shingle_words:
 
     def verified(batch: pa.RecordBatch, tiles: Iterator[_Tile]) -> Columns:
         sets, copies = Ragged.of(batch["codes"], np.uint64).split(), batch["copies"].to_numpy()
-        earlier_blocks = batch["earlier_blocks"].to_pylist()
         n_links, roots = np.zeros(len(batch), np.int64), np.arange(len(batch))
         for rows, possible in tiles:
-            unseen = possible & ~_met_before(earlier_blocks[rows])[: len(possible)]
-            left, right = shingles.exact_links(sets[rows], unseen, percent)
+            left, right = shingles.exact_links(sets[rows], possible, percent)
             np.add.at(n_links[rows], left, copies[rows][right])
             np.add.at(n_links[rows], right, copies[rows][left])
             roots[rows] = rows.start + shingles.smallest_reachable(rows.stop - rows.start, left, right)
@@ -324,25 +337,21 @@ def _links(members: DataFrame, nodes: DataFrame, docs: DataFrame, shingle_words:
     def spell_out(texts: pa.Array) -> Columns:
         return [[codes.tobytes() for codes in shingles.shingle_sets(texts, shingle_words)]]
 
-    places = F.collect_list(F.struct("block", "slice", "n_partners")).alias("blocks")
-    memberships = members.groupBy("node").agg(F.max("core").alias("core"), places)
-    wanted = _with_texts(nodes.select("node", *KEY, "size", "bitmap", "copies").join(memberships, "node"), docs)
+    wanted = _with_texts(nodes.select("node", *KEY, "size", "bitmap", "copies").join(_places(members), "node"), docs)
     with_sets = with_fields(wanted, per_text(spell_out, "codes binary", F.col("text")))
-    dealt = with_sets.select("node", "core", "size", "bitmap", "copies", "codes", "blocks", F.inline("blocks"))
-    earlier = F.filter(F.col("blocks.block"), lambda block: block < F.col("block"))
-    schema = "node bigint, other bigint, n_links bigint"
-    return _map_tiles(dealt.withColumn("earlier_blocks", earlier).drop("blocks"), percent, verified, schema)
+    return _map_tiles(with_sets.drop(*KEY, "text"), percent, verified, "node bigint, other bigint, n_links bigint")
 
 
-def _met_before(earlier_blocks: Sequence[list[int]]) -> np.ndarray:
-    """Which members of a tile share an earlier block. A pair counts only in the first block that holds it."""
+def _met_before(earlier_blocks: Sequence[list[int]], n_left: int) -> np.ndarray:
+    """Which left members of a tile share an earlier block with which members. A pair counts only in its first block."""
     members_of: dict[int, list[int]] = {}
     for member, blocks in enumerate(earlier_blocks):
         for block in blocks:
             members_of.setdefault(block, []).append(member)
-    met = np.zeros((len(earlier_blocks),) * 2, bool)
-    for members in members_of.values():
-        met[np.ix_(members, members)] = True
+    met = np.zeros((n_left, len(earlier_blocks)), bool)
+    for members in (members for members in members_of.values() if len(members) > 1):
+        in_block = np.bincount(members, minlength=len(earlier_blocks)) > 0
+        met[in_block[:n_left]] |= in_block
     return met
 
 

@@ -8,11 +8,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from rentlens.llm.arrays import gram_hashes, offsets_of, split_words
+from rentlens.llm.arrays import gram_hashes, offsets_of, run_bounds, split_words
 
 _LENGTH_BITS = np.uint64(6)
 _MIN_BITMAP_BITS = 128
 
+# So many words of signatures are compared at once, which fits the processor's cache.
+_STRIP_WORDS = 2**16
+
+# A tile with more possible links per set than this repays finding what its sets have in common.
+_CROWDED_LINKS = 4
+_LAST_CODE = np.array([2**64 - 1], np.uint64)
+
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     """Per text, the sorted distinct codes of its shingles, with A to Z lower-cased. A shorter text is one shingle.
@@ -49,27 +56,32 @@ def possible_links(sizes: np.ndarray, bitmaps: Sequence[np.ndarray], n_left: int
     """
     width = min(map(len, bitmaps))
     folded = np.array([b if len(b) == width else np.bitwise_xor.reduce(b.reshape(-1, width)) for b in bitmaps])
-    members = np.arange(len(sizes))
-    in_tile = members > members[:, None] if n_left == len(sizes) else members >= n_left
-    left_sizes = sizes[:n_left, None]
-    possible = in_tile & _is_similar(np.minimum(left_sizes, sizes), left_sizes + sizes, percent)
-    left, right = np.nonzero(possible)
-    differing = np.bitwise_count(folded[left] ^ folded[right]).sum(axis=1, dtype=np.int64)
-    both = sizes[left] + sizes[right]
-    possible[left, right] = _is_similar((both - differing) // 2, both, percent)
-    return possible
+    lanes, is_square = np.ascontiguousarray(folded.T), n_left == len(sizes)
+    possible, height = np.zeros((n_left, len(sizes)), bool), _STRIP_WORDS // lanes.size + 1
+    for top in range(0, n_left, height):
+        left, right = slice(top, min(top + height, n_left)), slice(top if is_square else n_left, None)
+        differing = np.bitwise_count(lanes[:, left, None] ^ lanes[:, None, right]).sum(axis=0, dtype=np.uint32)
+        unshared = np.maximum(differing, abs(sizes[left, None] - sizes[right]))
+        possible[left, right] = _is_similar(unshared, sizes[left, None] + sizes[right], percent)
+    return np.triu(possible, 1) if is_square else possible
 
 
 def exact_links(sets: Sequence[np.ndarray], possible: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """The two ends of those possible links that the intersection of the sorted arrays confirms."""
-    sizes, linked = np.array([len(codes) for codes in sets]), np.zeros_like(possible)
-    for left in np.flatnonzero(possible.any(axis=1)):
-        own, partners = sets[left], np.flatnonzero(possible[left])
-        theirs = np.concatenate([sets[partner] for partner in partners.tolist()])
+    left, right = np.divmod(np.flatnonzero(possible), len(sets))
+    compared = {member: sets[member] for member in np.flatnonzero(np.bincount(np.append(left, right))).tolist()}
+    if len(left) > _CROWDED_LINKS * len(compared):
+        compared = dict(zip(compared, _differences(list(compared.values()))))
+    sizes = np.array([len(codes) for codes in sets])
+    lengths = np.array([len(compared.get(member, ())) for member in range(len(sets))])
+    unshared, bounds = lengths[left] + lengths[right], run_bounds(left).tolist()
+    for links in map(slice, bounds, bounds[1:]):
+        own, partners = compared[left[links.start]], right[links]
+        theirs = np.concatenate([compared[partner] for partner in partners.tolist()])
         is_shared = own.take(own.searchsorted(theirs), mode="clip") == theirs
-        overlaps = np.add.reduceat(is_shared, offsets_of(sizes[partners])[:-1], dtype=np.int64)
-        linked[left, partners] = _is_similar(overlaps, len(own) + sizes[partners], percent)
-    return np.nonzero(linked)
+        unshared[links] -= 2 * np.add.reduceat(is_shared, offsets_of(lengths[partners])[:-1], dtype=np.int64)
+    linked = _is_similar(unshared, sizes[left] + sizes[right], percent)
+    return left[linked], right[linked]
 
 
 def smallest_reachable(n_members: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -82,5 +94,16 @@ def smallest_reachable(n_members: int, left: np.ndarray, right: np.ndarray) -> n
     return roots
 
 
-def _is_similar(overlap: np.ndarray, both_sizes: np.ndarray, percent: int) -> np.ndarray:
-    return 100 * overlap >= percent * (both_sizes - overlap)
+def _differences(sets: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """Each set's sorted symmetric difference from the shingles that most have, and one more code so that none is empty.
+
+    Two sets differ in exactly the shingles in which these differ, and for pages of one template these are short.
+    """
+    codes, counts = np.unique(np.concatenate(sets), return_counts=True)
+    usual = np.union1d(codes[2 * counts > len(sets)], _LAST_CODE)
+    return [np.setxor1d(own, usual, assume_unique=True) for own in sets]
+
+
+def _is_similar(unshared: np.ndarray, both_sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Whether the intersection is ``percent`` of the union, given the shingles that only one of two sets has."""
+    return (100 + percent) * unshared <= (100 - percent) * both_sizes

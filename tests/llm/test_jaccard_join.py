@@ -1,5 +1,6 @@
 """The Jaccard join and the connected components behind it."""
 
+import itertools
 import random
 
 import numpy as np
@@ -60,6 +61,26 @@ def test_a_large_group_of_near_copies_is_counted_without_comparing_its_pairs(spa
     assert groups.groupBy("component_id", "n_links").count().collect() == [(0, n_copies - 1, n_copies)]
 
 
+def test_loose_copies_of_one_template_match_brute_force_across_tiles(spark):
+    texts = [edited(prose("template", 200), n, 3) for n in range(700)]
+    result = by_id(jaccard_groups(documents(spark, texts), 4, 85, tile_sets=250))
+    found = {doc_id: (row["n_shingles"], row["component_id"], row["n_links"]) for doc_id, row in result.items()}
+    assert found == brute_force.jaccard_groups(dict(enumerate(texts)), 4, 85)
+    assert 0 < sum(n_links > 0 for *_, n_links in found.values()) < len(texts)
+
+
+@settings(deadline=None)
+@given(st.lists(st.sets(st.integers(0, 30), max_size=6), min_size=2, max_size=30), st.integers(50, 100))
+def test_a_tile_of_look_alikes_has_the_links_of_its_plain_sets(edits, percent):
+    plain = [set(range(20)) ^ edit for edit in edits]
+    sets = [np.sort(mix(np.array(list(own), np.uint64))) for own in plain]
+    bitmaps = [np.frombuffer(shingles.bitmap(own), np.uint64) for own in sets]
+    possible = shingles.possible_links(np.array([len(own) for own in sets]), bitmaps, len(sets), percent)
+    pairs = itertools.combinations(enumerate(plain), 2)
+    expected = [(i, j) for (i, one), (j, other) in pairs if 100 * len(one & other) >= percent * len(one | other)]
+    assert list(zip(*shingles.exact_links(sets, possible, percent))) == expected
+
+
 @settings(deadline=None)
 @given(st.integers(1, 300), st.integers(0, 40), st.integers(0, 40))
 def test_signatures_never_rule_out_a_link(n_shared, n_left, n_right):
