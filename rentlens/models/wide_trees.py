@@ -5,8 +5,8 @@ Here a level of a tree is an aggregate and a sorted scan: the rows are summed up
 values are ordered by their mean target, where the best of all two-way splits is a prefix (Fisher, 1958). One task scans
 a node's sums, and can spill them.
 
-A split lists only the categories on its lighter side, so any other follows most of the node's rows. The lists become one
-bit mask per category and tree, in a table that is joined to the rows. Only the outline of the trees is ever collected.
+A split lists only the categories on its lighter side, so any other follows most of the node's rows. The lists become
+one bit mask per category and tree, in a table that is joined to the rows. Only the outline of the trees is collected.
 """
 
 from __future__ import annotations
@@ -126,8 +126,10 @@ def boost_wide_trees(
         np.add.at(removed, grown.features, np.array(grown.gains) * step * (2 - step))
         residual = F.col("residual") - F.lit(trees[-1].numbers)[F.col("node")]
         rows = grown.rows.withColumns({"residual": residual, "node": F.lit(1)})
-        if len(lists) == _LISTS_PER_PLAN:
-            rows, lists = checkpointed(rows), [measure(reduce(DataFrame.union, lists).repartition("value")).frame]
+        if len(trees) % _LISTS_PER_PLAN == 0:
+            newest = slice(-_LISTS_PER_PLAN, None)
+            lists[newest] = [measure(reduce(DataFrame.union, lists[newest]).repartition("value")).frame]
+            rows = checkpointed(rows)
     return WideTrees(codes, sizes, trees, measure(_masks(reduce(DataFrame.union, lists), rounds))), removed.tolist()
 
 
