@@ -52,7 +52,7 @@ _CROWDED_SETS, _CROWDED_SLICES = 1024, 8
 
 
 class _Tile(NamedTuple):
-    """The ``rows`` of a batch that form one tile, and its new links outside cores that signatures leave ``possible``."""
+    """A tile's ``rows`` in their batch, and its new links outside cores that signatures leave ``possible``."""
 
     rows: slice
     possible: np.ndarray
