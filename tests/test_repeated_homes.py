@@ -45,3 +45,9 @@ def test_held_out_listings_are_scored_once_per_home(model, listings, scored_coun
     found = training._held_out(model, listings).select("row_id", "predicted_price")
     assert Counter(found.collect()) == Counter(listings.select("row_id", "price_chf").collect())
     assert scored_counts == [len(HOMES)]
+
+
+def test_all_listings_are_scored_once_per_home(model, listings, scored_counts):
+    found = training._all_predictions(model, listings)
+    assert Counter(found.collect()) == Counter(listings.select("row_id", "split", "price_chf", "price_chf").collect())
+    assert scored_counts == [len(HOMES)]
