@@ -52,3 +52,10 @@ def test_rows_too_few_to_split_get_their_mean(spark):
     model = fit_category_splits(train, WIDE)
     assert set(predictions(model, train).values()) == {1500}
     assert model.importance == dict.fromkeys(FEATURES, 0)
+
+
+def test_sums_too_large_for_the_driver_give_the_same_trees(spark, monkeypatch):
+    monkeypatch.setattr(wide_trees, "_MAX_COLLECTED_VALUES", 0)
+    monkeypatch.delattr(wide_trees, "boost")
+    test_the_trees_equal_those_of_mllib_on_the_training_rows(spark, monkeypatch)
+    test_rows_too_few_to_split_get_their_mean(spark)
