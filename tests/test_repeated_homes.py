@@ -8,6 +8,7 @@ from pyspark.ml.feature import SQLTransformer
 
 from rentlens.models.rent_model import RentModel
 from rentlens.plans import training
+from rentlens.sources.outputs import publish
 from rentlens.sources.tables import literal_table
 
 HOMES = [("AA", "x", 50.0, 2.0), ("AA", "x", 50.0, 3.0), (None, "x", 70.0, 2.0), ("AA", None, 80.0, None)]
@@ -51,3 +52,13 @@ def test_all_listings_are_scored_once_per_home(model, listings, scored_counts):
     found = training._all_predictions(model, listings)
     assert Counter(found.collect()) == Counter(listings.select("row_id", "split", "price_chf", "price_chf").collect())
     assert scored_counts == [len(HOMES)]
+
+
+def test_a_reloaded_model_is_checked_once_per_home(spark, model, listings, scored_counts, tmp_path):
+    with publish(spark, str(tmp_path)) as output:
+        model.save(output)
+    predictions = listings.withColumnRenamed("price_chf", "predicted_price")
+    training._check_reloaded(output, predictions)
+    assert scored_counts == [len(HOMES)]
+    with pytest.raises(RuntimeError, match="does not predict as the fitted one"):
+        training._check_reloaded(output, predictions.replace(1600.0, 1601.0, "predicted_price"))
