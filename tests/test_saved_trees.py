@@ -9,8 +9,12 @@ from pyspark.ml.regression import GBTRegressionModel
 
 from rentlens.models.estimates import RentEstimator, save_city_lookups
 from rentlens.models.rent_model import MODEL_KINDS, Boosting, RentModel
+from rentlens.models.training_data import FEATURES
+from rentlens.models.tree_nodes import TreeNodes
+from rentlens.plans import training
 from rentlens.sources.outputs import publish, published
 from rentlens.sources.tables import literal_table
+from tests.support import assert_rows
 
 HOME_SCHEMA = "canton string, city_grouped string, living_area_m2 double, rooms double"
 
@@ -56,3 +60,9 @@ def test_a_quote_takes_one_lookup_however_often_it_uses_the_prediction(spark, mo
     requests = literal_table(spark, [("A", "city 1", 50.0, 2.0)], HOME_SCHEMA)
     RentEstimator.load(spark, model_dir).answer(requests, literal_table(spark, [("A",)], "canton string")).explain()
     assert capsys.readouterr().out.count("predict(") == 1
+
+
+def test_a_saved_model_is_explained_without_writing_it_again(spark, models, model_dir, monkeypatch, tmp_path):
+    expected = TreeNodes(spark, models["target_statistics"].trees, FEATURES).outline.drop("error_removed").collect()
+    monkeypatch.setattr(GBTRegressionModel, "write", None)
+    assert_rows(training.run_explanation(spark, model_dir, str(tmp_path)).load("nodes").drop("importance"), expected)
