@@ -2,6 +2,7 @@
 
 import math
 import random
+from datetime import datetime
 
 import numpy as np
 import pytest
@@ -13,8 +14,10 @@ from rentlens.models.training_data import FEATURES
 from rentlens.models.tree_nodes import TreeNodes
 from rentlens.plans import training
 from rentlens.sources.outputs import publish, published
-from rentlens.sources.tables import literal_table
-from tests.support import assert_rows
+from rentlens.sources.tables import SCHEMAS, literal_table
+from rentlens.streaming import quotes
+from rentlens.streaming.inbox import read_inbox
+from tests.support import assert_rows, write_rows
 
 HOME_SCHEMA = "canton string, city_grouped string, living_area_m2 double, rooms double"
 
@@ -66,3 +69,18 @@ def test_a_saved_model_is_explained_without_writing_it_again(spark, models, mode
     expected = TreeNodes(spark, models["target_statistics"].trees, FEATURES).outline.drop("error_removed").collect()
     monkeypatch.setattr(GBTRegressionModel, "write", None)
     assert_rows(training.run_explanation(spark, model_dir, str(tmp_path)).load("nodes").drop("importance"), expected)
+
+
+def test_a_stream_is_quoted_without_walking_the_trees(spark, models, model_dir, awkward_dir, monkeypatch, tmp_path):
+    requests = [(n, datetime(2026, 1, 1), "A", f"city {n % 30}", 30.0 + n, 1.0 + n % 5) for n in range(60)]
+    walked = models["target_statistics"].pipeline.transform(literal_table(spark, requests, SCHEMAS["rent_requests"]))
+    rents = {row.request_id: round(row.prediction) for row in walked.collect()}
+    without_area = (60, datetime(2026, 1, 1), "A", "city 1", None, 2.0)
+    for batch, rows in enumerate([requests[:40], [*requests[20:], without_area]]):
+        write_rows(tmp_path / "inbox" / f"{batch}.parquet", "rent_requests", rows)
+
+    monkeypatch.setattr(GBTRegressionModel, "_transform", None)
+    stream = read_inbox(spark, str(tmp_path / "inbox"), "rent_requests", 1)
+    answers = quotes.keep_answering(stream, str(tmp_path / "out"), awkward_dir, model_dir)
+    quoted = [(request_id, None, "A", rent, f"CHF {rent:,}") for request_id, rent in rents.items()]
+    assert_rows(answers, [*quoted, (60, "area", "A", None, None)])
