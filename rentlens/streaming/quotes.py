@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rentlens.models.estimates import ANSWER_COLUMNS, RentEstimator
 from rentlens.models.rent_model import Boosting
 from rentlens.plans.training import saved_model_folder
-from rentlens.runtime import scratch_folder
+from rentlens.runtime import run_together, scratch_folder
 from rentlens.sources.tables import read_table
 from rentlens.streaming.inbox import FILES_PER_BATCH, catch_up, read_inbox, replay, state_on_disk
 
@@ -18,15 +18,18 @@ def keep_answering(requests: DataFrame, output_dir: str, data_dir: str, model_di
     Quotes go to ``answers/outcome=accepted`` and rejected requests to ``answers/outcome=quarantined``. One sink
     commits both, so a stop cannot separate them. The model is loaded once and stays the same until the call returns.
 
-    Repeats are removed by a stream of their own, under ``distinct``. The stream that looks up the cities then has no
-    state, and only in such a stream can adaptive execution split a hot city like 'Other'.
+    Repeats are removed by a stream of their own, under ``distinct``, while the model loads. The stream that looks up
+    the cities then has no state, and only in such a stream can adaptive execution split a hot city like 'Other'.
     """
     spark, path, distinct_path = requests.sparkSession, f"{output_dir}/answers", f"{output_dir}/distinct/requests"
-    estimator = RentEstimator.load(spark, model_dir)
-    with state_on_disk(spark):
-        first_sent = requests.dropDuplicates(["request_id"]).writeStream.format("parquet")
-        catch_up(first_sent.option("path", distinct_path), f"{output_dir}/distinct")
 
+    def remove_repeats() -> None:
+        with state_on_disk(spark):
+            first_sent = requests.dropDuplicates(["request_id"]).writeStream.format("parquet")
+            catch_up(first_sent.option("path", distinct_path), f"{output_dir}/distinct")
+
+    steps = {"estimator": lambda: RentEstimator.load(spark, model_dir), "distinct": remove_repeats}
+    estimator = run_together(spark, steps)["estimator"]
     distinct = read_inbox(spark, distinct_path, "rent_requests", FILES_PER_BATCH)
     answers = estimator.answer(distinct, read_table(spark, data_dir, "cantons"))
     catch_up(answers.writeStream.format("parquet").partitionBy("outcome").option("path", path), output_dir)

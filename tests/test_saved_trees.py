@@ -2,6 +2,7 @@
 
 import math
 import random
+import threading
 from datetime import datetime
 
 import numpy as np
@@ -20,6 +21,7 @@ from rentlens.streaming.inbox import read_inbox
 from tests.support import assert_rows, write_rows
 
 HOME_SCHEMA = "canton string, city_grouped string, living_area_m2 double, rooms double"
+REQUEST = (1, datetime(2026, 1, 1), "A", "city 1", 50.0, 2.0)
 
 
 @pytest.fixture(scope="module")
@@ -84,3 +86,31 @@ def test_a_stream_is_quoted_without_walking_the_trees(spark, models, model_dir,
     answers = quotes.keep_answering(stream, str(tmp_path / "out"), awkward_dir, model_dir)
     quoted = [(request_id, None, "A", rent, f"CHF {rent:,}") for request_id, rent in rents.items()]
     assert_rows(answers, [*quoted, (60, "area", "A", None, None)])
+
+
+def test_repeated_requests_are_removed_while_the_model_loads(spark, model_dir, awkward_dir, monkeypatch, tmp_path):
+    load, catch_up, streaming = RentEstimator.load, quotes.catch_up, threading.Event()
+
+    def load_beside_the_stream(*arguments):
+        assert streaming.wait(30)
+        return load(*arguments)
+
+    def announce_and_catch_up(*arguments):
+        streaming.set()
+        catch_up(*arguments)
+
+    monkeypatch.setattr(RentEstimator, "load", load_beside_the_stream)
+    monkeypatch.setattr(quotes, "catch_up", announce_and_catch_up)
+    write_rows(tmp_path / "inbox" / "0.parquet", "rent_requests", [REQUEST, REQUEST])
+    stream = read_inbox(spark, str(tmp_path / "inbox"), "rent_requests", 1)
+    answers = quotes.keep_answering(stream, str(tmp_path / "out"), awkward_dir, model_dir)
+    assert_rows(answers.selectExpr("request_id", "predicted_rent > 0"), [(1, True)])
+
+
+def test_a_request_read_without_a_model_is_answered_once_there_is_one(spark, model_dir, awkward_dir, tmp_path):
+    write_rows(tmp_path / "inbox" / "0.parquet", "rent_requests", [REQUEST])
+    stream = read_inbox(spark, str(tmp_path / "inbox"), "rent_requests", 1)
+    with pytest.raises(FileNotFoundError, match="no finished output"):
+        quotes.keep_answering(stream, str(tmp_path / "out"), awkward_dir, str(tmp_path / "untrained"))
+    answers = quotes.keep_answering(stream, str(tmp_path / "out"), awkward_dir, model_dir)
+    assert_rows(answers.selectExpr("request_id", "predicted_rent > 0"), [(1, True)])
