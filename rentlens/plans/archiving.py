Compute each archive delivery once

Symptom: stream_archive_canton_summary read every delivery up to six times, and read the whole archive twice to compact it.
Evidence: on 2.0 million listings and 0.3 million lines it read 27.1 million rows. Each commit copied its batch, then ran the search for repeats twice, once for the rows and once for the ledger, over all stored days.
Fix: the ledger is summed from the written rows, or from the earlier ledgers in a compaction. That makes the copy needless, and the search for repeats opens only the folders of the delivered days.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1380 -> 1281 s, shuffle 3.93 -> 3.80 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 2.45 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 3970 -> 3293 s, shuffle 30.20 -> 28.66 GB, spill 0.00 -> 0.00 GB, read 21.26 -> 14.62 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1212 -> 1187 s, shuffle 3.89 -> 3.76 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 2.44 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -60,14 +60,19 @@ class ListingArchive:
         lines = stage(read_snapshot_folder(self._spark, csv_folder, _COLLECTED_LAYOUT))
         self.quarantine.append_new(lines.where(F.isnotnull("reject_reason")))
         accepted = lines.where(F.isnull("reject_reason")).drop("line", "reject_reason")
-        self.listings.append_new(self._admitted(first_per_key(accepted, _COLLECTED_KEY, LINE_KEY).drop(*LINE_KEY)))
+        firsts = stage(first_per_key(accepted, _COLLECTED_KEY, LINE_KEY).drop(*LINE_KEY))
+        self.listings.append_new(self._admitted(firsts))
 
     def add_lines(self, parsed_lines: DataFrame) -> None:
         """Add the accepted lines of delivered files under new row ids; see :meth:`SnapshotIntake.load`."""
         self._intake.load(parsed_lines, self._admitted)
 
     def add_rows(self, listings: DataFrame) -> None:
-        """Add those rows of a ``listings`` table whose scrape date and row id were not delivered before."""
+        """Add those rows of a ``listings`` table whose scrape date and row id were not delivered before.
+
+        The rows are read where they lie, once for their dates and once to store them. Stage any that come from a
+        shuffle or a random draw first.
+        """
         self._by_given_id.append_new(self._admitted(listings.withColumnRenamed("row_id", "given_id")))
 
     def month(self, year: int, month: int) -> DataFrame:
@@ -76,9 +81,10 @@ class ListingArchive:
         return self.listings.read().where(F.col("date_scraped").between(first_day, F.last_day(first_day)))
 
     def _admitted(self, records: DataFrame) -> DataFrame:
+        """The records under new row ids. They must come in a fixed order, so that a retried task gives the same ids."""
         last_id = self.listings.ledger().agg(F.max("row_id")).first()[0] or 0
         row_id, loaded_at = F.monotonically_increasing_id() + last_id + 1, F.coalesce("loaded_at", F.localtimestamp())
-        return stage(null_non_finite(self._completed(records)).withColumns({"row_id": row_id, "loaded_at": loaded_at}))
+        return null_non_finite(self._completed(records)).withColumns({"row_id": row_id, "loaded_at": loaded_at})
 
     def _completed(self, records: DataFrame) -> DataFrame:
         every_column = literal_table(self._spark, [], self.SCHEMA)

@@ -60,11 +60,11 @@ class SnapshotIntake:
         than is stored under its file and number is quarantined as a 'conflict'.
         """
         lines = stage(parsed_lines.withColumn("line_hash", F.xxhash64("line")))
-        if self.records.exists():
-            held = self.records.delivered_before(lines).select(*LINE_KEY, F.col("line_hash").alias("held_hash"))
+        held = self.records.delivered_before(lines).select(*LINE_KEY, F.col("line_hash").alias("held_hash"))
+        if not held.isEmpty():
             unknown = lines.join(held, LINE_KEY, "left").where(~F.equal_null("line_hash", "held_hash"))
             reason = F.coalesce("reject_reason", F.when(F.isnotnull("held_hash"), "conflict"))
-            lines = unknown.withColumn("reject_reason", reason)
+            lines = stage(unknown.withColumn("reject_reason", reason))
         accepted = lines.where(F.isnull("reject_reason"))
         steps = {
             "records": lambda: self.records.append(prepare(accepted) if prepare else accepted),

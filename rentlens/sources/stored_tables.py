@@ -120,8 +120,9 @@ class DeliveredTable(AppendTable):
     """A table that gains each delivered row once, however often it is sent.
 
     The first of the ``keys`` names the delivery, such as a file. A ledger lists the deliveries in each version, so a
-    new delivery reads no stored row, and a repeated one only the versions that hold it. The ledger also has each
-    delivery's highest value of the ``tracked`` columns.
+    new delivery reads no stored row, and a repeated one only the versions that hold it, or just its own folders there
+    if the table is partitioned by delivery. The ledger also has each delivery's highest value of the ``tracked``
+    columns. It is made from the rows as they were written, so the rows of a change are computed only once.
 
     A table that takes several kinds of delivery is opened with the keys of each; ``listed`` has all their first keys.
     """
@@ -147,18 +148,35 @@ class DeliveredTable(AppendTable):
         """What is stored of the deliveries that ``rows`` belong to."""
         if not self.exists():
             return self.read()
-        delivery = self.keys[0]
+        delivery, versions = self.keys[0], self._folder.since_base()
         known = self.ledger().join(rows.select(delivery).distinct(), delivery, "left_semi")
-        stored = self._rows_of(known, self._folder.since_base())
-        return stored.join(known.select(delivery), delivery, "left_semi").select(*self.columns)
+        if delivery == self._folder.partition_column():
+            return self._partitions_of(known, versions).select(*self.columns)
+        return self._rows_of(known, versions).join(known.select(delivery), delivery, "left_semi").select(*self.columns)
 
     def append_new(self, rows: DataFrame) -> None:
         """Add those of the rows whose key is not in the table, which makes a repeated load harmless."""
-        self.append(rows.join(self.delivered_before(rows), self.keys, "left_anti"))
+        self._change(**self._as_parts(rows.join(self.delivered_before(rows), self.keys, "left_anti")))
 
-    def _as_parts(self, rows: DataFrame) -> dict[str, DataFrame]:
-        highest = [F.max(name).alias(name) for name in self._tracked]
-        return {**super()._as_parts(rows), "groups": rows.groupBy(*self._listed).agg(F.count("*").alias("n"), *highest)}
+    def _partitions_of(self, entries: DataFrame, versions: Sequence[str]) -> DataFrame:
+        """Like :meth:`_rows_of`, without opening the folders of other deliveries than those in ``entries``."""
+        # As text, because Python cannot hold every date that Spark can.
+        partition = F.col(self.keys[0]).cast("string")
+        numbers, partitions = entries.agg(F.collect_set(_VERSION), F.collect_set(partition)).first()
+        stored = self._scan("rows", [name for name in versions if version_number(name) in numbers])
+        return stored.where(partition.isin(partitions))
+
+    def _save(self, version: Version, part: str, rows: DataFrame) -> None:
+        """Write the rows and then their ledger. That of a compaction adds up the ledgers that it replaces."""
+        super()._save(version, part, rows)
+        earlier = [self._folder.path_of(f"{name}/groups") for name in self._folder.since_base()]
+        if earlier and version_label(version.name) == BASE:
+            schema = rows.select(*self._listed, *self._tracked).schema.add("n", "long")
+            counted, n = self._spark.read.schema(schema).parquet(*earlier), F.sum("n")
+        else:
+            counted, n = self._scan("rows", [version.name]), F.count("*")
+        entries = counted.groupBy(*self._listed).agg(n.alias("n"), *(F.max(name).alias(name) for name in self._tracked))
+        super()._save(version, "groups", entries.withColumn(_VERSION, F.lit(version_number(version.name))))
 
 
 class KeyedTable(_StoredTable):
