@@ -3,8 +3,9 @@
 Spark's own reader gives such a file to a single task, and lets one unclosed quote swallow the records after it. Here
 the files are read in splits, line by line, and the quote state crosses the splits by prefix scans:
 
-1. Only a line with an odd number of quotes changes the state. Each line with a quote is summed up by two numbers: the
-   fields that it begins if a record starts with it, and those that it adds if it starts inside a quoted field.
+1. Only a line with an odd number of quotes changes the state. In a file that has one, each line with a quote is summed
+   up by two numbers: the fields that it begins if a record starts with it, and those that it adds if it starts inside a
+   quoted field. The same pass picks up the headers.
 2. A prefix sum numbers the odd lines of each file and adds up the fields. The lines from one odd line to the next form
    a sound record if they are well quoted and have the header's number of fields. No text is shuffled to decide that.
 3. An odd line cannot both end a record and begin one. The earlier record has it, so of a chain of sound spans every
@@ -55,12 +56,15 @@ def read_records(spark: SparkSession, path: str, schema: str, line_end: str = "\
     lines = _numbered_lines(spark.read.text(files, lineSep=line_end, pathGlobFilter=pattern or None))
     names = F.transform(split_fields(_without_return()), lambda name: F.replace(name, F.lit('"'))).alias("names")
     file_no = F.row_number().over(Window.orderBy("file_name")).cast("bigint").alias("file_no")
-    headers = lookup_side(lines.where(F.col("line_no") == 1).select("file_name", file_no, names))
-    body = lines.where(F.col("line_no") > 1)
-    records = body.select(*LINE_KEY, "line")
-    if not body.where(_is_odd()).isEmpty():
+    records = lines.where(F.col("line_no") > 1).select(*LINE_KEY, "line")
+    with interim_stages():
+        summaries = stage(_quote_summaries(lines))
+        headers = lookup_side(summaries.where(F.col("line_no") == 1).select("file_name", file_no, names))
+        quoted = summaries.where(F.col("line_no") > 1).drop("line")
         unbroken = [column.name for column in StructType.fromDDL(schema) if column.dataType != StringType()]
-        marked = records.join(_lines_of_long_records(body, headers, unbroken), LINE_KEY, "left")
+        members = None if quoted.where("is_odd").isEmpty() else _lines_of_long_records(quoted, headers, unbroken)
+    if members is not None:
+        marked = records.join(members, LINE_KEY, "left")
         in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
         long = marked.where(F.isnotnull("first")).groupBy("file_name", "first").agg(F.array_join(in_order, line_end))
         records = marked.where(F.isnull("first")).drop("first").union(long)
@@ -92,20 +96,29 @@ def split_fields(line: Column, field: str = _FIELD) -> Column:
 
 
 def _numbered_lines(text: DataFrame) -> DataFrame:
-    """A line's number is its place in its split plus the lines of the earlier splits."""
-    origin = F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("split")
-    lines = stage(text.select(*origin, F.monotonically_increasing_id().alias("serial"), F.col("value").alias("line")))
-    splits = lines.groupBy("file_name", "split").agg(F.count("*").alias("size"), F.max("serial").alias("last"))
-    shift = F.sum("size").over(Window.partitionBy("file_name").orderBy("split")) - F.col("last")
-    shifted = lines.join(lookup_side(splits.select("file_name", "split", shift.alias("shift"))), ["file_name", "split"])
-    return shifted.select("file_name", "split", (F.col("serial") + F.col("shift")).cast("int").alias("line_no"), "line")
+    """A line's number is its place in its split plus the lines of the earlier splits.
 
-
-def _lines_of_long_records(lines: DataFrame, headers: DataFrame, unbroken: Sequence[str]) -> DataFrame:
+    ``is_odd`` tells whether the line has an odd number of quotes, and ``file_has_odd`` whether any of its file has.
+    """
+    origin = F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("split")
+    placed = text.select(*origin, F.monotonically_increasing_id().alias("serial"), F.col("value").alias("line"))
+    lines, file = stage(placed.withColumn("is_odd", _is_odd())), Window.partitionBy("file_name")
+    totals = F.count("*").alias("size"), F.max("serial").alias("last"), F.bool_or("is_odd").alias("has_odd")
+    splits = lines.groupBy("file_name", "split").agg(*totals).select(
+        "file_name",
+        "split",
+        (F.sum("size").over(file.orderBy("split")) - F.col("last")).alias("shift"),
+        F.bool_or("has_odd").over(file).alias("file_has_odd"),
+    )
+    shifted = lines.join(lookup_side(splits), ["file_name", "split"])
+    return shifted.withColumn("line_no", (F.col("serial") + F.col("shift")).cast("int")).drop("serial", "shift")
+
+
+def _lines_of_long_records(quoted: DataFrame, headers: DataFrame, unbroken: Sequence[str]) -> DataFrame:
     """file_name and line_no of each line of a sound record of several, with the number of its ``first`` line."""
     with interim_stages():
         counts = {"ordinal": F.col("is_odd").cast("bigint"), "n_fields": F.col("n_added")}
-        odd = stage(_THROUGH_FILES.sums(stage(_quote_summaries(lines)), **counts).where("is_odd"))
+        odd = stage(_THROUGH_FILES.sums(quoted, **counts).where("is_odd"))
         ends = odd.selectExpr("file_name", "ordinal - 1 AS ordinal", "line_no AS last", "n_fields AS n_at_last")
         is_complete = F.col("n_begun") + F.col("n_at_last") - F.col("n_fields") == F.array_size("names")
         is_sound = is_complete & ~F.get("names", F.col("n_begun") - 1).isin(*unbroken)
@@ -119,8 +132,11 @@ def _lines_of_long_records(lines: DataFrame, headers: DataFrame, unbroken: Seque
 
 
 def _quote_summaries(lines: DataFrame) -> DataFrame:
-    """Per line with a quote: ``is_odd``, ``n_begun`` if it can start a longer record, and ``n_added`` within one."""
-    line, quote, is_odd = F.col("line"), F.lit('"'), F.col("is_odd")
+    """The headers, which alone keep their ``line``, and the lines with a quote in files that have an odd one.
+
+    Each has ``is_odd``, ``n_begun`` if it can start a longer record, and ``n_added`` within one.
+    """
+    line, quote, is_odd, is_header = F.col("line"), F.lit('"'), F.col("is_odd"), F.col("line_no") == 1
 
     def n_fields(*parts: Column) -> Column:
         return F.array_size(split_fields(F.concat(*parts), _STRICT_FIELD))
@@ -130,7 +146,8 @@ def _quote_summaries(lines: DataFrame) -> DataFrame:
         "n_begun": F.when(is_odd, n_fields(line, quote)),
         "n_added": F.coalesce(from_inside - 1, F.lit(_TOO_MANY_FIELDS)),
     }
-    return lines.where(line.contains(quote)).withColumn("is_odd", _is_odd()).withColumns(counts).drop("line")
+    wanted = lines.where(is_header | (F.col("file_has_odd") & line.contains(quote))).drop("file_has_odd")
+    return wanted.withColumns(counts).withColumn("line", F.when(is_header, line))
 
 
 def _is_odd() -> Column:

@@ -16,6 +16,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from rentlens.sources.files import Folder
 from rentlens.sources.tables import SCHEMAS
@@ -120,6 +121,16 @@ def spark_settings(spark, settings):
             spark.conf.unset(key)
 
 
+def counted(frame, n_read):
+    """The frame, which adds to an accumulator for each of its rows, every time that it is read."""
+
+    def count():
+        n_read.add(1)
+        return True
+
+    return frame.where(F.udf(count, "boolean", useArrow=False).asNondeterministic()())
+
+
 def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from rentlens.operators.prefix_scan import PrefixScan
 from rentlens.plans.archiving import ListingArchive, run_delivery
+from rentlens.runtime import stage
+from rentlens.sources import csv_records
 from rentlens.sources.csv_records import read_csv_columns, read_records
 from tests.awkward import HEADER
-from tests.support import assert_rows, spark_settings
+from tests.support import assert_rows, counted, spark_settings
 
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "4099", "spark.sql.files.openCostInBytes": "0"}
 FIELD = r'(?:"(?:[^"]|"")*+"|[^",\n]*)'
@@ -46,6 +48,43 @@ def test_any_mix_of_quotes_is_cut_as_a_sequential_reader_cuts_it(spark, tmp_path
         assert_rows(read_records(spark, str(tmp_path), "a string").select("file_name", "line_no", "line"), expected)
 
 
+@pytest.mark.parametrize(("text", "n_passes"), [("one line", 3), ("two\nlines", 4)])
+def test_headers_and_quotes_are_found_in_one_pass(spark, tmp_path, monkeypatch, text, n_passes):
+    n_read, content = spark.sparkContext.accumulator(0), "a,b\n" + 'x,"y"\n' * 50 + f'x,"{text}"\n'
+
+    def stage_and_count_lines(rows):
+        return counted(stage(rows), n_read) if "serial" in rows.columns else stage(rows)
+
+    monkeypatch.setattr(csv_records, "stage", stage_and_count_lines)
+    (tmp_path / "s.csv").write_text(content)
+    assert len(read_records(spark, str(tmp_path), "a string").collect()) == 51
+    assert n_read.value == n_passes * content.count("\n")
+
+
+def test_empty_files_odd_headers_and_repeated_lines(spark, tmp_path):
+    files = {
+        "empty": "",
+        "header": "a,b\n",
+        "no_header": "\nx,y\n",
+        "odd_header": '"a,b\nx,"y"\n',
+        "repeats": 'a,b\r\n,"y"\r\n\r\n,"y"\r\n',
+        "long": 'a,b\nx,"y\n\n""z"""\nx,"cut\n',
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content.encode())
+    records = read_records(spark, str(tmp_path), "a string")
+    expected = [
+        ("long", 2, 2, 'x,"y\n\n""z"""', ["a", "b"]),
+        ("long", 2, 5, 'x,"cut', ["a", "b"]),
+        ("no_header", 3, 2, "x,y", [""]),
+        ("odd_header", 4, 2, 'x,"y"', None),
+        ("repeats", 5, 2, ',"y"', ["a", "b"]),
+        ("repeats", 5, 4, ',"y"', ["a", "b"]),
+    ]
+    name = F.substring_index("file_name", "/", -1)
+    assert_rows(records.select(name, "file_no", "line_no", "line", "names"), expected)
+
+
 def test_a_record_of_5000_lines_reaches_the_archive_and_open_quotes_cost_no_sound_record(spark, tmp_path):
     places = ["\n".join(['a,"b"'] * 5000), ",1,2,3,4,5,6\nwould complete the line above", "Plain", "\n", "Last"]
     damage = ['AA,2026-02-03,1,,,"cut', 'XX,"cut', 'AA,2026-02-03,1,,,"cut', '"', 'AA,2026-02-03,1,,,,,"cut']
