@@ -23,11 +23,30 @@ def count_missing(column: Column | str) -> Column:
     return F.count_if(F.isnull(column))
 
 
-def missing_counts(rows: DataFrame, distinct: Sequence[str] = ()) -> dict:
-    """The row count, the nulls per column and the distinct values of the named columns, for a job's log."""
+def value_tallies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The row count and the nulls per column, for the whole table and for each value of each named column.
+
+    All come from a single pass. The columns are not combined: in the tally of one column's value, the others are null.
+    """
     missing = F.struct(*(count_missing(name).alias(name) for name in rows.columns))
-    different = [F.count_distinct(name).alias(f"distinct_{name}") for name in distinct]
-    return rows.agg(F.count("*").alias("rows"), missing.alias("missing"), *different).collect()[0].asDict(True)
+    groups = rows.groupingSets([[], *([name] for name in columns)], *columns)
+    return groups.agg(F.count("*").alias("tally_rows"), missing.alias("tally_missing"))
+
+
+def missing_counts(rows: DataFrame, distinct: Sequence[str] = (), tallies: DataFrame | None = None) -> dict:
+    """The row count, the nulls per column and the distinct values of the named columns, for a job's log.
+
+    A caller that already has the rows' :func:`value_tallies`, of at least those columns, can pass them.
+    """
+
+    def in_whole_table(count: Column | str) -> Column:
+        return F.zeroifnull(F.max(count))
+
+    tallies = value_tallies(rows, distinct) if tallies is None else tallies
+    missing = F.struct(*(in_whole_table(F.col("tally_missing")[name]).alias(name) for name in rows.columns))
+    different = [F.count(name).alias(f"distinct_{name}") for name in distinct]
+    totals = tallies.agg(in_whole_table("tally_rows").alias("rows"), missing.alias("missing"), *different)
+    return totals.collect()[0].asDict(True)
 
 
 def column_profile(rows: DataFrame) -> DataFrame:

@@ -60,8 +60,9 @@ class ListingArchive:
         lines = stage(read_snapshot_folder(self._spark, csv_folder, _COLLECTED_LAYOUT))
         self.quarantine.append_new(lines.where(F.isnotnull("reject_reason")))
         accepted = lines.where(F.isnull("reject_reason")).drop("line", "reject_reason")
-        firsts = stage(first_per_key(accepted, _COLLECTED_KEY, LINE_KEY).drop(*LINE_KEY))
-        self.listings.append_new(self._admitted(firsts))
+        firsts = first_per_key(accepted, _COLLECTED_KEY, LINE_KEY).drop(*LINE_KEY)
+        new = firsts.join(self.listings.delivered_before(accepted), list(_COLLECTED_KEY), "left_anti")
+        self.listings.append(self._admitted(new.sortWithinPartitions(*_COLLECTED_KEY)))
 
     def add_lines(self, parsed_lines: DataFrame) -> None:
         """Add the accepted lines of delivered files under new row ids; see :meth:`SnapshotIntake.load`."""

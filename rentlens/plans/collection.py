@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from rentlens.functions.card_fields import basic_fields, current_fields
 from rentlens.operators import crawl
 from rentlens.operators.joins import join_groups
-from rentlens.operators.profiling import missing_counts
+from rentlens.operators.profiling import missing_counts, value_tallies
 from rentlens.operators.selection import first_per_key
 from rentlens.operators.snapshots import audit_snapshots
-from rentlens.runtime import lookup_side, run_together, scratch_folder, stage
+from rentlens.runtime import checkpointed, lookup_side, run_together, scratch_folder, stage
 from rentlens.sources.csv_files import read_csv
 from rentlens.sources.outputs import Version, publish
 from rentlens.sources.pages import page_cards, page_price_markers
@@ -66,17 +66,18 @@ def run_collection(
     pages, runs, cantons = (read_table(spark, data_dir, name) for name in INPUTS)
     with publish(spark, output_dir, label) as output:
         listings = output.save_csv("listings", listings_from_pages(pages, runs, cantons, max_pages))
+        tallies = checkpointed(value_tallies(listings, ["run_id", "canton"]))
         checks = {
-            "written": lambda: missing_counts(listings, distinct=["canton"]),
-            "empty_runs": lambda: output.save("empty_runs", _runs_without(listings, runs)).count(),
+            "written": lambda: missing_counts(listings, distinct=["canton"], tallies=tallies),
+            "empty_runs": lambda: output.save("empty_runs", _runs_without(tallies, runs)).count(),
         }
         found = run_together(spark, checks)
         output.report("audit", {**found["written"], "empty_runs": found["empty_runs"]})
     return output
 
 
-def _runs_without(listings: DataFrame, runs: DataFrame) -> DataFrame:
-    return runs.join(listings.select("run_id").distinct(), "run_id", "left_anti").select("run_id", "run_date", "source")
+def _runs_without(tallies: DataFrame, runs: DataFrame) -> DataFrame:
+    return runs.join(tallies.select("run_id"), "run_id", "left_anti").select("run_id", "run_date", "source")
 
 
 def collected_listings(output: Version) -> DataFrame:
